@@ -1,11 +1,14 @@
 """Read typed values out of bytes. Offsets count from 0, and a value that does not fit is null."""
 
-# Byte counts of the unsigned field types, which end in le or be for their byte order.
-UNSIGNED_SIZES = {"u16": 2, "u32": 4, "u64": 8}
+from collections.abc import Mapping
+
+# The unsigned field types, with their byte count and whether they are little-endian.
+UNSIGNED_TYPES = {f"u{8 * size}{order}": (size, order == "le") for size in (2, 4, 8) for order in ("le", "be")}
 
 
 def bytes_at(data: str, offset: str | int, count: str | int) -> str:
-    return f"if({offset} >= 0 AND {count} <= length({data}) - ({offset}), substring({data}, {offset} + 1, {count}), NULL)"
+    fits = f"{offset} >= 0 AND {count} <= length({data}) - ({offset})"
+    return f"if({fits}, substring({data}, {offset} + 1, {count}), NULL)"
 
 
 def byte_at(data: str, offset: str | int) -> str:
@@ -15,7 +18,9 @@ def byte_at(data: str, offset: str | int) -> str:
 def unsigned_at(data: str, offset: str, size: int, little_endian: bool) -> str:
     """An unsigned integer, as ``decimal(20, 0)`` so that 64 bits fit."""
     if little_endian:
-        big_endian = f"concat({', '.join(bytes_at(data, f'{offset} + {i}', 1) for i in reversed(range(size)))})"
+        highest = bytes_at(data, f"if({offset} >= 0, {offset} + {size - 1}, -1)", 1)
+        lower = (f"substring({data}, {offset} + {i}, 1)" for i in range(size - 1, 0, -1))
+        big_endian = f"concat({highest}, {', '.join(lower)})"
     else:
         big_endian = bytes_at(data, offset, size)
     return f"cast(conv(hex({big_endian}), 16, 10) AS decimal(20, 0))"
@@ -30,27 +35,41 @@ def float32_from_bits(bits: str) -> str:
         ELSE ({fraction} + {2**23}) * pow(2, {exponent} - 150) END"""
 
 
-def field_integer(data: str, field: str) -> str:
-    """The value of a layout element (see ``packet_def``) of an integer type."""
+def integer_readers(data: str, field: str) -> dict[str, str]:
+    """How to read a layout element (see ``packet_def``) of each type that has an integer value."""
     start, byte = f"{field}.start_at", byte_at(data, f"{field}.start_at")
     shifted = f"shiftright({byte}, least(coalesce({field}.shift, 0), 8))"
-    unsigned = " ".join(
-        f"WHEN '{name}{order}' THEN {unsigned_at(data, start, size, order == 'le')}"
-        for name, size in UNSIGNED_SIZES.items()
-        for order in ("le", "be")
-    )
-    return f"""CASE {field}.field_type
-        WHEN 'bits' THEN {shifted} & (shiftleft(1, greatest(least({field}.width, 8), 0)) - 1)
-        WHEN 'bool' THEN {shifted} & 1
-        WHEN 'enum' THEN {byte} {unsigned} END"""
+    return {
+        "bits": f"{shifted} & (shiftleft(1, greatest(least({field}.width, 8), 0)) - 1)",
+        "bool": f"{shifted} & 1",
+        "enum": byte,
+        **{name: unsigned_at(data, start, *form) for name, form in UNSIGNED_TYPES.items()},
+    }
 
 
-def field_text(data: str, field: str) -> str:
-    """The value of a text or binary layout element, or the label of an enum. Text may be cut short by the end."""
+def text_readers(data: str, field: str) -> dict[str, str]:
+    """How to read a layout element of each type that has a text value. Only text may be cut short by the end."""
     start = f"{field}.start_at"
-    width = f"coalesce({field}.width, length({data}) - {start})"
-    text = f"make_valid_utf8(string(substring({data}, {start} + 1, {width})))"
-    return f"""if({start} >= 0 AND {start} < length({data}), CASE {field}.field_type
-        WHEN 'text' THEN substring_index({text}, chr(0), 1)
-        WHEN 'binary' THEN hex({bytes_at(data, start, width)})
-        WHEN 'enum' THEN get({field}.labels, {byte_at(data, start)}) END, NULL)"""
+    width = f"if({start} >= 0 AND {start} < length({data}), coalesce({field}.width, length({data}) - {start}), NULL)"
+    return {
+        "text": f"substring_index(make_valid_utf8(string(substring({data}, {start} + 1, {width}))), chr(0), 1)",
+        "binary": f"hex({bytes_at(data, start, width)})",
+        "enum": f"get({field}.labels, {byte_at(data, start)})",
+    }
+
+
+def float_bits(data: str, field: str) -> str:
+    """The bits of a layout element of the float type, for ``float32_from_bits``."""
+    return f"if({field}.field_type = 'f32le', bigint({unsigned_at(data, f'{field}.start_at', 4, True)}), NULL)"
+
+
+def field_integer(data: str, field: str) -> str:
+    return _by_type(field, integer_readers(data, field))
+
+
+def field_text(data: str, field: str) -> str:
+    return _by_type(field, text_readers(data, field))
+
+
+def _by_type(field: str, readers: Mapping[str, str]) -> str:
+    return f"CASE {field}.field_type {' '.join(f'WHEN {name!r} THEN {sql}' for name, sql in readers.items())} END"

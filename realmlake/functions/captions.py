@@ -1,5 +1,7 @@
 """Localized captions: a neutral text followed by ``||code=text`` entries. Codes that start with @ are metadata."""
 
+from realmlake.functions.columns import literal
+
 SOURCE_CODE = "@src"
 STAMP_CODE = "@stamp"
 
@@ -28,8 +30,17 @@ def translations(entry_map: str) -> str:
     return f"map_filter({entry_map}, (code, text) -> NOT startswith(code, '@'))"
 
 
-def metadata(entry_map: str, code: str) -> str:
-    return f"nullif({entry_map}['{code}'], '')"
+def entry_text(caption: str, code_pattern: str) -> str:
+    """The text of the first entry whose code matches a regular expression; null without one.
+
+    This is much cheaper than parsing all ``entries``. An entry starts after an even number of bars.
+    """
+    entry = literal(rf"(?siu)(?<![|])(?:[|][|])+(?:{code_pattern})(=.*?)(?:[|][|]|\z)")
+    return f"substring(nullif(regexp_extract({caption}, {entry}), ''), 2)"
+
+
+def metadata(caption: str, code: str) -> str:
+    return f"nullif({entry_text(caption, code)}, '')"
 
 
 def entry_texts(entry_map: str) -> str:

@@ -9,23 +9,20 @@ from realmlake.functions.times import parse_iso
 def parse_object(text: str) -> str:
     """The text as a variant if it is exactly one complete JSON object, else null.
 
-    The parser ignores whatever follows the first value; wrapping the text in brackets makes it read to the end.
+    The parser ignores whatever follows the first value; nesting the text in a document makes it read to the end.
     """
-    values = f"try_cast(try_parse_json(concat('[', {text}, ']')) AS array<variant>)"
-    return f"""if(startswith(btrim({text}, ' \\t\\r\\n'), '{{') AND endswith(btrim({text}, ' \\t\\r\\n'), '}}'),
-        get(flatten(filter(array({values}), parsed -> array_size(parsed) = 1)), 0), NULL)"""
+    trimmed = rf"btrim({text}, ' \t\r\n')"
+    parsed = f"""try_variant_get(try_parse_json(concat('[{{"text":', {text}, '}}]')), '$[0].text')"""
+    return f"if(startswith({trimmed}, '{{') AND endswith({trimmed}, '}}'), {parsed}, NULL)"
 
 
-def member(document: str, name: str) -> str:
-    return f"""try_variant_get({document}, '$["{name}"]')"""
-
-
-def as_text(value: str) -> str:
-    return f"if(schema_of_variant({value}) = 'STRING', try_cast({value} AS string), NULL)"
+def member(document: str, name: str, sql_type: str = "variant") -> str:
+    return f"""try_variant_get({document}, '$["{name}"]', '{sql_type}')"""
 
 
 def text_member(document: str, name: str) -> str:
-    return as_text(member(document, name))
+    """Every JSON value converts to a string, but only text converts to binary."""
+    return f"string({member(document, name, 'binary')})"
 
 
 def long_member(document: str, name: str) -> str:
@@ -49,14 +46,14 @@ def boolean_member(document: str, name: str) -> str:
 
 def time_member(document: str, name: str) -> str:
     """No other JSON value reads like an ISO time, so the type needs no check of its own."""
-    return parse_iso(f"try_cast({member(document, name)} AS string)")
+    return parse_iso(member(document, name, "string"))
 
 
 def list_member(document: str, name: str) -> str:
     """The elements of a JSON array, as variants."""
-    return f"try_cast({member(document, name)} AS array<variant>)"
+    return member(document, name, "array<variant>")
 
 
 def texts_member(document: str, name: str) -> str:
     """A JSON array of texts. Elements of other types keep their place as nulls."""
-    return f"transform({list_member(document, name)}, element -> {as_text('element')})"
+    return f"cast({member(document, name, 'array<binary>')} AS array<string>)"

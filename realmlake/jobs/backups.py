@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from realmlake.functions.columns import summarize
 from realmlake.operators import documents
 from realmlake.plans.scratch import checkpoint
+from realmlake.plans.sizes import spread
 from realmlake.sources import config_document, snapshots
 from realmlake.sources.results import Output
 from realmlake.sources.schemas import DATABASE_TABLES
-from realmlake.sources.tables import read_table, read_tables, spread
+from realmlake.sources.tables import read_table, read_tables
 from realmlake.sources.zip_archives import read_archives, write_archives
 
 _ACCOUNT_TABLES = ("player_accounts", "player_characters", "stored_items")

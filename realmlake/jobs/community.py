@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from realmlake.operators import directory, friends, guilds, messages, prices, ranking
 from realmlake.plans.concurrency import run_together
+from realmlake.plans.sizes import spread
 from realmlake.sources.results import Output
-from realmlake.sources.tables import read_table, read_tables, spread
+from realmlake.sources.tables import read_table, read_tables
 from realmlake.sources.text_files import server_files
 
 

@@ -71,8 +71,11 @@ def play_style_clusters(
     """Group characters into play styles. Writes the ``centres``, and the ``model`` for assigning new characters."""
     out = Output(spark, output)
     profiles = checkpoint(learning.play_profiles(read_table(spark, tables, "activity_log")))
-    if profiles.isEmpty():
-        return derive(profiles, style_no="0")
+    if not profiles.selectExpr("min(profile) < max(profile)").first()[0]:
+        # Without two different profiles there is one style at most, and no model to learn.
+        assigned = derive(profiles, style_no="0")
+        out.publish("centres", learning.style_centres(assigned))
+        return assigned
     model = learning.fit_play_styles(profiles, styles, seed)
     assigned = learning.assign_play_styles(profiles, model)
     with out.next_folder("model").staged() as staging:

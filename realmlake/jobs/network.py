@@ -114,13 +114,18 @@ def packet_classification(
 def packet_field_decoding(
     spark: SparkSession, tables: str, output: str | None = None, archive: str | None = None
 ) -> DataFrame:
-    """Decode every named packet into its fields. Writes all as ``decoded``, and a table ``typed-<key>`` per definition."""
+    """Decode every named packet into its fields. Writes the ``named_packets``, and ``typed-<key>`` per definition."""
     out = Output(spark, output)
     classified, config = _classified(spark, tables, archive)
-    valued = packets.with_field_values(classified, config).hint("rebalance", "packet_key")
-    decoded = out.publish("decoded", valued, partition_by=["packet_key"])
-    out.publish_all(**{f"typed-{quote(key, safe='')}": rows for key, rows in packets.typed_tables(decoded, config).items()})
-    return packets.field_rows(decoded)
+    known = classified.where("packet_key IS NOT NULL").select(*PACKET_KEY, "ts", "data", "packet_key")
+    # With one folder per definition, all typed tables together read the packets once.
+    stored = out.publish("named_packets", known.hint("rebalance", "packet_key"), partition_by=["packet_key"])
+
+    def write_typed(key: str, layout: list[dict]) -> None:
+        out.publish(f"typed-{quote(key, safe='')}", packets.typed_table(stored, key, layout))
+
+    run_together(spark, [partial(write_typed, *entry) for entry in packets.packet_layouts(config).items()])
+    return packets.decode_fields(stored, config)
 
 
 def packet_record_decoding(spark: SparkSession, tables: str, archive: str | None = None) -> DataFrame:

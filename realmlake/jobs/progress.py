@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from realmlake.operators import hooks, parties, progression, quests, skills
+from realmlake.plans.sizes import spread
 from realmlake.sources.activity import distinct_events
 from realmlake.sources.results import Output
-from realmlake.sources.tables import read_table, read_tables, spread
+from realmlake.sources.tables import read_table, read_tables
 
 
 def party_experience_shares(spark: SparkSession, tables: str, server_rate: float = 1.0) -> DataFrame:

@@ -8,19 +8,14 @@ from realmlake.functions.columns import summarize
 from realmlake.operators import captions
 from realmlake.plans.scratch import checkpoint
 from realmlake.sources.results import Output
-from realmlake.sources.tables import read_table, spread
-
-
-def _parsed(table: DataFrame) -> DataFrame:
-    """The jobs read both the stored and the shipped captions several times, so these are parsed once."""
-    return checkpoint(captions.parse_captions(spread(table)))
+from realmlake.sources.tables import read_table
 
 
 def caption_localization(
     spark: SparkSession, tables: str, cultures: Sequence[str] = ("en-US", "de-AT", "pt-BR", "zh")
 ) -> DataFrame:
     """Resolve every stored caption for several cultures, falling back to related languages."""
-    stored = spread(read_table(spark, tables, "captions")).where("NOT shipped").select("caption_id", "caption")
+    stored = read_table(spark, tables, "captions").where("NOT shipped").select("caption_id", "caption")
     return captions.localize(stored, "caption", cultures).drop("caption")
 
 
@@ -30,7 +25,7 @@ def caption_source_linking(spark: SparkSession, tables: str, output: str | None
     Writes ``captions``, a copy of the table with the keys merged in, and the ``link_counts``.
     """
     table = read_table(spark, tables, "captions")
-    links = checkpoint(captions.link_sources(_parsed(table)))
+    links = checkpoint(captions.link_sources(table))
     counts = {status: f"count_if(status = '{status}')" for status in ("linked", "skipped", "unmatched")}
     Output(spark, output).publish_all(captions=captions.with_source_keys(table, links), link_counts=summarize(links, [], **counts))
     return links
@@ -38,7 +33,7 @@ def caption_source_linking(spark: SparkSession, tables: str, output: str | None
 
 def caption_change_review(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """List how each stored caption differs from its source. Writes the ``changes`` and the ``unresolved_sources``."""
-    compared = captions.compare_with_sources(_parsed(read_table(spark, tables, "captions")))
+    compared = captions.compare_with_sources(read_table(spark, tables, "captions"))
     changes, _ = Output(spark, output).publish_all(
         changes=captions.list_changes(compared), unresolved_sources=captions.unresolved_sources(compared)
     )
@@ -54,7 +49,7 @@ def caption_change_apply(
     """
     table = read_table(spark, tables, "captions")
     chosen = spark.read.parquet(selected) if isinstance(selected, str) else selected
-    applied = checkpoint(captions.apply_changes(captions.compare_with_sources(_parsed(table)), chosen))
+    applied = checkpoint(captions.apply_changes(captions.compare_with_sources(table), chosen))
     Output(spark, output).publish("captions", captions.with_changed_captions(table, applied))
     return applied.drop("caption")
 

@@ -94,11 +94,14 @@ def movement_violations(activity: DataFrame, limits: SpeedLimits = SpeedLimits()
 
     A safe zone clears all state, while a teleport or a new connection only forgets the position.
     """
-    moves = timed_events(activity, _MOVE, "character_id", *_MOVE_COLUMNS)
-    judged = fold(timeline(moves, ["character_id"]), movement_rule(limits))
+    judged = fold(timeline(move_events(activity), ["character_id"]), movement_rule(limits))
     return judged.rows.where("violation").selectExpr("event_id", "character_id", "ts", "try_cast(tiles AS int) AS tiles")
 
 
+def move_events(activity: DataFrame) -> DataFrame:
+    return timed_events(activity, _MOVE, "character_id", *_MOVE_COLUMNS)
+
+
 def movement_rule(limits: SpeedLimits) -> Rule:
     return Rule(limits.check_move, _MOVE_INPUTS, "violation boolean, tiles bigint")
 

@@ -1,5 +1,6 @@
 """Keep an installation's stored captions in step with the shipped ones, and resolve and search them."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from realmlake.functions.captions import (
     STAMP_CODE,
     content_hash,
     entries,
+    entry_text,
     entry_texts,
     metadata,
     neutral_text,
@@ -27,43 +29,42 @@ _ID_KEY = ["install_id", "owner_key", "prop"]
 _SOURCE_KEY = ["install_id", "source_key"]
 
 
-def parse_captions(captions: DataFrame) -> DataFrame:
-    """Add each caption's ``neutral`` text, its ``entries``, the ``texts`` among them, ``source_key`` and ``stamp``."""
-    split = derive_once(captions, neutral=neutral_text("coalesce(caption, '')"), entries=entries("caption"))
-    return derive(
-        split,
-        texts=translations("entries"),
-        source_key=metadata("entries", SOURCE_CODE),
-        stamp=metadata("entries", STAMP_CODE),
-    )
+def _with_source_key(captions: DataFrame) -> DataFrame:
+    neutral = neutral_text("coalesce(caption, '')")
+    return derive_once(captions, neutral=neutral, source_key=metadata("caption", SOURCE_CODE))
 
 
 def localize(rows: DataFrame, column: str, cultures: Sequence[str]) -> DataFrame:
-    """Resolve a caption column for each ``culture``: exactly, by its language, by a sibling, else by the neutral text."""
-    parsed = derive(rows, _entries=entries(column))
-    asked = derive(parsed, culture=f"explode({literal(dict.fromkeys(cultures))})")
-    asked = derive(asked, _language="lower(substring_index(culture, '-', 1))")
-    sibling = "get(map_values(map_filter(_entries, (code, text) -> startswith(code, concat(_language, '-')))), 0)"
-    choices = f"""array(
-        struct('exact' AS way, _entries[lower(culture)] AS text),
-        struct('parent' AS way, _entries[_language] AS text),
-        struct('sibling' AS way, {sibling} AS text))"""
-    found = f"if(_language = '{NEUTRAL_LANGUAGE}', NULL, get(filter({choices}, choice -> choice.text IS NOT NULL), 0))"
-    return derive(asked, _found=found).selectExpr(
+    """Resolve a caption column for each ``culture``: exactly, by its language, by a sibling, else as neutral text."""
+
+    def candidates(culture: str) -> str:
+        language = culture.partition("-")[0].lower()
+        codes = {"exact": re.escape(culture), "parent": re.escape(language)}
+        codes["sibling"] = re.escape(language) + "-(?:(?![|][|])[^=])*+"
+        texts = (
+            f"{'string(NULL)' if language == NEUTRAL_LANGUAGE else entry_text(column, code)} AS _{way}"
+            for way, code in codes.items()
+        )
+        return f"struct({literal(culture)} AS culture, {', '.join(texts)})"
+
+    tried = rows.selectExpr("*", f"inline(array({', '.join(map(candidates, dict.fromkeys(cultures)))}))")
+    ways = " ".join(f"WHEN _{way} IS NOT NULL THEN '{way}'" for way in ("exact", "parent", "sibling"))
+    return tried.selectExpr(
         *rows.columns,
         "culture",
-        f"nullif(coalesce(_found.text, {neutral_text(column)}), '') AS localized",
-        "coalesce(_found.way, 'neutral') AS resolved_by",
+        f"nullif(coalesce(_exact, _parent, _sibling, {neutral_text(column)}), '') AS localized",
+        f"CASE {ways} ELSE 'neutral' END AS resolved_by",
     )
 
 
-def link_sources(parsed: DataFrame) -> DataFrame:
+def link_sources(captions: DataFrame) -> DataFrame:
     """Find the shipped caption of each stored one that names no source: by id, else by number, else by name.
 
     A number or name counts only if it is unique among the stored captions, and among the shipped ones that no stored
     caption matches by id. A match whose neutral text differs is skipped.
     """
-    keyed = derive(parsed, name=f"if(array_contains({literal(LINKED_BY_NAME)}, owner_type), neutral, NULL)")
+    name = f"if(array_contains({literal(LINKED_BY_NAME)}, owner_type), neutral, NULL)"
+    keyed = derive(_with_source_key(captions), name=name)
     stored = keyed.where("NOT shipped")
     shipped = derive(keyed.where("shipped AND source_key IS NOT NULL"), source="struct(caption_id, neutral, source_key)")
     unclaimed = shipped.join(stored.select(*_ID_KEY).distinct(), _ID_KEY, "left_anti")
@@ -92,18 +93,22 @@ def with_source_keys(captions: DataFrame, links: DataFrame) -> DataFrame:
     return derive(merged, caption=f"if(source_key IS NULL, caption, {linked})").select(*captions.columns)
 
 
-def compare_with_sources(parsed: DataFrame) -> DataFrame:
+def compare_with_sources(captions: DataFrame) -> DataFrame:
     """The stored captions that name a source, with that ``source`` and the list of their ``changes`` from it.
 
     A caption whose stamp still equals its hash was not edited since it was last synced, so its differences are
     updates. Otherwise they are the operator's customizations. Both are null if the source does not exist.
     """
-    shipped = parsed.where("shipped AND source_key IS NOT NULL")
-    sources = summarize(shipped, _SOURCE_KEY, source="min_by(struct(neutral, texts), caption_id)")
-    paired = derive(
-        parsed.where("NOT shipped AND source_key IS NOT NULL").join(sources, _SOURCE_KEY, "left"),
-        untouched=f"stamp <=> {content_hash('neutral', 'texts')}",
+    keyed = _with_source_key(captions).where("source_key IS NOT NULL")
+    sources = summarize(keyed.where("shipped"), _SOURCE_KEY, original="min_by(caption, caption_id)")
+    source = f"struct({neutral_text('original')} AS neutral, {translations(entries('original'))} AS texts)"
+    parsed = derive_once(
+        keyed.where("NOT shipped").join(sources, _SOURCE_KEY, "left"),
+        entries=entries("caption"),
+        stamp=metadata("caption", STAMP_CODE),
+        source=f"if(original IS NULL, NULL, {source})",
     )
+    paired = derive(derive(parsed, texts=translations("entries")), untouched=f"stamp <=> {content_hash('neutral', 'texts')}")
     edited = "if(untouched, 'updated', 'customized')"
     neutral = f"struct('neutral' AS language_code, {edited} AS change, neutral AS current_text, source.neutral AS source_text)"
     languages = f"""transform(array_union(map_keys(source.texts), map_keys(texts)), code -> struct(code AS language_code,

@@ -85,27 +85,25 @@ def flatten_accounts(parsed: DataFrame, config: DataFrame) -> DataFrame:
     """
     accounts = last_per_key(parsed.where("problem IS NULL").select("account_id", "entry_id", "json"), ["account_id"], ["entry_id"])
 
-    def placed(entity: str, parent_entity: str, parent_id: str, node: str) -> str:
-        return f"""named_struct('entity', {entity}, 'object_id', {_object_id(node)},
-            'parent_entity', {parent_entity}, 'parent_id', {parent_id}, 'node', {node})"""
-
-    def children(node: str, name: str, *place: str) -> str:
-        return f"transform({listed(list_member(node, name))}, child -> {placed(*place, 'child')})"
-
-    account = placed("'account'", "string(NULL)", "bigint(NULL)", "json")
-    characters = children("json", "Characters", "'character'", "'account'", "account_id")
-    owners = accounts.selectExpr(f"explode(concat(array({account}), {characters})) AS owner")
-    items = children("owner.node", "Items", "'item'", "owner.entity", "owner.object_id")
-    objects = owners.where("owner.object_id IS NOT NULL").selectExpr(f"inline(concat(array(owner), {items}))")
+    # Each list starts with the owner itself, at position 0, and goes on with its children.
+    with_characters = f"concat(array(json), {listed(list_member('json', 'Characters'))})"
+    owners = accounts.selectExpr("account_id", f"posexplode({with_characters}) AS (character_no, owner)")
+    owners = derive_once(owners, owner_entity="if(character_no = 0, 'account', 'character')", owner_id=_object_id("owner"))
+    with_items = f"concat(array(owner), {listed(list_member('owner', 'Items'))})"
+    objects = owners.where("owner_id IS NOT NULL").selectExpr("*", f"posexplode({with_items}) AS (item_no, node)")
     read = derive_once(
-        objects.where("object_id IS NOT NULL"),
+        objects,
+        entity="if(item_no > 0, 'item', owner_entity)",
+        object_id=_object_id("node"),
+        parent_entity="CASE WHEN item_no > 0 THEN owner_entity WHEN character_no > 0 THEN 'account' END",
+        parent_id="CASE WHEN item_no > 0 THEN owner_id WHEN character_no > 0 THEN account_id END",
         object_name=text_member("node", "Name"),
         object_level=int_member("node", "Level"),
         slot=int_member("node", "Slot"),
         definition_key=text_member(member("node", "Definition"), "$ref"),
-        option_keys=f"transform({list_member('node', 'Options')}, option -> {text_member('option', '$ref')})",
+        option_keys=f"cast({member('node', 'Options', 'array<struct<`$ref` binary>>')}.`$ref` AS array<string>)",
     )
-    return _resolved(read, config)
+    return _resolved(read.where("object_id IS NOT NULL"), config)
 
 
 def entity_tables(objects: DataFrame) -> dict[str, DataFrame]:

@@ -25,7 +25,10 @@ def storages(characters: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def placed_items(items: DataFrame, owners: DataFrame, config: DataFrame) -> DataFrame:
-    """The unworn items of the ``storages``, with whether each ``fits`` into one grid and the slots it ``covers``."""
+    """The unworn items of the ``storages``, with whether each ``fits`` into one grid, once per ``covered`` slot.
+
+    An item that covers nothing has one row without a slot.
+    """
     stored = derive(items, storage=STORAGE, owner_id=OWNER).where(f"storage = 'vault' OR slot < 0 OR slot >= {WORN_SLOTS}")
     shape = "if(width IS NOT NULL AND height IS NOT NULL, struct(width, height), NULL) AS shape"
     shaped = derive(
@@ -40,42 +43,39 @@ def placed_items(items: DataFrame, owners: DataFrame, config: DataFrame) -> Data
         ELSE {INVENTORY_SLOTS} + ((cell - {INVENTORY_SLOTS}) div {BAG_SLOTS} + 1) * {BAG_SLOTS} END"""
     fits = f"""cell >= 0 AND cell < capacity AND cell % {GRID_WIDTH} + width <= {GRID_WIDTH}
         AND cell + {GRID_WIDTH} * (height - 1) < {grid_end}"""
-    covers = f"transform({span(0, 'width * height - 1')}, i -> int(slot + {GRID_WIDTH} * (i div width) + i % width))"
-    return derive(shaped, fits=fits).selectExpr(*_STORAGE, "item_id", "slot", "fits", f"if(fits, {covers}, NULL) AS covers")
+    pieces = derive(derive(shaped, fits=fits), piece=f"explode_outer(if(fits, {span(0, 'width * height - 1')}, NULL))")
+    covered = f"int(slot + {GRID_WIDTH} * (piece div width) + piece % width) AS covered"
+    return pieces.selectExpr(*owners.columns, "item_id", "slot", "fits", covered)
 
 
-def slot_usage(placed: DataFrame) -> DataFrame:
-    """Per storage and ``covered`` slot, the number of ``layers``; and, once per item, the counts of items."""
-    return summarize(
-        placed.selectExpr(*_STORAGE, "fits", "posexplode_outer(covers) AS (index, covered)"),
-        [*_STORAGE, "covered"],
+def storage_usage(placed: DataFrame) -> DataFrame:
+    """Per storage with items: their counts, the slots ``taken``, and the list of those that are ``shared``."""
+    slots = summarize(
+        placed,
+        [*_STORAGE, "capacity", "covered"],
         layers="count(covered)",
-        items="count_if(coalesce(index, 0) = 0)",
+        items="count_if(coalesce(covered, slot) = slot)",
         misplaced="count_if(NOT fits)",
     )
-
-
-def storage_report(owners: DataFrame, usage: DataFrame) -> DataFrame:
-    """Per storage, empty ones included: its items, the misplaced ones, and the overlapping and free slots."""
-    used = summarize(
-        usage,
-        _STORAGE,
+    return summarize(
+        slots,
+        [*_STORAGE, "capacity"],
         item_count="sum(items)",
         misplaced="sum(misplaced)",
-        overlap_slots="count_if(layers > 1)",
+        shared="collect_list(covered) FILTER (WHERE layers > 1)",
         taken="count(covered)",
     )
+
+
+def storage_report(owners: DataFrame, usage: DataFrame) -> DataFrame:
+    """Per storage, empty ones included: its items, the misplaced ones, and the overlapping and free slots."""
+    used = derive(usage, overlap_slots="bigint(size(shared))").drop("capacity")
     report = owners.join(used, _STORAGE, "left").fillna(0)
     return report.selectExpr(*_STORAGE, "item_count", "misplaced", "overlap_slots", "capacity - taken AS free_slots")
 
 
-def problem_items(placed: DataFrame, usage: DataFrame) -> DataFrame:
-    """The items that stick out of their grid or share a slot with another."""
-    columns = [*_STORAGE, "item_id", "slot"]
-    overlapping = (
-        derive(placed, covered="explode(covers)")
-        .join(usage.where("layers > 1"), [*_STORAGE, "covered"], "left_semi")
-        .selectExpr(*columns, "'overlapping' AS problem")
-        .distinct()
-    )
-    return overlapping.union(placed.where("NOT fits").selectExpr(*columns, "'misplaced'"))
+def problem_items(items: DataFrame, usage: DataFrame, config: DataFrame) -> DataFrame:
+    """The items that stick out of their grid or share a slot with another. Only faulty storages are looked at again."""
+    placed = placed_items(items, usage.where("misplaced > 0 OR size(shared) > 0"), config)
+    faulty = placed.where("NOT fits OR array_contains(shared, covered)")
+    return faulty.selectExpr(*_STORAGE, "item_id", "slot", "if(fits, 'overlapping', 'misplaced') AS problem").distinct()

@@ -1,10 +1,12 @@
 """Balances of coins and money, and the payment requests that lead to coin grants."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from realmlake.functions.columns import derive, summarize
 from realmlake.functions.numbers import INT32_MAX
-from realmlake.plans.folds import Rule, fold
+from realmlake.plans.folds import Digest, Rule, fold
 from realmlake.plans.groups import top_per_key
 from realmlake.plans.ordered import descending, in_order
 from realmlake.sources.activity import timed_events, timeline
@@ -21,6 +23,17 @@ def _add_clamped(balance, opening, amount):
     return balance, (balance, balance != wanted)
 
 
+def _sum_up_clamped(summary, opening, amount):
+    """Any run of clamped additions equals one addition, clamped to a narrower range."""
+    _, total, low, high = summary or (opening, 0, -math.inf, math.inf)
+    return (opening, total + amount, *(min(max(bound + amount, 0), INT32_MAX) for bound in (low, high))), ()
+
+
+def _apply_clamped(summary, balance):
+    opening, total, low, high = summary
+    return min(max((opening if balance is None else balance) + total, low), high)
+
+
 def _add_or_refuse(balance, opening, amount):
     balance = opening if balance is None else balance
     wanted = balance + amount
@@ -30,7 +43,9 @@ def _add_or_refuse(balance, opening, amount):
 
 
 # The two ways in which a ledger keeps its balance within 0..2^31-1.
-CLAMPING_RULE = Rule(_add_clamped, ["opening", "amount"], "balance bigint, clamped boolean")
+CLAMPING_RULE = Rule(
+    _add_clamped, ["opening", "amount"], "balance bigint, clamped boolean", Digest(_sum_up_clamped, _apply_clamped)
+)
 REFUSING_RULE = Rule(_add_or_refuse, ["opening", "amount"], "balance bigint, outcome string")
 
 

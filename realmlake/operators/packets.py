@@ -6,9 +6,16 @@ Definitions are joined in as data and read with built-in functions, so a new pac
 import re
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from realmlake.functions.binary import byte_at, field_integer, field_text, float32_from_bits, unsigned_at
+from realmlake.functions.binary import (
+    byte_at,
+    field_integer,
+    field_text,
+    float32_from_bits,
+    float_bits,
+    integer_readers,
+    text_readers,
+)
 from realmlake.functions.columns import derive, derive_once, known, listed, literal, named, summarize
 from realmlake.functions.numbers import span
 from realmlake.plans.lookups import broadcast_if_small, collect_rules
@@ -18,78 +25,92 @@ from realmlake.sources.traffic import PACKET_KEY
 
 # Where the code stands after each lead byte: behind a length of one byte or of two.
 CODE_OFFSETS = {0xC1: 2, 0xC2: 3, 0xC3: 2, 0xC4: 3}
-# The decoded value and the column type that each field type has in a typed table.
-TYPED_COLUMNS = {
-    "bits": ("int_value", "smallint"),
-    "bool": ("int_value", "boolean"),
-    "enum": ("int_value", "smallint"),
-    "u16le": ("int_value", "int"),
-    "u16be": ("int_value", "int"),
-    "u32le": ("int_value", "bigint"),
-    "u32be": ("int_value", "bigint"),
-    "u64le": ("int_value", "decimal(20, 0)"),
-    "u64be": ("int_value", "decimal(20, 0)"),
-    "f32le": ("float_value", "double"),
-    "text": ("text_value", "string"),
-    "binary": ("text_value", "string"),
+# The column type of each field type in a typed table.
+COLUMN_TYPES = {
+    "bits": "smallint",
+    "bool": "boolean",
+    "enum": "smallint",
+    "u16le": "int",
+    "u16be": "int",
+    "u32le": "bigint",
+    "u32be": "bigint",
+    "u64le": "decimal(20, 0)",
+    "u64be": "decimal(20, 0)",
+    "f32le": "double",
+    "text": "string",
+    "binary": "string",
 }
 
+_HEADER = ["to_server", "lead_byte", "code"]
+_DIRECTIONS = "map('to_server', array(true), 'to_client', array(false), 'both', array(true, false))"
+
 
 def classify_packets(packets: DataFrame, config: DataFrame) -> DataFrame:
-    """Add each packet's ``data``, ``code``, ``sub_code``, its definition's ``packet_key`` and how it was ``chosen_by``.
+    """Add each packet's ``data``, ``code`` and ``sub_code``, its ``packet_key``, and the rule it was ``chosen_by``.
 
     Among the definitions that fit direction and header, the first of these decides: being the only one, the client's
     exact version, a unique length, unique default values, the newest version up to the client's, the oldest version.
     """
     directed = derive(
         definitions(config, "packet").where("client_version IS NOT NULL"),
-        to_server="explode(map('to_server', array(true), 'to_client', array(false), 'both', array(true, false))[direction])",
+        to_server=f"explode({_DIRECTIONS}[direction])",
         defaults=f"filter({listed('layout')}, field -> field.default_value IS NOT NULL)",
     )
-    header = ["to_server", "lead_byte", "code"]
-    by_header = summarize(
-        directed, header, offered="sort_array(collect_list(struct(client_version, packet_key, sub_code, byte_count, defaults)))"
-    )
-    code_at = "CASE lead_byte " + " ".join(f"WHEN {lead} THEN {offset}" for lead, offset in CODE_OFFSETS.items()) + " END"
-    rows = derive_once(packets, data="unhex(replace(data_hex, ' '))")
-    rows = derive_once(rows, lead_byte=byte_at("data", 0))
-    rows = derive_once(derive(rows, code_at=code_at), code=byte_at("data", "code_at"), sub_code=byte_at("data", "code_at + 1"))
-    rows = derive_once(
-        rows.join(broadcast_if_small(by_header), header, "left"),
-        fitting=f"filter({listed('offered')}, d -> d.sub_code IS NULL OR d.sub_code = sub_code)",
-    )
-    sized = "filter(fitting, d -> d.byte_count = length(data))"
-    agrees = f"size(d.defaults) > 0 AND forall(d.defaults, field -> {field_integer('data', 'field')} <=> field.default_value)"
-    rows = derive_once(
-        rows,
-        same_version="filter(fitting, d -> d.client_version = client_version)",
-        sized=sized,
-        agreeing=f"filter({sized}, d -> {agrees})",
-    )
+    offered = "sort_array(collect_list(struct(client_version, packet_key, sub_code, byte_count, defaults)))"
+    code_at = " ".join(f"WHEN {lead} THEN {offset}" for lead, offset in CODE_OFFSETS.items())
+    rows = derive(derive(packets, data="unhex(replace(data_hex, ' '))"), lead_byte=byte_at("data", 0))
+    rows = derive(rows, code_at=f"CASE lead_byte {code_at} END")
+    rows = derive_once(rows, code=byte_at("data", "code_at"), sub_code=byte_at("data", "code_at + 1"))
+    rows = rows.join(broadcast_if_small(summarize(directed, _HEADER, offered=offered)), _HEADER, "left")
+
+    def chosen(rule: str, candidate: str) -> str:
+        return f"struct({candidate}.packet_key AS packet_key, '{rule}' AS chosen_by)"
+
+    def let(name: str, value: str, body: str) -> str:
+        return f"transform(array({value}), {name} -> {body})[0]"
+
+    agrees = f"size(d.defaults) > 0 AND forall(d.defaults, f -> {field_integer('data', 'f')} <=> f.default_value)"
     remaining = "if(size(agreeing) > 1, agreeing, fitting)"
-    supported = f"filter({remaining}, d -> d.client_version <= client_version)"
-    rules = {
-        "unknown": ("size(fitting) = 0", "string(NULL)"),
-        "only": ("size(fitting) = 1", "fitting[0].packet_key"),
-        "version": ("size(same_version) > 0", "same_version[0].packet_key"),
-        "length": ("size(sized) = 1", "sized[0].packet_key"),
-        "defaults": ("size(agreeing) = 1", "agreeing[0].packet_key"),
-        "newest": (f"size({supported}) > 0", f"element_at({supported}, -1).packet_key"),
-        "oldest": ("true", f"{remaining}[0].packet_key"),
-    }
-    branches = " ".join(
-        f"WHEN {applies} THEN struct({key} AS packet_key, '{name}' AS chosen_by)" for name, (applies, key) in rules.items()
+    newest = f"try_element_at(filter({remaining}, d -> d.client_version <= client_version), -1)"
+    by_content = f"""CASE WHEN size(agreeing) = 1 THEN {chosen('defaults', 'agreeing[0]')}
+        WHEN {remaining}[0].client_version <= client_version THEN {chosen('newest', newest)}
+        ELSE {chosen('oldest', f'{remaining}[0]')} END"""
+    sized = "filter(fitting, d -> d.byte_count = length(data))"
+    same_version = "element_at(fitting, int(array_position(fitting.client_version, client_version)))"
+    among_fitting = f"""CASE WHEN size(fitting) = 0 THEN NULL
+        WHEN size(fitting) = 1 THEN {chosen('only', 'fitting[0]')}
+        WHEN array_contains(fitting.client_version, client_version) THEN {chosen('version', same_version)}
+        WHEN size({sized}) = 1 THEN {chosen('length', f'{sized}[0]')}
+        ELSE {let('agreeing', f'filter({sized}, d -> {agrees})', by_content)} END"""
+    fitting = f"filter({listed('offered')}, d -> d.sub_code IS NULL OR d.sub_code = sub_code)"
+    # Most headers have a single definition, which needs none of the list operations.
+    choice = f"""if(size(offered) = 1 AND offered[0].sub_code IS NULL,
+        {chosen('only', 'offered[0]')}, {let('fitting', fitting, among_fitting)})"""
+    return derive_once(rows, choice=choice).selectExpr(
+        *packets.columns,
+        "data",
+        "code",
+        "sub_code",
+        "choice.packet_key",
+        "coalesce(choice.chosen_by, 'unknown') AS chosen_by",
     )
-    return derive_once(rows, choice=f"CASE {branches} END").select(*packets.columns, "data", "code", "sub_code", "choice.*")
 
 
-def _field_values(layout: str) -> str:
-    """The name and the three typed values of each element of a layout, read from ``data``."""
-    bits = unsigned_at("data", "field.start_at", 4, little_endian=True)
-    as_float = f"transform(array(bigint({bits})), bits -> {float32_from_bits('bits')})[0]"
-    return f"""transform({layout}, field -> if(field IS NULL, NULL, struct(
-        field.field_name AS field_name, {field_integer('data', 'field')} AS int_value,
-        if(field.field_type = 'f32le', {as_float}, NULL) AS float_value, {field_text('data', 'field')} AS text_value)))"""
+def _decoded(rows: DataFrame, config: DataFrame, layout: str, *kept: str) -> DataFrame:
+    """One row per element of the definition's layout, read from ``data``."""
+    fields = with_definition(rows, config, "packet", f"posexplode({layout}) AS (index, field)")
+    return derive(
+        derive(fields.where("field IS NOT NULL"), bits=float_bits("data", "field")),
+        field_no="index + 1",
+        int_value=field_integer("data", "field"),
+        float_value=float32_from_bits("bits"),
+        text_value=field_text("data", "field"),
+    ).select(*PACKET_KEY, *kept, "field.field_name", "int_value", "float_value", "text_value")
+
+
+def decode_fields(classified: DataFrame, config: DataFrame) -> DataFrame:
+    """One row per named packet and field of its layout. A field past the packet's end has null values."""
+    return _decoded(classified, config, "layout", "field_no", "packet_key")
 
 
 def decode_records(classified: DataFrame, config: DataFrame) -> DataFrame:
@@ -100,46 +121,44 @@ def decode_records(classified: DataFrame, config: DataFrame) -> DataFrame:
     """
     listing = with_definition(classified, config, "packet", "records.*").where("start_at >= 0 AND width >= 1")
     tail = byte_at("data", "int(least(element_at(bounds, -1) + width - 1, length(data)))")
-    bounds = f"""aggregate({span(1, 'announced')}, array(bigint(start_at)), (bounds, record) -> concat(bounds,
-        filter(array(element_at(bounds, -1) + width + if(tailed, {tail}, 0)), next_at -> next_at <= length(data))))"""
-    records = """transform(slice(bounds, 2, size(bounds) - 1), (next_at, i) -> struct(i + 1 AS record_no,
-        int(bounds[i]) AS record_at, substring(data, int(bounds[i]) + 1, int(next_at - bounds[i])) AS data))"""
-    bounded = derive_once(derive(listing, announced=byte_at("data", "count_at")), bounds=bounds)
-    split = bounded.selectExpr(*PACKET_KEY, "packet_key", "layout", f"inline({records})")
-    fields = split.selectExpr("*", f"posexplode({_field_values('layout')}) AS (index, field)").where("field IS NOT NULL")
-    return fields.selectExpr(*PACKET_KEY, "record_no", "index + 1 AS field_no", "packet_key", "record_at", "field.*")
+    walked = f"""aggregate({span(1, 'announced')}, array(bigint(start_at)), (bounds, record) -> concat(bounds,
+        filter(array(element_at(bounds, -1) + width + {tail}), next_at -> next_at <= length(data))))"""
+    fitting = "greatest(least(announced, (length(data) - start_at) div width), 0)"
+    bounded = derive_once(
+        derive(listing, announced=f"coalesce({byte_at('data', 'count_at')}, 0)"),
+        bounds=f"if(tailed, {walked}, sequence(start_at, start_at + width * {fitting}, width))",
+    )
+    records = derive(
+        derive(bounded, record_no=f"explode({span(1, 'size(bounds) - 1')})"),
+        record_at="int(bounds[record_no - 1])",
+        data="substring(data, int(bounds[record_no - 1]) + 1, int(bounds[record_no] - bounds[record_no - 1]))",
+    )
+    return _decoded(records, config, "records.layout", "record_no", "field_no", "packet_key", "record_at")
 
 
 def with_integer_fields(classified: DataFrame, config: DataFrame, packet_key: str, *names: str) -> DataFrame:
     """The packets of one definition in which all the named integer fields can be read, with those as columns."""
-    layouts = (f"get(filter(layout, field -> field.field_name = '{name}'), 0) AS {name}" for name in names)
-    rows = with_definition(classified.where(F.col("packet_key") == packet_key), config, "packet", *layouts)
-    return derive(rows, **{name: f"try_cast({field_integer('data', name)} AS bigint)" for name in names}).where(known(*names))
-
-
-def with_field_values(classified: DataFrame, config: DataFrame) -> DataFrame:
-    """The named packets with all their decoded ``fields`` in one list, in layout order."""
-    laid_out = with_definition(classified, config, "packet", "layout")
-    return laid_out.selectExpr(*PACKET_KEY, "ts", "packet_key", f"{_field_values('layout')} AS fields")
-
-
-def field_rows(valued: DataFrame) -> DataFrame:
-    """One row per packet of ``with_field_values`` and field. A field past the packet's end has null values."""
-    fields = valued.selectExpr(*PACKET_KEY, "packet_key", "posexplode(fields) AS (index, field)").where("field IS NOT NULL")
-    return fields.selectExpr(*PACKET_KEY, "index + 1 AS field_no", "packet_key", "field.*")
-
-
-def typed_tables(valued: DataFrame, config: DataFrame) -> dict[str, DataFrame]:
-    """For each packet definition, its packets of ``with_field_values`` with one typed column per field."""
-    tables = {}
-    for rule in collect_rules(definitions(config, "packet").select("packet_key", "layout")):
-        columns = {name: name for name in (*PACKET_KEY, "ts")}
-        for index, field in enumerate(rule["layout"] or ()):
-            if field and field["field_type"] in TYPED_COLUMNS:
-                name = re.sub(r"\W", "_", field["field_name"] or "field", flags=re.ASCII).lower()
-                value, column_type = TYPED_COLUMNS[field["field_type"]]
-                taken = name in columns or name == VERSION
-                columns[f"{name}_{index + 1}" if taken else name] = f"cast(fields[{index}].{value} AS {column_type})"
-        of_type = valued.where(f"packet_key = {literal(rule['packet_key'])}")
-        tables[rule["packet_key"]] = of_type.select(*named(**columns))
-    return tables
+    layouts = (f"get(filter(layout, field -> field.field_name = '{name}'), 0) AS {name}_field" for name in names)
+    rows = with_definition(classified.where(f"packet_key = {literal(packet_key)}"), config, "packet", *layouts)
+    values = {name: f"try_cast({field_integer('data', f'{name}_field')} AS bigint)" for name in names}
+    return derive_once(rows, **values).where(known(*names))
+
+
+def packet_layouts(config: DataFrame) -> dict[str, list[dict]]:
+    """The fields of known types in each packet definition."""
+    rules = collect_rules(definitions(config, "packet").select("packet_key", "layout"))
+    return {r["packet_key"]: [f for f in r["layout"] or () if f and f["field_type"] in COLUMN_TYPES] for r in rules}
+
+
+def typed_table(classified: DataFrame, packet_key: str, layout: list[dict]) -> DataFrame:
+    """The packets of one of the ``packet_layouts``, with one typed column per field."""
+    columns = {name: name for name in (*PACKET_KEY, "ts")}
+    for number, field in enumerate(layout, start=1):
+        position = ", ".join(f"int({literal(field[name])}) AS {name}" for name in ("start_at", "width", "shift"))
+        constant, kind = f"struct('{field['field_type']}' AS field_type, {position})", field["field_type"]
+        readers = {"f32le": float32_from_bits(float_bits("data", constant))}
+        readers |= text_readers("data", constant) | integer_readers("data", constant)
+        name = re.sub(r"\W", "_", field["field_name"] or "field", flags=re.ASCII).lower()
+        name = f"{name}_{number}" if name in (*columns, VERSION) else name
+        columns[name] = f"cast({readers[kind]} AS {COLUMN_TYPES[kind]})"
+    return classified.where(f"packet_key = {literal(packet_key)}").select(*named(**columns))

@@ -5,11 +5,13 @@ The bands of a hot group (see ``ordered``) run in parallel, once the state with
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import count
+from functools import reduce
+from itertools import count, islice, pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -25,6 +27,17 @@ Band = tuple
 States = dict[Band, str]
 
 
+@dataclass(frozen=True)
+class Digest:
+    """For rules that can sum up what a run of rows does to *any* state, which settles all bands in one pass.
+
+    ``step`` builds that summary like a rule's step builds its state, and ``apply(summary, state)`` is the next state.
+    """
+
+    step: Callable[..., tuple[object, tuple]]
+    apply: Callable[[object, object], object]
+
+
 @dataclass(frozen=True)
 class Rule:
     """A state machine: ``step(state, *inputs)`` returns the next state and a tuple of outputs.
@@ -36,14 +49,22 @@ class Rule:
     step: Callable[..., tuple[object, tuple]]
     inputs: Sequence[str]
     outputs: str
+    digest: Digest | None = None
 
 
 def fold(groups: Ordered, rule: Rule) -> Ordered:
     """Run the rule over each group in order, and add its outputs to every row."""
-    if groups.has_bands:
-        stored = groups.banded.repartition(*groups.task_keys).sortWithinPartitions(BAND)
-        groups = replace(groups, banded=scratch_table(stored))
-    entering = _settle_bands(groups, rule) if groups.has_bands else {}
+    if not groups.has_bands:
+        return replace(groups, banded=_annotated(groups, rule, {}))
+    # Stored by band, so that a pass over a few bands skips the others.
+    in_bands = groups.banded.where(f"{BAND} IS NOT NULL").repartition(*groups.task_keys).sortWithinPartitions(BAND)
+    hot = replace(groups, banded=scratch_table(in_bands))
+    entering = _chain_digests(hot, rule) if rule.digest else _settle_bands(hot, rule)
+    folded = _annotated(hot, rule, entering).union(_annotated(groups.where(f"{BAND} IS NULL"), rule, {}))
+    return replace(groups, banded=folded, scanned=True)
+
+
+def _annotated(groups: Ordered, rule: Rule, entering: States) -> DataFrame:
     added = StructType.fromDDL(rule.outputs).fields
     fields = [pa.field(field.name, to_arrow_type(field.dataType)) for field in added]
     kept, task_keys = groups.banded.columns, groups.task_keys
@@ -51,12 +72,11 @@ def fold(groups: Ordered, rule: Rule) -> Ordered:
     def annotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, outputs, _ in _run(batches, rule, task_keys, entering):
             batch = batch.select(kept)
-            for field, values in zip(fields, zip(*outputs)):
-                batch = batch.append_column(field, pa.array(values, field.type))
+            for index, field in enumerate(fields):
+                batch = batch.append_column(field, pa.array([output[index] for output in outputs], field.type))
             yield batch
 
-    folded = _sorted_inputs(groups, rule).mapInArrow(annotate, StructType(groups.banded.schema.fields + added))
-    return replace(groups, banded=folded, scanned=True)
+    return _sorted_inputs(groups, rule).mapInArrow(annotate, StructType(groups.banded.schema.fields + added))
 
 
 def _sorted_inputs(groups: Ordered, rule: Rule) -> DataFrame:
@@ -77,15 +97,19 @@ def _run(batches: Iterator[pa.RecordBatch], rule: Rule, task_keys: Sequence[str]
     """Yield each batch with its rows' outputs and the state that each of its groups or bands has reached."""
     step, current, state = rule.step, None, None
     for batch in filter(len, batches):
-        runs = zip(*(_values(batch[key]) for key in task_keys))
+        keys = batch.select(list(task_keys))
+        differs = reduce(pc.or_kleene, (pc.not_equal(column[1:], column[:-1]) for column in keys.columns))
+        starts = [0, *(pc.indices_nonzero(differs).to_numpy() + 1).tolist()]
+        runs = zip(*map(_values, keys.take(starts).columns))
         inputs = zip(*(_values(batch[f"_input_{i}"]) for i in range(len(rule.inputs))))
         outputs, reached = [], {}
-        for run, values in zip(runs, inputs):
+        for run, start, end in zip(runs, starts, [*starts[1:], len(batch)]):
             if run != current:
                 current, state = run, json.loads(entering[run]) if run in entering else None
-            state, output = step(state, *values)
+            for values in islice(inputs, end - start):
+                state, output = step(state, *values)
+                outputs.append(output)
             reached[run] = state
-            outputs.append(output)
         yield batch, outputs, reached
 
 
@@ -105,17 +129,28 @@ def _leaving_states(groups: Ordered, rule: Rule, entering: States) -> States:
     return {row[:-1]: row[-1] for row in _sorted_inputs(groups, rule).mapInArrow(last_states, schema).collect()}
 
 
-def _settle_bands(groups: Ordered, rule: Rule) -> States:
+def _predecessors(bands: Iterable[Band]) -> dict[Band, Band]:
+    """The band before each band that has one, in order."""
+    return {band: earlier for earlier, band in pairwise(sorted(bands)) if band[:-1] == earlier[:-1]}
+
+
+def _chain_digests(hot: Ordered, rule: Rule) -> States:
+    summaries, entering = _leaving_states(hot, replace(rule, step=rule.digest.step), {}), {}
+    for band, earlier in _predecessors(summaries).items():
+        state = rule.digest.apply(json.loads(summaries[earlier]), json.loads(entering.get(earlier, "null")))
+        entering[band] = json.dumps(state)
+    return entering
+
+
+def _settle_bands(hot: Ordered, rule: Rule) -> States:
     """Find the state with which each band of a hot group begins.
 
     All bands first run from the empty state. A band runs again whenever the band before it ended in another state
     than it assumed. Most rules forget their distant past, so the second pass confirms the first. A rule that never
     forgets, such as a purse, settles band by band, in tasks of bounded size.
     """
-    hot = groups.where(f"{BAND} IS NOT NULL")
     leaving = _leaving_states(hot, rule, {})
-    bands = sorted(leaving)
-    before = {band: earlier for earlier, band in zip(bands, bands[1:]) if band[:-1] == earlier[:-1]}
+    before = _predecessors(leaving)
     entering = dict.fromkeys(before, json.dumps(None))
     for passes in count(1):
         stale = {band for band, earlier in before.items() if entering[band] != leaving[earlier]}

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from realmlake import settings
 from realmlake.functions.columns import literal
-from realmlake.sources.storage import input_bytes
+from realmlake.plans.sizes import input_bytes
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     of unknown size, stay unmarked and get a shuffle join whose hot keys adaptive execution splits.
     """
     limit = settings.BROADCAST_BYTES.of(lookup.sparkSession)
-    return F.broadcast(lookup) if 0 < input_bytes(lookup, stop_above=limit) <= limit else lookup
+    return F.broadcast(lookup) if input_bytes(lookup) <= limit else lookup
 
 
 def _rule_texts(rules: DataFrame) -> list[str]:

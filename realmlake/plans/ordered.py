@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from realmlake import settings
-from realmlake.functions.columns import derive, summarize
+from realmlake.functions.columns import derive, derive_once, summarize
 from realmlake.functions.numbers import with_count_below
 from realmlake.plans.scratch import checkpoint, scratch_table
+from realmlake.plans.sizes import input_bytes
 
 BAND = "_band"
 # Bounds the sample, the cut points and the band summaries, and so everything that this module broadcasts.
@@ -24,6 +25,8 @@ MAX_BANDS = 16_384
 _WHOLE_TABLE = "_whole_table"
 _SAMPLES_PER_BAND = 16
 _BANDS_PER_PARTITION = 4
+# An input of at most this many bytes per row of a band is too small to be worth sampling.
+_BYTES_PER_ROW = 64
 _SEED = 7
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -157,21 +160,24 @@ def in_order(
     """Group rows by non-null key columns and order each group.
 
     ``order`` lists expressions that sort ascending with nulls first, and that leave no ties within a group. No keys
-    means one group. ``distinct`` drops repeated rows. One sampling job runs when this is called. It reads
-    ``sized_like`` if given: rows that are cheaper to compute and whose groups are at least as large.
+    means one group. ``distinct`` drops repeated rows. Unless the input is tiny, this runs a sampling job. It
+    reads ``sized_like`` if given: rows that are cheaper to compute and whose groups are at least as large.
     """
     if not keys:
         # Always 0, but not a constant to the optimizer, which therefore keeps the joins on it as hash joins.
         rows, keys = derive(rows, **{_WHOLE_TABLE: f"pmod(hash({order[-1]}), 1)"}), [_WHOLE_TABLE]
     band_rows = _band_size(rows if sized_like is None else sized_like, keys)
-    if band_rows is None:
-        rows = rows.repartition(*keys).distinct() if distinct else rows
-        return Ordered(rows, tuple(keys), tuple(order), has_bands=False)
-    cuts = F.broadcast(_cut_points(rows, keys, order, band_rows))
-    located = (rows.distinct() if distinct else rows).join(cuts, list(keys), "left")
-    located = with_count_below(derive(located, _key=sort_key(order)), BAND, "_cuts", "_key", _most_bands(rows))
-    banded = derive(located, **{BAND: f"if(_cuts IS NOT NULL, {BAND}, NULL)"}).select(*rows.columns, BAND)
-    return Ordered(banded, tuple(keys), tuple(order), has_bands=True)
+    if band_rows is not None:
+        cuts = _cut_points(rows, keys, order, band_rows)
+        if distinct and not cuts.where("_many_copies").isEmpty():
+            # No cut can separate copies of one row, so they are merged before any shuffle.
+            rows = rows.distinct()
+        located = derive(rows.join(F.broadcast(cuts), list(keys), "left"), _key=sort_key(order))
+        located = with_count_below(located, "_passed", "_cuts", "_key", _most_bands(rows))
+        rows = derive_once(located, **{BAND: "if(_cuts IS NOT NULL, _passed, NULL)"}).select(*rows.columns, BAND)
+    groups = Ordered(rows, tuple(keys), tuple(order), has_bands=band_rows is not None)
+    # Copies meet in the shuffle that the windows need anyway.
+    return replace(groups, banded=rows.repartition(*groups.task_keys).distinct()) if distinct else groups
 
 
 def sort_key(order: Sequence[str]) -> str:
@@ -196,6 +202,8 @@ def _most_bands(rows: DataFrame) -> int:
 def _band_size(rows: DataFrame, keys: Sequence[str]) -> float | None:
     """The number of rows per band, or None if no group is large enough for two bands."""
     smallest = settings.BAND_ROWS.of(rows.sparkSession)
+    if input_bytes(rows) <= smallest * _BYTES_PER_ROW:
+        return None
     rate = min(1.0, _SAMPLES_PER_BAND / smallest)
     sizes = rows.select(*keys).sample(rate, _SEED).groupBy(*keys).count()
     total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
@@ -208,5 +216,10 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], band
     rate = min(1.0, _SAMPLES_PER_BAND / band_rows)
     stride = max(1, round(rate * band_rows))
     sample = rows.selectExpr(*keys, f"{sort_key(order)} AS _key").sample(rate, _SEED)
-    cuts = summarize(sample, keys, _cuts=f"filter(sort_array(collect_set(_key)), (cut, i) -> (i + 1) % {stride} = 0)")
-    return checkpoint(cuts.where("size(_cuts) > 0"))
+    cuts = summarize(
+        sample,
+        keys,
+        _cuts=f"filter(sort_array(collect_set(_key)), (cut, i) -> (i + 1) % {stride} = 0)",
+        _many_copies=f"count(*) - size(collect_set(_key)) >= {stride}",
+    )
+    return checkpoint(cuts.where("size(_cuts) > 0 OR _many_copies"))

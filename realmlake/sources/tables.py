@@ -3,15 +3,13 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import AtomicType, StructField, StructType
 
 from realmlake.plans.concurrency import run_together
 from realmlake.sources.schemas import SCHEMAS
-from realmlake.sources.storage import Location, input_bytes
-
-_BYTES_PER_SPLIT = 16 * 1024 * 1024
+from realmlake.sources.storage import Location
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,13 +35,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal an input of few splits over all cores before heavy parsing. Large inputs are left as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    enough = cores * _BYTES_PER_SPLIT
-    return rows.repartition(cores, rows.columns[0]) if 0 < input_bytes(rows, stop_above=enough) <= enough else rows
-
-
 def read_database_table(
     spark: SparkSession, url: str, name: str, partitions: int, options: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -53,8 +44,9 @@ def read_database_table(
     id_range = f"(SELECT min({key}) AS lowest, max({key}) AS highest FROM {name}) id_range"
     lowest, highest = spark.read.jdbc(url, id_range, properties=options).first()
     stored = spark.read.jdbc(url, name, key, lowest or 0, (highest or 0) + 1, partitions, properties=options)
-    return stored.select(
-        (F.col(f.name).cast(f.dataType) if isinstance(f.dataType, AtomicType) else F.from_json(f.name, f.dataType))
-        .alias(f.name)
-        for f in schema
-    )
+
+    def typed(field: StructField) -> Column:
+        nested = not isinstance(field.dataType, AtomicType)
+        return F.from_json(field.name, field.dataType) if nested else F.col(field.name).cast(field.dataType)
+
+    return stored.select([typed(field).alias(field.name) for field in schema])

@@ -17,7 +17,7 @@ from realmlake.functions.json_values import (
     time_member,
 )
 from realmlake.functions.times import plus_micros
-from realmlake.sources.tables import spread
+from realmlake.plans.sizes import spread
 from realmlake.sources.text_files import numbered_lines
 
 METADATA_FILE = "session.json"
