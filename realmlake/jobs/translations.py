@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from realmlake.functions.columns import summarize
 from realmlake.operators import captions
 from realmlake.plans.scratch import checkpoint
+from realmlake.plans.sizes import spread
 from realmlake.sources.results import Output
 from realmlake.sources.tables import read_table
 
@@ -15,7 +16,7 @@ def caption_localization(
     spark: SparkSession, tables: str, cultures: Sequence[str] = ("en-US", "de-AT", "pt-BR", "zh")
 ) -> DataFrame:
     """Resolve every stored caption for several cultures, falling back to related languages."""
-    stored = read_table(spark, tables, "captions").where("NOT shipped").select("caption_id", "caption")
+    stored = spread(read_table(spark, tables, "captions")).where("NOT shipped").select("caption_id", "caption")
     return captions.localize(stored, "caption", cultures).drop("caption")
 
 
@@ -33,7 +34,7 @@ def caption_source_linking(spark: SparkSession, tables: str, output: str | None
 
 def caption_change_review(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """List how each stored caption differs from its source. Writes the ``changes`` and the ``unresolved_sources``."""
-    compared = captions.compare_with_sources(read_table(spark, tables, "captions"))
+    compared = captions.compare_with_sources(spread(read_table(spark, tables, "captions")))
     changes, _ = Output(spark, output).publish_all(
         changes=captions.list_changes(compared), unresolved_sources=captions.unresolved_sources(compared)
     )
@@ -49,7 +50,7 @@ def caption_change_apply(
     """
     table = read_table(spark, tables, "captions")
     chosen = spark.read.parquet(selected) if isinstance(selected, str) else selected
-    applied = checkpoint(captions.apply_changes(captions.compare_with_sources(table), chosen))
+    applied = checkpoint(captions.apply_changes(captions.compare_with_sources(spread(table)), chosen))
     Output(spark, output).publish("captions", captions.with_changed_captions(table, applied))
     return applied.drop("caption")
 

@@ -19,6 +19,7 @@ from realmlake.functions.captions import (
 )
 from realmlake.functions.columns import derive, derive_once, listed, literal, summarize
 from realmlake.plans.groups import first_per_key, top_per_key
+from realmlake.plans.joins import skew_join
 
 NEUTRAL_LANGUAGE = "en"
 # Owners of these types have no reliable number, so their captions may also be linked by name.
@@ -67,15 +68,15 @@ def link_sources(captions: DataFrame) -> DataFrame:
     keyed = derive(_with_source_key(captions), name=name)
     stored = keyed.where("NOT shipped")
     shipped = derive(keyed.where("shipped AND source_key IS NOT NULL"), source="struct(caption_id, neutral, source_key)")
-    unclaimed = shipped.join(stored.select(*_ID_KEY).distinct(), _ID_KEY, "left_anti")
+    unclaimed = skew_join(shipped, stored.select(*_ID_KEY).distinct(), _ID_KEY, "left_anti")
     contenders = stored.unionByName(unclaimed, allowMissingColumns=True)
 
-    links = stored.where("source_key IS NULL").join(summarize(shipped, _ID_KEY, by_id="min(source)"), _ID_KEY, "left")
+    links = skew_join(stored.where("source_key IS NULL"), summarize(shipped, _ID_KEY, by_id="min(source)"), _ID_KEY, "left")
     for way, column in {"by_number": "owner_number", "by_name": "name"}.items():
         key = ["install_id", "owner_type", column, "prop"]
         unique = "if(count_if(shipped) = 1 AND count(*) = 2, min(source), NULL)"
         matches = summarize(contenders.where(f"{column} IS NOT NULL"), key, **{way: unique})
-        links = links.join(matches.where(f"{way} IS NOT NULL"), key, "left")
+        links = skew_join(links, matches.where(f"{way} IS NOT NULL"), key, "left")
     return derive(links, source="coalesce(by_id, by_number, by_name)").selectExpr(
         "caption_id",
         "CASE WHEN source IS NULL THEN 'unmatched' WHEN source.neutral = neutral THEN 'linked' ELSE 'skipped' END AS status",
@@ -103,7 +104,7 @@ def compare_with_sources(captions: DataFrame) -> DataFrame:
     sources = summarize(keyed.where("shipped"), _SOURCE_KEY, original="min_by(caption, caption_id)")
     source = f"struct({neutral_text('original')} AS neutral, {translations(entries('original'))} AS texts)"
     parsed = derive_once(
-        keyed.where("NOT shipped").join(sources, _SOURCE_KEY, "left"),
+        skew_join(keyed.where("NOT shipped"), sources, _SOURCE_KEY, "left"),
         entries=entries("caption"),
         stamp=metadata("caption", STAMP_CODE),
         source=f"if(original IS NULL, NULL, {source})",

@@ -128,11 +128,9 @@ def detect_combos(activity: DataFrame, characters: DataFrame, config: DataFrame,
         )
     )
     attacks = timed_events(activity, "kind = 'attack' AND config_key IS NOT NULL", "character_id", "config_key AS skill_key")
-    attacks = (
-        timeline(attacks, ["character_id"])
-        .join(fighters, "character_id")
-        .join(broadcast_if_small(scratch_table(moves)), ["class_key", "skill_key"], "left")
-    )
+    moves = broadcast_if_small(scratch_table(moves))
+    attacks = timeline(attacks, ["character_id"]).join(fighters)
+    attacks = attacks.apply(lambda rows: rows.join(moves, ["class_key", "skill_key"], "left"))
     return (
         fold(attacks, COMBO_RULE)
         .rows.where("first_event_id IS NOT NULL")

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from realmlake.functions.columns import derive, literal, summarize
+from realmlake.plans.joins import skew_join
 from realmlake.plans.ordered import in_order, position
 from realmlake.plans.scratch import checkpoint
 from realmlake.sources.activity import distinct_events
@@ -104,10 +104,13 @@ def resolve_receivers(
     pending = summarize(grants.where("applied_at IS NULL"), ["account_id"], pending_grants="count(*)")
     carried = summarize(items, ["character_id"], carried_items="count(*)")
     owners = accounts.select("account_id", "login_name").join(pending, "account_id", "left")
+    named = lookup(characters.selectExpr("char_name AS to_name", "character_id", "account_id"), names, "to_name")
+    receivers = derive(
+        skew_join(named, owners, ["account_id"], "left").join(carried, "character_id", "left"),
+        account_id="if(login_name IS NULL, NULL, account_id)",
+    )
     return (
-        names.join(characters.selectExpr("char_name AS to_name", "character_id", "account_id AS owner"), "to_name", "left")
-        .join(owners, F.expr("owner = account_id"), "left")
-        .join(carried, "character_id", "left")
+        names.join(receivers, "to_name", "left")
         .select(*names.columns, "character_id", "account_id", "login_name", "pending_grants", "carried_items")
         .fillna(0, ["pending_grants", "carried_items"])
     )

@@ -6,6 +6,7 @@ from realmlake.functions.columns import derive, summarize
 from realmlake.plans.components import connected_components
 from realmlake.plans.folds import Rule
 from realmlake.plans.groups import last_per_key
+from realmlake.plans.joins import skew_join
 from realmlake.plans.scratch import checkpoint
 from realmlake.sources.activity import EVENT_ORDER, timed_events
 
@@ -45,7 +46,7 @@ def friend_circles(links: DataFrame, characters: DataFrame) -> DataFrame:
     degrees = summarize(edges.selectExpr("explode(array(a, b)) AS node"), ["node"], friends="count(*)")
     labelled = checkpoint(connected_components(edges).join(degrees, "node"))
     circles = summarize(labelled, ["component"], circle_id="min(node)", circle_size="count(*)")
-    members = labelled.join(circles, "component").withColumnRenamed("node", "character_id")
+    members = skew_join(labelled, circles, ["component"]).withColumnRenamed("node", "character_id")
     return everyone.join(members, "character_id", "left").selectExpr(
         "character_id",
         "coalesce(circle_id, character_id) AS circle_id",
@@ -71,7 +72,7 @@ def link_events(activity: DataFrame, links: DataFrame) -> DataFrame:
         stored_up=f"max({flags}) FILTER (WHERE character_id = low_id)",
         stored_down=f"max({flags}) FILTER (WHERE character_id = high_id)",
     )
-    return events.join(stored, list(PAIR), "left").fillna(0, ["stored_up", "stored_down"])
+    return skew_join(events, stored, PAIR, "left").fillna(0, ["stored_up", "stored_down"])
 
 
 def _change_links(links, action, by_low, stored_up, stored_down):

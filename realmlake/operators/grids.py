@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from realmlake.functions.columns import derive, summarize
 from realmlake.functions.numbers import span
 from realmlake.operators.items import OWNER, STORAGE, WORN_SLOTS
+from realmlake.plans.joins import skew_join
 from realmlake.sources.catalog import with_definition
 
 GRID_WIDTH = 8
@@ -32,7 +33,7 @@ def placed_items(items: DataFrame, owners: DataFrame, config: DataFrame) -> Data
     stored = derive(items, storage=STORAGE, owner_id=OWNER).where(f"storage = 'vault' OR slot < 0 OR slot >= {WORN_SLOTS}")
     shape = "if(width IS NOT NULL AND height IS NOT NULL, struct(width, height), NULL) AS shape"
     shaped = derive(
-        with_definition(stored, config, "item", shape, how="left").join(owners, _STORAGE),
+        skew_join(with_definition(stored, config, "item", shape, how="left"), owners, _STORAGE),
         width="bigint(greatest(coalesce(shape.width, 1), 0))",
         height="bigint(greatest(coalesce(shape.height, 1), 0))",
         cell=f"slot - if(storage = 'inventory', {WORN_SLOTS}L, 0)",

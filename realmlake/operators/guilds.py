@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from realmlake.functions.captions import neutral_text
 from realmlake.functions.columns import derive, literal, summarize
-from realmlake.plans.joins import salted_join
+from realmlake.plans.joins import salted_join, skew_join
 from realmlake.plans.ordered import descending, group_wide, in_order, position
 from realmlake.plans.scratch import checkpoint
 from realmlake.sources.catalog import with_definition
@@ -23,9 +23,9 @@ def guild_rosters(guilds: DataFrame, characters: DataFrame, accounts: DataFrame,
     )
     role = f"coalesce(nullif(array_position({literal(ROLE_ORDER)}, guild_role), 0), {len(ROLE_ORDER) + 1})"
     numbered = in_order(members, ["guild_id"], [role, "upper(char_name)", "character_id"]).scan(roster_no=position())
+    in_guilds = numbered.join(guilds.select("guild_id", "guild_name")).rows
     return (
-        with_definition(numbered.rows, config, "class", f"{neutral_text('caption')} AS class_name", how="left")
-        .join(guilds.select("guild_id", "guild_name"), "guild_id")
+        with_definition(in_guilds, config, "class", f"{neutral_text('caption')} AS class_name", how="left")
         .join(accounts.select("account_id", "login_name"), "account_id", "left")
         .selectExpr(
             "character_id",
@@ -58,7 +58,7 @@ def alliance_summary(guilds: DataFrame, characters: DataFrame) -> DataFrame:
     )
     alliances = summarize(placed, ["master_id"], alliance_guilds="count(*)", alliance_members="sum(members)")
     names = guilds.selectExpr("guild_id AS master_id", "guild_name AS master_name")
-    return placed.join(alliances.join(names, "master_id", "left"), "master_id", "left").select(
+    return skew_join(placed, alliances.join(names, "master_id", "left"), ["master_id"], "left").select(
         "guild_id", "guild_name", "members", "master_id", "master_name", "alliance_guilds", "alliance_members"
     )
 
@@ -77,7 +77,7 @@ def rival_pairs(guilds: DataFrame) -> DataFrame:
         .distinct()
     )
     others = sides.selectExpr("guild_id AS other_id", "hostile_id AS other_hostile_id", "side AS other_side")
-    return salted_join(sides.join(wars, "side"), others, ["other_side"]).selectExpr(
+    return salted_join(salted_join(wars, sides, ["side"]), others, ["other_side"]).selectExpr(
         "least(guild_id, other_id) AS guild_a",
         "greatest(guild_id, other_id) AS guild_b",
         "hostile_id <=> other_id OR other_hostile_id <=> guild_id AS declared",

@@ -8,6 +8,7 @@ from realmlake.functions.columns import derive, summarize
 from realmlake.functions.numbers import INT32_MAX
 from realmlake.plans.folds import Digest, Rule, fold
 from realmlake.plans.groups import top_per_key
+from realmlake.plans.joins import skew_join
 from realmlake.plans.ordered import descending, in_order
 from realmlake.sources.activity import timed_events, timeline
 
@@ -100,7 +101,7 @@ def replay_money(activity: DataFrame, characters: DataFrame) -> DataFrame:
     """Every money change with its ``outcome`` and the ``balance`` after it. A change that does not fit is refused."""
     changes = timed_events(activity, "kind = 'money' AND amount IS NOT NULL", "character_id", "amount")
     purses = characters.selectExpr("character_id", "coalesce(money, 0) AS opening")
-    return fold(timeline(changes, ["character_id"]).join(purses, "character_id"), REFUSING_RULE).rows
+    return fold(timeline(changes, ["character_id"]).join(purses), REFUSING_RULE).rows
 
 
 def purse_summary(replayed: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def check_requests(requests: DataFrame, accounts: DataFrame, grants: DataFrame)
     refusal = f"""CASE
         WHEN (coin_type IN {COIN_TYPES} AND amount != 0) IS NOT TRUE THEN 'invalid'
         WHEN account_id IS NULL THEN 'account_not_found' END"""
-    checked = derive(requests.join(logins, "login_name", "left").join(holders, "payment_ref", "left"), refusal=refusal)
+    checked = skew_join(derive(requests.join(logins, "login_name", "left"), refusal=refusal), holders, ["payment_ref"], "left")
     competes = "refusal IS NULL AND payment_ref IS NOT NULL"
     return derive(checked, claim=f"if({competes}, concat('payment ', payment_ref), concat('message ', message_id))")
 
@@ -141,7 +142,7 @@ def judge_requests(checked: DataFrame) -> DataFrame:
     requests = checked.distinct()
     earliest = summarize(requests, ["claim"], earliest="min(struct(received_at, message_id, account_id, holder_id))")
     judged = derive(
-        requests.join(earliest, "claim"),
+        skew_join(requests, earliest, ["claim"]),
         holder_id="coalesce(earliest.holder_id, if(message_id != earliest.message_id, earliest.account_id, NULL))",
     )
     status = """coalesce(refusal, CASE

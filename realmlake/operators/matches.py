@@ -58,9 +58,9 @@ def settle_matches(activity: DataFrame, config: DataFrame, highest_first: bool =
         slain="collect_set(monster_key)",
     )
     order = [descending("amount") if highest_first else "amount", "character_id"]
-    placed = in_order(results, ["group_id"], order, sized_like=reports).scan(place=position()).rows
+    placed = in_order(results, ["group_id"], order, sized_like=reports).scan(place=position())
     players = derive(
-        with_definition(placed.join(outcomes, "group_id"), config, "match", "rewards", how="left"),
+        with_definition(placed.join(outcomes).rows, config, "match", "rewards", how="left"),
         alive="finish.alive IS TRUE",
         won="winner.character_id <=> character_id",
         in_winning_party="(winner.party_no = finish.party_no) IS TRUE",

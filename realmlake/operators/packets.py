@@ -99,13 +99,11 @@ def classify_packets(packets: DataFrame, config: DataFrame) -> DataFrame:
 def _decoded(rows: DataFrame, config: DataFrame, layout: str, *kept: str) -> DataFrame:
     """One row per element of the definition's layout, read from ``data``."""
     fields = with_definition(rows, config, "packet", f"posexplode({layout}) AS (index, field)")
-    return derive(
-        derive(fields.where("field IS NOT NULL"), bits=float_bits("data", "field")),
-        field_no="index + 1",
-        int_value=field_integer("data", "field"),
-        float_value=float32_from_bits("bits"),
-        text_value=field_text("data", "field"),
-    ).select(*PACKET_KEY, *kept, "field.field_name", "int_value", "float_value", "text_value")
+    # Separate steps keep each generated method short enough for the JVM to compile it.
+    fields = derive_once(fields.where("field IS NOT NULL"), field_no="index + 1", bits=float_bits("data", "field"))
+    fields = derive_once(fields, int_value=field_integer("data", "field"))
+    fields = derive_once(fields, float_value=float32_from_bits("bits"), text_value=field_text("data", "field"))
+    return fields.select(*PACKET_KEY, *kept, "field.field_name", "int_value", "float_value", "text_value")
 
 
 def decode_fields(classified: DataFrame, config: DataFrame) -> DataFrame:
@@ -140,8 +138,9 @@ def with_integer_fields(classified: DataFrame, config: DataFrame, packet_key: st
     """The packets of one definition in which all the named integer fields can be read, with those as columns."""
     layouts = (f"get(filter(layout, field -> field.field_name = '{name}'), 0) AS {name}_field" for name in names)
     rows = with_definition(classified.where(f"packet_key = {literal(packet_key)}"), config, "packet", *layouts)
-    values = {name: f"try_cast({field_integer('data', f'{name}_field')} AS bigint)" for name in names}
-    return derive_once(rows, **values).where(known(*names))
+    for name in names:
+        rows = derive_once(rows, **{name: f"try_cast({field_integer('data', f'{name}_field')} AS bigint)"})
+    return rows.where(known(*names))
 
 
 def packet_layouts(config: DataFrame) -> dict[str, list[dict]]:

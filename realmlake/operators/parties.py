@@ -8,6 +8,7 @@ from realmlake.functions.numbers import span, whole_part
 from realmlake.operators.proximity import VIEW_RANGE, covered_cells
 from realmlake.operators.terrain import CELL_SIZE
 from realmlake.plans.groups import first_per_key
+from realmlake.plans.joins import skew_join
 from realmlake.plans.ordered import Ordered, group_wide, in_order, position
 from realmlake.sources.activity import EVENT_ORDER, timed_events
 from realmlake.sources.catalog import with_definition
@@ -36,7 +37,7 @@ def share_experience(activity: DataFrame, config: DataFrame, server_rate: float
     members = in_order(first_per_key(shares, _MEMBER, EVENT_ORDER), ["group_id"], ["character_id"], sized_like=shares)
     members = members.scan(members=group_wide("sum", "1"), party_level=group_wide("sum", "total_level"))
     pooled = derive(
-        members.rows.join(kills.select("group_id", "amount", "exp_rate"), "group_id"),
+        members.join(kills.select("group_id", "amount", "exp_rate")).rows,
         pool=whole_part(f"double(amount) * members * pow({BONUS_PER_MEMBER}D, members - 1) * coalesce(exp_rate, 1)"),
         level=f"if(char_level = {MAX_LEVEL}, total_level, char_level)",
     )
@@ -97,9 +98,8 @@ def nearby_members(characters: DataFrame, radius: int = VIEW_RANGE) -> DataFrame
     )
     views = derive(derive(members, cell_x="explode(seen_x)"), cell_y="explode(seen_y)")
     sees_itself = "int(array_contains(seen_x, cell_x) AND array_contains(seen_y, cell_y))"
-    return (
-        derive(members, cell_x=f"x div {CELL_SIZE}", cell_y=f"y div {CELL_SIZE}")
-        .join(summarize(views, cell, observers="count(*)"), cell, "left")
-        .join(summarize(members, party, party_size="count(*)"), party)
-        .selectExpr("character_id", "party_leader", "party_size", f"1 + coalesce(observers - {sees_itself}, 0) AS nearby")
+    located = derive(members, cell_x=f"x div {CELL_SIZE}", cell_y=f"y div {CELL_SIZE}")
+    observed = skew_join(located, summarize(views, cell, observers="count(*)"), cell, "left")
+    return skew_join(observed, summarize(members, party, party_size="count(*)"), party).selectExpr(
+        "character_id", "party_leader", "party_size", f"1 + coalesce(observers - {sees_itself}, 0) AS nearby"
     )

@@ -33,7 +33,7 @@ def level_ups(activity: DataFrame, characters: DataFrame) -> DataFrame:
     """
     starts = characters.where(f"char_level >= 1 AND char_level < {MAX_LEVEL}").select("character_id", "char_level", "experience")
     gains = timeline(timed_events(activity, _SOLO_GAIN, "character_id", "amount"), ["character_id"])
-    totals = gains.scan(gained=running_sum("cast(amount AS decimal(28, 0))")).rows.join(starts, "character_id")
+    totals = gains.scan(gained=running_sum("cast(amount AS decimal(28, 0))")).join(starts).rows
     beyond_top = LEVEL_STARTS[-1] + 1
     totals = derive(
         totals,
@@ -71,7 +71,7 @@ def master_progress(activity: DataFrame, characters: DataFrame, config: DataFram
     )
     kills = timed_events(activity, _SOLO_GAIN, "character_id", "amount", "config_key AS monster_key")
     kills = with_definition(kills, config, "monster", "monster_level").where(f"monster_level >= {MIN_MASTER_MONSTER_LEVEL}")
-    gains = timeline(kills.drop("monster_key", "monster_level"), ["character_id"]).join(masters, "character_id")
+    gains = timeline(kills.drop("monster_key", "monster_level"), ["character_id"]).join(masters)
     totals = summarize(
         fold(gains, MASTER_LEVEL_RULE).rows,
         ["character_id"],

@@ -6,7 +6,7 @@ from realmlake.functions.columns import derive, summarize
 from realmlake.functions.times import MINUTE, floor_time
 from realmlake.operators.terrain import CELL_SIZE, MAP_SIZE, wall_in_strip, wall_strips
 from realmlake.plans.groups import last_per_key, top_per_key
-from realmlake.plans.joins import box_join
+from realmlake.plans.joins import box_join, skew_join
 from realmlake.plans.lookups import broadcast_if_small
 from realmlake.plans.scratch import checkpoint
 from realmlake.sources.activity import EVENT_ORDER, timed_events
@@ -106,7 +106,7 @@ def nearest_targets(positions: DataFrame, config: DataFrame, radius: int = VIEW_
         candidates, ["minute_start", "character_id"], best="min(struct(hidden, squared_distance, target_id))"
     ).selectExpr("minute_start", "character_id", "best.target_id", "NOT best.hidden AS visible", "best.squared_distance")
     shared_tiles = summarize(delegates, tile, smallest="min(character_id)", second="max(character_id)")
-    crowded = positions.join(shared_tiles.where("smallest < second"), tile).where("character_id > second")
+    crowded = skew_join(positions, shared_tiles.where("smallest < second"), tile).where("character_id > second")
     return nearest.union(crowded.selectExpr("minute_start", "character_id", "smallest", "true", "0"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StringType, StructField, StructType
 
-from realmlake.plans.ordered import BAND, Ordered
+from realmlake.plans.ordered import BAND, IN_HOT_GROUP, Ordered
 from realmlake.plans.scratch import scratch_table
 
 # Passes in which all unsettled bands run on a guess. Later passes run only bands that follow a settled one.
@@ -57,10 +57,10 @@ def fold(groups: Ordered, rule: Rule) -> Ordered:
     if not groups.has_bands:
         return replace(groups, banded=_annotated(groups, rule, {}))
     # Stored by band, so that a pass over a few bands skips the others.
-    in_bands = groups.banded.where(f"{BAND} IS NOT NULL").repartition(*groups.task_keys).sortWithinPartitions(BAND)
+    in_bands = groups.banded.where(IN_HOT_GROUP).repartition(*groups.task_keys).sortWithinPartitions(BAND)
     hot = replace(groups, banded=scratch_table(in_bands))
     entering = _chain_digests(hot, rule) if rule.digest else _settle_bands(hot, rule)
-    folded = _annotated(hot, rule, entering).union(_annotated(groups.where(f"{BAND} IS NULL"), rule, {}))
+    folded = _annotated(hot, rule, entering).union(_annotated(groups.where(f"NOT {IN_HOT_GROUP}"), rule, {}))
     return replace(groups, banded=folded, scanned=True)
 
 

@@ -14,6 +14,17 @@ _SAMPLES_PER_SALT = 16
 _SEED = 7
 
 
+def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join facts that may have a hot key, or many null keys, to a lookup that is an aggregate or feeds one.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle and no later step relies on the
+    join's partitioning. A redundant extra key ensures both, as no neighbouring step is partitioned by it. The keys
+    must have the same types on both sides.
+    """
+    extra = {"_key_hash": f"hash({', '.join(keys)})"}
+    return derive(facts, **extra).join(derive(lookup, **extra), [*keys, *extra], how).drop(*extra)
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join for keys that can have many rows on both sides.
 

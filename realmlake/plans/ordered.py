@@ -6,7 +6,7 @@ about the others. The estimate only places the cuts; results are exact wherever
 plan is a plain window with one shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,8 @@ from realmlake.plans.scratch import checkpoint, scratch_table
 from realmlake.plans.sizes import input_bytes
 
 BAND = "_band"
+# Bands count from 0 within each hot group. The rows of all other groups have band -1.
+IN_HOT_GROUP = f"{BAND} >= 0"
 # Bounds the sample, the cut points and the band summaries, and so everything that this module broadcasts.
 MAX_BANDS = 16_384
 
@@ -93,14 +95,18 @@ def next_known(value: str) -> Scan:
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows in ordered groups. ``banded`` holds them with their band, which is null outside hot groups."""
+    """Rows in ordered groups. If some groups are hot, ``cuts`` has their cut points and ``banded`` each row's band."""
 
     banded: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    has_bands: bool
+    cuts: DataFrame | None = None
     scanned: bool = False
 
+    @property
+    def has_bands(self) -> bool:
+        return self.cuts is not None
+
     @property
     def rows(self) -> DataFrame:
         return self.banded.drop(BAND, _WHOLE_TABLE)
@@ -110,18 +116,25 @@ class Ordered:
         """The columns whose values name a run of rows that one task processes."""
         return (*self.keys, BAND) if self.has_bands else self.keys
 
+    def apply(self, step: Callable[[DataFrame], DataFrame]) -> "Ordered":
+        """Run a step that neither adds rows nor changes their keys and order."""
+        return replace(self, banded=step(self.banded))
+
     def derive(self, **expressions: str) -> "Ordered":
-        return replace(self, banded=derive(self.banded, **expressions))
+        return self.apply(lambda rows: derive(rows, **expressions))
 
     def where(self, condition: str) -> "Ordered":
-        return replace(self, banded=self.banded.where(condition))
+        return self.apply(lambda rows: rows.where(condition))
 
     def keep(self, *columns: str) -> "Ordered":
-        return replace(self, banded=self.banded.select(*dict.fromkeys([*columns, *self.task_keys])))
+        return self.apply(lambda rows: rows.select(*dict.fromkeys([*columns, *self.task_keys])))
 
-    def join(self, lookup: DataFrame, on: str | list[str], how: str = "inner") -> "Ordered":
-        """Add the columns of a table that has one row per value of ``on``."""
-        return replace(self, banded=self.banded.join(lookup, on, how))
+    def join(self, lookup: DataFrame, how: str = "inner") -> "Ordered":
+        """Add the columns of a table with one row per group. A hot group's row is repeated for each of its bands."""
+        if self.has_bands:
+            bands = f"explode(if(_cuts IS NULL, array(-1), sequence(0, size(_cuts)))) AS {BAND}"
+            lookup = lookup.join(F.broadcast(self.cuts), list(self.keys), "left").selectExpr(*lookup.columns, bands)
+        return self.apply(lambda rows: rows.join(lookup, list(self.task_keys), how))
 
     def refine(self, keys: Sequence[str] = (), order: Sequence[str] = ()) -> "Ordered":
         """Divide the groups by further keys, or give them another order."""
@@ -144,7 +157,7 @@ class Ordered:
     def _across_bands(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         scans = {f"_across_{name}": scan for name, scan in scans.items()}
         summaries = {name: s.band_summary.format(value=s.value, key=sort_key(self.order)) for name, s in scans.items()}
-        bands = summarize(rows.where(f"{BAND} IS NOT NULL"), self.task_keys, **summaries)
+        bands = summarize(rows.where(IN_HOT_GROUP), self.task_keys, **summaries)
         slots = _slots(self.keys, [BAND])
         return derive(bands, **{name: s.across_bands.format(value=name, **slots) for name, s in scans.items()})
 
@@ -167,15 +180,15 @@ def in_order(
         # Always 0, but not a constant to the optimizer, which therefore keeps the joins on it as hash joins.
         rows, keys = derive(rows, **{_WHOLE_TABLE: f"pmod(hash({order[-1]}), 1)"}), [_WHOLE_TABLE]
     band_rows = _band_size(rows if sized_like is None else sized_like, keys)
-    if band_rows is not None:
-        cuts = _cut_points(rows, keys, order, band_rows)
+    cuts = None if band_rows is None else _cut_points(rows, keys, order, band_rows)
+    if cuts is not None:
         if distinct and not cuts.where("_many_copies").isEmpty():
             # No cut can separate copies of one row, so they are merged before any shuffle.
             rows = rows.distinct()
         located = derive(rows.join(F.broadcast(cuts), list(keys), "left"), _key=sort_key(order))
         located = with_count_below(located, "_passed", "_cuts", "_key", _most_bands(rows))
-        rows = derive_once(located, **{BAND: "if(_cuts IS NOT NULL, _passed, NULL)"}).select(*rows.columns, BAND)
-    groups = Ordered(rows, tuple(keys), tuple(order), has_bands=band_rows is not None)
+        rows = derive_once(located, **{BAND: "if(_cuts IS NULL, -1, _passed)"}).select(*rows.columns, BAND)
+    groups = Ordered(rows, tuple(keys), tuple(order), cuts)
     # Copies meet in the shuffle that the windows need anyway.
     return replace(groups, banded=rows.repartition(*groups.task_keys).distinct()) if distinct else groups
 

@@ -18,6 +18,7 @@ from realmlake.functions.times import HOUR
 from realmlake.plans.concurrency import run_together
 from realmlake.plans.folds import Rule, fold
 from realmlake.plans.groups import last_per_key
+from realmlake.plans.joins import skew_join
 from realmlake.plans.ordered import sort_key
 from realmlake.plans.scratch import checkpoint
 from realmlake.sources.activity import EVENT_ORDER, timeline
@@ -65,12 +66,13 @@ class Replay:
         touched = summarize(batch, keys, _earliest=f"min({place})")
         # A version rewrites all of a key's rows from some point on, so the newest restart point is still valid.
         restarts = summarize(
-            history.where(self.restart).join(touched, keys).where(f"{place} < _earliest"),
+            skew_join(history.where(self.restart), touched, keys).where(f"{place} < _earliest"),
             keys,
             _since=f"max(struct({VERSION}, {place} AS place)).place",
         )
-        versions = history.join(touched.join(restarts, keys, "left"), keys).where(f"_since IS NULL OR {place} >= _since")
-        return last_per_key(versions.drop("_earliest", "_since"), [self.order[-1]], [VERSION]).drop(VERSION)
+        versions = skew_join(history, touched.join(restarts, keys, "left"), keys)
+        versions = versions.where(f"_since IS NULL OR {place} >= _since").drop("_earliest", "_since")
+        return last_per_key(versions, [self.order[-1]], [VERSION]).drop(VERSION)
 
 
 def maintain_views(stream: DataFrame, output: Output, replay: Replay, views: Mapping[ResultTable, View]) -> None:

@@ -12,7 +12,7 @@ from realmlake.plans import ordered, scratch
 from realmlake.plans.components import connected_components
 from realmlake.plans.folds import Rule, fold
 from realmlake.plans.groups import top_per_key
-from realmlake.plans.joins import box_join, salted_join, tier_join
+from realmlake.plans.joins import box_join, salted_join, skew_join, tier_join
 from realmlake.plans.lookups import broadcast_if_small, collect_rules
 from realmlake.plans.ordered import BAND, in_order
 from tests.models.community import components
@@ -62,7 +62,7 @@ def test_banded_scans_equal_plain_windows(spark, skewed, keys):
 def test_only_hot_groups_are_cut_and_no_band_is_large(spark, skewed):
     with configured(spark, {settings.BAND_ROWS.key: 50}):
         sizes = Counter((row["k"], row[BAND]) for row in records(in_order(skewed, ["k"], ["id"]).banded))
-    assert {key for key, band in sizes if band is not None} == {0}
+    assert {key for key, band in sizes if band >= 0} == {0}
     assert max(sizes.values()) < 200
 
 
@@ -99,6 +99,22 @@ def test_short_top_lists_are_limited_before_the_shuffle(skewed):
     assert top_per_key(skewed, ["k"], ["id"], 1001, "place").where("k = 0").count() == 1001
 
 
+def test_a_hot_key_is_split_even_between_two_aggregates(spark):
+    facts = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS v")
+    sizes = facts.groupBy("k").count()
+    eager_to_split = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with configured(spark, eager_to_split):
+        totals = skew_join(facts, sizes, ["k"]).groupBy("k").agg(F.max("v"), F.max("count").alias("size"))
+        assert max(row.size for row in totals.collect()) == 20_000
+    assert "skew=true" in plan_of(totals)
+
+
 def test_a_salted_join_spreads_a_crowded_key_and_keeps_every_pair(spark):
     left = spark.range(300).selectExpr("if(id < 200, 0, id) AS k", "id AS a")
     right = left.withColumnRenamed("a", "b")
