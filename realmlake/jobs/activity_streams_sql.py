@@ -47,7 +47,9 @@ GROUP BY character_id, target_id, period
 """
 
 GAME_EVENT_PUBLISH = """
-WITH events AS (FROM activity_log LEFT JOIN (SELECT character_id, char_name FROM player_characters) USING (character_id))
+WITH events AS (
+    FROM activity_log LEFT JOIN (SELECT character_id, char_name FROM player_characters) USING (character_id)
+)
 SELECT event_id, 'MonsterItemDroppedEvent' AS event_type, server_id, ts, char_name,
     coalesce(i.caption, '') AS item_name, coalesce(m.caption, '') AS monster_name, coalesce(w.caption, '') AS map_name,
     loot.item_level, NULL AS message

@@ -33,14 +33,16 @@ def account_backup_export(spark: SparkSession, tables: str, output: str | None =
 
 
 def _backup(spark: SparkSession, tables: str, archives: str | None) -> DataFrame:
-    entries = spread(read_table(spark, tables, "backup_entries")) if archives is None else read_archives(spark, archives)
+    entries = spread(
+        read_table(spark, tables, "backup_entries")
+    ) if archives is None else read_archives(spark, archives)
     return documents.account_entries(entries)
 
 
 def account_backup_restore(
     spark: SparkSession, tables: str, output: str | None = None, archives: str | None = None
 ) -> DataFrame:
-    """Restore flat tables from the entries of a backup: those in the table, or the zip files in the folder ``archives``.
+    """Restore flat tables from a backup: the entries in the table, or the zip files in the folder ``archives``.
 
     Writes ``accounts``, ``characters``, ``items``, the ``dangling_references`` and the ``quarantine`` of unreadable
     entries. Each is written whole, so restoring again adds no rows.
@@ -50,7 +52,9 @@ def account_backup_restore(
     Output(spark, output).publish_all(
         **documents.entity_tables(objects),
         dangling_references=objects.selectExpr(*documents.OBJECT_KEY, "explode(dangling_keys) AS config_key"),
-        quarantine=entries.where("problem IS NOT NULL").selectExpr("archive_name", "entry_name", "problem AS reason", "body"),
+        quarantine=entries.where("problem IS NOT NULL").selectExpr(
+            "archive_name", "entry_name", "problem AS reason", "body"
+        ),
     )
     return objects.selectExpr(*documents.OBJECT_COLUMNS, "size(dangling_keys) AS dangling")
 
@@ -91,5 +95,7 @@ def config_document_export(spark: SparkSession, tables: str, output: str | None
     return (
         records.join(config.selectExpr("config_key", "struct(*) AS source"), "config_key")
         .join(loaded.selectExpr("config_key", "struct(*) AS loaded"), "config_key", "left")
-        .selectExpr(*records.columns, r"""regexp_count(document, r'\{"\$ref":') AS links""", "source <=> loaded AS restored")
+        .selectExpr(
+            *records.columns, r"""regexp_count(document, r'\{"\$ref":') AS links""", "source <=> loaded AS restored"
+        )
     )

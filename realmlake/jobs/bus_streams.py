@@ -109,7 +109,9 @@ def config_change_merge_stream(
         run_together(
             spark,
             [
-                lambda: records.upsert(configuration.apply_changes(records.read(version, among=changes), changes), version),
+                lambda: records.upsert(
+                    configuration.apply_changes(records.read(version, among=changes), changes), version
+                ),
                 lambda: admit_new(out.table("quarantine"), unreadable, version, "message_id"),
             ],
         )

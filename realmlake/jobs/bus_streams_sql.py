@@ -20,7 +20,8 @@ def _integer(name: str, sql_type: str = "INT") -> str:
     return f"try_cast({_member(name, 'BIGINT', 'UBIGINT')} AS {sql_type})"
 
 
-_SERVER_AND_TIME = f"{_integer('ServerId', 'BIGINT')} AS server_id, try_cast({_text('TimestampUtc')} AS TIMESTAMPTZ) AS ts"
+_SERVER_AND_TIME = f"""{_integer('ServerId', 'BIGINT')} AS server_id,
+    try_cast({_text('TimestampUtc')} AS TIMESTAMPTZ) AS ts"""
 
 GAME_EVENT_INGEST = f"""
 WITH parsed AS (
@@ -58,7 +59,8 @@ QUALIFY event_type = 'InvasionStartedEvent'
 """
 
 _MEASUREMENTS = f"""(
-    SELECT {_text('Name')} AS metric, {_SERVER_AND_TIME}, {_member('Value', 'BIGINT', 'UBIGINT', 'DOUBLE')}::DOUBLE AS amount
+    SELECT {_text('Name')} AS metric, {_SERVER_AND_TIME},
+        {_member('Value', 'BIGINT', 'UBIGINT', 'DOUBLE')}::DOUBLE AS amount
     FROM {_messages('metric')}
     WHERE metric IS NOT NULL AND server_id IS NOT NULL AND ts IS NOT NULL AND amount IS NOT NULL)"""
 

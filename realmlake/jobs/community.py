@@ -31,7 +31,9 @@ def faction_ranking(
 
 def guild_rosters(spark: SparkSession, tables: str) -> DataFrame:
     """List the members of every guild in display order."""
-    return guilds.guild_rosters(*read_tables(spark, tables, "guilds", "player_characters", "player_accounts", "game_config"))
+    return guilds.guild_rosters(
+        *read_tables(spark, tables, "guilds", "player_characters", "player_accounts", "game_config")
+    )
 
 
 def alliance_summary(spark: SparkSession, tables: str) -> DataFrame:

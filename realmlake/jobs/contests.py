@@ -11,7 +11,9 @@ from realmlake.sources.results import Output
 from realmlake.sources.tables import read_table, read_tables
 
 
-def match_settlement(spark: SparkSession, tables: str, output: str | None = None, highest_first: bool = True) -> DataFrame:
+def match_settlement(
+    spark: SparkSession, tables: str, output: str | None = None, highest_first: bool = True
+) -> DataFrame:
     """Rank the players of every finished match and apply the reward rules.
 
     Writes the ``ranking_entries``, where settling a match again replaces all its entries, and puts unusable finish rows
@@ -57,7 +59,7 @@ def siege_contender_selection(spark: SparkSession, tables: str, output: str | No
 def siege_participation_rewards(
     spark: SparkSession, tables: str, output: str | None = None, min_seconds: float = 60
 ) -> DataFrame:
-    """Add up each character's time in each siege. Adds one row to ``pending_rewards`` per newly rewarded participant."""
+    """Add up each character's time in each siege. Adds newly rewarded participants to ``pending_rewards``."""
     times = checkpoint(sieges.participation_time(read_table(spark, tables, "activity_log"), min_seconds))
     key = ["group_id", "character_id"]
     Output(spark, output).table("pending_rewards").append_missing(times.where("rewarded").select(*key), key)

@@ -67,8 +67,8 @@ FROM (
 _EVENTS_AND_MINUTES = """
 events AS (SELECT DISTINCT event_id, ts, server_id, character_id, kind FROM activity_log),
 every_minute AS (
-    SELECT to_timestamp(60 * unnest(range(epoch_us(min(ts)) // 60000000 - 10080, epoch_us(max(ts)) // 60000000 + 10080)))
-        AS instant
+    SELECT to_timestamp(60 * unnest(
+        range(epoch_us(min(ts)) // 60000000 - 10080, epoch_us(max(ts)) // 60000000 + 10080))) AS instant
     FROM events
 )"""
 

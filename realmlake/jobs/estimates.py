@@ -48,7 +48,9 @@ def bot_account_classifier(
     Writes the ``features``, one ``model_<fold>`` each, the ``scores`` of the reloaded models and their ``quality``.
     """
     out = Output(spark, output)
-    features = out.publish("features", learning.account_features(*read_tables(spark, tables, "activity_log", "player_accounts")))
+    features = out.publish(
+        "features", learning.account_features(*read_tables(spark, tables, "activity_log", "player_accounts"))
+    )
 
     def saved(fold: int, model: LogisticRegressionModel | None) -> LogisticRegressionModel | None:
         if model is None:
@@ -81,6 +83,9 @@ def play_style_clusters(
     with out.next_folder("model").staged() as staging:
         run_together(
             spark,
-            [lambda: model.save(f"{staging.path}/model"), lambda: out.publish("centres", learning.style_centres(assigned))],
+            [
+                lambda: model.save(f"{staging.path}/model"),
+                lambda: out.publish("centres", learning.style_centres(assigned)),
+            ],
         )
     return assigned

@@ -11,7 +11,8 @@ LEFT JOIN (
         bool_or(option_def.option_type = 'luck') AS lucky, bool_or(option_def.option_type = 'guardian') AS guarded,
         first(entry.option_level ORDER BY entry_no) FILTER (option_def.option_type = 'plain') AS plain
     FROM (
-        SELECT item_id, unnest(item_options) AS entry, generate_subscripts(item_options, 1) AS entry_no FROM stored_items
+        SELECT item_id, unnest(item_options) AS entry, generate_subscripts(item_options, 1) AS entry_no
+        FROM stored_items
     ) JOIN game_config ON config_key = entry.option_key GROUP BY item_id
 ) o USING (item_id)
 """
@@ -100,7 +101,8 @@ WITH counted AS (
         AND (config_key = set_key OR set_def.by_item AND list_contains(set_def.item_keys, item_key))
     GROUP BY character_id, config_key, set_def
 )
-SELECT character_id, config_key AS set_key, bonus_no::INT AS bonus_no, pieces, bonus.stat_key, bonus.stacking, bonus.amount
+SELECT character_id, config_key AS set_key, bonus_no::INT AS bonus_no, pieces,
+    bonus.stat_key, bonus.stacking, bonus.amount
 FROM (SELECT *, unnest(set_def.bonuses) AS bonus, generate_subscripts(set_def.bonuses, 1) AS bonus_no FROM counted)
 WHERE bonus IS NOT NULL AND set_def.min_pieces IS NOT NULL
     AND NOT (set_def.set_level > 0 AND set_def.min_pieces = n AND lowest > set_def.set_level)

@@ -28,7 +28,9 @@ SEARCHES = (Search("c1 06 21", to_server=True), Search("Scope", to_server=False)
 
 def _classified(spark: SparkSession, tables: str, archive: str | None) -> tuple[DataFrame, DataFrame]:
     config = read_table(spark, tables, "game_config")
-    return packets.classify_packets(captures.read_packets(server_files(spark, tables, "traffic", archive)), config), config
+    return packets.classify_packets(
+        captures.read_packets(server_files(spark, tables, "traffic", archive)), config
+    ), config
 
 
 def traffic_session_index(
@@ -70,7 +72,7 @@ def traffic_archive_write(
     archive: str | None = None,
     part_limits: Sequence[int] = (PART_BYTES, 2048),
 ) -> DataFrame:
-    """Write the valid packets as a new ``archive_<limit>`` for each limit on the bytes of a part, and list the parts."""
+    """Write the valid packets as a new ``archive_<limit>`` for each limit on a part's bytes, and list the parts."""
     out, files = Output(spark, output), server_files(spark, tables, "traffic", archive)
     valid, sessions = run_together(
         spark, [partial(checkpoint, read(files)) for read in (captures.read_packets, captures.read_sessions)]

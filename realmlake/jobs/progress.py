@@ -65,7 +65,9 @@ def master_skill_prerequisites(spark: SparkSession, tables: str) -> DataFrame:
 def skill_lineage(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Follow every skill to its ancestors and its base skill. Writes the skills caught in cycles to ``errors``."""
     lineage = skills.skill_lineage(read_table(spark, tables, "game_config"))
-    Output(spark, output).publish("errors", lineage.where("in_cycle").selectExpr("skill_key", "'replaces_cycle' AS error"))
+    Output(spark, output).publish(
+        "errors", lineage.where("in_cycle").selectExpr("skill_key", "'replaces_cycle' AS error")
+    )
     return lineage
 
 

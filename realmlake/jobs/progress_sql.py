@@ -14,7 +14,8 @@ shares AS (
 )
 SELECT group_id, character_id, n::INT AS members,
     try_cast(trunc(round(amount * n * pow(1.05, n - 1) * map_rate, 6)) AS BIGINT) AS pool,
-    try_cast(trunc(round(pool / levels * if(char_level = 400, total_level, char_level) * rate, 6)) AS BIGINT) AS experience
+    try_cast(trunc(round(pool / levels * if(char_level = 400, total_level, char_level) * rate, 6)) AS BIGINT)
+        AS experience
 FROM (
     SELECT *, count(*) OVER party AS n, sum(total_level) OVER party AS levels
     FROM shares WINDOW party AS (PARTITION BY group_id)

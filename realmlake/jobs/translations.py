@@ -28,7 +28,9 @@ def caption_source_linking(spark: SparkSession, tables: str, output: str | None
     table = read_table(spark, tables, "captions")
     links = checkpoint(captions.link_sources(table))
     counts = {status: f"count_if(status = '{status}')" for status in ("linked", "skipped", "unmatched")}
-    Output(spark, output).publish_all(captions=captions.with_source_keys(table, links), link_counts=summarize(links, [], **counts))
+    Output(spark, output).publish_all(
+        captions=captions.with_source_keys(table, links), link_counts=summarize(links, [], **counts)
+    )
     return links
 
 
@@ -46,7 +48,7 @@ def caption_change_apply(
 ) -> DataFrame:
     """Bring stored captions up to date, keeping hand-edited texts. Writes ``captions``, the updated table.
 
-    ``selected`` limits the work to some changes: rows of ``caption_id`` and ``language_code``, or a Parquet path to them.
+    ``selected`` names the changes to apply: rows of ``caption_id`` and ``language_code``, or their Parquet path.
     """
     table = read_table(spark, tables, "captions")
     chosen = spark.read.parquet(selected) if isinstance(selected, str) else selected

@@ -9,7 +9,8 @@ WITH entries AS (
 ),
 queries(query_no, asked) AS (VALUES (1, 'ember'), (2, 'iron ward'), (3, 'er')),
 hits AS (
-    SELECT *, (100 - CASE WHEN starts_with(lower(title), asked) THEN 60 WHEN contains(lower(title), asked) THEN 45 ELSE 0 END
+    SELECT *, (100
+        - CASE WHEN starts_with(lower(title), asked) THEN 60 WHEN contains(lower(title), asked) THEN 45 ELSE 0 END
         - if(starts_with(haystack, asked), 20, 0) + length(entry_path) // 64)::INT AS score
     FROM entries JOIN queries ON list_bool_and([contains(haystack, word) FOR word IN string_split(asked, ' ')])
 )

@@ -1,7 +1,9 @@
 """What the jobs in ``world`` return, in DuckDB SQL."""
 
 TERRAIN_TILES = """
-WITH bytes AS (SELECT config_key AS map_key, regexp_extract_all(hex(map_def.terrain), '..')[4:65539] AS tiles FROM game_config)
+WITH bytes AS (
+    SELECT config_key AS map_key, regexp_extract_all(hex(map_def.terrain), '..')[4:65539] AS tiles FROM game_config
+)
 SELECT map_key, (i % 256 // 8)::INT AS cell_x, (i // 256 // 8)::INT AS cell_y, count(*)::INT AS tiles,
     count(*) FILTER (flags <= 1)::INT AS walkable, count(*) FILTER (flags = 1)::INT AS safe,
     count(*) FILTER (flags = 0)::INT AS spawnable, count(*) FILTER (flags & 4 = 4)::INT AS walls
@@ -30,7 +32,9 @@ WHERE character_a < character_b AND distance <= 12
 
 SCOPE_CHANGES = f"""
 WITH {_POSITIONS},
-observers AS (SELECT *, lead(minute_start) OVER (PARTITION BY character_id ORDER BY minute_start) AS later FROM positions),
+observers AS (
+    SELECT *, lead(minute_start) OVER (PARTITION BY character_id ORDER BY minute_start) AS later FROM positions
+),
 scopes AS (
     SELECT a.character_id AS observer_id, minute_start, later, b.character_id AS other_id
     FROM observers a JOIN positions b USING (minute_start, server_id) WHERE {_A_OBSERVES_B}

@@ -17,8 +17,12 @@ NORMAL_STEP_MS = 300
 _ATTACK = "kind = 'attack' AND NOT server_run AND attack.speed IS NOT NULL"
 _MOVE = """kind IN ('walk', 'teleport') AND NOT server_run
     AND (kind = 'teleport' OR x IS NOT NULL AND y IS NOT NULL AND walk.step_ms > 0)"""
-_MOVE_COLUMNS = ("if(kind = 'walk' AND walk.safe, 'safe_walk', kind) AS action", "connection_id", "x", "y", "walk.step_ms")
-_MOVE_INPUTS = ("unix_micros(ts)", "action", "connection_id", "coalesce(x, 0)", "coalesce(y, 0)", "coalesce(step_ms, 0)")
+_MOVE_COLUMNS = (
+    "if(kind = 'walk' AND walk.safe, 'safe_walk', kind) AS action", "connection_id", "x", "y", "walk.step_ms"
+)
+_MOVE_INPUTS = (
+    "unix_micros(ts)", "action", "connection_id", "coalesce(x, 0)", "coalesce(y, 0)", "coalesce(step_ms, 0)"
+)
 
 
 @dataclass(frozen=True)
@@ -95,7 +99,9 @@ def movement_violations(activity: DataFrame, limits: SpeedLimits = SpeedLimits()
     A safe zone clears all state, while a teleport or a new connection only forgets the position.
     """
     judged = fold(timeline(move_events(activity), ["character_id"]), movement_rule(limits))
-    return judged.rows.where("violation").selectExpr("event_id", "character_id", "ts", "try_cast(tiles AS int) AS tiles")
+    return judged.rows.where("violation").selectExpr(
+        "event_id", "character_id", "ts", "try_cast(tiles AS int) AS tiles"
+    )
 
 
 def move_events(activity: DataFrame) -> DataFrame:

@@ -67,11 +67,15 @@ def link_sources(captions: DataFrame) -> DataFrame:
     name = f"if(array_contains({literal(LINKED_BY_NAME)}, owner_type), neutral, NULL)"
     keyed = derive(_with_source_key(captions), name=name)
     stored = keyed.where("NOT shipped")
-    shipped = derive(keyed.where("shipped AND source_key IS NOT NULL"), source="struct(caption_id, neutral, source_key)")
+    shipped = derive(
+        keyed.where("shipped AND source_key IS NOT NULL"), source="struct(caption_id, neutral, source_key)"
+    )
     unclaimed = skew_join(shipped, stored.select(*_ID_KEY).distinct(), _ID_KEY, "left_anti")
     contenders = stored.unionByName(unclaimed, allowMissingColumns=True)
 
-    links = skew_join(stored.where("source_key IS NULL"), summarize(shipped, _ID_KEY, by_id="min(source)"), _ID_KEY, "left")
+    links = skew_join(
+        stored.where("source_key IS NULL"), summarize(shipped, _ID_KEY, by_id="min(source)"), _ID_KEY, "left"
+    )
     for way, column in {"by_number": "owner_number", "by_name": "name"}.items():
         key = ["install_id", "owner_type", column, "prop"]
         unique = "if(count_if(shipped) = 1 AND count(*) = 2, min(source), NULL)"
@@ -79,7 +83,8 @@ def link_sources(captions: DataFrame) -> DataFrame:
         links = skew_join(links, matches.where(f"{way} IS NOT NULL"), key, "left")
     return derive(links, source="coalesce(by_id, by_number, by_name)").selectExpr(
         "caption_id",
-        "CASE WHEN source IS NULL THEN 'unmatched' WHEN source.neutral = neutral THEN 'linked' ELSE 'skipped' END AS status",
+        """CASE WHEN source IS NULL THEN 'unmatched' WHEN source.neutral = neutral THEN 'linked'
+            ELSE 'skipped' END AS status""",
         """CASE WHEN by_id IS NOT NULL THEN 'id' WHEN by_number IS NOT NULL THEN 'number'
             WHEN by_name IS NOT NULL THEN 'name' END AS matched_by""",
         "source.caption_id AS reference_id",
@@ -109,10 +114,14 @@ def compare_with_sources(captions: DataFrame) -> DataFrame:
         stamp=metadata("caption", STAMP_CODE),
         source=f"if(original IS NULL, NULL, {source})",
     )
-    paired = derive(derive(parsed, texts=translations("entries")), untouched=f"stamp <=> {content_hash('neutral', 'texts')}")
+    paired = derive(
+        derive(parsed, texts=translations("entries")), untouched=f"stamp <=> {content_hash('neutral', 'texts')}"
+    )
     edited = "if(untouched, 'updated', 'customized')"
-    neutral = f"struct('neutral' AS language_code, {edited} AS change, neutral AS current_text, source.neutral AS source_text)"
-    languages = f"""transform(array_union(map_keys(source.texts), map_keys(texts)), code -> struct(code AS language_code,
+    neutral = f"""struct('neutral' AS language_code, {edited} AS change,
+        neutral AS current_text, source.neutral AS source_text)"""
+    languages = f"""transform(array_union(map_keys(source.texts), map_keys(texts)), code -> struct(
+        code AS language_code,
         CASE WHEN source.texts[code] IS NULL THEN if(untouched, 'removed', NULL)
             WHEN coalesce(texts[code], '') IN ('', neutral) THEN 'missing' ELSE {edited} END AS change,
         texts[code] AS current_text, source.texts[code] AS source_text))"""
@@ -150,7 +159,9 @@ def apply_changes(compared: DataFrame, selected: DataFrame | None = None) -> Dat
     )
     rows = derive(rows, hash=content_hash("neutral", "texts"), translations=entry_texts("texts"), old_stamp="stamp")
     rows = derive(rows, stamp=f"if(hash = {content_hash('source.neutral', 'source.texts')}, hash, stamp)")
-    other_metadata = entry_texts(f"map_filter(entries, (code, text) -> startswith(code, '@') AND code != '{STAMP_CODE}')")
+    other_metadata = entry_texts(
+        f"map_filter(entries, (code, text) -> startswith(code, '@') AND code != '{STAMP_CODE}')"
+    )
     stored_form = f"concat_ws('||', neutral, translations, {other_metadata}, concat('{STAMP_CODE}=', stamp))"
     return rows.selectExpr(
         "caption_id",
@@ -176,7 +187,9 @@ def ranked_search(captions: DataFrame, queries: Sequence[str], count: int = 15)
     Every word of a query must occur. Names that start with the query beat those that contain it, and short paths
     beat long ones.
     """
-    named = captions.where("NOT shipped").selectExpr(*_ID_KEY, "caption_id", "owner_type", f"{neutral_text('caption')} AS name")
+    named = captions.where("NOT shipped").selectExpr(
+        *_ID_KEY, "caption_id", "owner_type", f"{neutral_text('caption')} AS name"
+    )
     indexed = derive(
         first_per_key(named.where("name != ''"), _ID_KEY, ["caption_id"]),
         entry_path="concat_ws('/', owner_type, name, prop)",

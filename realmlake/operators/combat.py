@@ -37,7 +37,9 @@ def with_kill_numbers(kills: DataFrame, first_number: str = "1") -> DataFrame:
     """Add ``kill_no``, the place in the streak. A pair's first row gets ``first_number``, to continue a streak."""
     origin = f"""CASE WHEN turn = 1 THEN 1 - {first_number}
         WHEN {micros_between('last_kill_at', 'ts')} > {STREAK_PAUSE} THEN turn - 1 END"""
-    streaks = timeline(kills, OPPONENTS).scan(turn=position(), last_kill_at=previous("ts")).scan(origin=last_known(origin))
+    streaks = timeline(kills, OPPONENTS).scan(
+        turn=position(), last_kill_at=previous("ts")
+    ).scan(origin=last_known(origin))
     return derive(streaks.rows, kill_no="int(turn - origin)").drop("turn", "last_kill_at", "origin")
 
 
@@ -114,7 +116,9 @@ def detect_combos(activity: DataFrame, characters: DataFrame, config: DataFrame,
     A wrong skill ends an attempt without beginning another. ``lineage`` is the result of ``skill_lineage``.
     """
     combos = definitions(config, "class").where("combo_ms IS NOT NULL AND size(combo_steps) > 0")
-    limits = combos.selectExpr("class_key", f"combo_ms * {MILLISECOND}L AS time_limit", "repeat('n', size(combo_steps)) AS no_fit")
+    limits = combos.selectExpr(
+        "class_key", f"combo_ms * {MILLISECOND}L AS time_limit", "repeat('n', size(combo_steps)) AS no_fit"
+    )
     fighters = characters.select("character_id", "class_key").join(broadcast_if_small(limits), "class_key")
     alternatives = f"array_distinct(flatten(transform(combo_steps, step -> {listed('step')})))"
     moves = (
@@ -127,7 +131,9 @@ def detect_combos(activity: DataFrame, characters: DataFrame, config: DataFrame,
             "concat_ws('', transform(combo_steps, step -> if(array_contains(step, root_key), 'y', 'n'))) AS fits",
         )
     )
-    attacks = timed_events(activity, "kind = 'attack' AND config_key IS NOT NULL", "character_id", "config_key AS skill_key")
+    attacks = timed_events(
+        activity, "kind = 'attack' AND config_key IS NOT NULL", "character_id", "config_key AS skill_key"
+    )
     moves = broadcast_if_small(scratch_table(moves))
     attacks = timeline(attacks, ["character_id"]).join(fighters)
     attacks = attacks.apply(lambda rows: rows.join(moves, ["class_key", "skill_key"], "left"))
@@ -151,7 +157,9 @@ def _apply_effect(in_force, at, strength, expires_at, next_death):
     return (strength, expires_at, next_death), (True,)
 
 
-EFFECT_RULE = Rule(_apply_effect, ["unix_micros(ts)", "strength", "unix_micros(expires_at)", "death.event_id"], "accepted boolean")
+EFFECT_RULE = Rule(
+    _apply_effect, ["unix_micros(ts)", "strength", "unix_micros(expires_at)", "death.event_id"], "accepted boolean"
+)
 
 
 def effect_intervals(activity: DataFrame, config: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ _CONTENT = (*RECORD_KEY, "config_no", "caption")
 
 def unchanged_records(config: DataFrame) -> DataFrame:
     """The configuration's records before any change. Their null message sorts before every real one."""
-    return config.selectExpr(*_CONTENT, "timestamp(NULL) AS received_at", "bigint(NULL) AS message_id", "false AS removed")
+    return config.selectExpr(
+        *_CONTENT, "timestamp(NULL) AS received_at", "bigint(NULL) AS message_id", "false AS removed"
+    )
 
 
 def change_records(changes: DataFrame) -> DataFrame:

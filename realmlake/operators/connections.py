@@ -24,7 +24,9 @@ HELPER_STAGE_COSTS = (20, 50, 80, 100, 120)
 
 
 def login_events(activity: DataFrame) -> DataFrame:
-    return timed_events(activity, "kind IN ('login', 'logoff')", "account_id", "server_id", "kind = 'login' AS is_login")
+    return timed_events(
+        activity, "kind IN ('login', 'logoff')", "account_id", "server_id", "kind = 'login' AS is_login"
+    )
 
 
 def _hold_account(holder, is_login, server):
@@ -59,7 +61,12 @@ def login_sessions(judged: DataFrame) -> DataFrame:
 def admit_by_address(activity: DataFrame, limit: int = 3) -> DataFrame:
     """Admit a connection only while fewer than ``limit`` from its address are open on its server."""
     events = timed_events(
-        activity, "kind IN ('login', 'logoff')", "connection_id", "server_id", "detail AS address", "kind = 'login' AS is_login"
+        activity,
+        "kind IN ('login', 'logoff')",
+        "connection_id",
+        "server_id",
+        "detail AS address",
+        "kind = 'login' AS is_login",
     )
     connections = (
         timeline(events, ["connection_id"])
@@ -80,7 +87,9 @@ def admit_by_address(activity: DataFrame, limit: int = 3) -> DataFrame:
     # A connection without an address competes with nobody, so it is a group of its own.
     pool = {"pool": "coalesce(address, '')", "loner": "if(address != '', 0, connection_id)"}
     pools = in_order(
-        derive(connections, **pool), ["server_id", *pool], EVENT_ORDER, sized_like=derive(events.where("is_login"), **pool)
+        derive(connections, **pool), ["server_id", *pool], EVENT_ORDER, sized_like=derive(
+            events.where("is_login"), **pool
+        )
     )
     return fold(pools, Rule(admit, inputs, "open_before int")).rows.selectExpr(
         "connection_id", "server_id", "address", "open_before", f"pool = '' OR open_before < {int(limit)} AS admitted"
@@ -102,7 +111,9 @@ def transition_rule(config: DataFrame, initial: str = INITIAL_STATE) -> Rule:
 
 def audit_transitions(activity: DataFrame, config: DataFrame) -> DataFrame:
     """Every requested state change, with the state that it was judged from."""
-    requests = timed_events(activity, "kind = 'state' AND config_key IS NOT NULL", "connection_id", "config_key AS to_state")
+    requests = timed_events(
+        activity, "kind = 'state' AND config_key IS NOT NULL", "connection_id", "config_key AS to_state"
+    )
     judged = fold(timeline(requests, ["connection_id"]), transition_rule(config))
     return judged.rows.select("event_id", "connection_id", "from_state", "to_state", "accepted")
 
@@ -135,9 +146,11 @@ def lost_connections(silences: DataFrame, as_of: datetime, max_seconds: float) -
 
 
 def _stretches(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each unbroken run of rows that are ``running``, with ``ended_at`` and the key's ``last_seen_at``."""
+    """The first row of each unbroken run of ``running`` rows, with ``ended_at`` and the key's ``last_seen_at``."""
     scanned = timeline(events, keys).scan(
-        was_running=previous("running"), ended_at=next_known("if(running, NULL, ts)"), last_seen_at=group_wide("max", "ts")
+        was_running=previous("running"), ended_at=next_known(
+            "if(running, NULL, ts)"
+        ), last_seen_at=group_wide("max", "ts")
     )
     return scanned.rows.where("running AND was_running IS NOT TRUE")
 

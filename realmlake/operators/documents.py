@@ -1,4 +1,4 @@
-"""Accounts as nested JSON documents and back. Owned children are embedded with ``$id``; catalog keys become ``$ref``."""
+"""Accounts as nested JSON documents and back. Owned children are embedded, and catalog keys become ``$ref``."""
 
 from functools import reduce
 
@@ -56,7 +56,9 @@ def account_documents(accounts: DataFrame, characters: DataFrame, items: DataFra
 def document_contents(entries: DataFrame) -> DataFrame:
     """Count what each of the ``account_documents`` holds, by reading the document itself."""
     items = "Items array<struct<Options array<struct<`$ref` string>>>>"
-    parsed = derive_once(entries, account=f"from_json(body, '`$id` string, {items}, Characters array<struct<{items}>>')")
+    parsed = derive_once(
+        entries, account=f"from_json(body, '`$id` string, {items}, Characters array<struct<{items}>>')"
+    )
     return derive(parsed, held="concat(account.Items, flatten(account.Characters.Items))").selectExpr(
         "bigint(account.`$id`) AS account_id",
         "entry_name",
@@ -83,12 +85,16 @@ def flatten_accounts(parsed: DataFrame, config: DataFrame) -> DataFrame:
 
     References that are empty or name nothing in the configuration are left out and listed in ``dangling_keys``.
     """
-    accounts = last_per_key(parsed.where("problem IS NULL").select("account_id", "entry_id", "json"), ["account_id"], ["entry_id"])
+    accounts = last_per_key(
+        parsed.where("problem IS NULL").select("account_id", "entry_id", "json"), ["account_id"], ["entry_id"]
+    )
 
     # Each list starts with the owner itself, at position 0, and goes on with its children.
     with_characters = f"concat(array(json), {listed(list_member('json', 'Characters'))})"
     owners = accounts.selectExpr("account_id", f"posexplode({with_characters}) AS (character_no, owner)")
-    owners = derive_once(owners, owner_entity="if(character_no = 0, 'account', 'character')", owner_id=_object_id("owner"))
+    owners = derive_once(
+        owners, owner_entity="if(character_no = 0, 'account', 'character')", owner_id=_object_id("owner")
+    )
     with_items = f"concat(array(owner), {listed(list_member('owner', 'Items'))})"
     objects = owners.where("owner_id IS NOT NULL").selectExpr("*", f"posexplode({with_items}) AS (item_no, node)")
     read = derive_once(
@@ -109,7 +115,9 @@ def flatten_accounts(parsed: DataFrame, config: DataFrame) -> DataFrame:
 def entity_tables(objects: DataFrame) -> dict[str, DataFrame]:
     """The objects of ``flatten_accounts`` as three tables, under the column names of the live ones."""
     return {
-        "accounts": objects.where("entity = 'account'").selectExpr("object_id AS account_id", "object_name AS login_name"),
+        "accounts": objects.where("entity = 'account'").selectExpr(
+            "object_id AS account_id", "object_name AS login_name"
+        ),
         "characters": objects.where("entity = 'character'").selectExpr(
             "object_id AS character_id",
             "parent_id AS account_id",
@@ -145,7 +153,7 @@ def live_objects(accounts: DataFrame, characters: DataFrame, items: DataFrame, c
         items.selectExpr(
             "'item' AS entity",
             "item_id AS object_id",
-            "CASE WHEN character_id IS NOT NULL THEN 'character' WHEN account_id IS NOT NULL THEN 'account' END AS parent_entity",
+            "nvl2(character_id, 'character', nvl2(account_id, 'account', NULL)) AS parent_entity",
             f"{OWNER} AS parent_id",
             "item_level AS object_level",
             "slot",
@@ -170,7 +178,9 @@ def _resolved(objects: DataFrame, config: DataFrame) -> DataFrame:
 def diff_objects(old: DataFrame, new: DataFrame) -> DataFrame:
     """The objects that were added, removed or changed, with the fields that differ in any old state of the object."""
     state = "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in COMPARED_FIELDS.items()) + ")"
-    paired = old.selectExpr(*OBJECT_KEY, f"{state} AS old").join(new.selectExpr(*OBJECT_KEY, f"{state} AS new"), list(OBJECT_KEY), "full")
+    paired = old.selectExpr(*OBJECT_KEY, f"{state} AS old").join(
+        new.selectExpr(*OBJECT_KEY, f"{state} AS new"), list(OBJECT_KEY), "full"
+    )
     differing = derive(
         paired.where("NOT old <=> new"),
         change="CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END",

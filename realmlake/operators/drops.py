@@ -152,7 +152,10 @@ def assign_drops(activity: DataFrame, config: DataFrame, seed: int = 42) -> Data
         reach=f"sum(chance) OVER (PARTITION BY {', '.join(_SPAWN)} ORDER BY drop_key)",
     )
     wheels = summarize(
-        choices, _SPAWN, wheel="sort_array(collect_list(struct(drop_key, reach)))", total_chance="max_by(reach, drop_key)"
+        choices,
+        _SPAWN,
+        wheel="sort_array(collect_list(struct(drop_key, reach)))",
+        total_chance="max_by(reach, drop_key)",
     )
     kills = with_definition(with_definition(rows.distinct(), config, "monster"), config, "map")
     kills = kills.join(broadcast_if_small(scratch_table(wheels)), _SPAWN, "left")

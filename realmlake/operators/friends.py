@@ -30,7 +30,9 @@ def friend_lists(links: DataFrame, characters: DataFrame) -> DataFrame:
         true, character_id, 'friend', friend_id, own_name, friend_name, accepted, if(accepted, shown_server, NULL),
         request_open, friend_id, 'request', character_id, friend_name, own_name, accepted, NULL
     ) AS (shown, owner_id, entry, other_id, owner_name, other_name, accepted, other_server)"""
-    return links.join(owners, "character_id").join(friends, "friend_id").selectExpr(entries).where("shown").drop("shown")
+    return links.join(
+        owners, "character_id"
+    ).join(friends, "friend_id").selectExpr(entries).where("shown").drop("shown")
 
 
 def friend_circles(links: DataFrame, characters: DataFrame) -> DataFrame:
@@ -97,7 +99,9 @@ LINK_RULE = Rule(_change_links, ["action", "by_low", "stored_up", "stored_down"]
 def resulting_links(replayed: DataFrame) -> DataFrame:
     """Both directions of each pair after its last event under ``LINK_RULE``; ``linked`` is false for no link."""
     last = last_per_key(replayed.select(*PAIR, *EVENT_ORDER, "up", "down"), PAIR, EVENT_ORDER)
-    directed = last.selectExpr("stack(2, low_id, high_id, up, high_id, low_id, down) AS (character_id, friend_id, flags)")
+    directed = last.selectExpr(
+        "stack(2, low_id, high_id, up, high_id, low_id, down) AS (character_id, friend_id, flags)"
+    )
     return directed.selectExpr(
         "character_id",
         "friend_id",

@@ -30,7 +30,9 @@ def placed_items(items: DataFrame, owners: DataFrame, config: DataFrame) -> Data
 
     An item that covers nothing has one row without a slot.
     """
-    stored = derive(items, storage=STORAGE, owner_id=OWNER).where(f"storage = 'vault' OR slot < 0 OR slot >= {WORN_SLOTS}")
+    stored = derive(items, storage=STORAGE, owner_id=OWNER).where(
+        f"storage = 'vault' OR slot < 0 OR slot >= {WORN_SLOTS}"
+    )
     shape = "if(width IS NOT NULL AND height IS NOT NULL, struct(width, height), NULL) AS shape"
     shaped = derive(
         skew_join(with_definition(stored, config, "item", shape, how="left"), owners, _STORAGE),

@@ -109,7 +109,9 @@ def alliance_wealth(guilds: DataFrame, characters: DataFrame, valuations: DataFr
         item_value="coalesce(sum(item_value), 0)",
         richest_id="min(richest).character_id",
     )
-    ranked = in_order(checkpoint(derive(alliances, wealth="money + item_value")), [], [descending("wealth"), "alliance_id"])
+    ranked = in_order(
+        checkpoint(derive(alliances, wealth="money + item_value")), [], [descending("wealth"), "alliance_id"]
+    )
     ranked = ranked.scan(place=position(), total=group_wide("sum", "cast(wealth AS decimal(28, 0))"))
     return ranked.rows.select(
         "alliance_id",

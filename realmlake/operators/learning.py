@@ -43,7 +43,10 @@ def account_features(activity: DataFrame, accounts: DataFrame) -> DataFrame:
         **{f"{kind}_count": f"count_if(kind = '{kind}')" for kind in MIX_KINDS},
     )
     beats = (
-        timeline(timed_events(activity, f"kind IN {RHYTHM_KINDS}", "account_id", "character_id", "kind"), ["character_id", "kind"])
+        timeline(
+            timed_events(activity, f"kind IN {RHYTHM_KINDS}", "account_id", "character_id", "kind"),
+            ["character_id", "kind"],
+        )
         .scan(last_at=previous("ts"))
         .derive(gap=f"coalesce({micros_between('last_at', 'ts')}, {BURST_PAUSE})")
         .scan(last_gap=previous("gap"))
@@ -55,7 +58,9 @@ def account_features(activity: DataFrame, accounts: DataFrame) -> DataFrame:
         for kind in RHYTHM_KINDS
         for i, (low, high) in enumerate(zip(JITTER_BOUNDS, JITTER_BOUNDS[1:]))
     }
-    features = [*(f"sqrt({kind}_count / actions)" for kind in MIX_KINDS), *(f"log1p(coalesce({name}, 0))" for name in bins)]
+    features = [
+        *(f"sqrt({kind}_count / actions)" for kind in MIX_KINDS), *(f"log1p(coalesce({name}, 0))" for name in bins)
+    ]
     return (
         mix.where(f"events >= {MIN_ACCOUNT_EVENTS}")
         .join(summarize(beats.rows, ["account_id"], **bins), "account_id", "left")

@@ -59,7 +59,9 @@ def book_grants(grants: DataFrame, accounts: DataFrame) -> DataFrame:
     pending = (
         grants.where("applied_at IS NULL")
         .join(accounts.select("account_id", *BALANCES), "account_id")
-        .selectExpr(*keys, "created_at", "grant_id", "amount", f"get(array({', '.join(BALANCES)}), coin_type) AS opening")
+        .selectExpr(
+            *keys, "created_at", "grant_id", "amount", f"get(array({', '.join(BALANCES)}), coin_type) AS opening"
+        )
     )
     in_sequence = in_order(pending.where(f"coin_type IN {COIN_TYPES}"), keys, ["created_at", "grant_id"])
     booked = fold(in_sequence, CLAMPING_RULE).rows
@@ -89,7 +91,9 @@ def with_grants_applied(grants: DataFrame, accounts: DataFrame, applied_at: str)
 
 def latest_grants(accounts: DataFrame, grants: DataFrame, count: int = 50) -> DataFrame:
     """Every account's balances with its latest grants. An account without grants has one row, of recency 0."""
-    shown = grants.selectExpr("account_id", "grant_id", "coin_type", "amount", "created_at", "applied_at IS NULL AS pending")
+    shown = grants.selectExpr(
+        "account_id", "grant_id", "coin_type", "amount", "created_at", "applied_at IS NULL AS pending"
+    )
     newest_first = [descending("unix_micros(created_at)"), descending("grant_id")]
     latest = top_per_key(shown, ["account_id"], newest_first, count, "recency")
     return accounts.join(latest, "account_id", "left").selectExpr(
@@ -123,12 +127,16 @@ def check_requests(requests: DataFrame, accounts: DataFrame, grants: DataFrame)
     Adds ``refusal``, ``account_id``, ``holder_id`` (the account to which the grant table has already given the payment
     reference) and ``claim``, which is equal for requests that compete for one reference.
     """
-    holders = summarize(grants.where("payment_ref IS NOT NULL"), ["payment_ref"], holder_id="min_by(account_id, grant_id)")
+    holders = summarize(
+        grants.where("payment_ref IS NOT NULL"), ["payment_ref"], holder_id="min_by(account_id, grant_id)"
+    )
     logins = accounts.select("login_name", "account_id")
     refusal = f"""CASE
         WHEN (coin_type IN {COIN_TYPES} AND amount != 0) IS NOT TRUE THEN 'invalid'
         WHEN account_id IS NULL THEN 'account_not_found' END"""
-    checked = skew_join(derive(requests.join(logins, "login_name", "left"), refusal=refusal), holders, ["payment_ref"], "left")
+    checked = skew_join(
+        derive(requests.join(logins, "login_name", "left"), refusal=refusal), holders, ["payment_ref"], "left"
+    )
     competes = "refusal IS NULL AND payment_ref IS NOT NULL"
     return derive(checked, claim=f"if({competes}, concat('payment ', payment_ref), concat('message ', message_id))")
 
@@ -152,7 +160,9 @@ def judge_requests(checked: DataFrame) -> DataFrame:
 
 def request_verdicts(judged: DataFrame) -> DataFrame:
     """Each request's status, with its values if it got as far as its payment reference."""
-    values = (f"if(refusal IS NULL, {name}, NULL) AS {name}" for name in ("account_id", "payment_ref", "coin_type", "amount"))
+    values = (
+        f"if(refusal IS NULL, {name}, NULL) AS {name}" for name in ("account_id", "payment_ref", "coin_type", "amount")
+    )
     return judged.selectExpr("message_id", "status", *values)
 
 

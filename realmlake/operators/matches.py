@@ -138,7 +138,9 @@ def race_to_score(activity: DataFrame, winning_scores: Mapping[str, int] = WINNI
     )
     scored = (
         timeline(kills, ["group_id", "arena"])
-        .derive(target=f"CASE arena {targets} END", points_1="if(team = 1, points, 0)", points_2="if(team = 2, points, 0)")
+        .derive(
+            target=f"CASE arena {targets} END", points_1="if(team = 1, points, 0)", points_2="if(team = 2, points, 0)"
+        )
         .scan(total_1=running_sum("points_1"), total_2=running_sum("points_2"))
         .derive(counts="greatest(total_1 - points_1, total_2 - points_2) < target")
         .derive(decides="counts AND greatest(total_1, total_2) >= target")

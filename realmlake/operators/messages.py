@@ -26,7 +26,7 @@ def classify_chat(activity: DataFrame, accounts: DataFrame) -> DataFrame:
     channel = f"CASE WHEN to_name IS NOT NULL THEN 'whisper' {prefixes} ELSE 'normal' END AS channel"
     messages = distinct_events(activity, "kind = 'chat' AND detail IS NOT NULL", "account_id", "ts", channel)
     bans = accounts.where("chat_ban_until IS NOT NULL").select("account_id", "chat_ban_until")
-    blocked = f"(chat_ban_until > ts AND NOT array_contains({literal(UNBANNABLE_CHANNELS)}, channel)) IS TRUE AS blocked"
+    blocked = f"(chat_ban_until > ts AND channel NOT IN {UNBANNABLE_CHANNELS}) IS TRUE AS blocked"
     return messages.join(bans, "account_id", "left").selectExpr(*messages.columns, blocked)
 
 

@@ -24,7 +24,9 @@ def share_experience(activity: DataFrame, config: DataFrame, server_rate: float
 
     Master levels count toward the party's total, but toward a member's own share only at the top level.
     """
-    kills = timed_events(activity, "kind = 'kill' AND group_id IS NOT NULL AND amount IS NOT NULL", "group_id", "amount", "map_key")
+    kills = timed_events(
+        activity, "kind = 'kill' AND group_id IS NOT NULL AND amount IS NOT NULL", "group_id", "amount", "map_key"
+    )
     kills = with_definition(first_per_key(kills, ["group_id"], EVENT_ORDER), config, "map", "exp_rate", how="left")
     shares = timed_events(
         activity,

@@ -5,7 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from realmlake.functions.columns import derive, literal, summarize
-from realmlake.functions.curves import LEVEL_STARTS, MASTER_LEVEL_STARTS, MAX_LEVEL, MAX_MASTER_LEVEL, master_level_start
+from realmlake.functions.curves import (
+    LEVEL_STARTS,
+    MASTER_LEVEL_STARTS,
+    MAX_LEVEL,
+    MAX_MASTER_LEVEL,
+    master_level_start,
+)
 from realmlake.functions.numbers import INT32_MAX, percent_of, span, table_entry, tiered, with_count_below
 from realmlake.plans.folds import Rule, fold
 from realmlake.plans.ordered import running_sum
@@ -31,7 +37,9 @@ def level_ups(activity: DataFrame, characters: DataFrame) -> DataFrame:
 
     A level needs experience strictly above its start. Surplus carries over, so a running sum decides.
     """
-    starts = characters.where(f"char_level >= 1 AND char_level < {MAX_LEVEL}").select("character_id", "char_level", "experience")
+    starts = characters.where(
+        f"char_level >= 1 AND char_level < {MAX_LEVEL}"
+    ).select("character_id", "char_level", "experience")
     gains = timeline(timed_events(activity, _SOLO_GAIN, "character_id", "amount"), ["character_id"])
     totals = gains.scan(gained=running_sum("cast(amount AS decimal(28, 0))")).join(starts).rows
     beyond_top = LEVEL_STARTS[-1] + 1
@@ -58,7 +66,9 @@ def _gain_master_experience(state, stored_level, stored_experience, gain):
 
 
 MASTER_LEVEL_RULE = Rule(
-    _gain_master_experience, ["stored_level", "stored_experience", "amount"], "master_level int, master_experience bigint"
+    _gain_master_experience, [
+        "stored_level", "stored_experience", "amount"
+    ], "master_level int, master_experience bigint"
 )
 
 
@@ -67,10 +77,14 @@ def master_progress(activity: DataFrame, characters: DataFrame, config: DataFram
     masters = (
         with_definition(characters, config, "class", "master")
         .where(f"master AND char_level = {MAX_LEVEL}")
-        .selectExpr("character_id", "coalesce(master_level, 0) AS stored_level", "master_experience AS stored_experience")
+        .selectExpr(
+            "character_id", "coalesce(master_level, 0) AS stored_level", "master_experience AS stored_experience"
+        )
     )
     kills = timed_events(activity, _SOLO_GAIN, "character_id", "amount", "config_key AS monster_key")
-    kills = with_definition(kills, config, "monster", "monster_level").where(f"monster_level >= {MIN_MASTER_MONSTER_LEVEL}")
+    kills = with_definition(kills, config, "monster", "monster_level").where(
+        f"monster_level >= {MIN_MASTER_MONSTER_LEVEL}"
+    )
     gains = timeline(kills.drop("monster_key", "monster_level"), ["character_id"]).join(masters)
     totals = summarize(
         fold(gains, MASTER_LEVEL_RULE).rows,

@@ -32,7 +32,7 @@ def minute_positions(activity: DataFrame) -> DataFrame:
 
 
 def proximity_join(centres: DataFrame, positions: DataFrame, radius: int) -> DataFrame:
-    """Join centres (``centre_x``, ``centre_y``) to the positions of their scene within a square; adds ``dx``, ``dy``."""
+    """Join centres (``centre_x``, ``centre_y``) to their scene's positions within a square, at ``dx``, ``dy``."""
     radius = int(radius)
     boxes = derive(
         centres,
@@ -104,7 +104,9 @@ def nearest_targets(positions: DataFrame, config: DataFrame, radius: int = VIEW_
     ).selectExpr("*", "stack(2, character_a, character_b, character_b, character_a) AS (character_id, target_id)")
     nearest = summarize(
         candidates, ["minute_start", "character_id"], best="min(struct(hidden, squared_distance, target_id))"
-    ).selectExpr("minute_start", "character_id", "best.target_id", "NOT best.hidden AS visible", "best.squared_distance")
+    ).selectExpr(
+        "minute_start", "character_id", "best.target_id", "NOT best.hidden AS visible", "best.squared_distance"
+    )
     shared_tiles = summarize(delegates, tile, smallest="min(character_id)", second="max(character_id)")
     crowded = skew_join(positions, shared_tiles.where("smallest < second"), tile).where("character_id > second")
     return nearest.union(crowded.selectExpr("minute_start", "character_id", "smallest", "true", "0"))
@@ -135,5 +137,7 @@ def scope_changes(positions: DataFrame, radius: int = VIEW_RANGE) -> DataFrame:
         "observer_id", "stack(2, minute_start, 1, next_minute, -1) AS (minute_start, presence)", "other_id"
     )
     keys = ["observer_id", "minute_start", "other_id"]
-    changes = summarize(counted.where("minute_start IS NOT NULL"), keys, presence="sum(presence)").where("presence != 0")
+    changes = summarize(
+        counted.where("minute_start IS NOT NULL"), keys, presence="sum(presence)"
+    ).where("presence != 0")
     return changes.selectExpr(*keys, "if(presence > 0, 'enter', 'leave') AS change")

@@ -19,7 +19,9 @@ def kill_progress(activity: DataFrame, config: DataFrame) -> DataFrame:
     interests = quests.selectExpr("quest_key", "'quest' AS kind", "quest_key AS config_key").union(
         quests.selectExpr("quest_key", "'kill'", "explode(array_distinct(kills.monster_key))")
     )
-    events = timed_events(activity, "kind IN ('quest', 'kill')", "character_id", "kind", "config_key", "active IS TRUE AS active")
+    events = timed_events(
+        activity, "kind IN ('quest', 'kill')", "character_id", "kind", "config_key", "active IS TRUE AS active"
+    )
     run = ["character_id", "quest_key", "start_event_id"]
     in_runs = (
         timeline(events.join(broadcast_if_small(interests), ["kind", "config_key"]), run[:2])
@@ -32,7 +34,13 @@ def kill_progress(activity: DataFrame, config: DataFrame) -> DataFrame:
     needs = with_definition(runs, config, "quest", "posexplode(kills) AS (index, need)")
     needs = derive(needs.where(known("need.monster_key", "need.needed")), kills="coalesce(slain[need.monster_key], 0)")
     return needs.selectExpr(
-        "start_event_id", "index + 1 AS need_no", "character_id", "quest_key", "need.*", "kills", "kills >= need.needed AS met"
+        "start_event_id",
+        "index + 1 AS need_no",
+        "character_id",
+        "quest_key",
+        "need.*",
+        "kills",
+        "kills >= need.needed AS met",
     )
 
 
@@ -56,11 +64,13 @@ def completion_check(characters: DataFrame, items: DataFrame, config: DataFrame)
     slain = f"""aggregate({listed('quest_kills')}, 0L,
         (total, done) -> total + if(done.monster_key = need.monster_key, coalesce(done.kills, 0), 0))"""
     found = f"""aggregate({listed('inventory')}, 0L, (total, item) -> total
-        + if(item.item_key = need.item_key AND item.item_level = coalesce(need.item_level, item.item_level), item.held, 0))"""
+        + if(item.item_key = need.item_key
+            AND item.item_level = coalesce(need.item_level, item.item_level), item.held, 0))"""
     checked = questing.join(inventories, "character_id", "left").selectExpr(
         "character_id",
         "quest_key",
         "size(kills) + size(finds) AS requirements",
-        f"size(filter(kills, need -> {slain} < need.needed)) + size(filter(finds, need -> {found} < need.needed)) AS unmet",
+        f"""size(filter(kills, need -> {slain} < need.needed))
+            + size(filter(finds, need -> {found} < need.needed)) AS unmet""",
     )
     return derive(checked, completable="unmet = 0")

@@ -40,11 +40,15 @@ def active_accounts(sketches: DataFrame) -> DataFrame:
 def attack_gap_quantiles(activity: DataFrame, band_width: int = 50) -> DataFrame:
     """Estimate the 5th, 50th and 95th percentile of the time between a client's attacks, per band of attack speed."""
     condition = "kind = 'attack' AND NOT server_run AND attack.speed IS NOT NULL"
-    attacks = timed_events(activity, condition, "connection_id", f"int(attack.speed div {int(band_width)}) AS speed_band")
+    attacks = timed_events(
+        activity, condition, "connection_id", f"int(attack.speed div {int(band_width)}) AS speed_band"
+    )
     gaps = timeline(attacks, ["connection_id"]).scan(last_at=previous("ts")).rows.where("last_at IS NOT NULL")
     gap_ms = f"{micros_between('last_at', 'ts')} / {MILLISECOND}D"
     bands = summarize(
-        gaps, ["speed_band"], gaps="count(*)", ms=f"percentile_approx({gap_ms}, array(0.05, 0.5, 0.95), {_QUANTILE_ACCURACY})"
+        gaps, [
+            "speed_band"
+        ], gaps="count(*)", ms=f"percentile_approx({gap_ms}, array(0.05, 0.5, 0.95), {_QUANTILE_ACCURACY})"
     )
     return bands.selectExpr("speed_band", "gaps", "ms[0] AS p05_ms", "ms[1] AS p50_ms", "ms[2] AS p95_ms")
 

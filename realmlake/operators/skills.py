@@ -14,7 +14,8 @@ from realmlake.sources.catalog import definitions, with_definition
 UNLOCK_LEVEL = 10
 
 # A character's skills as a map; of repeated entries, the highest level counts.
-_LEARNED = f"""map_from_entries(transform(array_distinct(array_compact({listed('skills.skill_key')})), key -> struct(key,
+_LEARNED = f"""map_from_entries(transform(
+    array_distinct(array_compact({listed('skills.skill_key')})), key -> struct(key,
     array_max(transform(filter(skills, skill -> skill.skill_key = key), skill -> coalesce(skill.skill_level, 0))))))"""
 
 
@@ -34,7 +35,9 @@ def skill_lineage(config: DataFrame) -> DataFrame:
         open_ends = derive(chains, furthest=f"if(ended OR {in_cycle}, NULL, element_at(ancestors, -1))")
         chains = checkpoint(
             open_ends.join(onward, "furthest", "left").selectExpr(
-                "skill_key", f"concat(ancestors, {listed('beyond')}) AS ancestors", "coalesce(beyond_ended, ended) AS ended"
+                "skill_key",
+                f"concat(ancestors, {listed('beyond')}) AS ancestors",
+                "coalesce(beyond_ended, ended) AS ended",
             )
         )
         if chains.where(f"NOT (ended OR {in_cycle})").isEmpty():

@@ -31,7 +31,8 @@ def newsworthy(activity: DataFrame) -> DataFrame:
     """The activity that is published: drops of excellent or ancient items, and global notices."""
     return timed_events(
         activity,
-        "kind = 'loot' AND (loot.excellent OR loot.ancient) OR kind = 'chat' AND to_name IS NULL AND startswith(detail, '!')",
+        """kind = 'loot' AND (loot.excellent OR loot.ancient)
+            OR kind = 'chat' AND to_name IS NULL AND startswith(detail, '!')""",
         "received_at",
         f"if(kind = 'loot', '{DROP_EVENT}', '{NOTICE_EVENT}') AS event_type",
         "server_id",
@@ -80,13 +81,18 @@ def invasion_marks(events: DataFrame) -> DataFrame:
 
 
 def with_next_mark(marks: DataFrame) -> DataFrame:
-    return in_order(marks, INVASION_KEY, INVASION_ORDER, distinct=True).scan(next_mark=following("struct(ts, starts)")).rows
+    return in_order(
+        marks, INVASION_KEY, INVASION_ORDER, distinct=True
+    ).scan(next_mark=following("struct(ts, starts)")).rows
 
 
 def invasions(linked: DataFrame) -> DataFrame:
-    """One row per start of ``with_next_mark``. It is finished only if the very next mark is an end that came in time."""
-    ended_at = f"if(NOT next_mark.starts AND {micros_between('ts', 'next_mark.ts')} <= {LONGEST_INVASION}, next_mark.ts, NULL)"
-    starts = linked.where("starts").selectExpr("message_id", *INVASION_KEY, "ts AS started_at", f"{ended_at} AS ended_at")
+    """One row per start of ``with_next_mark``. It is finished only if the very next mark is a timely end."""
+    in_time = f"{micros_between('ts', 'next_mark.ts')} <= {LONGEST_INVASION}"
+    ended_at = f"if(NOT next_mark.starts AND {in_time}, next_mark.ts, NULL)"
+    starts = linked.where("starts").selectExpr(
+        "message_id", *INVASION_KEY, "ts AS started_at", f"{ended_at} AS ended_at"
+    )
     return derive(starts, duration_s=seconds_between("started_at", "ended_at"))
 
 

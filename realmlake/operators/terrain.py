@@ -28,7 +28,9 @@ def terrain_rows(config: DataFrame, *fields: str) -> DataFrame:
     rows = f"transform({span(0, last_row)}, y -> substring(terrain, {HEADER_BYTES + 1} + {MAP_SIZE} * y, {MAP_SIZE}))"
     maps = definitions(config, "map").where("terrain IS NOT NULL")
     cores = config.sparkSession.sparkContext.defaultParallelism
-    return maps.selectExpr("map_key", *fields, f"posexplode({rows}) AS (y, row_bytes)").repartition(cores, "map_key", "y")
+    return maps.selectExpr(
+        "map_key", *fields, f"posexplode({rows}) AS (y, row_bytes)"
+    ).repartition(cores, "map_key", "y")
 
 
 def _row_tiles(rows: DataFrame) -> DataFrame:
@@ -70,14 +72,18 @@ def edited_tiles(config: DataFrame) -> DataFrame:
     ``open`` clears every flag but SAFE; given SAFE as its flag, it clears only that one.
     """
     usable = known("edit.flag", "edit.x1", "edit.x2")
-    rows = derive(terrain_rows(config, "edits"), edits=f"filter(edits, edit -> {usable} AND edit.y1 <= y AND y <= edit.y2)")
+    rows = derive(
+        terrain_rows(config, "edits"), edits=f"filter(edits, edit -> {usable} AND edit.y1 <= y AND y <= edit.y2)"
+    )
     new_flags = f"""aggregate(filter(edits, edit -> edit.x1 <= x AND x <= edit.x2), flags, (now, edit) -> CASE edit.op
         WHEN 'set' THEN now | edit.flag
         WHEN 'clear' THEN now & ~edit.flag
         WHEN 'open' THEN now & if(edit.flag = {SAFE}, ~{SAFE}, {SAFE})
         ELSE now END)"""
     tiles = derive_once(_row_tiles(rows.where("size(edits) > 0")), new_flags=new_flags).where("new_flags != flags")
-    return tiles.selectExpr("map_key", "x", "y", "flags AS old_flags", "new_flags", f"{walkable('new_flags')} AS walkable")
+    return tiles.selectExpr(
+        "map_key", "x", "y", "flags AS old_flags", "new_flags", f"{walkable('new_flags')} AS walkable"
+    )
 
 
 def wall_strips(config: DataFrame, height: int) -> DataFrame:

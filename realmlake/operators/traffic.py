@@ -42,7 +42,9 @@ def search_packets(classified: DataFrame, config: DataFrame, searches: Sequence[
     found_in = """CASE WHEN contains(hex_text, term) THEN 'bytes' WHEN contains(lower(packet_key), term) THEN 'name'
         WHEN exists(texts, text -> contains(text, term)) THEN 'field' END"""
     tried = readable.selectExpr("*", f"inline(array({asked}))").where("direction IS NULL OR direction = to_server")
-    return tried.selectExpr("search_no", *PACKET_KEY, "packet_key", f"{found_in} AS found_in").where("found_in IS NOT NULL")
+    return tried.selectExpr(
+        "search_no", *PACKET_KEY, "packet_key", f"{found_in} AS found_in"
+    ).where("found_in IS NOT NULL")
 
 
 def session_tails(packets: DataFrame, count: int = 5000) -> DataFrame:
@@ -65,7 +67,8 @@ def retention_plan(sessions: DataFrame, as_of: datetime, days: int, budgets: Map
     An integer budget is in bytes, and a float is a share of the whole archive. Old sessions expire first; then the
     oldest finished ones are evicted until the rest, running ones included, fits the budget.
     """
-    fate = f"CASE WHEN running THEN 'running' WHEN started_at < {literal(as_of - timedelta(days=days))} THEN 'expired' END"
+    oldest = literal(as_of - timedelta(days=days))
+    fate = f"CASE WHEN running THEN 'running' WHEN started_at < {oldest} THEN 'expired' END"
     by_age = in_order(derive(sessions, fate=fate), [], ["started_at", "session_name"]).scan(
         all_bytes=group_wide("sum", "size_bytes"),
         unexpired_bytes=group_wide("sum", "if(fate = 'expired', 0, size_bytes)"),
@@ -75,9 +78,9 @@ def retention_plan(sessions: DataFrame, as_of: datetime, days: int, budgets: Map
         f"{literal(name)}, " + (f"floor(all_bytes * {size}BD)" if isinstance(size, float) else f"{int(size)}BD")
         for name, size in budgets.items()
     )
-    verdict = "coalesce(fate, if(unexpired_bytes - (freed_bytes - size_bytes) > budget_bytes, 'evicted', 'kept')) AS verdict"
+    verdict = "coalesce(fate, if(unexpired_bytes - (freed_bytes - size_bytes) > budget_bytes, 'evicted', 'kept'))"
     planned = by_age.rows.selectExpr("*", f"explode(map({limits})) AS (budget, budget_bytes)")
-    return planned.selectExpr("budget", "session_name", "started_at", "size_bytes", verdict)
+    return planned.selectExpr("budget", "session_name", "started_at", "size_bytes", f"{verdict} AS verdict")
 
 
 def _spend_credit(stride, at, x, y):
@@ -92,7 +95,9 @@ WALK_RULE = Rule(_spend_credit, ["unix_micros(ts)", "x", "y"], "tiles bigint, vi
 
 def audit_movement(classified: DataFrame, sessions: DataFrame, config: DataFrame) -> DataFrame:
     """Per session, its walk packets, the tiles between them, and how often it moved faster than its time allowed."""
-    walks = checkpoint(with_integer_fields(classified, config, WALK_PACKET, "x", "y").select(*PACKET_KEY, "ts", "x", "y"))
+    walks = checkpoint(
+        with_integer_fields(classified, config, WALK_PACKET, "x", "y").select(*PACKET_KEY, "ts", "x", "y")
+    )
     verdicts = summarize(
         fold(in_order(walks, ["session_name"], ["ts", "part_name", "line_no"]), WALK_RULE).rows,
         ["session_name"],

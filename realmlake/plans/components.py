@@ -40,7 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     for end in "ab":
         edges = edges.join(merged.selectExpr(f"node AS {end}", f"component AS new_{end}"), end)
-    return edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    return edges.where("new_a != new_b").selectExpr(
+        "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b"
+    ).distinct()
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,7 +48,9 @@ EVENT_MEMBERS = {
     "GlobalNoticeEvent": {"SenderName": text_member, "Message": text_member},
 }
 # The members that sum an event up. Each type has one of the subjects, and at most one of the quantities.
-_SUBJECTS = {name: text_member("json", name) for name in ("MiniGameName", "InvasionName", "State", "ItemName", "Message")}
+_SUBJECTS = {
+    name: text_member("json", name) for name in ("MiniGameName", "InvasionName", "State", "ItemName", "Message")
+}
 _QUANTITIES = {
     **{name: int_member("json", name) for name in ("PlayerCount", "ItemLevel")},
     **{name: f"array_size({list_member('json', name)})" for name in ("FinisherNames", "MapNames")},
@@ -74,13 +76,17 @@ def game_events(messages: DataFrame) -> DataFrame:
         WHEN NOT {known('server_id', 'ts')} THEN 'incomplete' ELSE 'ok' END"""
 
     def by_type(choices: dict[str, str]) -> str:
-        pairs = ((kind, choices[name]) for kind, members in EVENT_MEMBERS.items() for name in members if name in choices)
+        pairs = (
+            (kind, choices[name]) for kind, members in EVENT_MEMBERS.items() for name in members if name in choices
+        )
         return "CASE event_type " + " ".join(f"WHEN '{kind}' THEN {value}" for kind, value in pairs) + " END"
 
     values = {name: name for name in ("event_type", "server_id", "ts")}
     values |= {"subject": by_type(_SUBJECTS), "quantity": by_type(_QUANTITIES)}
     return derive(events, status=status).selectExpr(
-        *MESSAGE_ORDER, "payload", "status", *(f"if(status = 'ok', {value}, NULL) AS {name}" for name, value in values.items())
+        *MESSAGE_ORDER, "payload", "status", *(
+            f"if(status = 'ok', {value}, NULL) AS {name}" for name, value in values.items()
+        )
     )
 
 
@@ -91,12 +97,15 @@ def typed_events(events: DataFrame, *event_types: str) -> DataFrame:
         f"{read('json', name)} AS {re.sub('(?<=.)([A-Z])', r'_\1', name).lower()}"
         for name, read in EVENT_MEMBERS[event_types[0]].items()
     )
-    return derive_once(chosen, json=parse_object("payload")).selectExpr("message_id", "event_type", "server_id", "ts", *members)
+    return derive_once(chosen, json=parse_object("payload")).selectExpr(
+        "message_id", "event_type", "server_id", "ts", *members
+    )
 
 
 def coin_requests(messages: DataFrame) -> DataFrame:
     """Payment requests. A reference loses the white space around it, and a blank one is null."""
-    trimmed = rf"regexp_replace({text_member('json', 'Reference')}, r'^\p{{IsWhite_Space}}+|\p{{IsWhite_Space}}+\z', '')"
+    padding = literal(r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z")
+    trimmed = f"regexp_replace({text_member('json', 'Reference')}, {padding}, '')"
     requests = _topic(
         messages,
         "coin_request",
@@ -120,7 +129,9 @@ def config_changes(messages: DataFrame) -> DataFrame:
         config_no=int_member("json", "Number"),
         caption=text_member("json", "Name"),
     )
-    return derive(changes.drop("json"), readable=f"{known('kind', 'config_key', 'action')} AND action IN {CONFIG_ACTIONS}")
+    return derive(
+        changes.drop("json"), readable=f"{known('kind', 'config_key', 'action')} AND action IN {CONFIG_ACTIONS}"
+    )
 
 
 def measurements(messages: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ _RENAMED = {"config_key": "$id", "kind": "$type"}
 _OPENING, _CLOSING = '{"$id":"configuration","Records":[', "]}"
 
 
-def _with_links(value: str, shape: DataType, change: Callable[[str], str], is_link: bool = False, depth: int = 0) -> str:
+def _with_links(
+    value: str, shape: DataType, change: Callable[[str], str], is_link: bool = False, depth: int = 0
+) -> str:
     """Rebuild a value of the configuration's shape, with ``change`` applied to every link in it."""
     if isinstance(shape, ArrayType):
         element = f"element_{depth}"
@@ -31,7 +33,9 @@ def _with_links(value: str, shape: DataType, change: Callable[[str], str], is_li
         members = []
         for field in shape:
             links = field.name.endswith(("_key", "_keys")) or field.name in LINK_FIELDS
-            members.append(f"'{field.name}', {_with_links(f'{value}.{field.name}', field.dataType, change, links, depth)}")
+            members.append(
+                f"'{field.name}', {_with_links(f'{value}.{field.name}', field.dataType, change, links, depth)}"
+            )
         return f"if({value} IS NULL, NULL, named_struct({', '.join(members)}))"
     return change(value) if is_link else value
 
@@ -59,7 +63,9 @@ def write_config_document(records: DataFrame, folder: Location) -> None:
 
 def read_config_document(spark: SparkSession, folder: str) -> DataFrame:
     """Load a written document back into the form of the table ``game_config``."""
-    empty = spark.range(0).select(F.lit(None).cast(StructType.fromDDL(SCHEMAS["game_config"])).alias("row")).select("row.*")
+    empty = spark.range(0).select(
+        F.lit(None).cast(StructType.fromDDL(SCHEMAS["game_config"])).alias("row")
+    ).select("row.*")
     schema = _converted(empty, reference_to).withColumnsRenamed(_RENAMED).schema
     lines = spark.read.text(folder).where(~F.col("value").isin(_OPENING, _CLOSING))
     records = lines.select(F.explode(F.array(F.from_json(F.expr("ltrim(',', value)"), schema, {"mode": "FAILFAST"}))))

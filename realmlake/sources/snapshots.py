@@ -31,13 +31,17 @@ def write_snapshot(
 ) -> None:
     """Write tables that have had the given migrations into a new folder, which appears only when it is complete."""
     for name, rows in tables.items():
-        not_yet = {c for migration, added in MIGRATIONS.items() if migration not in migrations for c in added.get(name, ())}
+        not_yet = {
+            c for migration, added in MIGRATIONS.items() if migration not in migrations for c in added.get(name, ())
+        }
         if set(rows.columns) != set(StructType.fromDDL(SCHEMAS[name]).names) - not_yet:
             raise ValueError(f"the columns of {name} do not fit the migrations {', '.join(migrations)}")
     with Location(spark, folder).staged() as staging:
         write_tables(tables, staging)
         sizes = {name: {"bytes": (staging / f"{name}.parquet").size()} for name in tables}
-        (staging / MANIFEST).write_json({"format_version": FORMAT_VERSION, "migrations": list(migrations), "tables": sizes})
+        (staging / MANIFEST).write_json(
+            {"format_version": FORMAT_VERSION, "migrations": list(migrations), "tables": sizes}
+        )
 
 
 def restore_obstacles(spark: SparkSession, folder: str) -> list[str]:

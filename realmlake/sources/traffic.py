@@ -47,8 +47,12 @@ def session_files(files: DataFrame) -> DataFrame:
 
 
 def _metadata(files: DataFrame) -> DataFrame:
-    documents = derive_once(session_files(files).where(f"endswith(file_path, '/{METADATA_FILE}')"), json=parse_object("body"))
-    season, episode = (f"coalesce({int_member(member('json', 'ClientVersion'), name)}, 0)" for name in ("Season", "Episode"))
+    documents = derive_once(
+        session_files(files).where(f"endswith(file_path, '/{METADATA_FILE}')"), json=parse_object("body")
+    )
+    season, episode = (
+        f"coalesce({int_member(member('json', 'ClientVersion'), name)}, 0)" for name in ("Season", "Episode")
+    )
     return documents.selectExpr(
         "session_name",
         "json IS NOT NULL AS readable",
@@ -73,7 +77,7 @@ def read_sessions(files: DataFrame) -> DataFrame:
 def skipped_folders(files: DataFrame) -> DataFrame:
     """The folders that are no session, with the reason."""
     folders = session_files(files).select("session_name").distinct().join(_metadata(files), "session_name", "left")
-    reason = "CASE WHEN readable THEN 'no_start_time' WHEN NOT readable THEN 'unreadable_metadata' ELSE 'no_metadata' END"
+    reason = "CASE readable WHEN true THEN 'no_start_time' WHEN false THEN 'unreadable_metadata' ELSE 'no_metadata' END"
     return folders.where("started_at IS NULL").selectExpr("session_name", f"{reason} AS reason")
 
 
@@ -105,7 +109,9 @@ def capture_lines(files: DataFrame) -> DataFrame:
     Files meet their session before they are split into lines, and by their own name, so a long session spreads over
     as many tasks as it has parts.
     """
-    parts = read_sessions(files).selectExpr("session_name", "explode(parts) AS part_name", "started_at", "client_version")
+    parts = read_sessions(files).selectExpr(
+        "session_name", "explode(parts) AS part_name", "started_at", "client_version"
+    )
     bodies = session_files(spread(files)).selectExpr("session_name", "file_name AS part_name", "body")
     lines = numbered_lines(bodies.join(parts, ["session_name", "part_name"])).where("line_no > 1")
     parsed = derive_once(

@@ -18,7 +18,7 @@ _PART_NAME = "format_string('part-%03d.cap', {})"
 
 
 def assign_parts(packets: DataFrame, limit_bytes: int = PART_BYTES) -> DataFrame:
-    """Give each packet its ``line`` and a new ``part_name`` and ``line_no``. A part closes once it reaches the limit."""
+    """Give each packet its ``line`` and a new ``part_name`` and ``line_no``. A part closes at the limit."""
 
     def fill(part, line_bytes):
         size, line_no = part or (0, 1)
@@ -60,15 +60,21 @@ def archive_files(assigned: DataFrame, sessions: DataFrame) -> DataFrame:
     ), map('pretty', 'true', 'ignoreNullFields', 'false'))"""
     return parts.selectExpr(
         "concat(session_name, '/', part_name) AS file_path", f"concat({format_iso('started_at')}, '\\n', lines) AS body"
-    ).union(sessions.join(counts, "session_name", "left").selectExpr(f"concat(session_name, '/{METADATA_FILE}')", metadata))
+    ).union(
+        sessions.join(counts, "session_name", "left").selectExpr(f"concat(session_name, '/{METADATA_FILE}')", metadata)
+    )
 
 
-def write_archive(packets: DataFrame, sessions: DataFrame, folder: Location, limit_bytes: int = PART_BYTES) -> DataFrame:
+def write_archive(
+    packets: DataFrame, sessions: DataFrame, folder: Location, limit_bytes: int = PART_BYTES
+) -> DataFrame:
     """Write a new archive and return its ``part_summary``. It appears only after it has read back identically."""
     assigned = checkpoint(assign_parts(packets, limit_bytes))
     with folder.staged() as staging:
         write_text_files(archive_files(assigned, sessions), staging)
-        expected = derive(assigned, session_name=contained_path("session_name")).selectExpr(*PACKET_COLUMNS, "1 AS side")
+        expected = derive(
+            assigned, session_name=contained_path("session_name")
+        ).selectExpr(*PACKET_COLUMNS, "1 AS side")
         found = read_packets(read_text_files(folder.spark, staging.path, "traffic")).selectExpr(*PACKET_COLUMNS, "-1")
         differing = summarize(expected.union(found), PACKET_COLUMNS, surplus="sum(side)").where("surplus != 0").count()
         if differing:

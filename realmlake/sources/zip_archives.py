@@ -41,7 +41,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     ``entry_id`` rises with the archive's name and the entry's position. A damaged archive fails the job.
     """
-    paths = sorted(map(unquote, spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder).inputFiles()))
+    paths = sorted(
+        map(unquote, spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder).inputFiles())
+    )
     listing = pa.table({"archive_no": pa.array(range(len(paths)), pa.int64()), "path": pa.array(paths, pa.string())})
     return spark.createDataFrame(listing).mapInArrow(_unzip, SCHEMAS["backup_entries"])
 

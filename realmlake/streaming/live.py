@@ -47,7 +47,8 @@ def fold_stream(events: DataFrame, keys: Sequence[str], rule: Rule, delay: str)
             store.setTimeoutTimestamp(min(kept)[0] // MILLISECOND + 1)
         yield pd.DataFrame(verdicts, columns=[*keys, "event_id", "at", "verdict"])
 
-    inputs = f"to_json(struct({', '.join(f'{v} AS _{i}' for i, v in enumerate(rule.inputs))}), map('ignoreNullFields', 'false'))"
+    fields = ", ".join(f"{value} AS _{i}" for i, value in enumerate(rule.inputs))
+    inputs = f"to_json(struct({fields}), map('ignoreNullFields', 'false'))"
     narrow = events.selectExpr(*keys, "ts", "event_id", "unix_micros(ts) AS at", f"{inputs} AS inputs")
     schema = narrow.selectExpr(*keys, "event_id", "at", "inputs AS verdict").schema
     judged = (

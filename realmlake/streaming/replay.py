@@ -99,7 +99,9 @@ def replay_rule(rule: Rule, keys: Sequence[str], save_every: int = HOUR) -> Repl
         after, outputs = rule.step(inner, *inputs)
         return (period, after), (*outputs, json.dumps(inner) if period != last_period else None)
 
-    saving = Rule(step, [f"unix_micros(ts) div {save_every}", "saved_state", *rule.inputs], f"{rule.outputs}, to_save string")
+    saving = Rule(
+        step, [f"unix_micros(ts) div {save_every}", "saved_state", *rule.inputs], f"{rule.outputs}, to_save string"
+    )
 
     def judge(events: DataFrame) -> DataFrame:
         return derive(fold(timeline(events, keys), saving).rows, saved_state="to_save").drop("to_save")

@@ -21,7 +21,9 @@ def account_backup_restore(data):
         fields = member(node, "Name", str), member(node, "Level", int), member(node, "Slot", int)
         links = definition if definition in known else None, [key for key in options if key in known]
         yield entity, number, *parent, *fields, *links, dangling
-        for name, kind in {"account": [("Characters", "character"), ("Items", "item")], "character": [("Items", "item")]}.get(entity, ()):
+        for name, kind in {
+            "account": [("Characters", "character"), ("Items", "item")], "character": [("Items", "item")]
+        }.get(entity, ()):
             for child in member(node, name, list) or ():
                 yield from objects(kind, child, (entity, number))
 
@@ -35,7 +37,9 @@ def backup_diff(data):
     known, old, new = data.by_id("game_config"), defaultdict(list), {}
     for entity, number, owner, owner_id, name, level, slot, definition, options, _ in account_backup_restore(data):
         parent = owner and (owner, owner_id)
-        old[entity, number].append(dict(definition=definition, level=level, name=name, options=sorted(options), parent=parent, slot=slot))
+        old[entity, number].append(
+            dict(definition=definition, level=level, name=name, options=sorted(options), parent=parent, slot=slot)
+        )
 
     def live(key, parents, options=(), **fields):
         owners = [(entity, number) for entity, number in parents.items() if number is not None]
@@ -45,7 +49,9 @@ def backup_diff(data):
     for a in data.table("player_accounts"):
         new["account", a.account_id] = live(None, {}, name=a.login_name)
     for c in data.table("player_characters"):
-        new["character", c.character_id] = live(c.class_key, {"account": c.account_id}, name=c.char_name, level=c.char_level)
+        new["character", c.character_id] = live(
+            c.class_key, {"account": c.account_id}, name=c.char_name, level=c.char_level
+        )
     for i in data.table("stored_items"):
         parents = {"character": i.character_id, "account": i.account_id}
         new["item", i.item_id] = live(i.item_key, parents, i.item_options, level=i.item_level, slot=i.slot)

@@ -69,13 +69,17 @@ def siege_contender_selection(data):
     def score(guild):
         masters = (c for c in members[guild.guild_id] if c.guild_role == "master")
         master = min(masters, key=lambda c: c.character_id, default=NOTHING)
-        return 5 * guild.marks + len(members[guild.guild_id]) + ((master.char_level or 0) + (master.master_level or 0)) // 4
+        return 5 * guild.marks + len(members[guild.guild_id]) + (
+            (master.char_level or 0) + (master.master_level or 0)
+        ) // 4
 
     for castle, registered in grouped((g for g in guilds if g.castle_id is not None), "castle_id").items():
         owners = sorted((g for g in registered if g.owns_castle), key=lambda g: g.guild_id)[:1]
         sides = {alliance(owner): (owner, 0, 0) for owner in owners}
         candidates = [g for g in registered if (g.marks or 0) > 0 and members[g.guild_id]]
-        for g in sorted(candidates, key=lambda g: (-score(g), g.registration_order is None, g.registration_order, g.guild_id)):
+        for g in sorted(
+            candidates, key=lambda g: (-score(g), g.registration_order is None, g.registration_order, g.guild_id)
+        ):
             if len(sides) - len(owners) < 3:
                 sides.setdefault(alliance(g), (g, len(sides) - len(owners) + 1, score(g)))
         for g in guilds:
@@ -86,14 +90,18 @@ def siege_contender_selection(data):
 
 def castle_tax_revenue(data):
     guilds = data.by_id("guilds")
-    for castle, own in grouped((e for e in data.events("castle", "purchase") if e.castle_id is not None), "castle_id").items():
+    for castle, own in grouped(
+        (e for e in data.events("castle", "purchase") if e.castle_id is not None), "castle_id"
+    ).items():
         reigns, owner, rates = [], None, NOTHING
         for e in own:
             if e.kind == "castle":
                 if e.guild_id not in (None, owner):
                     reigns.append([castle, len(reigns) + 1, e.guild_id, e.ts, 0, 0, 0])
                 owner, rates = e.guild_id, e.tax or NOTHING
-            elif owner is not None and e.amount is not None and e.amount >= 0 and e.detail in ("store", "craft", "hunt"):
+            elif owner is not None and e.amount is not None and e.amount >= 0 and e.detail in (
+                "store", "craft", "hunt"
+            ):
                 rate = max(rates.get(e.detail) or 0, 0)
                 reigns[-1][4] += 1
                 if owner in (e.guild_id, guilds.get(e.guild_id, NOTHING).alliance_id):

@@ -134,6 +134,8 @@ def effect_intervals(data):
                     if e.amount < old[3]:
                         continue
                     old[5:] = e.ts, "replacement"
-                rows.append([e.event_id, who, e.config_key, e.amount, e.ts, e.ts + timedelta(0, e.duration_s), "expiry"])
+                rows.append(
+                    [e.event_id, who, e.config_key, e.amount, e.ts, e.ts + timedelta(0, e.duration_s), "expiry"]
+                )
                 active[e.config_key] = rows[-1]
     return rows

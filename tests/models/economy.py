@@ -96,7 +96,11 @@ def recipe_matching(data):
             left, rate, failures = [_zeroed(entry) for entry in present(e.basket)], recipe.base_rate or 0, []
             for need in sorted(map(_zeroed, present(recipe.needs)), key=lambda need: -need.min_pieces):
                 keys = present(need.item_keys)
-                taken = [i for i in left if need.min_level <= i.item_level <= need.max_level and (not keys or i.item_key in keys)]
+                taken = [
+                    i
+                    for i in left
+                    if need.min_level <= i.item_level <= need.max_level and (not keys or i.item_key in keys)
+                ]
                 left, pieces = [i for i in left if i not in taken], sum(i.pieces for i in taken)
                 failures += ["lacking"] * (pieces < need.min_pieces) + ["too_many"] * (0 < need.max_pieces < pieces)
                 rate += need.add_rate * (pieces - need.min_pieces)

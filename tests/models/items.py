@@ -17,7 +17,9 @@ OPERATIONS = {
 
 
 def final_stats(elements, rules, stats) -> dict:
-    own = grouped((e for e in present(elements) if e.stat_key and e.amount is not None and e.stacking in STACKINGS), "stat_key")
+    own = grouped(
+        (e for e in present(elements) if e.stat_key and e.amount is not None and e.stacking in STACKINGS), "stat_key"
+    )
     complete = (r for r in present(rules) if r.stat_key and r.input_key and (r.operand_key or r.operand is not None))
     feeding = grouped((r for r in complete if r.op in OPERATIONS and r.stacking in STACKINGS), "stat_key")
 
@@ -33,7 +35,9 @@ def final_stats(elements, rules, stats) -> dict:
         if not parts:
             return 0.0
         raw, factors, finals, maxima = ([amount for how, amount in parts if how == stacking] for stacking in STACKINGS)
-        total = (1 if len(factors) == len(parts) else sum(raw) + max(maxima, default=0)) * math.prod(factors) + sum(finals)
+        total = (
+            1 if len(factors) == len(parts) else sum(raw) + max(maxima, default=0)
+        ) * math.prod(factors) + sum(finals)
         return float(min(present([total, stats.get(stat, NOTHING).cap])))
 
     def value_or_none(stat):
@@ -65,7 +69,9 @@ def character_stat_sheet(data):
 
 
 def storage_audit(data):
-    shapes = {key: (d.width, d.height) for key, d in data.definitions("item").items() if None not in (d.width, d.height)}
+    shapes = {
+        key: (d.width, d.height) for key, d in data.definitions("item").items() if None not in (d.width, d.height)
+    }
     carried = grouped((i for i in data.table("stored_items") if not 0 <= i.slot < 12), "character_id")
     banked = grouped((i for i in data.table("stored_items") if i.character_id is None), "account_id")
 

@@ -6,7 +6,9 @@ from datetime import datetime, timedelta
 from tests.models.data import NOTHING, PERIOD_END, Record, grouped, json_object, member, micros, present
 
 _INTEGER = r" *[+-]?[0-9]+ *"
-_LINE = re.compile(rf"({_INTEGER}); *(true|false) *;({_INTEGER});([0-9a-f]{{1,2}}(?: [0-9a-f]{{1,2}})*)(?:;([^;]*).*)?", re.I)
+_LINE = re.compile(
+    rf"({_INTEGER}); *(true|false) *;({_INTEGER});([0-9a-f]{{1,2}}(?: [0-9a-f]{{1,2}})*)(?:;([^;]*).*)?", re.I
+)
 
 
 def _time(text):
@@ -28,7 +30,11 @@ def _sessions(data) -> list[Record]:
             parts = {part for part in member(about, "Parts", list) or () if isinstance(part, str)}
             end, size = _time(member(about, "EndTimestamp", str)), sum(len(body.encode()) for body in files.values())
             version = 100 * season + episode
-            sessions.append(Record(name=name, files=files, about=about, start=start, end=end, parts=parts, size=size, version=version))
+            sessions.append(
+                Record(
+                    name=name, files=files, about=about, start=start, end=end, parts=parts, size=size, version=version
+                )
+            )
     return sessions
 
 
@@ -40,15 +46,23 @@ def _packets(data) -> list[Record]:
                 if found := _LINE.fullmatch(line):
                     ticks, content = int(found[1]), bytes(int(token, 16) for token in found[4].split())
                     if 3 <= len(content) == int(found[3]) and -(2**63) <= ticks < 2**63:
-                        packet = Record(session=s, name=s.name, key=(s.name, part, line_no), ticks=ticks, content=content)
-                        packet.update(ts=s.start + timedelta(microseconds=int(ticks / 10)), to_server=found[2].lower() == "true")
-                        packets.append(Record(packet, number=int(found[5]) if re.fullmatch(_INTEGER, found[5] or "") else None))
+                        packet = Record(
+                            session=s, name=s.name, key=(s.name, part, line_no), ticks=ticks, content=content
+                        )
+                        packet.update(
+                            ts=s.start + timedelta(microseconds=int(ticks / 10)), to_server=found[2].lower() == "true"
+                        )
+                        packets.append(
+                            Record(packet, number=int(found[5]) if re.fullmatch(_INTEGER, found[5] or "") else None)
+                        )
     return packets
 
 
 def traffic_session_index(data):
     for s in _sessions(data):
-        server, packets, dropped = (member(s.about, name, int) for name in ("ServerId", "PacketCount", "DroppedPacketCount"))
+        server, packets, dropped = (
+            member(s.about, name, int) for name in ("ServerId", "PacketCount", "DroppedPacketCount")
+        )
         head = s.name, member(s.about, "AccountName", str), server, s.version
         yield *head, s.start, s.end, s.end is None, packets, dropped, s.size, len(s.parts - s.files.keys())
 
@@ -75,7 +89,8 @@ def traffic_archive_retention(data):
     for budget, limit in {"standard": 1048576000, "tight": sum(s.size for s in sessions) // 2}.items():
         size = sum(s.size for s in sessions if s.name not in expired)
         for s in sessions:
-            verdict = "running" if not s.end else "expired" if s.name in expired else "evicted" if size > limit else "kept"
+            verdicts = {"running": not s.end, "expired": s.name in expired, "evicted": size > limit, "kept": True}
+            verdict = next(filter(verdicts.get, verdicts))
             size -= s.size * (verdict == "evicted")
             yield budget, s.name, s.start, s.size, verdict
 
@@ -85,7 +100,9 @@ def traffic_session_tail(data, count=5000):
         last = None
         for index, p in enumerate(packets):
             if len(packets) - index <= count:
-                yield *p.key, len(packets) - index, p.ts, None if None in (last, p.number) else max(p.number - last - 1, 0)
+                yield *p.key, len(packets) - index, p.ts, None if None in (last, p.number) else max(
+                    p.number - last - 1, 0
+                )
             last = last if p.number is None else p.number
 
 
@@ -94,7 +111,9 @@ def read_field(content: bytes, field) -> tuple:
     if not rest:
         return None, None, None
     if kind in ("bits", "bool"):
-        return (rest[0] >> (field.shift or 0)) % 2 ** (1 if kind == "bool" else 8 if field.width is None else field.width), None, None
+        return (rest[0] >> (field.shift or 0)) % 2 ** (
+            1 if kind == "bool" else 8 if field.width is None else field.width
+        ), None, None
     if kind == "enum":
         return rest[0], None, dict(enumerate(field.labels or ())).get(rest[0])
     if (found := re.fullmatch("u(16|32|64)(le|be)", kind)) and len(rest) >= (size := int(found[1]) // 8):
@@ -111,7 +130,11 @@ def _choose(packet, candidates):
     version = packet.session.version
     sized = [d for d in candidates if d.byte_count == len(packet.content)]
     defaults = [(d, [f for f in present(d.layout) if f.default_value is not None]) for d in sized]
-    agreeing = [d for d, fields in defaults if fields and all(read_field(packet.content, f)[0] == f.default_value for f in fields)]
+    agreeing = [
+        d
+        for d, fields in defaults
+        if fields and all(read_field(packet.content, f)[0] == f.default_value for f in fields)
+    ]
     remaining = agreeing or candidates
     rules = {
         "only": candidates * (len(candidates) == 1),
@@ -126,13 +149,17 @@ def _choose(packet, candidates):
 
 
 def _classified(data):
-    known = (Record(d, key=key) for key, d in data.definitions("packet").items() if None not in (d.client_version, d.code))
+    known = (
+        Record(d, key=key) for key, d in data.definitions("packet").items() if None not in (d.client_version, d.code)
+    )
     known = sorted(known, key=lambda d: (d.client_version, d.key))
     for p in _packets(data):
         offset = {0xC1: 2, 0xC3: 2, 0xC2: 3, 0xC4: 3}.get(p.content[0], len(p.content))
         code, sub_code = [*p.content[offset:], None, None][:2]
         directed = (d for d in known if d.direction in ("both", "to_server" if p.to_server else "to_client"))
-        chosen, rule = _choose(p, [d for d in directed if (d.lead_byte, d.code) == (p.content[0], code) and d.sub_code in (None, sub_code)])
+        chosen, rule = _choose(
+            p, [d for d in directed if (d.lead_byte, d.code) == (p.content[0], code) and d.sub_code in (None, sub_code)]
+        )
         yield Record(p, code=code, sub_code=sub_code, chosen=chosen, rule=rule)
 
 
@@ -145,7 +172,11 @@ def packet_classification(data):
 
 
 def packet_field_decoding(data):
-    return [(*p.key, number, p.chosen.key, *rest) for p in _classified(data) for number, *rest in _fields(p.content, p.chosen.layout)]
+    return [
+        (*p.key, number, p.chosen.key, *rest)
+        for p in _classified(data)
+        for number, *rest in _fields(p.content, p.chosen.layout)
+    ]
 
 
 def packet_record_decoding(data):

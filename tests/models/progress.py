@@ -25,7 +25,9 @@ def level_progress(data):
 def master_level_progress(data):
     gains, classes, monsters = _solo_gains(data), data.definitions("class"), data.definitions("monster")
     for c in data.table("player_characters"):
-        own = [e.amount for e in gains[c.character_id] if (monsters.get(e.config_key, NOTHING).monster_level or 0) >= 95]
+        own = [
+            e.amount for e in gains[c.character_id] if (monsters.get(e.config_key, NOTHING).monster_level or 0) >= 95
+        ]
         if own and c.char_level == 400 and classes.get(c.class_key, NOTHING).master:
             level, experience, lost = c.master_level or 0, c.master_experience, 0
             for gain in own:
@@ -46,13 +48,17 @@ def experience_rule_hooks(data):
         value, veto, applied = e.amount, None, 0
         level = math.nan if e.char_level is None else e.char_level
         for key, hook in ((row.config_key, row.hook_def) for row in hooks):
-            in_range = (hook.min_level is None or level >= hook.min_level) and (hook.max_level is None or level <= hook.max_level)
+            in_range = (
+                hook.min_level is None or level >= hook.min_level
+            ) and (hook.max_level is None or level <= hook.max_level)
             if veto or not in_range or hook.map_key not in (None, e.map_key):
                 continue
             if hook.op == "veto":
                 value, veto, applied = 0, key, applied + 1
             elif hook.op in ("add", "percent", "cap") and (n := hook.operand) is not None:
-                value, applied = {"add": value + n, "percent": int(value * n / 100), "cap": min(value, n)}[hook.op], applied + 1
+                value, applied = {
+                    "add": value + n, "percent": int(value * n / 100), "cap": min(value, n)
+                }[hook.op], applied + 1
         yield e.event_id, value, veto, applied
 
 

@@ -12,7 +12,11 @@ def _parsed(data) -> list[Record]:
             if code and equals:
                 entries.setdefault(code.lower(), text)
         texts = {code: text for code, text in entries.items() if code[0] != "@"}
-        rows.append(Record(row, neutral=neutral, texts=texts, src=entries.get("@src") or None, stamp=entries.get("@stamp") or None))
+        rows.append(
+            Record(
+                row, neutral=neutral, texts=texts, src=entries.get("@src") or None, stamp=entries.get("@stamp") or None
+            )
+        )
     return rows
 
 
@@ -49,8 +53,8 @@ def caption_source_linking(data):
                 yield c.caption_id, "unmatched", None, None, None
             else:
                 way, source = found[0]
-                linked = source.neutral == c.neutral
-                yield c.caption_id, "linked" if linked else "skipped", way, source.caption_id, source.src if linked else None
+                status, key = ("linked", source.src) if source.neutral == c.neutral else ("skipped", None)
+                yield c.caption_id, status, way, source.caption_id, key
 
 
 def _compared(data):
@@ -65,7 +69,11 @@ def _compared(data):
             for code, text in source.texts.items():
                 if (current := c.texts.get(code)) != text:
                     changes.append((code, "missing" if current in (None, "", c.neutral) else edited, current, text))
-            changes += [(code, "removed", text, None) for code, text in c.texts.items() if untouched and code not in source.texts]
+            changes += [
+                (code, "removed", text, None)
+                for code, text in c.texts.items()
+                if untouched and code not in source.texts
+            ]
             yield c, source, changes
 
 
@@ -79,5 +87,9 @@ def caption_change_apply(data):
         taken = {code: new for code, change, _, new in changes if change != "customized"}
         texts = {code: text for code, text in {"neutral": c.neutral, **c.texts, **taken}.items() if text is not None}
         neutral = texts.pop("neutral")
-        stamp = stamp_of(neutral, texts) if stamp_of(neutral, texts) == stamp_of(source.neutral, source.texts) else c.stamp
-        yield c.caption_id, neutral, [f"{code}={texts[code]}" for code in sorted(texts)], stamp, len(taken), len(changes) - len(taken)
+        stamp = stamp_of(neutral, texts) if stamp_of(neutral, texts) == stamp_of(
+            source.neutral, source.texts
+        ) else c.stamp
+        yield c.caption_id, neutral, [
+            f"{code}={texts[code]}" for code in sorted(texts)
+        ], stamp, len(taken), len(changes) - len(taken)

@@ -22,7 +22,9 @@ def terrain_overlay(data):
         for edit in (edit for edit in present(data.definitions("map")[key].edits) if None not in edit.values()):
             for tile in old.keys() & product(range(edit.x1, edit.x2 + 1), range(edit.y1, edit.y2 + 1)):
                 now = new[tile]
-                results = {"set": now | edit.flag, "clear": now & ~edit.flag, "open": now & (~1 if edit.flag == 1 else 1)}
+                results = {
+                    "set": now | edit.flag, "clear": now & ~edit.flag, "open": now & (~1 if edit.flag == 1 else 1)
+                }
                 new[tile] = results.get(edit.op, now)
         yield from ((key, *tile, old[tile], new[tile], new[tile] in (0, 1)) for tile in old if old[tile] != new[tile])
 
@@ -70,7 +72,9 @@ def can_see(tiles: dict, one: tuple, other: tuple) -> bool:
 def _pairs(data):
     maps, scenes = tiles_of(data), defaultdict(list)
     located = (e for e in data.events() if e.map_key is not None and e.x in range(256) and e.y in range(256))
-    for (who, minute), e in sorted({(e.character_id, e.ts.replace(second=0, microsecond=0)): e for e in located}.items()):
+    for (who, minute), e in sorted(
+        {(e.character_id, e.ts.replace(second=0, microsecond=0)): e for e in located}.items()
+    ):
         scenes[minute, e.server_id, e.map_key].append((who, e.x, e.y))
     for (minute, _, key), there in scenes.items():
         for (a, ax, ay), (b, bx, by) in combinations(there, 2):

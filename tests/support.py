@@ -94,7 +94,9 @@ def arrow_schema(name: str) -> pa.Schema:
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """A table from partial rows. Ids count from 1, required columns get their defaults, and the rest is null."""
     schema = arrow_schema(name)
-    return pa.Table.from_pylist([{schema.names[0]: i, **REQUIRED[name], **row} for i, row in zip(count(1), rows)], schema)
+    return pa.Table.from_pylist(
+        [{schema.names[0]: i, **REQUIRED[name], **row} for i, row in zip(count(1), rows)], schema
+    )
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -152,7 +154,7 @@ def _same(left, right) -> bool:
 
 
 def assert_rows(result: DataFrame, expected, *columns: str) -> None:
-    """Compare the result, or some of its columns, with tuples or dicts, in any order and with a tolerance for floats."""
+    """Compare the result, or some of its columns, with tuples or dicts, in any order. Floats need only be close."""
     result, expected = result.select(*columns) if columns else result, list(expected)
     if expected and isinstance(expected[0], dict):
         assert result.columns == list(expected[0])

@@ -16,11 +16,19 @@ from tests.support import assert_rows, definition, records
 
 def test_a_document_embeds_children_by_id_and_refers_to_the_catalog(spark, folder, tmp_path):
     items = [
-        {"item_id": 10, "character_id": 1, "account_id": 2, "item_key": "axe", "item_options": [("luck", 0), (None, 1)]},
+        {
+            "item_id": 10,
+            "character_id": 1,
+            "account_id": 2,
+            "item_key": "axe",
+            "item_options": [("luck", 0), (None, 1)],
+        },
         {"item_id": 9, "character_id": 1},
         {"item_id": 8, "character_id": 77, "account_id": 1},
     ]
-    tables = folder(player_accounts=[{"login_name": "Ölaf"}, {}], player_characters=[{"account_id": 1}, {}], stored_items=items)
+    tables = folder(
+        player_accounts=[{"login_name": "Ölaf"}, {}], player_characters=[{"account_id": 1}, {}], stored_items=items
+    )
     contents = backups.account_backup_export(spark, tables, str(tmp_path))
     assert_rows(contents.drop("document"), [(1, "Account_1.json", 1, 2, 1), (2, "Account_2.json", 0, 0, 0)])
     carried = [
@@ -58,7 +66,9 @@ def test_restoring_twice_adds_no_rows_and_reports_the_dirt(spark, folder, tmp_pa
     for _ in range(2):
         objects = backups.account_backup_restore(spark, tables, str(tmp_path))
     assert_rows(objects, [("account", 1, *[None] * 6, [], 0), ("item", 5, "account", 1, *[None] * 4, ["luck"], 2)])
-    assert [read_result(spark, f"{tmp_path}/{name}").count() for name in ("accounts", "characters", "items")] == [1, 0, 1]
+    assert [
+        read_result(spark, f"{tmp_path}/{name}").count() for name in ("accounts", "characters", "items")
+    ] == [1, 0, 1]
     assert_rows(read_result(spark, f"{tmp_path}/dangling_references"), [("item", 5, ""), ("item", 5, "gone")])
     assert_rows(read_result(spark, f"{tmp_path}/quarantine"), [("no_json_object",), ("no_integer_id",)], "reason")
 
@@ -68,7 +78,9 @@ def test_the_configuration_is_one_document_and_loads_back(spark, tables, tmp_pat
     config, written = read_table(spark, tables, "game_config"), tmp_path / "document/version=0"
     document = json.loads("".join(part.read_text() for part in sorted(written.glob("part-*"))))
     assert [record["$id"] for record in document["Records"]] == sorted(load(tables).by_id("game_config"))
-    assert any({"$ref": "state-world"} in (record.get("state_def", {}).get("allows") or []) for record in document["Records"])
+    assert any(
+        {"$ref": "state-world"} in (record.get("state_def", {}).get("allows") or []) for record in document["Records"]
+    )
     assert sorted(map(str, records(read_config_document(spark, str(written))))) == sorted(map(str, records(config)))
     assert exported.where("restored").count() == config.count()
 
@@ -77,7 +89,9 @@ def test_a_snapshot_restores_every_table_exactly(spark, odd_tables, tmp_path):
     saved = backups.database_snapshot(spark, odd_tables, str(tmp_path))
     assert_rows(backups.database_restore(spark, f"{tmp_path}/snapshot/version=0", str(tmp_path)), records(saved))
     for name in DATABASE_TABLES:
-        source, restored = (read_table(spark, tables, name) for tables in (odd_tables, f"{tmp_path}/database/version=0"))
+        source, restored = (
+            read_table(spark, tables, name) for tables in (odd_tables, f"{tmp_path}/database/version=0")
+        )
         assert sorted(map(str, records(restored))) == sorted(map(str, records(source)))
 
 

@@ -20,7 +20,9 @@ def test_ranks_at_the_edges_of_their_tiers(spark):
         (10000, 2, 2, 0),
         (10000, 1, 1, 0),
     ]
-    assert_rows(ranking.with_rank(spark.createDataFrame([case[:2] for case in cases], "contribution int, place int")), cases)
+    assert_rows(
+        ranking.with_rank(spark.createDataFrame([case[:2] for case in cases], "contribution int, place int")), cases
+    )
 
 
 def test_ties_go_to_the_earlier_joiner_and_factions_rank_apart(frame):
@@ -32,7 +34,9 @@ def test_ties_go_to_the_earlier_joiner_and_factions_rank_apart(frame):
         {"faction": 2},
         {"faction": 0, "contribution": 900},
     ]
-    assert column(ranking.faction_leaderboard(frame("player_characters", members)), "place", "character_id") == [3, 2, 1, 4, 1]
+    assert column(
+        ranking.faction_leaderboard(frame("player_characters", members)), "place", "character_id"
+    ) == [3, 2, 1, 4, 1]
 
 
 def test_a_new_ranking_replaces_the_standings_and_drops_leavers(spark, folder, tmp_path):
@@ -44,7 +48,9 @@ def test_a_new_ranking_replaces_the_standings_and_drops_leavers(spark, folder, t
 
 
 def test_hostility_spreads_over_two_alliances_but_no_further(frame):
-    table = [{"hostile_id": 3}, {"alliance_id": 1, "hostile_id": 1}, {"hostile_id": 1}, {"hostile_id": 3}, {"hostile_id": 99}]
+    table = [
+        {"hostile_id": 3}, {"alliance_id": 1, "hostile_id": 1}, {"hostile_id": 1}, {"hostile_id": 3}, {"hostile_id": 99}
+    ]
     assert_rows(guilds.rival_pairs(frame("guilds", table)), [(1, 3, True), (2, 3, False), (3, 4, True)])
 
 

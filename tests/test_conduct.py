@@ -27,14 +27,22 @@ def test_eight_tiles_are_free_and_teleports_and_safe_zones_forgive(frame):
 
 
 def test_counters_wrap_and_hits_need_an_accepted_attack(frame):
-    steps = [("hit", 50), ("attack", 50), ("attack", 2), ("hit", 2), ("attack", 0), ("hit", 0), ("attack", 1), ("hit", 50)]
-    rejected = anticheat.counter_rejections(frame("activity_log", [event(kind, **{kind: {"counter": n}}) for kind, n in steps]))
-    assert_rows(rejected, [(1, 1, "no_animation", 50, None), (3, 1, "counter_mismatch", 2, 1), (4, 1, "no_animation", 2, None)])
+    steps = [
+        ("hit", 50), ("attack", 50), ("attack", 2), ("hit", 2), ("attack", 0), ("hit", 0), ("attack", 1), ("hit", 50)
+    ]
+    rejected = anticheat.counter_rejections(
+        frame("activity_log", [event(kind, **{kind: {"counter": n}}) for kind, n in steps])
+    )
+    assert_rows(
+        rejected, [(1, 1, "no_animation", 50, None), (3, 1, "counter_mismatch", 2, 1), (4, 1, "no_animation", 2, None)]
+    )
 
 
 def test_a_refused_connection_frees_no_place(frame):
     # The address is made up for the test.
-    steps = [("login", n) for n in (1, 2, 3, 4)] + [("logoff", 4), ("login", 5), ("logoff", 1), ("login", 1), ("login", 6)]
+    steps = [("login", n) for n in (1, 2, 3, 4)] + [
+        ("logoff", 4), ("login", 5), ("logoff", 1), ("login", 1), ("login", 6)
+    ]
     rows = [event(kind, connection_id=n, detail="192.0.2.1") for kind, n in steps]
     rows += [event("login", connection_id=n, detail="") for n in range(7, 11)]
     admitted = connections.admit_by_address(frame("activity_log", rows))
@@ -45,7 +53,9 @@ def test_a_wrong_skill_ends_a_combo_without_starting_one(spark, folder):
     config = [definition("skill", key, replaces="a" if key == "a+" else None) for key in ("a", "a+", "b")]
     config.append(definition("class", "class", combo_ms=3000, combo_steps=[["a"], ["a", "b"]]))
     casts = [(0, "a"), (1, "a+"), (2, "b"), (3, "a"), (6.001, "a+"), (9.001, "b"), (9.5, "b")]
-    tables = folder(game_config=config, player_characters=[{}], activity_log=[event("attack", t, config_key=k) for t, k in casts])
+    tables = folder(
+        game_config=config, player_characters=[{}], activity_log=[event("attack", t, config_key=k) for t, k in casts]
+    )
     assert_rows(conduct.combo_detection(spark, tables), [(6, 1, 5, at(6.001), at(9.001))])
 
 
@@ -53,9 +63,23 @@ def test_effects_end_by_replacement_death_or_expiry(frame):
     def effect(second, strength, key="mortal"):
         return event("effect", second, config_key=key, amount=strength, duration_s=10)
 
-    rows = [effect(0, 5), effect(1, 4), effect(2, 5), effect(2, 1, "lasting"), event("death", 3), effect(3, 2), effect(13, 1)]
+    rows = [
+        effect(0, 5),
+        effect(1, 4),
+        effect(2, 5),
+        effect(2, 1, "lasting"),
+        event("death", 3),
+        effect(3, 2),
+        effect(13, 1),
+    ]
     config = frame("game_config", [definition("effect", "mortal", ends_on_death=True)])
-    ends = [(1, at(2), "replacement"), (3, at(3), "death"), (4, at(12), "expiry"), (6, at(13), "expiry"), (7, at(23), "expiry")]
+    ends = [
+        (1, at(2), "replacement"),
+        (3, at(3), "death"),
+        (4, at(12), "expiry"),
+        (6, at(13), "expiry"),
+        (7, at(23), "expiry"),
+    ]
     assert_rows(combat.effect_intervals(frame("activity_log", rows), config), ends, "event_id", "ended_at", "ended_by")
 
 
@@ -71,6 +95,8 @@ def test_one_relentless_player_is_judged_alike_in_bands(spark, folder, name):
         where = {"connection_id": tick // 25 + chance.randrange(3), "server_id": chance.randrange(2)}
         return {**walk(tick // 2 / 10, chance.randrange(4)), "kind": kind, "attack": {"speed": 99}, **details, **where}
 
-    tables = folder(game_config=[definition("effect", "a", ends_on_death=True)], activity_log=list(map(action, range(1000))))
+    tables = folder(
+        game_config=[definition("effect", "a", ends_on_death=True)], activity_log=list(map(action, range(1000)))
+    )
     with configured(spark, {settings.BAND_ROWS.key: 8, "spark.sql.shuffle.partitions": 2}):
         assert_rows(JOBS[name](spark, tables), MODELS[name](load(tables)))

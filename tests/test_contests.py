@@ -14,7 +14,10 @@ def finish(match, who, score, **outcome):
 
 
 def test_a_bonus_does_not_change_the_place(frame):
-    rewards = [{"reward": "score", "amount": 50, "needs": ["winning_party"]}, {"reward": "money", "amount": 9, "needs": ["odd"]}]
+    rewards = [
+        {"reward": "score", "amount": 50, "needs": ["winning_party"]},
+        {"reward": "money", "amount": 9, "needs": ["odd"]},
+    ]
     config = frame("game_config", [definition("match", "keep", rewards=rewards)])
     results = frame("activity_log", [finish(1, 1, 30), finish(1, 2, 99), finish(1, 2, 20, winner=True, party_no=4)])
     columns = ("character_id", "place", "money", "final_score")
@@ -23,15 +26,24 @@ def test_a_bonus_does_not_change_the_place(frame):
 
 
 def test_settling_a_match_again_replaces_only_its_entries(spark, folder, tmp_path):
-    contests.match_settlement(spark, folder(activity_log=[finish(1, 1, 5), finish(1, 2, 6), finish(2, 1, 7)]), str(tmp_path))
-    contests.match_settlement(spark, folder(activity_log=[finish(1, 3, 8), finish(None, 1, 1), finish(1, 1, None)]), str(tmp_path))
+    contests.match_settlement(
+        spark, folder(activity_log=[finish(1, 1, 5), finish(1, 2, 6), finish(2, 1, 7)]), str(tmp_path)
+    )
+    contests.match_settlement(
+        spark, folder(activity_log=[finish(1, 3, 8), finish(None, 1, 1), finish(1, 1, None)]), str(tmp_path)
+    )
     assert_rows(read_result(spark, f"{tmp_path}/ranking_entries"), [(1, 3), (2, 1)], "group_id", "character_id")
     assert_rows(read_result(spark, f"{tmp_path}/quarantine"), [("no_match",), ("no_score",)], "reason")
 
 
 def test_kills_after_the_decision_score_nothing(frame):
     def kill(second, team, leads=False):
-        return event("pvp_kill", second, group_id=1, pvp={"arena": "war", "team": team, "victim_team": 3 - team, "victim_leads": leads})
+        return event(
+            "pvp_kill",
+            second,
+            group_id=1,
+            pvp={"arena": "war", "team": team, "victim_team": 3 - team, "victim_leads": leads},
+        )
 
     kills = frame("activity_log", [kill(0, 1), kill(1, 2, leads=True), kill(2, 2, leads=True), kill(3, 1, leads=True)])
     assert_rows(matches.race_to_score(kills, {"war": 3}), [(1, "war", 1, 4, 2, at(2), 1)])
@@ -39,7 +51,12 @@ def test_kills_after_the_decision_score_nothing(frame):
 
 def test_an_alliance_takes_one_side_and_an_emptied_list_is_cleared(spark, folder, tmp_path):
     registered = {"castle_id": 1, "marks": 10}
-    guilds = [registered, {**registered, "alliance_id": 1}, {"castle_id": 1, "owns_castle": True}, {**registered, "alliance_id": 3}]
+    guilds = [
+        registered,
+        {**registered, "alliance_id": 1},
+        {"castle_id": 1, "owns_castle": True},
+        {**registered, "alliance_id": 3},
+    ]
     master = {"guild_id": 1, "guild_role": "master", "char_level": 400, "master_level": 100}
     tables = folder(guilds=guilds, player_characters=[master, {"guild_id": 1}, {"guild_id": 2}, {"guild_id": 4}])
     expected = [(1, 1, 1, 177, True), (1, 2, 1, 0, False), (1, 3, 0, 0, True), (1, 4, 0, 0, False)]
@@ -49,7 +66,10 @@ def test_an_alliance_takes_one_side_and_an_emptied_list_is_cleared(spark, folder
 
 
 def test_a_participant_is_rewarded_once(spark, folder, tmp_path):
-    updates = [event("siege", second, group_id=1, active=active) for second, active in [(0, True), (40, None), (500, True), (520, True)]]
+    updates = [
+        event("siege", second, group_id=1, active=active)
+        for second, active in [(0, True), (40, None), (500, True), (520, True)]
+    ]
     tables = folder(activity_log=updates)
     for _ in range(2):
         assert_rows(contests.siege_participation_rewards(spark, tables, str(tmp_path)), [(1, 1, 4, 60, True)])
@@ -78,4 +98,10 @@ def test_a_clock_change_skips_or_doubles_a_run(frame):
         (utc(10, 25, 0, 30), "2026-10-25 02:30", 1),
         (utc(10, 25, 1, 30), "2026-10-25 02:30", 0),
     ]
-    assert_rows(schedules.timetable_activity(events, ["02:30"], "Europe/Berlin", 5), runs, "run_start", "local_start", "during_task")
+    assert_rows(
+        schedules.timetable_activity(events, ["02:30"], "Europe/Berlin", 5),
+        runs,
+        "run_start",
+        "local_start",
+        "during_task",
+    )

@@ -15,16 +15,24 @@ def share(group, member, money, weight, eligible=True):
 
 def test_money_is_split_to_the_last_unit(frame):
     huge = 2**63 - 1
-    splits = [(1000, [800, 200], [800, 200]), (8, [0, 1], [0, 8]), (52, [9, 9, 9], [18, 17, 17]), (3, [None, -4], [2, 1])]
+    splits = [
+        (1000, [800, 200], [800, 200]), (8, [0, 1], [0, 8]), (52, [9, 9, 9], [18, 17, 17]), (3, [None, -4], [2, 1])
+    ]
     splits.append((huge, [huge, huge], [2**62, 2**62 - 1]))
-    rows = [share(g, m, money, weight) for g, (money, weights, _) in enumerate(splits) for m, weight in enumerate(weights)]
+    rows = [
+        share(g, m, money, weight) for g, (money, weights, _) in enumerate(splits) for m, weight in enumerate(weights)
+    ]
     expected = [(g, m, paid, paid) for g, (_, _, shares) in enumerate(splits) for m, paid in enumerate(shares)]
     assert_rows(parties.split_money(frame("activity_log", rows)), expected)
 
 
 def test_absent_members_pass_their_shares_on(frame):
-    rows = [share(1, 1, 10, 7, eligible=False), share(1, 2, 10, 0), share(1, 3, 10, 0), share(2, 1, 5, 1, eligible=None)]
-    assert_rows(parties.split_money(frame("activity_log", rows)), [(1, 1, 10, 0), (1, 2, 0, 5), (1, 3, 0, 5), (2, 1, 5, 0)])
+    rows = [
+        share(1, 1, 10, 7, eligible=False), share(1, 2, 10, 0), share(1, 3, 10, 0), share(2, 1, 5, 1, eligible=None)
+    ]
+    assert_rows(
+        parties.split_money(frame("activity_log", rows)), [(1, 1, 10, 0), (1, 2, 0, 5), (1, 3, 0, 5), (2, 1, 5, 0)]
+    )
 
 
 def test_grants_are_clamped_one_by_one(frame):
@@ -43,18 +51,24 @@ def test_a_hot_account_is_booked_in_parallel_bands(spark, folder, tight_limits):
 
 
 def test_booked_grants_are_not_booked_again(spark, folder, tmp_path):
-    tables = folder(player_accounts=[{"coins_0": 10}, {}], coin_grants=[{"amount": 5}, {"coin_type": 7}, {"account_id": 9}])
+    tables = folder(
+        player_accounts=[{"coins_0": 10}, {}], coin_grants=[{"amount": 5}, {"coin_type": 7}, {"account_id": 9}]
+    )
     economy.coin_grant_apply(spark, tables, str(tmp_path), applied_at=at(60))
     economy.coin_grant_apply(spark, f"{tmp_path}/database/version=0", str(tmp_path), applied_at=at(120))
     database = f"{tmp_path}/database/version=1"
     assert column(spark.read.parquet(f"{database}/player_accounts.parquet"), "coins_0", "account_id") == [15, 0]
-    assert column(spark.read.parquet(f"{database}/coin_grants.parquet"), "applied_at", "grant_id") == [at(60), None, None]
+    assert column(
+        spark.read.parquet(f"{database}/coin_grants.parquet"), "applied_at", "grant_id"
+    ) == [at(60), None, None]
     assert_rows(spark.read.parquet(f"{database}/pending_grants.parquet"), [(2,), (3,)], "grant_id")
 
 
 def test_refused_money_changes_leave_the_balance_and_are_listed(spark, folder, tmp_path):
     changes = [event("money", amount=amount) for amount in (-11, -10, INT32_MAX, 1)]
-    summary = economy.money_ledger_replay(spark, folder(player_characters=[{"money": 10}], activity_log=changes), str(tmp_path))
+    summary = economy.money_ledger_replay(
+        spark, folder(player_characters=[{"money": 10}], activity_log=changes), str(tmp_path)
+    )
     assert_rows(summary, [(1, 10, INT32_MAX, 2, 1, 1)])
     refused = read_result(spark, f"{tmp_path}/refused_changes")
     assert_rows(refused, [(1, 10, "overdrawn"), (4, INT32_MAX, "overflowed")], "event_id", "balance", "outcome")
@@ -71,7 +85,9 @@ def test_no_hour_of_play_is_awarded_twice(spark, folder, tmp_path):
 def test_the_helper_is_charged_at_its_start_but_not_at_its_end(frame):
     rows = [event("helper", 0, connection_id=n, active=True, char_level=1) for n in (1, 2, 3)]
     rows += [event("logoff", 0, connection_id=1), event("helper", 600, connection_id=2)]
-    bills = connections.helper_charges(frame("activity_log", rows), frame("player_characters", []), as_of=at(200 * 60 + 1))
+    bills = connections.helper_charges(
+        frame("activity_log", rows), frame("player_characters", []), as_of=at(200 * 60 + 1)
+    )
     assert column(bills, "cost") == [20, 2 * 20, 40 * 20 + 50]
 
 
@@ -79,9 +95,13 @@ def test_the_largest_need_claims_its_items_first(frame):
     anything = {"max_level": 15, "min_pieces": 1, "max_pieces": 1}
     gems = {"item_keys": ["gem"], "min_pieces": 2, "add_rate": 15}
     config = frame("game_config", [definition("recipe", "r", base_rate=50, max_rate=70, needs=[anything, gems])])
-    baskets = [[("gem", 0, 3), ("axe", 4, 1)], [("gem", 0, 9), ("axe", 0, 1)], [("gem", 0, 3)], [("gem", 0, 2), ("axe", 0, 2)]]
+    baskets = [
+        [("gem", 0, 3), ("axe", 4, 1)], [("gem", 0, 9), ("axe", 0, 1)], [("gem", 0, 3)], [("gem", 0, 2), ("axe", 0, 2)]
+    ]
     baskets.append([("gem", 0, 2), ("axe", 0, 1), ("axe", 16, 1)])
-    judged = crafting.match_recipes(frame("activity_log", [event("craft", config_key="r", basket=b) for b in baskets]), config)
+    judged = crafting.match_recipes(
+        frame("activity_log", [event("craft", config_key="r", basket=b) for b in baskets]), config
+    )
     assert column(judged, "outcome") == ["valid", "valid", "lacking", "too_many", "leftover"]
     assert column(judged, "success_rate") == [65, 70, None, None, None]
 
@@ -93,7 +113,10 @@ def test_jewels_skip_the_lower_level_bound_but_not_the_upper(frame):
         definition("drop", "jewels", item_type="jewel", item_keys=["capped", "uncapped"]),
         definition("item", "capped", drop_level=12, max_drop_level=66),
         definition("item", "uncapped", drop_level=25),
-        *(definition("item", f"axe{level}", drop_level=level, from_monsters=True, max_level=2) for level in (55, 56, 68)),
+        *(
+            definition("item", f"axe{level}", drop_level=level, from_monsters=True, max_level=2)
+            for level in (55, 56, 68)
+        ),
     ]
     expected = [("wolf", "jewels", "uncapped", "map", None), ("wolf", "random", "axe56", "random", 2)]
     assert_rows(drops.drop_candidates(frame("game_config", config)), expected)

@@ -54,7 +54,9 @@ def test_gap_quantiles_are_gaps_of_nearly_the_right_rank(spark, tables):
 
 def test_heavy_characters_are_found_among_more_characters_than_the_sketch_tracks(spark, folder):
     rows = Counter({1: 20_000, 2: 1_250, 3: 550}) + Counter(range(10, 40_000))
-    found = estimates.approx_heavy_characters(spark, folder(activity_log=[{"character_id": c} for c in rows.elements()]))
+    found = estimates.approx_heavy_characters(
+        spark, folder(activity_log=[{"character_id": c} for c in rows.elements()])
+    )
     assert_rows(found, [(1, rows.total()), (2, rows.total())], "character_id", "server_rows")
     assert all(abs(row["estimated_rows"] - rows[row["character_id"]]) <= 0.005 * rows.total() for row in records(found))
 
@@ -100,4 +102,7 @@ def test_play_styles_halve_the_spread_and_are_repeatable(spark, sample_tables, t
 def test_equal_profiles_share_a_style(spark, folder):
     walks = [event("walk", character_id=who) for who in (1, 2) for _ in range(10 * who)]
     only_walking = [1.0, 0, 0, 0, 0, 0]
-    assert_rows(estimates.play_style_clusters(spark, folder(activity_log=walks)), [(1, 10, only_walking, 0), (2, 20, only_walking, 0)])
+    assert_rows(
+        estimates.play_style_clusters(spark, folder(activity_log=walks)),
+        [(1, 10, only_walking, 0), (2, 20, only_walking, 0)],
+    )

@@ -19,7 +19,9 @@ from tests.support import assert_rows, records
 @pytest.fixture(scope="module")
 def evaluate(spark):
     def values(*expressions: str) -> list:
-        return list(records(spark.range(1).selectExpr(*(f"{e} AS _{i}" for i, e in enumerate(expressions))))[0].values())
+        return list(
+            records(spark.range(1).selectExpr(*(f"{e} AS _{i}" for i, e in enumerate(expressions))))[0].values()
+        )
 
     return values
 
@@ -66,7 +68,9 @@ def test_iso_times_are_cut_to_microseconds_and_default_to_utc(evaluate):
 
 def test_integer_helpers(evaluate):
     assert evaluate(numbers.span(2, 4), numbers.span(4, 2)) == [[2, 3, 4], []]
-    assert evaluate(numbers.percent_of(f"{2**63 - 1}L", "3"), numbers.percent_of("-199", "3")) == [(2**63 - 1) * 3 // 100, -5]
+    assert evaluate(
+        numbers.percent_of(f"{2**63 - 1}L", "3"), numbers.percent_of("-199", "3")
+    ) == [(2**63 - 1) * 3 // 100, -5]
     assert evaluate(*map(numbers.whole_part, ["2.9999999999D", "2.999D", "double('inf')"])) == [3, 2, None]
 
 

@@ -41,7 +41,9 @@ def test_a_rule_sees_events_in_order_across_restarts(spark, folder, tmp_path, ev
     feed.deliver([*rows[::2], rows[1], {**rows[0], "event_id": 99, "ts": at(CLOSING_TIME)}])
     assert catch_up(stream, feed) == 0
     batch = fold(timeline(events_of(read_table(spark, feed.tables, "activity_log")), [key]), rule).rows
-    assert_rows(spark.read.parquet(f"{feed.output}/rows"), records(batch.where("event_id != 99").select(stream.columns)))
+    assert_rows(
+        spark.read.parquet(f"{feed.output}/rows"), records(batch.where("event_id != 99").select(stream.columns))
+    )
     feed.deliver([{**rows[0], "event_id": 100}])
     assert catch_up(stream, feed) == 1
 
@@ -52,7 +54,9 @@ def test_session_windows_give_the_defense_periods(spark, folder, tmp_path):
     feed.deliver([event("hit", second, event_id=int(second), target_id=2, amount=5) for second in seconds])
     catch_up(live.defense_periods(stream_table(spark, feed.tables, "activity_log"), DELAY), feed)
     hits = combat.aggressions(read_table(spark, feed.tables, "activity_log").where(f"event_id < {CLOSING_TIME}"))
-    assert_rows(spark.read.parquet(f"{feed.output}/rows"), records(combat.defense_periods(combat.with_period_starts(hits))))
+    assert_rows(
+        spark.read.parquet(f"{feed.output}/rows"), records(combat.defense_periods(combat.with_period_starts(hits)))
+    )
 
 
 def test_closed_metric_windows_are_emitted(spark, folder, tmp_path):

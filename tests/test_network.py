@@ -33,7 +33,10 @@ def test_bad_lines_are_quarantined_and_grown_files_add_only_new_packets(spark, f
     lines = [" 19 ; tRUE ; 3 ;c1 3 f;x;more", *bad, line(" ".join(["0A"] * 60_000))]
     network.traffic_capture_ingest(spark, folder(server_files=session("a/1", *lines[:-1])), str(tmp_path))
     packets = network.traffic_capture_ingest(spark, folder(server_files=session("a/1", *lines)), str(tmp_path))
-    assert_rows(packets.where("line_no = 2"), [("a/1", "part-000.cap", 2, START + timedelta(microseconds=1), 19, True, None, "C1 03 0F")])
+    assert_rows(
+        packets.where("line_no = 2"),
+        [("a/1", "part-000.cap", 2, START + timedelta(microseconds=1), 19, True, None, "C1 03 0F")],
+    )
     assert (packets.count(), spark.read.parquet(f"{tmp_path}/packets/version=1").count()) == (2, 1)
     assert_rows(read_result(spark, f"{tmp_path}/quarantine"), bad.items(), "line", "reason")
 
@@ -82,20 +85,50 @@ def test_a_tail_knows_the_sequence_number_before_it(spark, folder):
 def test_each_rule_for_choosing_a_definition(spark, folder):
     def packet(key, version, size, default=None):
         layout = [{"field_type": "bits", "start_at": 3, "default_value": default}]
-        return definition("packet", key, direction="to_server", lead_byte=0xC1, code=1, client_version=version, byte_count=size, layout=layout)
-
-    config = [packet("old", 75, 3), packet("seven", 95, 4, 7), packet("eight", 100, 4, 8), packet("eight_too", 700, 4, 8)]
+        return definition(
+            "packet",
+            key,
+            direction="to_server",
+            lead_byte=0xC1,
+            code=1,
+            client_version=version,
+            byte_count=size,
+            layout=layout,
+        )
+
+    config = [
+        packet("old", 75, 3), packet("seven", 95, 4, 7), packet("eight", 100, 4, 8), packet("eight_too", 700, 4, 8)
+    ]
     lines = [line("C1 03 01"), line("C1 04 01 07"), line("C1 04 01 08"), line("C1 04 01 09"), line("C1 03 01", False)]
-    files = [*session("a/new", *lines, ClientVersion={"Episode": 97}), *session("a/exact", lines[0], ClientVersion={"Season": 1})]
-    chosen = [("old", "length"), ("seven", "defaults"), ("eight", "oldest"), ("seven", "newest"), (None, "unknown"), ("eight", "version")]
-    assert_rows(network.packet_classification(spark, folder(game_config=config, server_files=files)), chosen, "packet_key", "chosen_by")
+    files = [
+        *session("a/new", *lines, ClientVersion={"Episode": 97}),
+        *session("a/exact", lines[0], ClientVersion={"Season": 1}),
+    ]
+    chosen = [
+        ("old", "length"),
+        ("seven", "defaults"),
+        ("eight", "oldest"),
+        ("seven", "newest"),
+        (None, "unknown"),
+        ("eight", "version"),
+    ]
+    assert_rows(
+        network.packet_classification(spark, folder(game_config=config, server_files=files)),
+        chosen,
+        "packet_key",
+        "chosen_by",
+    )
 
 
 def test_each_definition_gets_a_typed_table(spark, folder, tmp_path):
     fields = [("x", "bits", 3), ("x", "u16be", 3), ("Is On", "bool", 4), ("name", "text", 3), ("late", "f32le", 3)]
     layout = [{"field_name": name, "field_type": kind, "start_at": start} for name, kind, start in fields]
     move = definition("packet", "a/move", direction="both", lead_byte=0xC1, code=0x15, client_version=0, layout=layout)
-    network.packet_field_decoding(spark, folder(game_config=[move], server_files=session("a/1", line("C1 05 15 41 43"))), str(tmp_path))
+    network.packet_field_decoding(
+        spark, folder(game_config=[move], server_files=session("a/1", line("C1 05 15 41 43"))), str(tmp_path)
+    )
     typed = read_result(spark, f"{tmp_path}/typed-a%2Fmove")
-    assert typed.dtypes[4:] == [("x", "smallint"), ("x_2", "int"), ("is_on", "boolean"), ("name", "string"), ("late", "double")]
+    assert typed.dtypes[4:] == [
+        ("x", "smallint"), ("x_2", "int"), ("is_on", "boolean"), ("name", "string"), ("late", "double")
+    ]
     assert_rows(typed, [(0x41, 0x4143, True, "AC", None)], *typed.columns[4:])

@@ -134,11 +134,15 @@ def test_a_box_join_equals_checking_every_pair(spark):
         ["k"],
         cell_size=8,
     )
-    assert_rows(joined, [(1, i, x, y) for _, i, a, b, c, d in boxes for _, x, y in points if a <= x <= b and c <= y <= d])
+    assert_rows(
+        joined, [(1, i, x, y) for _, i, a, b, c, d in boxes for _, x, y in points if a <= x <= b and c <= y <= d]
+    )
 
 
 def test_a_tier_join_takes_the_greatest_threshold_reached(spark):
-    facts = spark.createDataFrame([("a", 0), ("a", 10), ("a", 11), ("b", 50), ("c", 50), ("a", None)], "k string, n int")
+    facts = spark.createDataFrame(
+        [("a", 0), ("a", 10), ("a", 11), ("b", 50), ("c", 50), ("a", None)], "k string, n int"
+    )
     tiers = spark.createDataFrame([("a", 11, 600), ("a", 1, 800), ("b", 1, 5)], "k string, threshold int, points int")
     by_key = [(0, None), (10, 800), (11, 600), (50, 5), (50, None), (None, None)]
     assert_rows(tier_join(facts, tiers, "n", by=["k"]), by_key, "n", "points")

@@ -17,7 +17,9 @@ def test_a_level_needs_more_than_its_threshold_and_the_top_is_final(frame):
 
 
 def test_a_master_level_up_loses_its_surplus(frame):
-    config = frame("game_config", [definition("class", "class", master=True), definition("monster", "m", monster_level=95)])
+    config = frame(
+        "game_config", [definition("class", "class", master=True), definition("monster", "m", monster_level=95)]
+    )
     characters = frame("player_characters", [{"char_level": 400}, {"char_level": 400, "master_level": 200}])
     gains = [event("kill", config_key="m", amount=master_level_start(3), character_id=who) for who in (1, 2)]
     first, third = master_level_start(1), master_level_start(3)
@@ -33,15 +35,21 @@ def test_reset_points_add_up_over_the_tiers(frame):
 
 def test_a_death_never_costs_a_level(frame):
     def death(level, above_start):
-        return event("death", char_level=level, death={"by_monster": True, "experience": level_start(level) + above_start})
+        return event(
+            "death", char_level=level, death={"by_monster": True, "experience": level_start(level) + above_start}
+        )
 
-    penalties = progression.death_penalties(frame("activity_log", [death(10, 3), death(10, 500), death(9, 500), death(400, 9)]))
+    penalties = progression.death_penalties(
+        frame("activity_log", [death(10, 3), death(10, 500), death(9, 500), death(400, 9)])
+    )
     assert column(penalties, "experience_lost") == [3, (level_start(11) - level_start(10)) // 100, 0, 0]
 
 
 def test_kills_count_only_within_a_run(frame):
     steps = ["kill", True, "kill", True, "kill", False, "kill", True]
-    rows = [event("kill", config_key="wolf") if s == "kill" else event("quest", config_key="q", active=s) for s in steps]
+    rows = [
+        event("kill", config_key="wolf") if s == "kill" else event("quest", config_key="q", active=s) for s in steps
+    ]
     config = frame("game_config", [definition("quest", "q", kills=[("wolf", 2), ("bear", 1)])])
     runs = quests.kill_progress(frame("activity_log", rows), config)
     assert_rows(runs, [(2, 1, 2), (2, 2, 0), (8, 1, 0), (8, 2, 0)], "start_event_id", "need_no", "kills")
@@ -51,7 +59,9 @@ def test_lineage_of_a_long_chain_and_of_cycles(spark, folder, tmp_path):
     links = {f"s{i}": f"s{i + 1}" for i in range(150)} | {"self": "self", "a": "b", "b": "c", "c": "a", "into": "a"}
     tables = folder(game_config=[definition("skill", key, replaces=parent) for key, parent in links.items()])
     assert_rows(progress.skill_lineage(spark, tables, str(tmp_path)), models.skill_lineage(load(tables)))
-    assert_rows(read_result(spark, f"{tmp_path}/errors"), [(key,) for key in ("self", "a", "b", "c", "into")], "skill_key")
+    assert_rows(
+        read_result(spark, f"{tmp_path}/errors"), [(key,) for key in ("self", "a", "b", "c", "into")], "skill_key"
+    )
 
 
 def test_unreadable_formulas_are_reported_and_not_run(spark, folder, tmp_path):
@@ -61,14 +71,18 @@ def test_unreadable_formulas_are_reported_and_not_run(spark, folder, tmp_path):
         game_config=[definition("skill", key, formula=formula, max_level=5) for key, formula in formulas.items()],
         player_characters=[{"skills": [(key, 3) for key in formulas]}, {"skills": [("fine", 2), ("fine", 6)]}],
     )
-    expected = [(1, "fine", 3, True, 9), (1, "infinite", 3, True, None), (1, "hostile", 3, False, None), (2, "fine", 6, True, 0)]
+    expected = [
+        (1, "fine", 3, True, 9), (1, "infinite", 3, True, None), (1, "hostile", 3, False, None), (2, "fine", 6, True, 0)
+    ]
     assert_rows(progress.skill_formula_values(spark, tables, str(tmp_path)), expected)
     assert_rows(read_result(spark, f"{tmp_path}/unreadable_formulas"), [("hostile", formulas["hostile"])])
 
 
 def test_own_hooks_follow_the_configured_ones(spark, folder):
     tables = folder(
-        game_config=[definition("hook", "last", op="add", operand=-5), definition("hook", "first", 1, op="percent", operand=150)],
+        game_config=[
+            definition("hook", "last", op="add", operand=-5), definition("hook", "first", 1, op="percent", operand=150)
+        ],
         activity_log=[event("kill", amount=11), event("kill", amount=1000)],
     )
     extra = [Hook("too_much", "value > 500"), Hook("double", "true", "2 * value")]

@@ -91,7 +91,9 @@ def test_a_late_hit_joins_two_periods(spark, folder, tmp_path):
     feed.deliver(hits[:2])
     assert activity_streams.self_defense_periods_stream(spark, feed.tables, feed.output).count() == 2
     feed.deliver(hits[2:])
-    assert_rows(activity_streams.self_defense_periods_stream(spark, feed.tables, feed.output), [(1, 2, at(0), at(180), 3, 15)])
+    assert_rows(
+        activity_streams.self_defense_periods_stream(spark, feed.tables, feed.output), [(1, 2, at(0), at(180), 3, 15)]
+    )
 
 
 def test_detectors_continue_from_saved_state_without_replaying_older_hours(spark, folder, tmp_path):
@@ -109,10 +111,14 @@ def test_detectors_continue_from_saved_state_without_replaying_older_hours(spark
 
 def test_five_kills_score_and_a_pause_restarts_the_count(spark, folder, tmp_path):
     pvp = {"arena": "faction", "victim_level": 100, "killer_rank": 14, "victim_rank": 14, "victim_points": 50}
-    kills = [event("pvp_kill", 60 * minute, target_id=2, char_level=110, pvp=pvp) for minute in (0, 1, 2, 3, 4, 64, 125)]
+    kills = [
+        event("pvp_kill", 60 * minute, target_id=2, char_level=110, pvp=pvp) for minute in (0, 1, 2, 3, 4, 64, 125)
+    ]
     scored = activity_streams.faction_kill_scoring_stream(spark, folder(activity_log=kills), str(tmp_path))
     warned = [(number, "warned", 5) for number in (3, 4, 5)]
-    assert_rows(scored, [(1, "ok", 5), (2, "ok", 5), *warned, (6, "blocked", 0), (1, "ok", 5)], "kill_no", "verdict", "gain")
+    assert_rows(
+        scored, [(1, "ok", 5), (2, "ok", 5), *warned, (6, "blocked", 0), (1, "ok", 5)], "kill_no", "verdict", "gain"
+    )
     assert_rows(read_result(spark, f"{tmp_path}/kill_counts"), [(1, 2, 1)], "character_id", "target_id", "kill_no")
 
 
@@ -139,7 +145,9 @@ def test_published_lines_are_valid_game_events(spark, tiny_tables, tmp_path):
     published = activity_streams.game_event_publish_stream(spark, tiny_tables, str(tmp_path))
     lines = spark.read.text(f"{tmp_path}/game_events")
     messages = lines.selectExpr("0 AS message_id", "'game_event' AS topic", "now() AS received_at", "value AS payload")
-    expected = published.selectExpr("event_type", "server_id", "ts", "nvl(item_name, message) subject", "item_level quantity")
+    expected = published.selectExpr(
+        "event_type", "server_id", "ts", "nvl(item_name, message) subject", "item_level quantity"
+    )
     assert_rows(bus.game_events(messages), records(expected), *expected.columns)
 
 

@@ -48,7 +48,9 @@ def test_a_database_table_is_read_in_id_ranges_with_the_fixed_schema(spark, fram
 
     def stand_in(reader, url, table, *partitioning, properties):
         requests.append(partitioning)
-        stored = items.selectExpr("* EXCEPT (slot, item_options)", "smallint(slot)", "to_json(item_options) item_options")
+        stored = items.selectExpr(
+            "* EXCEPT (slot, item_options)", "smallint(slot)", "to_json(item_options) item_options"
+        )
         return stored if table == "stored_items" else items.selectExpr("min(item_id)", "max(item_id)")
 
     monkeypatch.setattr(DataFrameReader, "jdbc", stand_in)
@@ -60,15 +62,30 @@ def test_a_database_table_is_read_in_id_ranges_with_the_fixed_schema(spark, fram
 def test_the_command_line_runs_a_job_with_options(spark, folder, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     tables = folder(player_characters=[{"faction": 1, "contribution": 7}])
-    cli.main(["--save", f"{tmp_path}/all", "faction_ranking", tables, "--output", f"{tmp_path}/out", "--tiers", "[[1, 10], [2, 0]]"])
+    cli.main(
+        [
+            "--save",
+            f"{tmp_path}/all",
+            "faction_ranking",
+            tables,
+            "--output",
+            f"{tmp_path}/out",
+            "--tiers",
+            "[[1, 10], [2, 0]]",
+        ]
+    )
     assert_rows(spark.read.parquet(f"{tmp_path}/all"), [(1, 1, 7, 1, 2, 3)])
     assert "points_to_next" in capsys.readouterr().out
 
 
 def test_options_are_read_by_their_type():
     parser = cli.build_parser()
-    options = parser.parse_args(["heartbeat_gaps_stream", "in", "--as-of", "2026-05-01T00:00Z", "--files-per-batch", "3"])
+    options = parser.parse_args(
+        ["heartbeat_gaps_stream", "in", "--as-of", "2026-05-01T00:00Z", "--files-per-batch", "3"]
+    )
     assert (options.as_of, options.files_per_batch) == (datetime(2026, 5, 1, tzinfo=UTC), 3)
-    assert parser.parse_args(["movement_violations", "in", "--limits", '{"warnings": 1}']).limits == SpeedLimits(warnings=1)
+    assert parser.parse_args(
+        ["movement_violations", "in", "--limits", '{"warnings": 1}']
+    ).limits == SpeedLimits(warnings=1)
     assert parser.parse_args(["name_search", "in", "--terms", '["a"]']).terms == ["a"]
     assert all(name in parser.format_help() for name in all_jobs())

@@ -26,8 +26,12 @@ def test_a_second_linking_finds_nothing_more(spark, folder, tmp_path):
 def test_a_stamp_tells_outdated_texts_from_edited_ones(spark, folder, tmp_path):
     stale = "Axe||de=Beil||es=Hacha||@src=axe||@stamp="
     stored = [stale + stamp_of("Axe", {"de": "Beil", "es": "Hacha"}), stale + "0", "Bow||@src=bow"]
-    changes = translations.caption_change_review(spark, folder(captions=[SOURCE, *({"caption": c} for c in stored)]), str(tmp_path))
-    expected = [(2, "de", "updated"), (2, "fr", "missing"), (2, "es", "removed"), (3, "de", "customized"), (3, "fr", "missing")]
+    changes = translations.caption_change_review(
+        spark, folder(captions=[SOURCE, *({"caption": c} for c in stored)]), str(tmp_path)
+    )
+    expected = [
+        (2, "de", "updated"), (2, "fr", "missing"), (2, "es", "removed"), (3, "de", "customized"), (3, "fr", "missing")
+    ]
     assert_rows(changes, expected, "caption_id", "language_code", "change")
     assert_rows(read_result(spark, f"{tmp_path}/unresolved_sources"), [(1, "bow", 1)])
 
@@ -35,7 +39,9 @@ def test_a_stamp_tells_outdated_texts_from_edited_ones(spark, folder, tmp_path):
 def test_only_selected_changes_are_applied_and_never_customized_ones(spark, folder, tmp_path):
     stored = ["Axe||de=Axt||@src=axe", "Axe||de=Beil||@src=axe", "Axe||junk||DE=||@src=axe"]
     selected = spark.createDataFrame([(2, "fr"), (3, "de"), (3, "fr")], "caption_id bigint, language_code string")
-    translations.caption_change_apply(spark, folder(captions=[SOURCE, *({"caption": c} for c in stored)]), str(tmp_path), selected)
+    translations.caption_change_apply(
+        spark, folder(captions=[SOURCE, *({"caption": c} for c in stored)]), str(tmp_path), selected
+    )
     synced = f"{SOURCE['caption']}||@stamp={stamp_of('Axe', {'de': 'Axt', 'fr': 'Hache'})}"
     merged = column(read_result(spark, f"{tmp_path}/captions"), "caption", "caption_id")
     assert merged == [SOURCE["caption"], synced, "Axe||de=Beil||fr=Hache||@src=axe", stored[2]]

@@ -29,9 +29,13 @@ def crowd(folder):
 
     def step(who, minute):
         x, y = (64, 64) if who % 3 == 0 else (chance.randint(56, 72), chance.randint(50, 75))
-        return event("attack", 60 * minute, character_id=who, map_key="m", x=x, y=y, attack={"rotation": chance.randrange(256)})
+        return event(
+            "attack", 60 * minute, character_id=who, map_key="m", x=x, y=y, attack={"rotation": chance.randrange(256)}
+        )
 
-    return folder(game_config=[maze("m", 0.15)], activity_log=[step(who, minute) for who in range(90) for minute in (0, 5)])
+    return folder(
+        game_config=[maze("m", 0.15)], activity_log=[step(who, minute) for who in range(90) for minute in (0, 5)]
+    )
 
 
 @pytest.mark.parametrize("name", ["line_of_sight", "nearest_target"])
@@ -47,20 +51,31 @@ def test_fields_and_cones_in_a_crowd(spark, crowd, tight_limits, name):
 def test_a_wall_and_a_diagonal_gap_both_hide(spark, folder):
     walls = {(22, y) for y in range(9, 14)} | {(11, 12), (12, 11), (30, 30)}
     ends = [[(20, 11), (24, 11)], [(12, 12), (10, 10)], [(11, 11), (12, 12)], [(30, 30), (35, 33)]]
-    rows = [event("walk", 60 * n, character_id=who, map_key="m", x=x, y=y) for n, pair in enumerate(ends) for who, (x, y) in enumerate(pair)]
+    rows = [
+        event("walk", 60 * n, character_id=who, map_key="m", x=x, y=y)
+        for n, pair in enumerate(ends)
+        for who, (x, y) in enumerate(pair)
+    ]
     tables = folder(game_config=[terrain("m", 40, lambda x, y: WALL * ((x, y) in walls))], activity_log=rows)
-    assert [row.visible for row in world.line_of_sight(spark, tables).orderBy("minute_start").collect()] == [False, False, True, True]
+    assert [
+        row.visible for row in world.line_of_sight(spark, tables).orderBy("minute_start").collect()
+    ] == [False, False, True, True]
 
 
 def test_lanes_overlap_near_the_caster(spark):
-    hits = spark.createDataFrame([(1, 1, 0, 1, 128), (1, 2, -2, 5, 128), (1, 3, 2, 5, 128)], "event_id int, target_id int, dx int, dy int, rotation int")
+    hits = spark.createDataFrame(
+        [(1, 1, 0, 1, 128), (1, 2, -2, 5, 128), (1, 3, 2, 5, 128)],
+        "event_id int, target_id int, dx int, dy int, rotation int",
+    )
     assert_rows(cones.projectile_lanes(hits), [(1, 0), (1, 1), (1, 2), (2, 0), (3, 2)], "target_id", "lane")
 
 
 @pytest.mark.parametrize(("radius", "max_steps"), [(3, 8), (2, 13), (5, 2)])
 def test_routes_through_a_maze(spark, folder, radius, max_steps):
     tables = folder(game_config=[maze("m", 0.5)])
-    assert_rows(world.route_table(spark, tables, None, radius, max_steps), models.route_table(load(tables), radius, max_steps))
+    assert_rows(
+        world.route_table(spark, tables, None, radius, max_steps), models.route_table(load(tables), radius, max_steps)
+    )
 
 
 def test_regions_of_a_maze(spark, folder, tight_limits):
