@@ -43,11 +43,25 @@ def _add_or_refuse(balance, opening, amount):
     return balance, (balance, "overdrawn" if wanted < 0 else "overflowed")
 
 
+def _sum_up_swings(summary, opening, amount):
+    """The total of a run of changes, and how far below and above its start the run takes the balance."""
+    _, total, lowest, highest = summary or (opening, 0, amount, amount)
+    return (opening, total + amount, min(lowest, total + amount), max(highest, total + amount)), ()
+
+
+def _apply_if_all_fit(summary, balance):
+    opening, total, lowest, highest = summary
+    balance = opening if balance is None else balance
+    return balance + total if 0 <= balance + lowest and balance + highest <= INT32_MAX else NotImplemented
+
+
 # The two ways in which a ledger keeps its balance within 0..2^31-1.
 CLAMPING_RULE = Rule(
     _add_clamped, ["opening", "amount"], "balance bigint, clamped boolean", Digest(_sum_up_clamped, _apply_clamped)
 )
-REFUSING_RULE = Rule(_add_or_refuse, ["opening", "amount"], "balance bigint, outcome string")
+REFUSING_RULE = Rule(
+    _add_or_refuse, ["opening", "amount"], "balance bigint, outcome string", Digest(_sum_up_swings, _apply_if_all_fit)
+)
 
 
 def book_grants(grants: DataFrame, accounts: DataFrame) -> DataFrame:

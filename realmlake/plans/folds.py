@@ -5,7 +5,7 @@ The bands of a hot group (see ``ordered``) run in parallel, once the state with
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import count, islice, pairwise
@@ -20,8 +20,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from realmlake.plans.ordered import BAND, IN_HOT_GROUP, Ordered
 from realmlake.plans.scratch import scratch_table
 
-# Passes in which all unsettled bands run on a guess. Later passes run only bands that follow a settled one.
-_SPECULATIVE_PASSES = 2
+# The passes in which ``_settle_bands`` guesses afresh. They thin out, as each may well be in vain.
+_GUESSING_PASSES = {4**power for power in range(1, 8)}
 
 Band = tuple
 States = dict[Band, str]
@@ -29,9 +29,10 @@ States = dict[Band, str]
 
 @dataclass(frozen=True)
 class Digest:
-    """For rules that can sum up what a run of rows does to *any* state, which settles all bands in one pass.
+    """For rules that can sum up what a run of rows does to a state, before that state is known.
 
-    ``step`` builds that summary like a rule's step builds its state, and ``apply(summary, state)`` is the next state.
+    ``step`` builds the summary like a rule's step builds its state. ``apply(summary, state)`` is the state after the
+    run, or ``NotImplemented`` if for this state only the rule itself can tell.
     """
 
     step: Callable[..., tuple[object, tuple]]
@@ -134,30 +135,54 @@ def _predecessors(bands: Iterable[Band]) -> dict[Band, Band]:
     return {band: earlier for earlier, band in pairwise(sorted(bands)) if band[:-1] == earlier[:-1]}
 
 
+def _rerun(hot: Ordered, rule: Rule, bands: Collection[Band], entering: States) -> States:
+    """The leaving states of some bands. Other groups' bands of the same numbers run along, and are ignored."""
+    numbers = ", ".join(map(str, {band[-1] for band in bands}))
+    leaving = _leaving_states(hot.where(f"{BAND} IN ({numbers})"), rule, entering)
+    return {band: leaving[band] for band in bands}
+
+
 def _chain_digests(hot: Ordered, rule: Rule) -> States:
-    summaries, entering = _leaving_states(hot, replace(rule, step=rule.digest.step), {}), {}
-    for band, earlier in _predecessors(summaries).items():
-        state = rule.digest.apply(json.loads(summaries[earlier]), json.loads(entering.get(earlier, "null")))
-        entering[band] = json.dumps(state)
-    return entering
+    """Find the state with which each band begins from the bands' summaries, running only bands that need it."""
+    summaries = _leaving_states(hot, replace(rule, step=rule.digest.step), {})
+    before, entering, leaving = _predecessors(summaries), {}, {}
+    while True:
+        undecided = []
+        for band, earlier in before.items():
+            if earlier not in leaving and (earlier in entering or earlier not in before):
+                state = rule.digest.apply(json.loads(summaries[earlier]), json.loads(entering.get(earlier, "null")))
+                if state is NotImplemented:
+                    undecided.append(earlier)
+                else:
+                    leaving[earlier] = json.dumps(state)
+            if earlier in leaving:
+                entering[band] = leaving[earlier]
+        if not undecided:
+            return entering
+        leaving.update(_rerun(hot, rule, undecided, entering))
 
 
 def _settle_bands(hot: Ordered, rule: Rule) -> States:
-    """Find the state with which each band of a hot group begins.
+    """Find the state with which each band begins, by guessing and checking.
 
-    All bands first run from the empty state. A band runs again whenever the band before it ended in another state
-    than it assumed. Most rules forget their distant past, so the second pass confirms the first. A rule that never
-    forgets, such as a purse, settles band by band, in tasks of bounded size.
+    All bands first run from the empty state, and then from the state in which the band before them ended. Most rules
+    forget their distant past, so these two passes agree and settle everything. Where they do not, the true state is
+    handed on band by band, in tasks of bounded size. Now and then all later bands try that state as a new guess, which
+    settles rules that have got stuck in one state, such as an account that is never freed.
     """
     leaving = _leaving_states(hot, rule, {})
     before = _predecessors(leaving)
-    entering = dict.fromkeys(before, json.dumps(None))
+    entering, just_guessed = dict.fromkeys(before, "null"), True
     for passes in count(1):
-        stale = {band for band, earlier in before.items() if entering[band] != leaving[earlier]}
-        if not stale:
+        wanted = {band: leaving[earlier] for band, earlier in before.items() if entering[band] != leaving[earlier]}
+        if not wanted:
             return entering
-        if passes >= _SPECULATIVE_PASSES:
-            stale = {band for band in stale if before[band] not in stale}
-        entering.update({band: leaving[before[band]] for band in stale})
-        numbers = ", ".join(map(str, {band[-1] for band in stale}))
-        leaving.update(_leaving_states(hot.where(f"{BAND} IN ({numbers})"), rule, entering))
+        if passes in _GUESSING_PASSES:
+            for band, earlier in before.items():
+                if earlier in wanted:
+                    wanted[band] = wanted[earlier]
+        elif not just_guessed:
+            wanted = {band: state for band, state in wanted.items() if before[band] not in wanted}
+        just_guessed = passes in _GUESSING_PASSES
+        entering.update(wanted)
+        leaving.update(_rerun(hot, rule, wanted, entering))

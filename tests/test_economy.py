@@ -50,6 +50,12 @@ def test_a_hot_account_is_booked_in_parallel_bands(spark, folder, tight_limits):
     assert_rows(economy.coin_grant_apply(spark, tables), models.coin_grant_apply(load(tables)))
 
 
+def test_a_hot_purse_is_replayed_in_bands_with_and_without_refusals(spark, folder, tight_limits):
+    changes = [event("money", amount=-(10**6) if i % 97 == 0 else i % 7 - 2) for i in range(400)]
+    tables = folder(player_characters=[{}], activity_log=changes)
+    assert_rows(economy.money_ledger_replay(spark, tables), models.money_ledger_replay(load(tables)))
+
+
 def test_booked_grants_are_not_booked_again(spark, folder, tmp_path):
     tables = folder(
         player_accounts=[{"coins_0": 10}, {}], coin_grants=[{"amount": 5}, {"coin_type": 7}, {"account_id": 9}]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from realmlake import settings
-from realmlake.plans import ordered, scratch
+from realmlake.plans import folds, ordered, scratch
 from realmlake.plans.components import connected_components
 from realmlake.plans.folds import Rule, fold
 from realmlake.plans.groups import top_per_key
@@ -16,7 +16,7 @@ from realmlake.plans.joins import box_join, salted_join, skew_join, tier_join
 from realmlake.plans.lookups import broadcast_if_small, collect_rules
 from realmlake.plans.ordered import BAND, in_order
 from tests.models.community import components
-from tests.support import assert_rows, configured, records
+from tests.support import assert_rows, column, configured, records
 
 
 @pytest.fixture
@@ -94,6 +94,21 @@ def test_a_fold_carries_its_state_across_bands_and_batches(spark, skewed, modulu
         assert [total for _, total in own] == [total % modulus for total in accumulate(value for value, _ in own)]
 
 
+@pytest.mark.parametrize(("keeps_first", "most_passes"), [(False, 2), (True, 6)], ids=["forgets", "gets_stuck"])
+def test_common_rules_settle_in_few_passes_however_many_bands(spark, skewed, monkeypatch, keeps_first, most_passes):
+    def remember(kept, value):
+        return kept if keeps_first and kept is not None else value, (kept,)
+
+    passes, run_pass = [], folds._leaving_states
+    monkeypatch.setattr(folds, "_leaving_states", lambda *arguments: passes.append(1) or run_pass(*arguments))
+    with configured(spark, {settings.BAND_ROWS.key: 30}):
+        groups = in_order(skewed.where("k = 0"), ["k"], ["id"])
+    folded = fold(groups, Rule(remember, ["id"], "kept bigint")).rows
+    ids = column(groups.rows, "id", by="id")
+    assert column(folded, "kept", by="id") == [None, *(ids[0] if keeps_first else i for i in ids[:-1])]
+    assert len(passes) <= most_passes < groups.banded.select(BAND).distinct().count() / 3
+
+
 def test_short_top_lists_are_limited_before_the_shuffle(skewed):
     assert "Partial" in plan_of(top_per_key(skewed, ["k"], ["id"], 3, "place"))
     assert top_per_key(skewed, ["k"], ["id"], 1001, "place").where("k = 0").count() == 1001
