@@ -72,7 +72,9 @@ def faction_kill_scoring_stream(
     def latest_counts(numbered: DataFrame) -> DataFrame:
         return last_per_key(numbered.select(*combat.OPPONENTS, *EVENT_ORDER, "kill_no"), combat.OPPONENTS, EVENT_ORDER)
 
-    replay = Replay(partial(combat.with_kill_numbers, first_number="kill_no"), combat.OPPONENTS)
+    replay = Replay(
+        partial(combat.with_kill_numbers, first_number="kill_no"), combat.OPPONENTS, memory=combat.STREAK_PAUSE
+    )
     maintain_views(kills, out, replay, {scored: combat.score_kills, counts: latest_counts})
     return scored.read()
 
@@ -87,8 +89,10 @@ def self_defense_periods_stream(
     out = Output(spark, output)
     hits = combat.aggressions(stream_table(spark, tables, "activity_log", files_per_batch))
     periods = out.table("periods", key=["attacker_id", "defender_id", "started_at"])
-    replay = Replay(combat.with_period_starts, combat.OPPONENTS, restart="opens")
-    maintain_views(hits, out, replay, {periods: combat.defense_periods})
+    replay = Replay(
+        partial(combat.with_periods, first_period="period"), combat.OPPONENTS, memory=combat.SELF_DEFENSE_TIME
+    )
+    maintain_views(derive(hits, period=combat.NO_PERIOD), out, replay, {periods: combat.defense_periods})
     return periods.read()
 
 

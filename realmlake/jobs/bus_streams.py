@@ -48,7 +48,12 @@ def invasion_durations_stream(
     out = Output(spark, output)
     marks = telemetry.invasion_marks(bus.game_events(stream_table(spark, tables, "bus_messages", files_per_batch)))
     invasions = out.table("invasions", key=["message_id"])
-    replay = Replay(telemetry.with_next_mark, telemetry.INVASION_KEY, order=telemetry.INVASION_ORDER)
+    replay = Replay(
+        telemetry.with_next_mark,
+        telemetry.INVASION_KEY,
+        order=telemetry.INVASION_ORDER,
+        memory=telemetry.LONGEST_INVASION,
+    )
     maintain_views(marks, out, replay, {invasions: telemetry.invasions})
     return invasions.read()
 

@@ -31,6 +31,11 @@ def level_progress(spark: SparkSession, tables: str) -> DataFrame:
     return progression.level_ups(*read_tables(spark, tables, "activity_log", "player_characters"))
 
 
+def capped_level_progress(spark: SparkSession, tables: str) -> DataFrame:
+    """Replay experience gains without carry-over, to see what that server setting would cost each character."""
+    return progression.capped_progress(*read_tables(spark, tables, "activity_log", "player_characters"))
+
+
 def master_level_progress(spark: SparkSession, tables: str) -> DataFrame:
     """Replay master experience to find each master's level and what it lost at level-ups."""
     return progression.master_progress(*read_tables(spark, tables, "activity_log", "player_characters", "game_config"))

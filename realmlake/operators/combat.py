@@ -6,9 +6,8 @@ from realmlake.functions.columns import derive, known, listed, summarize
 from realmlake.functions.numbers import tiered
 from realmlake.functions.times import MILLISECOND, MINUTE, SECOND, micros_between, plus_micros
 from realmlake.plans.folds import Rule, fold
-from realmlake.plans.lookups import broadcast_if_small
-from realmlake.plans.ordered import following, last_known, next_known, position, previous
-from realmlake.plans.scratch import scratch_table
+from realmlake.plans.lookups import broadcast_if_small, measured_lookup
+from realmlake.plans.ordered import following, last_known, next_known, position, previous, running_sum
 from realmlake.sources.activity import timed_events, timeline
 from realmlake.sources.catalog import definitions, with_definition
 
@@ -24,6 +23,7 @@ UNDERDOG_POINTS = (7, 3)
 FIRST_COMMON_RANK = 9
 
 SELF_DEFENSE_TIME = 60 * SECOND
+NO_PERIOD = "cast(NULL AS struct<started_at timestamp, hits bigint, damage bigint>)"
 
 
 def faction_kills(activity: DataFrame) -> DataFrame:
@@ -69,25 +69,31 @@ def aggressions(activity: DataFrame) -> DataFrame:
     return timed_events(activity, condition, *OPPONENTS, "amount")
 
 
-def with_period_starts(hits: DataFrame) -> DataFrame:
-    """Add whether each hit ``opens`` a self-defense period, and when its period ``started_at``."""
-    periods = (
+def with_periods(hits: DataFrame, first_period: str = NO_PERIOD) -> DataFrame:
+    """Add each hit's self-defense ``period`` so far: its start, hits and damage.
+
+    A pair's first row keeps ``first_period`` if that is not null, to continue a period.
+    """
+    so_far = f"coalesce(if(turn = 1, {first_period}, NULL), struct(ts AS started_at, 1L AS hits, amount AS damage))"
+    counted = (
         timeline(hits, OPPONENTS)
-        .scan(last_hit_at=previous("ts"))
-        .derive(opens=f"({micros_between('last_hit_at', 'ts')} <= {SELF_DEFENSE_TIME}) IS NOT TRUE")
-        .scan(started_at=last_known("if(opens, ts, NULL)"))
+        .scan(last_hit_at=previous("ts"), turn=position(), dealt=running_sum("amount"))
+        .derive(so_far=f"if({micros_between('last_hit_at', 'ts')} <= {SELF_DEFENSE_TIME}, NULL, {so_far})")
+        .scan(origin=last_known("nvl2(so_far, struct(so_far, turn, dealt), NULL)"))
     )
-    return periods.rows.drop("last_hit_at")
+    period = """struct(origin.so_far.started_at AS started_at, origin.so_far.hits + turn - origin.turn AS hits,
+        origin.so_far.damage + dealt - origin.dealt AS damage)"""
+    return derive(counted.rows, period=period).drop("last_hit_at", "turn", "dealt", "so_far", "origin")
 
 
 def defense_periods(hits: DataFrame) -> DataFrame:
-    """One row per period of ``with_period_starts``."""
+    """One row per period of ``with_periods``."""
     return summarize(
-        hits.withColumnsRenamed({"character_id": "attacker_id", "target_id": "defender_id"}),
+        hits.selectExpr("character_id AS attacker_id", "target_id AS defender_id", "ts", "period.*"),
         ["attacker_id", "defender_id", "started_at"],
         ended_at=plus_micros("max(ts)", SELF_DEFENSE_TIME),
-        hits="count(*)",
-        damage="sum(amount)",
+        hits="max(hits)",
+        damage="max(damage)",
     )
 
 
@@ -134,7 +140,7 @@ def detect_combos(activity: DataFrame, characters: DataFrame, config: DataFrame,
     attacks = timed_events(
         activity, "kind = 'attack' AND config_key IS NOT NULL", "character_id", "config_key AS skill_key"
     )
-    moves = broadcast_if_small(scratch_table(moves))
+    moves = measured_lookup(moves)
     attacks = timeline(attacks, ["character_id"]).join(fighters)
     attacks = attacks.apply(lambda rows: rows.join(moves, ["class_key", "skill_key"], "left"))
     return (

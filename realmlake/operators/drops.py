@@ -5,8 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from realmlake.functions.columns import derive, listed, summarize
-from realmlake.plans.lookups import broadcast_if_small
-from realmlake.plans.scratch import scratch_table
+from realmlake.plans.joins import weighted_join
 from realmlake.sources.activity import distinct_events
 from realmlake.sources.catalog import definitions, with_definition
 
@@ -146,22 +145,8 @@ def uniform_draw(key: str, seed: int) -> str:
 def assign_drops(activity: DataFrame, config: DataFrame, seed: int = 42) -> DataFrame:
     """Pick a group for each kill in proportion to the chances below 1. A total below 1 may pick nothing."""
     rows = activity.where("kind = 'kill'").selectExpr("event_id", "config_key AS monster_key", "map_key")
-    # The window holds the groups of one monster on one map.
-    choices = derive(
-        drop_sources(rows.select(*_SPAWN).distinct(), config, "chance").where("chance < 1"),
-        reach=f"sum(chance) OVER (PARTITION BY {', '.join(_SPAWN)} ORDER BY drop_key)",
-    )
-    wheels = summarize(
-        choices,
-        _SPAWN,
-        wheel="sort_array(collect_list(struct(drop_key, reach)))",
-        total_chance="max_by(reach, drop_key)",
-    )
+    groups = drop_sources(rows.select(*_SPAWN).distinct(), config, "chance").where("chance < 1")
+    choices = groups.selectExpr(*_SPAWN, "drop_key AS choice", "chance AS weight")
     kills = with_definition(with_definition(rows.distinct(), config, "monster"), config, "map")
-    kills = kills.join(broadcast_if_small(scratch_table(wheels)), _SPAWN, "left")
-    return derive(kills, total_chance="coalesce(total_chance, 0)", u=uniform_draw("event_id", seed)).selectExpr(
-        "event_id",
-        "total_chance",
-        "u",
-        "get(filter(wheel, choice -> choice.reach >= u * greatest(1, total_chance)), 0).drop_key AS drop_key",
-    )
+    picked = weighted_join(derive(kills, u=uniform_draw("event_id", seed)), choices, _SPAWN, "u")
+    return picked.selectExpr("event_id", "total_weight AS total_chance", "u", "choice AS drop_key")

@@ -19,16 +19,31 @@ from realmlake.sources.activity import distinct_events, timed_events, timeline
 MIN_ACCOUNT_EVENTS = 20
 # The kinds of action whose share of an account's play is a feature.
 MIX_KINDS = ("walk", "attack", "kill", "loot", "pvp_kill", "chat", "friend", "purchase")
-# The kinds of action whose rhythm is a feature, within bursts that no longer pause interrupts.
+# The kinds of action whose rhythm is a feature. A gap of this length or more is a pause, and no part of the rhythm.
 RHYTHM_KINDS = ("attack", "walk")
-BURST_PAUSE = 10 * SECOND
-# Jitter is the relative difference between two successive gaps. Programs keep it low; these bounds bin it.
+PAUSE = 2 * SECOND
+# Jitter is the relative change of pace from one action to the next. Programs keep it low; these bounds bin it.
 JITTER_BOUNDS = (0, 0.03, 0.06, 0.12, 0.3, 1)
 
 STYLE_KINDS = ("walk", "attack", "kill", "pvp_kill", "chat", "purchase")
 MIN_STYLE_ACTIONS = 10
 
 
+def _jitter(activity: DataFrame) -> DataFrame:
+    """The ``jitter`` of each attack and walk. Pace is the time per attack, or per tile walked."""
+    actions = timed_events(activity, f"kind IN {RHYTHM_KINDS}", "account_id", "character_id", "kind", "x", "y")
+    tiles = "greatest(abs(bigint(x) - before.x), abs(bigint(y) - before.y), 1)"
+    return (
+        timeline(actions, ["character_id", "kind"])
+        .scan(before=previous("struct(ts, x, y)"))
+        .where(f"{micros_between('before.ts', 'ts')} < {PAUSE}")
+        .derive(pace=f"{micros_between('before.ts', 'ts')} / if(kind = 'walk', {tiles}, 1)")
+        .scan(last_pace=previous("pace"))
+        .derive(jitter="abs(pace - last_pace) / (pace + last_pace + 1)")
+        .rows
+    )
+
+
 def account_features(activity: DataFrame, accounts: DataFrame) -> DataFrame:
     """The label and the behavioural ``features`` of every sufficiently active account.
 
@@ -42,17 +57,6 @@ def account_features(activity: DataFrame, accounts: DataFrame) -> DataFrame:
         actions="greatest(count_if(kind != 'heartbeat'), 1)",
         **{f"{kind}_count": f"count_if(kind = '{kind}')" for kind in MIX_KINDS},
     )
-    beats = (
-        timeline(
-            timed_events(activity, f"kind IN {RHYTHM_KINDS}", "account_id", "character_id", "kind"),
-            ["character_id", "kind"],
-        )
-        .scan(last_at=previous("ts"))
-        .derive(gap=f"coalesce({micros_between('last_at', 'ts')}, {BURST_PAUSE})")
-        .scan(last_gap=previous("gap"))
-        .where(f"greatest(gap, last_gap) < {BURST_PAUSE}")
-        .derive(jitter="abs(gap - last_gap) / (gap + last_gap + 1)")
-    )
     bins = {
         f"{kind}_jitter_{i}": f"count_if(kind = '{kind}' AND jitter >= {low} AND jitter < {high})"
         for kind in RHYTHM_KINDS
@@ -63,7 +67,7 @@ def account_features(activity: DataFrame, accounts: DataFrame) -> DataFrame:
     ]
     return (
         mix.where(f"events >= {MIN_ACCOUNT_EVENTS}")
-        .join(summarize(beats.rows, ["account_id"], **bins), "account_id", "left")
+        .join(summarize(_jitter(activity), ["account_id"], **bins), "account_id", "left")
         .join(accounts.select("account_id", "is_bot"), "account_id")
         .selectExpr("account_id", "events", "is_bot", f"array({', '.join(features)}) AS features")
     )

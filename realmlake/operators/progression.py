@@ -1,6 +1,6 @@
 """How characters advance and fall back: levels, master levels, prestige resets and death penalties."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -10,10 +10,11 @@ from realmlake.functions.curves import (
     MASTER_LEVEL_STARTS,
     MAX_LEVEL,
     MAX_MASTER_LEVEL,
+    level_start,
     master_level_start,
 )
 from realmlake.functions.numbers import INT32_MAX, percent_of, span, table_entry, tiered, with_count_below
-from realmlake.plans.folds import Rule, fold
+from realmlake.plans.folds import Digest, Rule, fold
 from realmlake.plans.ordered import running_sum
 from realmlake.sources.activity import distinct_events, timed_events, timeline
 from realmlake.sources.catalog import with_definition
@@ -56,20 +57,47 @@ def level_ups(activity: DataFrame, characters: DataFrame) -> DataFrame:
     return totals.selectExpr("character_id", f"explode({reached}) AS new_level", "event_id", "ts")
 
 
-def _gain_master_experience(state, stored_level, stored_experience, gain):
-    level, experience = state or (stored_level, stored_experience)
-    total = experience + gain
-    if level < MAX_MASTER_LEVEL:
-        experience = min(total, master_level_start(level + 1))
-        level += total > experience
-    return (level, experience), (level, experience)
+def _progress_without_carry(
+    gains: DataFrame, starts: DataFrame, curve: Callable[[int], int], top_level: int
+) -> DataFrame:
+    """Replay gains from ``stored_level`` and ``stored_experience``, where a level-up loses the rest of its gain."""
+
+    def gain(state, stored_level, stored_experience, amount):
+        level, experience = state or (stored_level, stored_experience)
+        total = experience + amount
+        if level < top_level:
+            experience = min(total, curve(level + 1))
+            level += total > experience
+        return (level, experience), (level, experience)
+
+    def sum_up(summary, stored_level, stored_experience, amount):
+        return (stored_level, stored_experience, amount + (summary[2] if summary else 0)), ()
+
+    def apply_unless_level_up(summary, state):
+        level, experience = state or summary[:2]
+        if level >= top_level:
+            return level, experience
+        return (level, experience + summary[2]) if experience + summary[2] <= curve(level + 1) else NotImplemented
+
+    inputs = ["stored_level", "stored_experience", "amount"]
+    rule = Rule(gain, inputs, "level int, experience bigint", Digest(sum_up, apply_unless_level_up))
+    totals = summarize(
+        fold(timeline(gains, ["character_id"]).join(starts), rule).rows,
+        ["character_id"],
+        gains="count(*)",
+        final="max(struct(level, experience))",
+        offered="max(stored_experience) + sum(amount)",
+    )
+    return totals.selectExpr("character_id", "gains", "final.*", "offered - final.experience AS lost_experience")
 
 
-MASTER_LEVEL_RULE = Rule(
-    _gain_master_experience, [
-        "stored_level", "stored_experience", "amount"
-    ], "master_level int, master_experience bigint"
-)
+def capped_progress(activity: DataFrame, characters: DataFrame) -> DataFrame:
+    """Where characters end up on a server that allows one level per gain and drops the surplus."""
+    starts = characters.where("char_level >= 1").selectExpr(
+        "character_id", "char_level AS stored_level", "experience AS stored_experience"
+    )
+    gains = timed_events(activity, _SOLO_GAIN, "character_id", "amount")
+    return _progress_without_carry(gains, starts, level_start, MAX_LEVEL).withColumnRenamed("level", "char_level")
 
 
 def master_progress(activity: DataFrame, characters: DataFrame, config: DataFrame) -> DataFrame:
@@ -85,15 +113,9 @@ def master_progress(activity: DataFrame, characters: DataFrame, config: DataFram
     kills = with_definition(kills, config, "monster", "monster_level").where(
         f"monster_level >= {MIN_MASTER_MONSTER_LEVEL}"
     )
-    gains = timeline(kills.drop("monster_key", "monster_level"), ["character_id"]).join(masters)
-    totals = summarize(
-        fold(gains, MASTER_LEVEL_RULE).rows,
-        ["character_id"],
-        gains="count(*)",
-        final="max(struct(master_level, master_experience))",
-        offered="max(stored_experience) + sum(amount)",
-    )
-    return totals.selectExpr("character_id", "gains", "final.*", "offered - final.master_experience AS lost_experience")
+    gains = kills.drop("monster_key", "monster_level")
+    progress = _progress_without_carry(gains, masters, master_level_start, MAX_MASTER_LEVEL)
+    return progress.withColumnsRenamed({"level": "master_level", "experience": "master_experience"})
 
 
 def reset_progress(

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from realmlake.functions.columns import derive, literal, summarize
 from realmlake.functions.numbers import table_entry, tiered, with_count_below
 from realmlake.functions.times import DAY, HOUR, MINUTE, SECOND, WEEK, floor_time, plus_micros, wall_clock
-from realmlake.plans.lookups import broadcast_if_small
-from realmlake.plans.scratch import scratch_table
+from realmlake.plans.lookups import measured_lookup
 from realmlake.sources.activity import distinct_events
 
 # Counted from the weekday on which 1970 began.
@@ -94,7 +93,7 @@ def timetable_runs(events: DataFrame, times: Sequence[str], zone: str) -> DataFr
 
 def timetable_activity(activity: DataFrame, times: Sequence[str], zone: str, task_minutes: int) -> DataFrame:
     """Events per server and run of a daily task. An event belongs to the last run that began at or before it."""
-    runs = broadcast_if_small(scratch_table(timetable_runs(activity, times, zone)))
+    runs = measured_lookup(timetable_runs(activity, times, zone))
     events = distinct_events(activity, "true", "ts", "server_id", "character_id")
     events = derive(events, day=floor_time("ts", DAY)).join(runs, "day")
     events = with_count_below(events, "begun", "runs", "unix_micros(ts) + 1", 2 * len(_LOCAL_DAYS) * len(times))

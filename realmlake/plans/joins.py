@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from realmlake import settings
 from realmlake.functions.columns import derive, summarize
 from realmlake.functions.numbers import span
-from realmlake.plans.lookups import broadcast_if_small, rule_array
-from realmlake.plans.scratch import scratch_table
+from realmlake.plans.lookups import broadcast_if_small, measured_lookup, rule_array
 
 _SAMPLES_PER_SALT = 16
 _SEED = 7
@@ -38,7 +37,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     if not crowded.count():
         return left.join(right, list(keys))
     partitions = int(right.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    crowded = broadcast_if_small(scratch_table(derive(crowded, _salts=f"least(_salts, {4 * partitions})")))
+    crowded = measured_lookup(derive(crowded, _salts=f"least(_salts, {4 * partitions})"))
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         rows = derive(rows.join(crowded, list(keys), "left"), _salt=salt).drop("_salts")
@@ -65,6 +64,29 @@ def box_join(boxes: DataFrame, points: DataFrame, keys: Sequence[str], cell_size
     )
 
 
+def weighted_join(
+    rows: DataFrame, choices: DataFrame, keys: Sequence[str], draw: str, normalize: bool = False
+) -> DataFrame:
+    """Pick one ``choice`` per row, in proportion to ``weight``, among the few that share its keys.
+
+    ``draw`` lies in [0, 1). Weights are chances, so a ``total_weight`` below 1 may pick nothing, unless they are
+    normalized.
+    """
+    reach = f"sum(weight) OVER (PARTITION BY {', '.join(keys)} ORDER BY choice)"
+    wheels = summarize(
+        derive(choices, reach=reach),
+        keys,
+        _wheel="sort_array(collect_list(struct(choice, reach)))",
+        total_weight="max_by(reach, choice)",
+    )
+    picks = f"slot.reach > {draw} * total_weight" if normalize else f"slot.reach >= {draw} * greatest(1, total_weight)"
+    return derive(
+        rows.join(measured_lookup(wheels), list(keys), "left"),
+        choice=f"get(filter(_wheel, slot -> {picks}), 0).choice",
+        total_weight="coalesce(total_weight, 0)",
+    ).drop("_wheel")
+
+
 def tier_join(facts: DataFrame, tiers: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of the tier with the greatest ``threshold`` that the value reaches, or nulls without one."""
     columns = ["threshold", *(column for column in tiers.columns if column not in (*by, "threshold"))]

@@ -1,4 +1,4 @@
-"""Bring catalog data to the rows that need it, always behind a check of its size."""
+"""Bring small tables to the rows that need them, always behind a check of their size."""
 
 import json
 
@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from realmlake import settings
 from realmlake.functions.columns import literal
+from realmlake.plans.scratch import scratch_table
 from realmlake.plans.sizes import input_bytes
 
 
@@ -21,6 +22,17 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if input_bytes(lookup) <= limit else lookup
 
 
+def measured_lookup(lookup: DataFrame) -> DataFrame:
+    """Store a lookup that is derived from large tables, so that its real size decides whether it is broadcast."""
+    return broadcast_if_small(scratch_table(lookup))
+
+
+def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """Keep the rows whose value lies within the others' range. Parquet statistics let the scan skip the rest."""
+    lowest, highest = (others.select(bound(column)).scalar() for bound in (F.min, F.max))
+    return rows.where(F.col(column).between(lowest, highest))
+
+
 def _rule_texts(rules: DataFrame) -> list[str]:
     limit = settings.RULE_ROWS.of(rules.sparkSession)
     texts = rules.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false')) AS rule")

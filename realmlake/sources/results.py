@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from realmlake.functions.columns import derive, summarize
 from realmlake.plans.concurrency import run_together
 from realmlake.plans.joins import skew_join
+from realmlake.plans.lookups import within_range_of
 from realmlake.plans.scratch import fresh_folder
 from realmlake.sources.storage import Location
 
@@ -93,6 +94,7 @@ class ResultTable(Versions):
         rows = self._scan(versions, schema)
         if among is not None:
             shared = [column for column in self.key if column in among.columns]
+            rows = within_range_of(rows, among, shared[0])
             rows = skew_join(rows, among.select(*shared).distinct(), shared, "left_semi").select(*rows.columns)
         if self.key and len(versions) > 1:
             newest = summarize(rows, self.key, **{VERSION: f"max({VERSION})"})

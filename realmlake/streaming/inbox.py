@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from realmlake.plans.lookups import within_range_of
 from realmlake.sources.results import ResultTable
 
 
@@ -9,11 +10,9 @@ def admit_new(inbox: ResultTable, batch: DataFrame, version: int, row_id: str) -
     """Append the batch's rows that the inbox has not seen, and return them.
 
     Copies of a row share its ``received_at``, so only the part of the inbox within the batch's time range is
-    searched. Parquet statistics skip the rest, and no state grows in memory.
+    searched. No state grows in memory.
     """
     fresh, seen = batch.distinct(), inbox.read(before=version)
     if seen is not None:
-        first, last = batch.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
-        in_range = f"received_at BETWEEN timestamp_micros({first or 0}) AND timestamp_micros({last or 0})"
-        fresh = fresh.join(seen.where(in_range), row_id, "left_anti").select(*batch.columns)
+        fresh = fresh.join(within_range_of(seen, batch, "received_at"), row_id, "left_anti").select(*batch.columns)
     return inbox.append(fresh, version)

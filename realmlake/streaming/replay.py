@@ -12,13 +12,15 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from realmlake.functions.columns import derive, summarize
-from realmlake.functions.times import HOUR
+from realmlake.functions.times import HOUR, plus_micros
 from realmlake.plans.concurrency import run_together
 from realmlake.plans.folds import Rule, fold
 from realmlake.plans.groups import last_per_key
 from realmlake.plans.joins import skew_join
+from realmlake.plans.lookups import measured_lookup
 from realmlake.plans.ordered import sort_key
 from realmlake.plans.scratch import checkpoint
 from realmlake.sources.activity import EVENT_ORDER, timeline
@@ -43,16 +45,19 @@ class Revision:
 
 @dataclass(frozen=True)
 class Replay:
-    """``judge`` adds verdicts to distinct rows, which it orders within ``keys`` by ``order``, an id last.
+    """``judge`` adds verdicts to distinct rows, which it orders within ``keys`` by ``order``: a time, then an id.
 
     ``restart`` is true for the judged rows from which ``judge`` can start without the earlier ones, including each
     key's first. To hand state over, ``judge`` stores it in one of its input columns and reads it on the first row.
+    ``memory`` is the time, in microseconds, beyond which rows do not affect each other. Where there is such a limit,
+    older files of the journal are never read again.
     """
 
     judge: View
     keys: Sequence[str]
     restart: str = "true"
     order: Sequence[str] = EVENT_ORDER
+    memory: int | None = None
 
     def apply(self, journal: ResultTable, batch: DataFrame, version: int) -> Revision:
         history, replaced, rows = journal.history(before=version), None, batch
@@ -63,14 +68,17 @@ class Replay:
 
     def _affected(self, history: DataFrame, batch: DataFrame) -> DataFrame:
         keys, place = list(self.keys), sort_key(self.order)
-        touched = summarize(batch, keys, _earliest=f"min({place})")
+        touched = measured_lookup(summarize(batch, keys, _earliest=f"min({place})"))
+        if self.memory is not None:
+            horizon = touched.selectExpr(plus_micros("min(_earliest.by_0)", -self.memory)).scalar()
+            history = history.where(F.col(self.order[0]) >= horizon)
         # A version rewrites all of a key's rows from some point on, so the newest restart point is still valid.
         restarts = summarize(
             skew_join(history.where(self.restart), touched, keys).where(f"{place} < _earliest"),
             keys,
             _since=f"max(struct({VERSION}, {place} AS place)).place",
         )
-        versions = skew_join(history, touched.join(restarts, keys, "left"), keys)
+        versions = skew_join(history, measured_lookup(touched.join(restarts, keys, "left")), keys)
         versions = versions.where(f"_since IS NULL OR {place} >= _since").drop("_earliest", "_since")
         return last_per_key(versions, [self.order[-1]], [VERSION]).drop(VERSION)
 

@@ -8,10 +8,23 @@ def _solo_gains(data):
     return grouped((e for e in data.events("kill") if e.group_id is None and (e.amount or 0) > 0), "character_id")
 
 
-def level_progress(data):
-    def start(n):
-        return 10 * (n + 8) * (n - 1) ** 2 + (n >= 256) * 1000 * (n - 247) * (n - 256) ** 2
+def start(n):
+    return 10 * (n + 8) * (n - 1) ** 2 + (n >= 256) * 1000 * (n - 247) * (n - 256) ** 2
+
 
+def capped_level_progress(data):
+    gains = _solo_gains(data)
+    for c in data.table("player_characters"):
+        level, experience, lost = c.char_level or 0, c.experience, 0
+        if level >= 1 and gains[c.character_id]:
+            for e in gains[c.character_id]:
+                kept = 0 if level >= 400 else min(e.amount, start(level + 1) - experience)
+                level += level < 400 and kept < e.amount
+                experience, lost = experience + kept, lost + e.amount - kept
+            yield c.character_id, len(gains[c.character_id]), level, experience, lost
+
+
+def level_progress(data):
     gains = _solo_gains(data)
     for c in data.table("player_characters"):
         level, experience = c.char_level or 0, c.experience

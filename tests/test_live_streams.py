@@ -55,7 +55,7 @@ def test_session_windows_give_the_defense_periods(spark, folder, tmp_path):
     catch_up(live.defense_periods(stream_table(spark, feed.tables, "activity_log"), DELAY), feed)
     hits = combat.aggressions(read_table(spark, feed.tables, "activity_log").where(f"event_id < {CLOSING_TIME}"))
     assert_rows(
-        spark.read.parquet(f"{feed.output}/rows"), records(combat.defense_periods(combat.with_period_starts(hits)))
+        spark.read.parquet(f"{feed.output}/rows"), records(combat.defense_periods(combat.with_periods(hits)))
     )
 
 

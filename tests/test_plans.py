@@ -12,7 +12,7 @@ from realmlake.plans import folds, ordered, scratch
 from realmlake.plans.components import connected_components
 from realmlake.plans.folds import Rule, fold
 from realmlake.plans.groups import top_per_key
-from realmlake.plans.joins import box_join, salted_join, skew_join, tier_join
+from realmlake.plans.joins import box_join, salted_join, skew_join, tier_join, weighted_join
 from realmlake.plans.lookups import broadcast_if_small, collect_rules
 from realmlake.plans.ordered import BAND, in_order
 from tests.models.community import components
@@ -154,6 +154,13 @@ def test_a_box_join_equals_checking_every_pair(spark):
     )
 
 
+def test_a_weighted_join_picks_nothing_beyond_the_total_unless_normalized(spark):
+    rows = spark.createDataFrame([(1, 0.125), (1, 0.25), (1, 0.75), (2, 0.0)], "k int, u double")
+    choices = spark.createDataFrame([(1, "b", 0.375), (1, "a", 0.125)], "k int, choice string, weight double")
+    assert column(weighted_join(rows, choices, ["k"], "u"), "choice", by="u") == [None, "a", "b", None]
+    assert column(weighted_join(rows, choices, ["k"], "u", normalize=True), "choice", by="u") == [None, "a", "b", "b"]
+
+
 def test_a_tier_join_takes_the_greatest_threshold_reached(spark):
     facts = spark.createDataFrame(
         [("a", 0), ("a", 10), ("a", 11), ("b", 50), ("c", 50), ("a", None)], "k string, n int"

@@ -2,6 +2,7 @@
 
 import json
 import random
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,6 +20,8 @@ from tests.test_jobs_against_models import JOBS, MODELS
 from tests.test_jobs_against_sql import sql_of
 
 STREAMS = [name for name in JOBS if name.endswith("_stream")]
+FACTION_KILL = {"arena": "faction", "victim_level": 100, "killer_rank": 14, "victim_rank": 14, "victim_points": 50}
+FRIEND_ACTIONS = ["request", "accept", "refuse", "delete"]
 
 
 def source_of(name: str) -> str:
@@ -59,6 +62,30 @@ def test_shuffled_overlapping_deliveries_give_the_batch_result(spark, tiny_table
     assert_rows(JOBS[name](spark, feed.tables, feed.output, files_per_batch=1), expected_rows(name, tiny_tables))
 
 
+@pytest.mark.parametrize(
+    "name", ["self_defense_periods_stream", "faction_kill_scoring_stream", "friend_link_merge_stream"]
+)
+def test_long_feuds_continue_across_batches_with_stragglers(spark, folder, tmp_path, name):
+    chance = random.Random(11)
+
+    def move(number, second):
+        who, other = chance.sample(range(3), 2)
+        kind, detail = chance.choice(["hit", "hit", "pvp_kill", "friend"]), chance.choice(FRIEND_ACTIONS)
+        values = {"character_id": who, "target_id": other, "amount": number, "char_level": 90, "pvp": FACTION_KILL}
+        return event(kind, second, event_id=number, detail=detail, **values)
+
+    seconds = accumulate(chance.choices([0, 1, 10, 3600], [30, 40, 30, 1], k=600))
+    moves = [move(number, second) for number, second in enumerate(seconds)]
+    tables = folder(activity_log=moves, friend_links=[{}])
+    feed, arrivals = Feed(tables, "activity_log", tmp_path), sorted(
+        moves, key=lambda m: m["event_id"] + chance.gauss(0, 25)
+    )
+    for start in (0, 200, 400):
+        feed.deliver(arrivals[start : start + 210])
+        result = JOBS[name](spark, feed.tables, feed.output)
+    assert_rows(result, expected_rows(name, tables))
+
+
 @pytest.mark.parametrize("name", ["metric_windows_stream", "speed_hack_enforcement_stream", "coin_grant_intake_stream"])
 def test_a_stop_between_two_writes_loses_and_doubles_nothing(spark, tiny_tables, tmp_path, monkeypatch, name):
     feed = Feed(tiny_tables, source_of(name), tmp_path)
@@ -110,9 +137,10 @@ def test_detectors_continue_from_saved_state_without_replaying_older_hours(spark
 
 
 def test_five_kills_score_and_a_pause_restarts_the_count(spark, folder, tmp_path):
-    pvp = {"arena": "faction", "victim_level": 100, "killer_rank": 14, "victim_rank": 14, "victim_points": 50}
     kills = [
-        event("pvp_kill", 60 * minute, target_id=2, char_level=110, pvp=pvp) for minute in (0, 1, 2, 3, 4, 64, 125)
+        event(
+            "pvp_kill", 60 * minute, target_id=2, char_level=110, pvp=FACTION_KILL
+        ) for minute in (0, 1, 2, 3, 4, 64, 125)
     ]
     scored = activity_streams.faction_kill_scoring_stream(spark, folder(activity_log=kills), str(tmp_path))
     warned = [(number, "warned", 5) for number in (3, 4, 5)]
