@@ -57,3 +57,8 @@ def list_member(document: str, name: str) -> str:
 def texts_member(document: str, name: str) -> str:
     """A JSON array of texts. Elements of other types keep their place as nulls."""
     return f"cast({member(document, name, 'array<binary>')} AS array<string>)"
+
+
+def reference_to(key: str) -> str:
+    """A value that ``to_json`` writes as ``{"$ref": key}``, or null without a key."""
+    return f"if({key} IS NULL, NULL, named_struct('$ref', {key}))"

@@ -90,6 +90,7 @@ def attack_events(activity: DataFrame) -> DataFrame:
 
 
 def attack_rule(limits: SpeedLimits) -> Rule:
+    """Per character, over its ``attack_events``."""
     return Rule(limits.check_attack, ["unix_micros(ts)", "speed"], "violation boolean, gap_ms double")
 
 
@@ -105,10 +106,12 @@ def movement_violations(activity: DataFrame, limits: SpeedLimits = SpeedLimits()
 
 
 def move_events(activity: DataFrame) -> DataFrame:
+    """The teleports and complete walks of real clients."""
     return timed_events(activity, _MOVE, "character_id", *_MOVE_COLUMNS)
 
 
 def movement_rule(limits: SpeedLimits) -> Rule:
+    """Per character, over its ``move_events``."""
     return Rule(limits.check_move, _MOVE_INPUTS, "violation boolean, tiles bigint")
 
 
@@ -118,10 +121,12 @@ def speed_events(activity: DataFrame) -> DataFrame:
 
 
 def enforcement_rule(limits: SpeedLimits) -> Rule:
+    """Per character: marks each ``violation``, and counts ``alerts_in_hour`` on those that raise an alert."""
     return Rule(limits.enforce, ["coalesce(speed, 0)", *_MOVE_INPUTS], "violation boolean, alerts_in_hour int")
 
 
 def speed_violations(enforced: DataFrame) -> DataFrame:
+    """The violations found by ``enforcement_rule``, whether or not they raised an alert."""
     return enforced.where("violation").selectExpr("event_id", "character_id", "ts", "action AS cause")
 
 

@@ -28,4 +28,5 @@ def apply_changes(records: DataFrame | None, changes: DataFrame) -> DataFrame:
 
 
 def existing_records(records: DataFrame) -> DataFrame:
+    """The records that are not removed, each with the message that decided it."""
     return records.where("NOT removed").selectExpr(*_CONTENT, "message_id AS last_message_id")

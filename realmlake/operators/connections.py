@@ -24,6 +24,7 @@ HELPER_STAGE_COSTS = (20, 50, 80, 100, 120)
 
 
 def login_events(activity: DataFrame) -> DataFrame:
+    """The logins and logoffs, with the account and the server that they concern."""
     return timed_events(
         activity, "kind IN ('login', 'logoff')", "account_id", "server_id", "kind = 'login' AS is_login"
     )
@@ -124,6 +125,7 @@ def life_signs(activity: DataFrame) -> DataFrame:
 
 
 def with_next_sign(signs: DataFrame) -> DataFrame:
+    """Add the time and kind of the connection's ``next_sign`` to each distinct row of ``life_signs``."""
     return timeline(signs, ["connection_id"]).scan(next_sign=following("struct(ts, kind)")).rows
 
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from realmlake.functions.columns import derive, derive_once, listed, summarize
-from realmlake.functions.json_values import int_member, list_member, member, parse_object, text_member
+from realmlake.functions.json_values import int_member, list_member, member, parse_object, reference_to, text_member
 from realmlake.operators.items import OWNER
 from realmlake.plans.groups import last_per_key
 from realmlake.plans.lookups import is_among
@@ -27,10 +27,6 @@ COMPARED_FIELDS = {
 }
 
 
-def reference_to(key: str) -> str:
-    return f"if({key} IS NULL, NULL, named_struct('$ref', {key}))"
-
-
 def embed(parents: DataFrame, children: DataFrame, on: str, name: str, child_id: str, members: str) -> DataFrame:
     """Add the list ``name`` of each parent's children, sorted by id: objects of ``$id`` and the given members."""
     child = f"struct({child_id} AS id, named_struct('$id', string({child_id}), {members}) AS object)"

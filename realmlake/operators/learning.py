@@ -134,6 +134,7 @@ def fit_play_styles(profiles: DataFrame, styles: int = 5, seed: int = 42) -> KMe
 
 
 def assign_play_styles(profiles: DataFrame, model: KMeansModel) -> DataFrame:
+    """Add the ``style_no`` of the nearest centre to ``play_profiles``, including those of new characters."""
     return model.transform(profiles.withColumn("features", array_to_vector("profile"))).drop("features")
 
 

@@ -84,6 +84,7 @@ def skill_formulas(config: DataFrame) -> dict[str, str | None]:
 
 
 def unreadable_formulas(config: DataFrame, formulas: dict[str, str | None]) -> DataFrame:
+    """The skills whose entry in ``skill_formulas`` has no SQL."""
     unreadable = [text for text, sql in formulas.items() if sql is None]
     return definitions(config, "skill").where(F.col("formula").isin(unreadable)).select("skill_key", "formula")
 

@@ -81,6 +81,7 @@ def invasion_marks(events: DataFrame) -> DataFrame:
 
 
 def with_next_mark(marks: DataFrame) -> DataFrame:
+    """Add the same invasion's ``next_mark`` to each distinct row of ``invasion_marks``."""
     return in_order(
         marks, INVASION_KEY, INVASION_ORDER, distinct=True
     ).scan(next_mark=following("struct(ts, starts)")).rows
@@ -114,5 +115,5 @@ def duration_buckets(measured: DataFrame, metric: str = "PathMs", bounds: Sequen
 
 
 def with_cumulative_samples(buckets: DataFrame) -> DataFrame:
-    """The window holds the few buckets of one histogram."""
+    """Add each bucket's samples together with those of all lower ones. A window holds one histogram's few buckets."""
     return derive(buckets, cumulative="sum(samples) OVER (PARTITION BY hour_start, server_id ORDER BY bucket_no)")

@@ -1,7 +1,6 @@
 """Map terrain: a header, then one flag byte for each of 256 x 256 tiles, row by row."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from realmlake.functions.binary import byte_at
 from realmlake.functions.columns import derive, derive_once, known, summarize
@@ -23,18 +22,17 @@ def walkable(flags: str) -> str:
 
 
 def terrain_rows(config: DataFrame, *fields: str) -> DataFrame:
-    """The ``row_bytes`` of each map row ``y``, dealt over the cluster. A short terrain has only what it holds."""
+    """The ``row_bytes`` of each map row ``y``. A short terrain has only what it holds."""
     last_row = f"least(int(floor((length(terrain) - {HEADER_BYTES + 1}) / {MAP_SIZE})), {MAP_SIZE - 1})"
     rows = f"transform({span(0, last_row)}, y -> substring(terrain, {HEADER_BYTES + 1} + {MAP_SIZE} * y, {MAP_SIZE}))"
     maps = definitions(config, "map").where("terrain IS NOT NULL")
-    cores = config.sparkSession.sparkContext.defaultParallelism
-    return maps.selectExpr(
-        "map_key", *fields, f"posexplode({rows}) AS (y, row_bytes)"
-    ).repartition(cores, "map_key", "y")
+    return maps.selectExpr("map_key", *fields, f"posexplode({rows}) AS (y, row_bytes)")
 
 
 def _row_tiles(rows: DataFrame) -> DataFrame:
-    tiles = derive(rows, x="explode(sequence(0, length(row_bytes) - 1))")
+    """Few maps make many tiles, so their rows are dealt over the cluster first."""
+    dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "map_key", "y")
+    tiles = derive(dealt, x="explode(sequence(0, length(row_bytes) - 1))")
     return derive_once(tiles, flags=byte_at("row_bytes", "x")).drop("row_bytes")
 
 
@@ -88,17 +86,19 @@ def edited_tiles(config: DataFrame) -> DataFrame:
 
 def wall_strips(config: DataFrame, height: int) -> DataFrame:
     """For each map row ``y``, the ``walls`` of that row and the next ``height - 1`` as a bitmap of 64-bit words."""
-    is_wall = f"({byte_at('row_bytes', '64 * word + bit')} & {WALL}) != 0"
-    words = f"""transform(sequence(0, {WORDS_PER_ROW - 1}), word ->
-        aggregate(sequence(0, 63), 0L, (bits, bit) -> if({is_wall}, bits | shiftleft(1L, bit), bits)))"""
+    # The wall flag lies in the second hex digit of a tile's byte, so a whole row turns into binary digits as text.
+    wall_digits = "".join("1" if digit & WALL else "0" for digit in range(16))
+    bits = f"translate(regexp_replace(hex(row_bytes), '.(.)', '$1'), '0123456789ABCDEF', '{wall_digits}')"
+    words = (f"bigint(conv(substring(bits, {64 * word + 1}, 64), 2, -10))" for word in range(WORDS_PER_ROW))
     below = f"PARTITION BY map_key ORDER BY y ROWS BETWEEN CURRENT ROW AND {height - 1} FOLLOWING"
-    rows = derive(terrain_rows(config), words=words)
+    rows = derive(terrain_rows(config), bits=f"rpad({bits}, {MAP_SIZE}, '0')")
+    rows = derive(rows, words=f"array({', '.join(words)})")
     return rows.selectExpr("map_key", "y", f"flatten(collect_list(words) OVER ({below})) AS walls")
 
 
 def wall_in_strip(walls: str, x: str, row: str) -> str:
     """Whether a strip of ``wall_strips`` has a wall in column ``x`` of its ``row``. Null outside the terrain."""
-    return f"(getbit(get({walls}, ({row}) * {WORDS_PER_ROW} + shiftright({x}, 6)), ({x}) & 63) = 1)"
+    return f"(getbit(get({walls}, ({row}) * {WORDS_PER_ROW} + shiftright({x}, 6)), 63 - (({x}) & 63)) = 1)"
 
 
 def walkable_regions(tiles: DataFrame) -> DataFrame:
@@ -125,4 +125,4 @@ def walkable_regions(tiles: DataFrame) -> DataFrame:
         tiles="int(sum(last_x - first_x + 1))",
         safe_tiles="int(sum(safe_tiles))",
     )
-    return regions.drop("component").withColumn("cut_off", F.expr("safe_tiles = 0"))
+    return derive(regions.drop("component"), cut_off="safe_tiles = 0")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from realmlake.operators.documents import reference_to
+from realmlake.functions.json_values import reference_to
 from realmlake.sources.schemas import SCHEMAS
 from realmlake.sources.storage import Location
 

@@ -13,6 +13,7 @@ from realmlake.sources.storage import Location
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table with its fixed schema. Columns that its files lack are null."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 

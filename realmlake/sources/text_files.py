@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from realmlake.functions.columns import literal
+from realmlake.functions.columns import derive, literal
 from realmlake.sources.schemas import SCHEMAS
 from realmlake.sources.storage import Location, open_in_task, task_output
 from realmlake.sources.tables import read_table, stream_table
@@ -54,8 +54,9 @@ def _load(reader, root: Location, area: str) -> DataFrame:
 def numbered_lines(files: DataFrame) -> DataFrame:
     """Replace each ``body`` by its lines, with ``line_no`` from 1. Lines end with LF or CRLF."""
     others = [column for column in files.columns if column != "body"]
-    lines = r"split(regexp_replace(body, r'\r?\n\z', ''), r'\r?\n')"
-    split = files.where("body != ''").selectExpr(*others, f"posexplode({lines}) AS (index, line)")
+    text = derive(files.where("body != ''"), body=r"replace(body, '\r\n', '\n')")
+    lines = r"split(if(endswith(body, '\n'), left(body, length(body) - 1), body), '\n')"
+    split = text.selectExpr(*others, f"posexplode({lines}) AS (index, line)")
     return split.selectExpr(*others, "index + 1 AS line_no", "line")
 
 

@@ -138,8 +138,10 @@ def valid_packets(lines: DataFrame) -> DataFrame:
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
+    """The unusable ``capture_lines``, with the reason."""
     return lines.where("problem IS NOT NULL").selectExpr(*PACKET_KEY, "problem AS reason", "line")
 
 
 def read_packets(files: DataFrame) -> DataFrame:
+    """The valid packets of all sessions among the files."""
     return valid_packets(capture_lines(files))

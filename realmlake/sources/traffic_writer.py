@@ -34,6 +34,7 @@ def assign_parts(packets: DataFrame, limit_bytes: int = PART_BYTES) -> DataFrame
 
 
 def part_summary(assigned: DataFrame) -> DataFrame:
+    """One row per part of ``assign_parts``. Its size does not include the header line."""
     return summarize(
         assigned,
         ["session_name", "part_name"],
