@@ -168,7 +168,8 @@ def traffic_movement_audit_stream(
     verdicts, quarantine = out.table("verdicts", key=["session_name"]), out.table("quarantine", key=["session_name"])
 
     def process(batch: DataFrame, version: int) -> None:
-        touched = received.upsert(batch, version).select("session_name").distinct()
+        newest = last_per_key(batch, received.key, ["modified_at", "octet_length(body)"])
+        touched = received.upsert(newest, version).select("session_name").distinct()
         files = received.read(before=version + 1, among=touched)
         lines = captures.capture_lines(files)
 

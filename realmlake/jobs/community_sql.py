@@ -91,6 +91,10 @@ SELECT character_id,
 FROM player_characters JOIN player_accounts USING (account_id) WHERE server_key IS NOT NULL
 """
 
+ONLINE_PAGE = f"""
+SELECT character_id, party_leader, login_name, char_name, list_no FROM ({ONLINE_LIST}) WHERE page_no = 1
+"""
+
 SERVER_LOAD = """
 WITH servers AS (
     SELECT false AS is_total, config_key AS server_key,

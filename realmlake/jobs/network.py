@@ -58,7 +58,7 @@ def traffic_capture_ingest(
     run_together(
         spark,
         [
-            lambda: table.append_missing(dated.hint("rebalance", "packet_date"), PACKET_KEY),
+            lambda: table.append_missing(dated, PACKET_KEY),
             lambda: out.publish("quarantine", captures.bad_lines(lines)),
         ],
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from realmlake.functions.columns import derive, literal, summarize
+from realmlake.plans.groups import top_per_key
 from realmlake.plans.joins import skew_join
 from realmlake.plans.ordered import in_order, position
 from realmlake.plans.scratch import checkpoint
@@ -26,11 +27,11 @@ def owners_of(parents: DataFrame, children: DataFrame, on: str, condition: str)
 
 
 def page(rows: DataFrame, order: Sequence[str], skip: int, count: int) -> DataFrame:
-    """Up to ``count`` rows after the first ``skip``, with their ``list_no``. Deep pages cost no more than the first."""
+    """Up to ``count`` rows after the first ``skip``, with their ``list_no``."""
     if skip < 0 or count < 0:
         raise ValueError("skip and count must not be negative")
-    numbered = in_order(rows, [], order).scan(list_no=position()).rows
-    return numbered.where(f"list_no > {int(skip)} AND list_no <= {int(skip + count)}")
+    leading = top_per_key(rows, [], order, skip + count, "list_no")
+    return derive(leading.where(f"list_no > {int(skip)}"), list_no="bigint(list_no)")
 
 
 def online_characters(characters: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from realmlake.functions.columns import derive, summarize
+from realmlake.functions.numbers import INT32_MAX
 from realmlake.plans.ordered import in_order, position, sort_key
 
 
@@ -29,8 +30,9 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], coun
     Spark limits each task's rows before the shuffle only up to a threshold; longer lists are numbered in bands.
     """
     if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
-        numbered = derive(rows, **{name: f"row_number() OVER ({window})"})
+        groups = f"PARTITION BY {', '.join(keys)}" if keys else ""
+        numbered = derive(rows, **{name: f"row_number() OVER ({groups} ORDER BY {', '.join(order)})"})
     else:
         numbered = in_order(rows, keys, order).scan(**{name: position()}).rows
-    return derive(numbered.where(f"{name} <= {int(count)}"), **{name: f"int({name})"})
+    number_type = "int" if count <= INT32_MAX else "bigint"
+    return derive(numbered.where(f"{name} <= {int(count)}"), **{name: f"{number_type}({name})"})

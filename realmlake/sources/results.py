@@ -16,7 +16,7 @@ from realmlake.functions.columns import derive, summarize
 from realmlake.plans.concurrency import run_together
 from realmlake.plans.joins import skew_join
 from realmlake.plans.lookups import within_range_of
-from realmlake.plans.scratch import fresh_folder
+from realmlake.plans.scratch import checkpoint, fresh_folder
 from realmlake.sources.storage import Location
 
 VERSION = "version"
@@ -64,10 +64,9 @@ class ResultTable(Versions):
 
     def append_missing(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Append the rows whose values of the ``identity`` columns the table does not hold yet."""
-        stored = self.read()
-        return self.append(
-            rows if stored is None else rows.join(stored, list(identity), "left_anti").select(*rows.columns)
-        )
+        if (stored := self.read()) is not None:
+            rows = rows.join(stored, list(identity), "left_anti").select(*rows.columns)
+        return self.append(rows.hint("rebalance", *self.partition_by))
 
     def upsert(self, rows: DataFrame, version: int | None = None, deleting: DataFrame | None = None) -> DataFrame:
         """Replace the rows of the keys that occur in ``rows``, and drop those of other keys in ``deleting``."""
@@ -77,10 +76,10 @@ class ResultTable(Versions):
 
     def accumulate(self, totals: DataFrame, merge: Mapping[str, str], version: int | None = None) -> DataFrame:
         """Upsert partial totals, combining them with the stored ones of the same key by the aggregates ``merge``."""
-        stored = self.read(before=version, among=totals)
-        return self.upsert(
-            totals if stored is None else summarize(totals.unionByName(stored), self.key, **merge), version
-        )
+        if self.history(before=version) is not None:
+            totals = checkpoint(totals)
+            totals = summarize(totals.unionByName(self.read(version, among=totals)), self.key, **merge)
+        return self.upsert(totals, version)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame | None:
         """The table's content; None if nothing was written yet.

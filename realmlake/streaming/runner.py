@@ -17,9 +17,19 @@ def drain(stream: DataFrame, output: Output, process: Callable[[DataFrame, int],
     After a failure Spark repeats the unfinished batch with the same rows and version. Result tables ignore a version
     that they already hold, so no output is lost or doubled.
     """
+
+    def process_batch(batch: DataFrame, batch_id: int) -> None:
+        # Later batches are read several times to find what they touch. The first may be the whole history.
+        if batch_id > 0:
+            batch.persist()
+        try:
+            process(batch, INITIAL_VERSION + 1 + batch_id)
+        finally:
+            batch.unpersist()
+
     progress = Location(output.spark, f"{output.path}/_checkpoint")
     query = (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: process(batch, INITIAL_VERSION + 1 + batch_id))
+        stream.writeStream.foreachBatch(process_batch)
         .option("checkpointLocation", progress.path)
         .trigger(availableNow=True)
         .start()

@@ -111,6 +111,7 @@ def test_common_rules_settle_in_few_passes_however_many_bands(spark, skewed, mon
 
 def test_short_top_lists_are_limited_before_the_shuffle(skewed):
     assert "Partial" in plan_of(top_per_key(skewed, ["k"], ["id"], 3, "place"))
+    assert "TakeOrderedAndProject" in plan_of(top_per_key(skewed, [], ["v", "id"], 3, "place"))
     assert top_per_key(skewed, ["k"], ["id"], 1001, "place").where("k = 0").count() == 1001
 
 

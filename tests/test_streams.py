@@ -187,6 +187,14 @@ def test_every_game_event_lands_in_its_typed_table_or_in_quarantine(spark, tiny_
     assert {("finisher_names", "array<string>"), ("event_date", "date")} < set(stored["MiniGameEndedEvent"].dtypes)
 
 
+def test_a_capture_file_that_comes_twice_in_one_batch_counts_once(spark, tiny_tables, tmp_path):
+    feed = Feed(tiny_tables, "server_files", tmp_path)
+    for _ in range(2):
+        feed.deliver(pq.read_table(f"{tiny_tables}/server_files.parquet"))
+    verdicts = activity_streams.traffic_movement_audit_stream(spark, feed.tables)
+    assert_rows(verdicts, expected_rows("traffic_movement_audit_stream", tiny_tables))
+
+
 def test_capture_files_can_arrive_in_a_folder_before_their_metadata(spark, tiny_tables, tmp_path):
     files = [file for file in load(tiny_tables).table("server_files") if file.file_path.startswith("traffic/")]
     for ending in (".cap", ".json"):
