@@ -120,13 +120,13 @@ def friend_link_merge_stream(
 ) -> DataFrame:
     """Keep ``friend_links``, a copy of the friend table, current from requests, answers and deletions."""
     out = Output(spark, output)
-    links, journal = out.table("friend_links", key=["character_id", "friend_id"]), out.table("journal")
+    links = out.table("friend_links", key=["character_id", "friend_id"])
     initial = links.publish(read_table(spark, tables, "friend_links").select(*friends.LINK_COLUMNS), INITIAL_VERSION)
     events = friends.link_events(stream_table(spark, tables, "activity_log", files_per_batch), initial)
     replay = replay_rule(friends.LINK_RULE, friends.PAIR)
 
     def process(batch: DataFrame, version: int) -> None:
-        touched = friends.resulting_links(replay.apply(journal, batch, version).judged)
+        touched = friends.resulting_links(replay.apply(out, batch, version).judged)
         links.upsert(touched.where("linked").drop("linked"), version, deleting=touched.where("NOT linked"))
 
     drain(with_saved_state(events), out, process)

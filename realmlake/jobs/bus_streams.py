@@ -103,7 +103,10 @@ def duration_histogram_stream(
 def config_change_merge_stream(
     spark: SparkSession, tables: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep ``records``, a copy of the configuration, current. Unreadable changes go into ``quarantine``."""
+    """Keep ``records``, a copy of the configuration, current. Unreadable changes go into ``quarantine``.
+
+    A deleted record stays in the copy, marked as ``removed``, so that an older change that comes late cannot revive it.
+    """
     out = Output(spark, output)
     records = out.table("records", key=configuration.RECORD_KEY)
     records.publish(configuration.unchanged_records(read_table(spark, tables, "game_config")), INITIAL_VERSION)

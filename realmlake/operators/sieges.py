@@ -7,6 +7,7 @@ from realmlake.functions.numbers import clamp, percent_of
 from realmlake.functions.times import SECOND, micros_between
 from realmlake.operators.guilds import ALLIANCE
 from realmlake.plans.groups import first_per_key, top_per_key
+from realmlake.plans.joins import salted_join
 from realmlake.plans.ordered import descending, last_known, previous, running_sum
 from realmlake.sources.activity import timed_events, timeline
 
@@ -48,7 +49,7 @@ def select_contenders(guilds: DataFrame, characters: DataFrame, attackers: int =
         .unionByName(derive(owners, score="0L", side="0"))
         .withColumnRenamed("guild_id", "leader_id")
     )
-    return leaders.join(allied.select("alliance", "guild_id"), "alliance").selectExpr(
+    return salted_join(leaders, allied.select("alliance", "guild_id"), ["alliance"]).selectExpr(
         "castle_id", "guild_id", "side", "if(guild_id = leader_id, score, 0) AS score", "guild_id = leader_id AS leads"
     )
 

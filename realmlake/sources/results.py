@@ -81,6 +81,11 @@ class ResultTable(Versions):
             totals = summarize(totals.unionByName(self.read(version, among=totals)), self.key, **merge)
         return self.upsert(totals, version)
 
+    def compact(self) -> None:
+        """Rewrite the content as one whole version, after which no reader needs the older ones."""
+        if len(self._since_last_whole(None)[0]) > 1:
+            self.publish(self.read().hint("rebalance", *self.partition_by))
+
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame | None:
         """The table's content; None if nothing was written yet.
 
@@ -114,8 +119,8 @@ class ResultTable(Versions):
         if not self.folder(version).exists():
             with self.folder(version).staged() as staging:
                 rows.write.partitionBy(*self.partition_by).mode("append").parquet(staging.path)
-                description = {"whole": whole, "key": self.key, "schema": rows.schema.jsonValue()}
-                (staging / _DESCRIPTION).write_json(description)
+                layout = {"key": self.key, "partition_by": self.partition_by, "schema": rows.schema.jsonValue()}
+                (staging / _DESCRIPTION).write_json({"whole": whole, **layout})
         return self._live(self._scan([version], rows.schema)).drop(VERSION)
 
     def _description(self, version: int) -> dict:
@@ -140,12 +145,18 @@ class ResultTable(Versions):
         return rows.where(f"NOT {_DELETED}").drop(_DELETED) if self.key else rows
 
 
-def read_result(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of a table that a job wrote."""
+def open_result(spark: SparkSession, path: str) -> ResultTable:
+    """A table that a job wrote."""
     newest = Versions(spark, path).newest_folder()
     if newest is None:
         raise FileNotFoundError(path)
-    return ResultTable(spark, path, (newest / _DESCRIPTION).read_json()["key"]).read()
+    description = (newest / _DESCRIPTION).read_json()
+    return ResultTable(spark, path, description["key"], description["partition_by"])
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of a table that a job wrote."""
+    return open_result(spark, path).read()
 
 
 class Output:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 
 from realmlake.functions.columns import derive, summarize
 from realmlake.functions.numbers import span
-from realmlake.functions.times import format_iso
+from realmlake.functions.times import format_iso, plus_micros
 from realmlake.plans.folds import Rule, fold
 from realmlake.plans.ordered import in_order, running_sum
 from realmlake.plans.scratch import checkpoint
 from realmlake.sources.storage import Location
 from realmlake.sources.text_files import contained_path, read_text_files, write_text_files
-from realmlake.sources.traffic import METADATA_FILE, PACKET_COLUMNS, read_packets
+from realmlake.sources.traffic import METADATA_FILE, PACKET_COLUMNS, TICKS_PER_MICROSECOND, read_packets
 
 PART_BYTES = 50 * 1024 * 1024
 
@@ -48,7 +48,9 @@ def part_summary(assigned: DataFrame) -> DataFrame:
 def archive_files(assigned: DataFrame, sessions: DataFrame) -> DataFrame:
     """The ``file_path`` and ``body`` of every part and metadata file. The size limit bounds what a row collects."""
     lines = "concat_ws('', sort_array(collect_list(struct(line_no, line))).line)"
-    parts = summarize(assigned, ["session_name", "part_name"], lines=lines).join(sessions, "session_name")
+    # Every packet implies its session's start, which spares shuffling the finished parts into a join.
+    started_at = f"min({plus_micros('ts', f'-(ticks div {TICKS_PER_MICROSECOND})')})"
+    parts = summarize(assigned, ["session_name", "part_name"], lines=lines, started_at=started_at)
     counts = summarize(assigned.where("line_no = 2"), ["session_name"], part_count="count(*)")
     metadata = f"""to_json(named_struct(
         'AccountName', account_name, 'CharacterNames', character_names, 'ServerId', server_id,

@@ -59,12 +59,14 @@ class Replay:
     order: Sequence[str] = EVENT_ORDER
     memory: int | None = None
 
-    def apply(self, journal: ResultTable, batch: DataFrame, version: int) -> Revision:
+    def apply(self, output: Output, batch: DataFrame, version: int) -> Revision:
+        """Add a micro-batch to the output's ``journal``."""
+        journal = output.table("journal", key=self.order[-1:])
         history, replaced, rows = journal.history(before=version), None, batch
         if history is not None:
             replaced = checkpoint(self._affected(history, batch))
             rows = replaced.select(*batch.columns).unionByName(batch.join(replaced, self.order[-1], "left_anti"))
-        return Revision(journal.append(self.judge(rows), version), replaced, version)
+        return Revision(journal.upsert(self.judge(rows), version), replaced, version)
 
     def _affected(self, history: DataFrame, batch: DataFrame) -> DataFrame:
         keys, place = list(self.keys), sort_key(self.order)
@@ -85,10 +87,9 @@ class Replay:
 
 def maintain_views(stream: DataFrame, output: Output, replay: Replay, views: Mapping[ResultTable, View]) -> None:
     """Drain a stream through a replay into the output's ``journal``, and keep each table equal to its view of it."""
-    journal = output.table("journal")
 
     def process(batch: DataFrame, version: int) -> None:
-        revision = replay.apply(journal, batch, version)
+        revision = replay.apply(output, batch, version)
         run_together(output.spark, [partial(revision.update, table, view) for table, view in views.items()])
 
     drain(stream, output, process)

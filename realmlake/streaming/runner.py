@@ -9,6 +9,8 @@ from realmlake.sources.storage import Location
 
 # The version under which a stream's tables hold their content from before the first micro-batch.
 INITIAL_VERSION = 0
+# Micro-batches take every second version, which leaves one between them for compacting a table.
+_VERSIONS_PER_BATCH = 2
 
 
 def drain(stream: DataFrame, output: Output, process: Callable[[DataFrame, int], None]) -> None:
@@ -23,7 +25,7 @@ def drain(stream: DataFrame, output: Output, process: Callable[[DataFrame, int],
         if batch_id > 0:
             batch.persist()
         try:
-            process(batch, INITIAL_VERSION + 1 + batch_id)
+            process(batch, _VERSIONS_PER_BATCH * (batch_id + 1))
         finally:
             batch.unpersist()
 

@@ -56,6 +56,10 @@ def test_a_written_archive_reads_back_in_the_same_order(spark, tiny_tables, tmp_
     found = sorted(tuple(row.values()) for row in records(reread))
     original = sorted(models.traffic_capture_ingest(load(tiny_tables)))
     assert [(row[0], *row[3:]) for row in found] == [(row[0], *row[3:]) for row in original]
+    for part in tmp_path.rglob("*.cap"):
+        about = json.loads(part.with_name("session.json").read_text())
+        assert part.name in about["Parts"]
+        assert part.read_text().splitlines()[0] == about["StartTimestamp"]
 
 
 def test_no_session_name_leads_out_of_the_archive(spark, folder, tmp_path):

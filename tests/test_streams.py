@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from realmlake.jobs import activity_streams, bus_streams
 from realmlake.operators.anticheat import SpeedLimits
 from realmlake.sources import bus
-from realmlake.sources.results import ResultTable, read_result
+from realmlake.sources.results import ResultTable, open_result, read_result
 from realmlake.sources.schemas import SCHEMAS
 from tests.models.data import load
 from tests.support import arrow_table, assert_rows, at, event, records, run_sql
@@ -105,6 +105,20 @@ def test_a_stop_between_two_writes_loses_and_doubles_nothing(spark, tiny_tables,
     assert_rows(JOBS[name](spark, feed.tables, feed.output), expected_rows(name, tiny_tables))
 
 
+@pytest.mark.parametrize("name", ["login_admission_stream", "metric_windows_stream"])
+def test_a_stream_goes_on_after_its_tables_were_compacted(spark, tiny_tables, tmp_path, name):
+    feed = Feed(tiny_tables, source_of(name), tmp_path)
+    table = pq.read_table(f"{tiny_tables}/{feed.name}.parquet")
+    feed.deliver(table[0::3])
+    feed.deliver(table[1::3])
+    JOBS[name](spark, feed.tables, feed.output, files_per_batch=1)
+    for path in [*Path(feed.output).glob("[!_]*")] * 2:
+        open_result(spark, str(path)).compact()
+        assert len({Path(file).parent for file in read_result(spark, str(path)).inputFiles()}) == 1
+    feed.deliver(table[2::3])
+    assert_rows(JOBS[name](spark, feed.tables, feed.output), expected_rows(name, tiny_tables))
+
+
 def test_a_stream_that_never_received_anything_has_empty_tables(spark, folder, tmp_path):
     feed = Feed(folder(), "activity_log", tmp_path)
     assert activity_streams.login_admission_stream(spark, feed.tables, feed.output).count() == 0
@@ -133,7 +147,7 @@ def test_detectors_continue_from_saved_state_without_replaying_older_hours(spark
     alerts = activity_streams.speed_hack_enforcement_stream(spark, feed.tables, feed.output, limits=limits)
     assert_rows(alerts, [(7, 1, at(7200.1), "attack", 1, "disconnect")])
     assert read_result(spark, f"{feed.output}/violations").count() == 1
-    assert spark.read.parquet(f"{feed.output}/journal/version=2").count() == 2
+    assert spark.read.parquet(open_result(spark, f"{feed.output}/journal").newest_folder().path).count() == 2
 
 
 def test_five_kills_score_and_a_pause_restarts_the_count(spark, folder, tmp_path):
