@@ -120,8 +120,8 @@ def friend_link_merge_stream(
 ) -> DataFrame:
     """Keep ``friend_links``, a copy of the friend table, current from requests, answers and deletions."""
     out = Output(spark, output)
-    links = out.table("friend_links", key=["character_id", "friend_id"])
-    initial = links.publish(read_table(spark, tables, "friend_links").select(*friends.LINK_COLUMNS), INITIAL_VERSION)
+    links = out.table("friend_links", key=friends.LINK_KEY)
+    initial = links.publish(friends.distinct_links(read_table(spark, tables, "friend_links")), INITIAL_VERSION)
     events = friends.link_events(stream_table(spark, tables, "activity_log", files_per_batch), initial)
     replay = replay_rule(friends.LINK_RULE, friends.PAIR)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from realmlake.functions.columns import derive, literal, summarize
-from realmlake.plans.groups import top_per_key
+from realmlake.plans.groups import first_per_key, top_per_key
 from realmlake.plans.joins import skew_join
 from realmlake.plans.ordered import in_order, position
 from realmlake.plans.scratch import checkpoint
@@ -106,6 +106,7 @@ def resolve_receivers(
     carried = summarize(items, ["character_id"], carried_items="count(*)")
     owners = accounts.select("account_id", "login_name").join(pending, "account_id", "left")
     named = lookup(characters.selectExpr("char_name AS to_name", "character_id", "account_id"), names, "to_name")
+    named = first_per_key(named, ["to_name"], ["character_id"])
     receivers = derive(
         skew_join(named, owners, ["account_id"], "left").join(carried, "character_id", "left"),
         account_id="if(login_name IS NULL, NULL, account_id)",

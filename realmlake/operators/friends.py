@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame
 from realmlake.functions.columns import derive, summarize
 from realmlake.plans.components import connected_components
 from realmlake.plans.folds import Rule
-from realmlake.plans.groups import last_per_key
+from realmlake.plans.groups import first_per_key, last_per_key
 from realmlake.plans.joins import skew_join
 from realmlake.plans.scratch import checkpoint
 from realmlake.sources.activity import EVENT_ORDER, timed_events
 
 PAIR = ("low_id", "high_id")
-LINK_COLUMNS = ("character_id", "friend_id", "accepted", "request_open")
+LINK_KEY = ("character_id", "friend_id")
 
 # A directed link as flag bits; 0 means that there is no link.
 _EXISTS, _ACCEPTED, _OPEN = 1, 2, 4
@@ -57,6 +57,11 @@ def friend_circles(links: DataFrame, characters: DataFrame) -> DataFrame:
     )
 
 
+def distinct_links(links: DataFrame) -> DataFrame:
+    """One link per ordered pair. Should the table hold several, the oldest counts."""
+    return first_per_key(links, LINK_KEY, ["link_id"]).drop("link_id")
+
+
 def link_events(activity: DataFrame, links: DataFrame) -> DataFrame:
     """The friend events by unordered pair, each with the pair's two stored links, from which a replay starts."""
     events = timed_events(

@@ -144,13 +144,12 @@ def check_requests(requests: DataFrame, accounts: DataFrame, grants: DataFrame)
     holders = summarize(
         grants.where("payment_ref IS NOT NULL"), ["payment_ref"], holder_id="min_by(account_id, grant_id)"
     )
-    logins = accounts.select("login_name", "account_id")
+    logins = summarize(accounts, ["login_name"], account_id="min(account_id)")
     refusal = f"""CASE
         WHEN (coin_type IN {COIN_TYPES} AND amount != 0) IS NOT TRUE THEN 'invalid'
         WHEN account_id IS NULL THEN 'account_not_found' END"""
-    checked = skew_join(
-        derive(requests.join(logins, "login_name", "left"), refusal=refusal), holders, ["payment_ref"], "left"
-    )
+    identified = derive(skew_join(requests, logins, ["login_name"], "left"), refusal=refusal)
+    checked = skew_join(identified, holders, ["payment_ref"], "left")
     competes = "refusal IS NULL AND payment_ref IS NOT NULL"
     return derive(checked, claim=f"if({competes}, concat('payment ', payment_ref), concat('message ', message_id))")
 

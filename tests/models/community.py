@@ -28,7 +28,8 @@ def friend_circles(data):
 
 
 def friend_link_merge_stream(data):
-    links = {(row.character_id, row.friend_id): (row.accepted, row.request_open) for row in data.table("friend_links")}
+    newest_first = sorted(data.table("friend_links"), key=lambda row: -row.link_id)
+    links = {(row.character_id, row.friend_id): (row.accepted, row.request_open) for row in newest_first}
     for e in data.events("friend"):
         there, back = (e.character_id, e.target_id), (e.target_id, e.character_id)
         if e.target_id in (None, e.character_id):

@@ -15,6 +15,7 @@ NULL_RATE = 0.02
 HOT_COLUMNS = {
     "activity_log": ("character_id", "account_id", "connection_id", "target_id", "group_id", "server_id"),
     "coin_grants": ("account_id",),
+    "friend_links": ("friend_id",),
     "player_characters": ("guild_id", "account_id"),
     "stored_items": ("character_id",),
 }
