@@ -1,19 +1,17 @@
 """Connected components by randomized contraction.
 
 In each pass every node merges into the neighbour, or itself, with the lowest hash. That removes a constant share of
-the nodes even from long chains, and needs only a pre-aggregated minimum and two joins, so hubs are harmless
+the nodes even from long chains, and needs only a pre-aggregated minimum and joins, so hubs are harmless
 (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from realmlake import settings
 from realmlake.functions.columns import summarize
-from realmlake.plans.scratch import checkpoint
+from realmlake.plans.joins import skew_join
+from realmlake.plans.scratch import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,44 +19,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The edges are read twice, so they should be stored or cheap.
     """
-    small_enough = settings.LOCAL_EDGES.of(edges.sparkSession)
     merges = []
     for seed in count():
-        ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        lowest = f"if(xxhash64({seed}, other) < xxhash64({seed}, node), other, node)"
-        merges.append(checkpoint(summarize(ends, ["node"], component=f"min_by({lowest}, xxhash64({seed}, {lowest}))")))
-        edges = checkpoint(_contract(edges, merges[-1]))
-        if edges.count() <= small_enough:
+        merges.append(scratch_table(_lowest_neighbours(edges, seed)))
+        edges = scratch_table(_contract(edges, merges[-1]))
+        if edges.isEmpty():
             break
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, merges[0].schema)
+    labels = merges.pop()
     for merged in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS final")
-        labels = merged.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
+        labels = skew_join(merged, later, ["component"], "left")
+        labels = labels.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    lowest = f"if(xxhash64({seed}, other) < xxhash64({seed}, node), other, node)"
+    return summarize(ends, ["node"], component=f"min_by({lowest}, xxhash64({seed}, {lowest}))")
+
+
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     for end in "ab":
         edges = edges.join(merged.selectExpr(f"node AS {end}", f"component AS new_{end}"), end)
-    return edges.where("new_a != new_b").selectExpr(
-        "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b"
-    ).distinct()
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over the few edges that contraction left; their number was checked."""
-    parent, node_type = {}, None
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        node_type = batch["a"].type
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
-    if parent:
-        nodes = list(parent)
-        yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(map(root, nodes), node_type)})
+    between = edges.where("new_a != new_b")
+    return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()

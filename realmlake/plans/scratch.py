@@ -38,8 +38,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, so that readers can skip rows and columns and know the size."""
-    path = fresh_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def scratch_table(rows: DataFrame, compression: str = "snappy") -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that readers can skip rows and columns and know the size.
+
+    The table is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = fresh_folder(spark, "scratch")
+    rows.write.parquet(path, compression=compression)
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -22,5 +22,3 @@ BROADCAST_BYTES = Limit("spark.realmlake.broadcastBytes", 16 * 1024 * 1024)
 RULE_ROWS = Limit("spark.realmlake.ruleRows", 100_000)
 # The number of join partners per key from which a many-to-many join is salted.
 CROWD_ROWS = Limit("spark.realmlake.crowdRows", 500)
-# The number of edges at which a contracted graph is small enough to be finished in one task.
-LOCAL_EDGES = Limit("spark.realmlake.localEdges", 200_000)

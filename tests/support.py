@@ -70,7 +70,6 @@ TIGHT_LIMITS = {
     settings.BAND_ROWS.key: 4,
     settings.BROADCAST_BYTES.key: 0,
     settings.CROWD_ROWS.key: 1,
-    settings.LOCAL_EDGES.key: 3,
 }
 
 
