@@ -64,10 +64,10 @@ def remove_repeated_passages(
 
 
 def _shared_runs(texts: DataFrame, window: int) -> DataFrame:
-    """The runs of windows whose anchor some other run has too."""
-    schema = "key_id bigint, key_text int, anchor bigint, content int, first int, windows int"
+    """The runs of windows whose anchor occurs again, in another run or in the same."""
+    schema = "key_id bigint, key_text int, anchor bigint, recurs boolean, content int, first int, windows int"
     runs = stored(texts.mapInArrow(partial(_anchor_runs, window), schema))
-    shared = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = summarize(runs, ["anchor"], seen="sum(1 + int(recurs))").where("seen > 1").select("anchor")
     return stored(skew_join(runs, shared, ["anchor"], "left_semi"))
 
 
@@ -88,10 +88,12 @@ def _anchor_runs(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             starts = np.flatnonzero(ranges(0, np.diff(starts, append=len(anchors))) % grams_per_window == 0)
             windows, at, owners = np.diff(starts, append=len(anchors)), positions[starts], owners[starts]
             totals = np.r_[0, np.cumsum(grams)]
+            arrivals = np.cumsum(grams[positions + grams_per_window - 1] == anchors)
             yield pa.record_batch(
                 {
                     **{name: batch[name][rows].take(owners) for name in KEY},
                     "anchor": anchors[starts],
+                    "recurs": arrivals[starts + windows - 1] > arrivals[starts],
                     "content": (totals[at + windows + grams_per_window - 1] - totals[at]).astype(np.int32),
                     "first": (at - words.firsts[owners]).astype(np.int32),
                     "windows": windows.astype(np.int32),
