@@ -1,8 +1,8 @@
 """Score documents for toxicity and locate the offending sentences, learning from document labels alone.
 
 This is multiple-instance learning. A logistic model scores each sentence by its words and their beginnings, and a
-document is toxic unless all its sentences are harmless: ``1 - prod(1 - p)``, the noisy-or. One bad sentence therefore
-counts as much in a long text as in a short one.
+document is toxic unless all its sentences are harmless: ``1 - (1 - leak) * prod(1 - p)``, the leaky noisy-or. The leak
+stands for toxicity that no word explains. It counts once per document, so mere length never makes a text toxic.
 """
 
 from collections.abc import Iterator
@@ -23,12 +23,14 @@ THRESHOLD = 0.7
 
 # A word's beginnings of these lengths stand for its stem, so that unseen forms of a known word count too.
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
+# The share of a toxic document's sentences that each training step hides, so that no telling word hides behind another.
+_DROPOUT = 0.4
 _VERDICT = "struct<score: double, offending: array<struct<start: bigint, end: bigint, score: double>>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the words and stems that matter, their weights, and the log odds of any other sentence."""
+    """The sorted hashes of the words and stems that matter, their weights, and the log odds of the leak."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -40,7 +42,7 @@ def fit_toxicity(
     labels: DataFrame,
     sample_documents: int = 20_000,
     most_features: int = 4096,
-    penalty: float = 0.1,
+    penalty: float = 0.2,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``sample_documents`` labels (``doc_id``, ``toxic`` 0 or 1), chosen by a hash.
 
@@ -56,8 +58,8 @@ def fit_toxicity(
     examples = documents.select("doc_id", "text").where("text != ''").join(F.broadcast(chosen), "doc_id")
     examples = stored(summarize(examples, ["text"], toxic="max(toxic)"))
     features = _telling_features(examples, most_features)
-    schema = "toxic boolean, sentences bigint, sentence array<bigint>, feature array<bigint>"
-    bags = examples.mapInArrow(partial(_bags, features), schema).toArrow()
+    schema = "text_hash bigint, toxic boolean, sentence array<bigint>, feature array<bigint>"
+    bags = examples.mapInArrow(partial(_bags, features), schema).toArrow().sort_by("text_hash")
     weights, bias = _fit_noisy_or(bags, len(features), penalty)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
@@ -66,10 +68,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshol
     """Give each row (``doc_id``, ``text``) a ``score`` from 0 to 1, and list its ``offending`` sentences.
 
     These are the sentences that reach ``sentence_threshold`` on their own, each with its ``start`` and ``end`` in code
-    points and its ``score``. Only the text counts, all of it. A null or blank text scores 0. Ids may be null or
-    repeated, and no documents give no rows.
+    points and its ``score``. Only the text counts, all of it. A null or blank text scores the leak. Ids may be null
+    or repeated, and no documents give no rows.
     """
-    return documents.select("doc_id", _verdict(model, sentence_threshold).alias("verdict")).select("doc_id", "verdict.*")
+    verdict = _verdict(model, sentence_threshold).alias("verdict")
+    return documents.select("doc_id", verdict).select("doc_id", "verdict.*")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -93,7 +96,7 @@ class _Sentences:
         """A sentence ends at a line break, or at white space after a full stop, exclamation or question mark."""
         data, bounds = bytes_of(texts)
         ends = data == ord("\n")
-        ends[1:] |= (data[1:] <= ord(" ")) & ((data[:-1] == ord(".")) | (data[:-1] == ord("!")) | (data[:-1] == ord("?")))
+        ends[1:] |= (data[1:] <= ord(" ")) & np.logical_or.reduce([data[:-1] == mark for mark in b".!?"])
         cuts = np.union1d(np.flatnonzero(ends) + 1, bounds)
         values = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = Words.of(values)
@@ -149,44 +152,48 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _bags(features: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each document to its number of sentences and the occurrences of the features in them."""
+    """Reduce each document to the occurrences of the features in its sentences."""
     for batch in batches:
         for rows in slices(batch["text"]):
             sentences = _Sentences.of(batch["text"][rows])
             numbers = _positions(sentences.features, features).astype(np.int64)
             within, positions = sentences.occurrences(numbers >= 0)
-            per_text = partial(np.bincount, minlength=rows.stop - rows.start)
-            bounds = bounds_of(per_text(sentences.texts[within]))
-            bags = {
-                "toxic": batch["toxic"][rows],
-                "sentences": per_text(sentences.texts[sentences.word_counts > 0]),
-                "sentence": pa.ListArray.from_arrays(bounds, within),
-                "feature": pa.ListArray.from_arrays(bounds, numbers[positions]),
-            }
-            yield pa.record_batch(bags).filter(bags["sentences"] > 0)
-
-
-def _fit_noisy_or(bags: pa.Table, features: int, penalty: float, steps: int = 600) -> tuple[np.ndarray, float]:
+            bounds = bounds_of(np.bincount(sentences.texts[within], minlength=rows.stop - rows.start))
+            yield pa.record_batch(
+                {
+                    "text_hash": string_hashes(batch["text"][rows]).view(np.int64),
+                    "toxic": batch["toxic"][rows],
+                    "sentence": pa.ListArray.from_arrays(bounds, within),
+                    "feature": pa.ListArray.from_arrays(bounds, numbers[positions]),
+                }
+            )
+
+
+def _fit_noisy_or(bags: pa.Table, features: int, penalty: float, steps: int = 300) -> tuple[np.ndarray, float]:
     """Maximize the penalized likelihood of the labels by Adam, over weights that are not negative.
 
-    A sentence's *hazard* is ``-ln(1 - p)``. Hazards add up within a document, which turns the product into a sum.
+    The *hazard* of a chance p is ``-ln(1 - p)``. Hazards add up within a document, which turns the product into a sum.
     """
     toxic, feature = bags["toxic"].to_numpy(), pc.list_flatten(bags["feature"]).to_numpy()
     bag = owners_of(pc.list_value_length(bags["feature"]).to_numpy())
     marked, sentence = np.unique(bag << 32 | pc.list_flatten(bags["sentence"]).to_numpy(), return_inverse=True)
-    # The sentences of a document that hold no feature are alike, and stand as one with their number.
-    owners = np.r_[marked >> 32, np.arange(len(bags))]
-    alike = np.r_[np.ones(len(marked)), bags["sentences"].to_numpy() - np.bincount(marked >> 32, minlength=len(bags))]
-    values, mean, spread = np.r_[np.zeros(features), -5.0], 0.0, 0.0
+    owners, random = marked >> 32, np.random.default_rng(0)
+    # The weights, and last the bias.
+    values, mean, spread = np.r_[np.zeros(features), -3.0], 0.0, 0.0
     for step in range(1, steps + 1):
-        hazards = np.logaddexp(0, values[-1] + np.bincount(sentence, values[feature], len(owners)))
-        totals = np.bincount(owners, alike * hazards, len(bags))
-        slopes = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1)[owners] * alike * -np.expm1(-hazards)
-        gradient = np.r_[np.bincount(feature, slopes[sentence], features), slopes.sum()] + penalty
+        shown = ~toxic[owners] | (random.random(len(owners)) >= _DROPOUT)
+        leak = np.logaddexp(0, values[-1])
+        with_leak = np.logaddexp(0, values[-1] + np.bincount(sentence, values[feature], len(owners)))
+        totals = leak + np.bincount(owners, shown * (with_leak - leak), len(bags))
+        by_total = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1)
+        by_hazard = by_total[owners] * shown
+        by_odds = by_hazard * -np.expm1(-with_leak)
+        by_bias = by_odds.sum() + (by_total.sum() - by_hazard.sum()) * -np.expm1(-leak)
+        gradient = np.r_[np.bincount(feature, by_odds[sentence], features), by_bias] + penalty
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.9 * spread + 0.1 * gradient**2
         values -= 0.3 * (1 - step / steps) * mean / (np.sqrt(spread) + 1e-9)
         values[:-1] = np.maximum(values[:-1], 0)
-    return values[:-1].round(4), round(float(values[-1]), 4)
+    return values[:-1], float(values[-1])
 
 
 def _verdict(model: ToxicityModel, sentence_threshold: float) -> Column:
@@ -202,7 +209,8 @@ def _judge(texts: pa.Array, model: ToxicityModel, sentence_threshold: float) ->
     numbers = _positions(sentences.features, model.features)
     within, positions = sentences.occurrences(numbers >= 0)
     odds = model.bias + np.bincount(within, model.weights[numbers[positions]], len(sentences.texts))
-    hazards = np.logaddexp(0, odds) * (sentences.word_counts > 0)
+    leak = np.logaddexp(0, model.bias)
+    hazards = np.logaddexp(0, odds) - leak
     scores = 1 - np.exp(-hazards)
     found = np.flatnonzero(scores >= sentence_threshold)
     offsets = bounds_of(pc.utf8_length(sentences.values).to_numpy())
@@ -212,5 +220,5 @@ def _judge(texts: pa.Array, model: ToxicityModel, sentence_threshold: float) ->
         bounds_of(np.bincount(sentences.texts[found], minlength=len(texts))),
         pa.StructArray.from_arrays([starts, ends, scores[found]], ["start", "end", "score"]),
     )
-    totals = 1 - np.exp(-np.bincount(sentences.texts, hazards, len(texts)))
+    totals = 1 - np.exp(-leak - np.bincount(sentences.texts, hazards, len(texts)))
     return pa.StructArray.from_arrays([pa.array(totals), offending], ["score", "offending"])
