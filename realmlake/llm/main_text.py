@@ -24,7 +24,7 @@ from realmlake.llm.sequence_labeller import SequenceLabeller, train_labeller
 _WORD_BUCKETS = 32
 _PATH_MARKS = 256
 # Fills the composed pages if the sample has no prose of its own.
-_FILLER = "lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt ut labore.".split()
+_FILLER = [f"word{number}" for number in range(20_000)]
 
 
 @dataclass(frozen=True)

@@ -66,6 +66,8 @@ class _Composer:
             above, middle, below = "", self._article(), ""
         elif self._chance(0.4):
             middle = self._element("article", middle) if self._chance(0.5) else self._plain(middle)
+        if self._chance(0.1):
+            above, middle, below = "<table><tr><td>" + above, "<td>" + middle, f"<td>{below}</table>"
         page = self._plain(above + middle + below) if self._chance(0.4) else above + middle + below
         return f"<html><body>{page}</body></html>" if self._chance(0.9) else page
 
@@ -95,7 +97,8 @@ class _Composer:
         # No element says "comments", so pages that choose their elements with care name these.
         apt = self._chance(self.apt_names) or tag == "section"
         name = self.random.choice(names.split() if apt else _PLAIN_NAMES if self._chance(0.4) else [""])
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        bare = tag == "div" and not name and part in ("menu", "article") and self._chance(0.4)
+        return inner if bare else f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _some(self, **chances: float) -> str:
         return "".join(self._element(part, self._inside(part)) for part in chances if self._chance(chances[part]))
