@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from realmlake.functions.columns import derive, derive_once, literal
 from realmlake.functions.numbers import span
-from realmlake.llm.corpus import KEY, keyed, matches_of, merge_spans, stored
+from realmlake.llm.corpus import KEY, keyed, matches_of, merge_spans
 from realmlake.plans.lookups import measured_lookup
 
 WINDOW_WORDS = 10
@@ -45,7 +45,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` hits no word."""
-    contaminated = stored(_shared_spans(documents, benchmark, window).select(*KEY).distinct())
+    contaminated = measured_lookup(_shared_spans(documents, benchmark, window).select(*KEY).distinct())
     return keyed(documents, "struct(*) AS document").join(contaminated, KEY, "left_anti").select("document.*")
 
 
