@@ -3,17 +3,22 @@
 ``from_json`` would turn the number 5 into the text '5', so documents are parsed into variants and checked by type.
 """
 
+from pyspark.sql import SparkSession
+
 from realmlake.functions.times import parse_iso
 
 
 def parse_object(text: str) -> str:
     """The text as a variant if it is exactly one complete JSON object, else null.
 
-    The parser ignores whatever follows the first value; nesting the text in a document makes it read to the end.
+    The parser ignores whatever follows the first value, so the text is put into a list together with its own hash,
+    which it cannot forge. Of repeated members the last counts; Spark allows them only by a setting, made here.
     """
-    trimmed = rf"btrim({text}, ' \t\r\n')"
-    parsed = f"""try_variant_get(try_parse_json(concat('[{{"text":', {text}, '}}]')), '$[0].text')"""
-    return f"if(startswith({trimmed}, '{{') AND endswith({trimmed}, '}}'), {parsed}, NULL)"
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = f"""try_cast(try_parse_json(concat('[', {text}, ',"', md5({text}), '"]')) AS array<variant>)"""
+    whole = f"size(parsed) = 2 AND try_cast(parsed[1] AS string) = md5({text})"
+    parsed = f"transform(array({listed}), parsed -> if({whole}, parsed[0], NULL))[0]"
+    return rf"if(startswith(btrim({text}, ' \t\r\n'), '{{'), {parsed}, NULL)"
 
 
 def member(document: str, name: str, sql_type: str = "variant") -> str:
@@ -62,3 +67,13 @@ def texts_member(document: str, name: str) -> str:
 def reference_to(key: str) -> str:
     """A value that ``to_json`` writes as ``{"$ref": key}``, or null without a key."""
     return f"if({key} IS NULL, NULL, named_struct('$ref', {key}))"
+
+
+def json_object(members: str) -> str:
+    """The JSON text of an object, from names and values in turn. Null members are written too."""
+    return f"to_json(named_struct({members}), map('ignoreNullFields', 'false'))"
+
+
+def opening_of(members: str, last_list: str) -> str:
+    """Like ``json_object``, but ending inside a last member, a list, which ``]}`` will close."""
+    return f"""regexp_replace({json_object(members)}, r'[}}]\\z', ',"{last_list}":[')"""

@@ -36,6 +36,8 @@ def test_literals_come_back_unchanged(evaluate, values):
 def test_only_one_complete_object_is_json(evaluate):
     good = ["{}", ' {"a": [1, {"b": "}"}]}\r\n']
     bad = ["", "null", "[]", '[{"a": 1}]', '{"a": {"b": 1}', '{"a": 1} x', '{"a": 1}}', "{},{}", "{'a': 1}", None]
+    good += ['{"a": 1, "a": {"b": 1, "b": 2}}']
+    bad += ['{"a": 1},"x":{}', '{"a": 1}}] junk }', '{"a": 1},"x"] {}', '{"a": 1}]']
     parsed = evaluate(*(f"{json_values.parse_object(f'string({literal(text)})')} IS NOT NULL" for text in good + bad))
     assert parsed == [True] * len(good) + [False] * len(bad)
 
