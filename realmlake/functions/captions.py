@@ -53,7 +53,18 @@ def content_hash(neutral: str, translation_map: str) -> str:
     return f"left(sha2(concat(concat_ws(chr(0), {neutral}, {entry_texts(translation_map)}), chr(0)), 256), 8)"
 
 
+def stored_form(neutral: str, pieces: str) -> str:
+    """A neutral text and its entries as one caption; null if they cannot be read back from any.
+
+    A bar at the end of a text would merge with a separator after it, so such an entry is put last.
+    """
+    barred = f"filter({pieces}, entry -> endswith(entry, '|'))"
+    joined = f"concat_ws('||', {neutral}, filter({pieces}, entry -> NOT endswith(entry, '|')), {barred})"
+    return f"if(size({barred}) > 1 OR endswith({neutral}, '|') AND size({pieces}) > 0, NULL, {joined})"
+
+
 def with_metadata(caption: str, code: str, value: str) -> str:
-    """The caption with one metadata entry set, and everything else exactly as it was."""
-    others = f"filter({_pieces(caption)}, (piece, i) -> i = 0 OR NOT startswith(lower(piece), '{code}='))"
-    return f"concat_ws('||', {others}, concat('{code}=', {value}))"
+    """The caption with one metadata entry set, and all texts as they were. One that can take no entry is unchanged."""
+    others = f"filter({_pieces(caption)}, (piece, i) -> i > 0 AND NOT startswith(lower(piece), '{code}='))"
+    extended = stored_form(f"{_pieces(caption)}[0]", f"array_append({others}, concat('{code}=', {value}))")
+    return f"coalesce({extended}, {caption})"

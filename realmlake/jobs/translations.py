@@ -37,6 +37,7 @@ def caption_source_linking(spark: SparkSession, tables: str, output: str | None
 def caption_change_review(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """List how each stored caption differs from its source. Writes the ``changes`` and the ``unresolved_sources``."""
     compared = captions.compare_with_sources(spread(read_table(spark, tables, "captions")))
+    compared = checkpoint(captions.differing(compared))
     changes, _ = Output(spark, output).publish_all(
         changes=captions.list_changes(compared), unresolved_sources=captions.unresolved_sources(compared)
     )

@@ -14,6 +14,7 @@ from realmlake.functions.captions import (
     entry_texts,
     metadata,
     neutral_text,
+    stored_form,
     translations,
     with_metadata,
 )
@@ -129,15 +130,21 @@ def compare_with_sources(captions: DataFrame) -> DataFrame:
     return derive(paired, changes=f"filter(concat(array({neutral}), {languages}), c -> {differs})")
 
 
+def differing(compared: DataFrame) -> DataFrame:
+    """The captions of ``compare_with_sources`` that have changes or no source, without their texts."""
+    narrow = derive_once(compared, found="changes", resolved="source IS NOT NULL")
+    return narrow.where("size(found) > 0 OR NOT resolved").select("caption_id", *_SOURCE_KEY, "found", "resolved")
+
+
 def list_changes(compared: DataFrame) -> DataFrame:
-    """One row per caption of ``compare_with_sources`` and language that differs."""
-    changes = compared.selectExpr("caption_id", "inline(changes)")
+    """One row per caption of ``differing`` and language that differs."""
+    changes = compared.selectExpr("caption_id", "inline(found)")
     return derive(changes, current_text="nullif(current_text, '')", source_text="nullif(source_text, '')")
 
 
 def unresolved_sources(compared: DataFrame) -> DataFrame:
-    """The source keys that stored captions name but no shipped caption has."""
-    return summarize(compared.where("source IS NULL"), _SOURCE_KEY, captions="count(*)")
+    """The source keys that ``differing`` captions name but no shipped caption has."""
+    return summarize(compared.where("NOT resolved"), _SOURCE_KEY, captions="count(*)")
 
 
 def apply_changes(compared: DataFrame, selected: DataFrame | None = None) -> DataFrame:
@@ -162,7 +169,8 @@ def apply_changes(compared: DataFrame, selected: DataFrame | None = None) -> Dat
     other_metadata = entry_texts(
         f"map_filter(entries, (code, text) -> startswith(code, '@') AND code != '{STAMP_CODE}')"
     )
-    stored_form = f"concat_ws('||', neutral, translations, {other_metadata}, concat('{STAMP_CODE}=', stamp))"
+    stamp_entry = f"array_compact(array(concat('{STAMP_CODE}=', stamp)))"
+    rows = derive(rows, pieces=f"concat(translations, {other_metadata}, {stamp_entry})")
     return rows.selectExpr(
         "caption_id",
         "neutral AS neutral_text",
@@ -170,7 +178,7 @@ def apply_changes(compared: DataFrame, selected: DataFrame | None = None) -> Dat
         "stamp",
         "size(taken) AS applied",
         "size(filter(changes, c -> c.change = 'customized')) AS kept",
-        f"if(size(taken) = 0 AND stamp <=> old_stamp, NULL, {stored_form}) AS caption",
+        f"if(size(taken) = 0 AND stamp <=> old_stamp, NULL, {stored_form('neutral', 'pieces')}) AS caption",
     )
 
 

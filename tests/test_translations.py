@@ -45,3 +45,13 @@ def test_only_selected_changes_are_applied_and_never_customized_ones(spark, fold
     synced = f"{SOURCE['caption']}||@stamp={stamp_of('Axe', {'de': 'Axt', 'fr': 'Hache'})}"
     merged = column(read_result(spark, f"{tmp_path}/captions"), "caption", "caption_id")
     assert merged == [SOURCE["caption"], synced, "Axe||de=Beil||fr=Hache||@src=axe", stored[2]]
+
+
+def test_a_caption_that_ends_in_a_bar_is_linked_once_and_keeps_its_text(spark, frame):
+    table = frame("captions", [{"caption": "Axe||de=Beil|"}, {"shipped": True, "caption": "Axe||fr=Hache||@src=axe"}])
+    linked = captions.with_source_keys(table, captions.link_sources(table))
+    assert column(linked, "caption", "caption_id")[0] == "Axe||@src=axe||de=Beil|"
+    linked = spark.createDataFrame(linked.toArrow())
+    assert captions.link_sources(linked).isEmpty()
+    applied = captions.apply_changes(captions.compare_with_sources(linked))
+    assert_rows(applied, [("Axe||fr=Hache||@src=axe||de=Beil|",)], "caption")
