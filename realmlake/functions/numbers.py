@@ -28,7 +28,8 @@ def tiered(value: str, tiers: Mapping[int, str | int], below: str | int = "NULL"
     """The result of the highest threshold that the value reaches, else ``below``."""
     if not tiers:
         return str(below)
-    branches = " ".join(f"WHEN {value} >= {int(start)} THEN {tiers[start]}" for start in sorted(tiers, reverse=True))
+    starts = sorted(tiers, key=int, reverse=True)
+    branches = " ".join(f"WHEN {value} >= {int(start)} THEN {tiers[start]}" for start in starts)
     return f"CASE {branches} ELSE {below} END"
 
 
@@ -47,14 +48,16 @@ def whole_part(value: str) -> str:
     return f"try_cast(round({value}, 6) AS bigint)"
 
 
-def with_count_below(rows: DataFrame, name: str, ascending: str, value: str, longest: int) -> DataFrame:
-    """Add the number of entries of a sorted array that are less than the value.
+def with_count_below(
+    rows: DataFrame, name: str, ascending: str, value: str, longest: int, or_equal: bool = False
+) -> DataFrame:
+    """Add the number of entries of a sorted array that are less than the value, ``or_equal`` to it.
 
     This is a binary search, unrolled into one projection per halving of the ``longest`` array length, so that it
     stays inside generated code. A null array has no entries.
     """
-    rows = derive(rows, **{name: "0"})
+    rows, below = derive(rows, **{name: "0"}), "<=" if or_equal else "<"
     for bit in reversed(range(longest.bit_length())):
         probe = f"{name} + {1 << bit}"
-        rows = derive(rows, **{name: f"if(try_element_at({ascending}, {probe}) < {value}, {probe}, {name})"})
+        rows = derive(rows, **{name: f"if(try_element_at({ascending}, {probe}) {below} {value}, {probe}, {name})"})
     return rows

@@ -5,23 +5,24 @@ The bands of a hot group (see ``ordered``) run in parallel, once the state with
 """
 
 import json
+import pickle
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import count, islice, pairwise
+from itertools import batched, groupby, islice, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StringType, StructField, StructType
 
 from realmlake.plans.ordered import BAND, IN_HOT_GROUP, Ordered
 from realmlake.plans.scratch import scratch_table
 
-# The passes in which ``_settle_bands`` guesses afresh. They thin out, as each may well be in vain.
-_GUESSING_PASSES = {4**power for power in range(1, 8)}
+_BLOCK_ROWS = 512
 
 Band = tuple
 States = dict[Band, str]
@@ -143,46 +144,103 @@ def _rerun(hot: Ordered, rule: Rule, bands: Collection[Band], entering: States)
 
 
 def _chain_digests(hot: Ordered, rule: Rule) -> States:
-    """Find the state with which each band begins from the bands' summaries, running only bands that need it."""
+    """Find the state with which each band begins from the bands' summaries, as far as these can tell."""
     summaries = _leaving_states(hot, replace(rule, step=rule.digest.step), {})
-    before, entering, leaving = _predecessors(summaries), {}, {}
-    while True:
-        undecided = []
-        for band, earlier in before.items():
-            if earlier not in leaving and (earlier in entering or earlier not in before):
-                state = rule.digest.apply(json.loads(summaries[earlier]), json.loads(entering.get(earlier, "null")))
-                if state is NotImplemented:
-                    undecided.append(earlier)
-                else:
-                    leaving[earlier] = json.dumps(state)
-            if earlier in leaving:
-                entering[band] = leaving[earlier]
-        if not undecided:
-            return entering
-        leaving.update(_rerun(hot, rule, undecided, entering))
+    before, entering, undecided = _predecessors(summaries), {}, {}
+    for band, earlier in before.items():
+        if earlier in entering or earlier not in before:
+            state = rule.digest.apply(json.loads(summaries[earlier]), json.loads(entering.get(earlier, "null")))
+            if state is NotImplemented:
+                undecided[earlier] = entering.get(earlier, "null")
+            else:
+                entering[band] = json.dumps(state)
+    return entering | _relay(hot, rule, undecided)
 
 
 def _settle_bands(hot: Ordered, rule: Rule) -> States:
     """Find the state with which each band begins, by guessing and checking.
 
     All bands first run from the empty state, and then from the state in which the band before them ended. Most rules
-    forget their distant past, so these two passes agree and settle everything. Where they do not, the true state is
-    handed on band by band, in tasks of bounded size. Now and then all later bands try that state as a new guess, which
-    settles rules that have got stuck in one state, such as an account that is never freed.
+    forget their distant past, so these two passes agree and settle everything. If not, all later bands try the last
+    true state, which settles rules that have got stuck in one state, such as an account that is never freed.
     """
     leaving = _leaving_states(hot, rule, {})
     before = _predecessors(leaving)
-    entering, just_guessed = dict.fromkeys(before, "null"), True
-    for passes in count(1):
-        wanted = {band: leaving[earlier] for band, earlier in before.items() if entering[band] != leaving[earlier]}
-        if not wanted:
+    entering = dict.fromkeys(before, "null")
+
+    def corrections() -> States:
+        return {band: leaving[earlier] for band, earlier in before.items() if entering[band] != leaving[earlier]}
+
+    for stuck in (False, False, True):
+        if not (wanted := corrections()):
             return entering
-        if passes in _GUESSING_PASSES:
-            for band, earlier in before.items():
-                if earlier in wanted:
-                    wanted[band] = wanted[earlier]
-        elif not just_guessed:
-            wanted = {band: state for band, state in wanted.items() if before[band] not in wanted}
-        just_guessed = passes in _GUESSING_PASSES
+        for band, earlier in before.items():
+            if stuck and earlier in wanted:
+                wanted[band] = wanted[earlier]
         entering.update(wanted)
         leaving.update(_rerun(hot, rule, wanted, entering))
+    firsts = {band[:-1]: (band, state) for band, state in reversed(corrections().items())}
+    return entering | _relay(hot, rule, dict(firsts.values()))
+
+
+def _relay(hot: Ordered, rule: Rule, starts: States) -> States:
+    """The entering states of all bands after the given ones, for groups whose every band depends on the one before.
+
+    In parallel, each small block of rows is reduced to one row: a shortcut past the block, and its packed inputs. One
+    task per group then hands the state from block to block, and unpacks only those whose shortcut does not apply. That
+    takes the same few jobs however many bands there are.
+    """
+    if not starts:
+        return {}
+    keys, task_keys, first_bands = hot.keys, hot.task_keys, {band[:-1]: band for band in starts}
+    key_fields = [hot.banded.schema[key] for key in task_keys]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        inputs = [f"_input_{i}" for i in range(len(rule.inputs))]
+        for band, rows in groupby(_rows(batches, task_keys, inputs), itemgetter(0)):
+            if band[:-1] in first_bands and band >= first_bands[band[:-1]]:
+                guess = None
+                for number, block in enumerate(batched(map(itemgetter(1), rows), _BLOCK_ROWS)):
+                    if rule.digest:
+                        shortcut = _after(rule.digest.step, None, block)
+                    else:
+                        shortcut = json.dumps(guess), (guess := _after(rule.step, guess, block))
+                    yield *band, number, json.dumps(shortcut), pickle.dumps(block)
+
+    def hand_on(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        state = None
+        for band, (number, shortcut, block) in _rows(batches, task_keys, ["_number", "_shortcut", "_block"]):
+            if number == 0:
+                state = json.loads(starts[band]) if band in starts else state
+                yield *band, json.dumps(state)
+            if rule.digest:
+                skipped = rule.digest.apply(json.loads(shortcut), state)
+            else:
+                guessed, reached = json.loads(shortcut)
+                skipped = reached if guessed == json.dumps(state) else NotImplemented
+            state = _after(rule.step, state, pickle.loads(block)) if skipped is NotImplemented else skipped
+
+    blocks = _map_rows(_sorted_inputs(hot, rule), pack, key_fields, "_number int, _shortcut string, _block binary")
+    blocks = blocks.repartition(*keys).sortWithinPartitions(*task_keys, "_number")
+    return {row[:-1]: row[-1] for row in _map_rows(blocks, hand_on, key_fields, "_state string").collect()}
+
+
+def _after(step: Callable, state: object, rows: Iterable[tuple]) -> object:
+    for values in rows:
+        state, _ = step(state, *values)
+    return state
+
+
+def _rows(batches: Iterator[pa.RecordBatch], keys: Sequence[str], others: Sequence[str]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(zip(*(_values(batch[name]) for name in names)) for names in (keys, others)))
+
+
+def _map_rows(rows: DataFrame, tuples_of: Callable, key_fields: list[StructField], others: str) -> DataFrame:
+    schema = StructType(key_fields + StructType.fromDDL(others).fields)
+    arrow_schema = to_arrow_schema(schema)
+
+    def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(list(zip(*some)), arrow_schema) for some in batched(tuples_of(batches), 1000))
+
+    return rows.mapInArrow(batches_of, schema)

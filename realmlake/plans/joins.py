@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from realmlake import settings
 from realmlake.functions.columns import derive, summarize
-from realmlake.functions.numbers import span
-from realmlake.plans.lookups import broadcast_if_small, measured_lookup, rule_array
+from realmlake.functions.numbers import span, with_count_below
+from realmlake.plans.lookups import measured_lookup
 
 _SAMPLES_PER_SALT = 16
 _SEED = 7
@@ -90,10 +90,14 @@ def weighted_join(
 def tier_join(facts: DataFrame, tiers: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of the tier with the greatest ``threshold`` that the value reaches, or nulls without one."""
     columns = ["threshold", *(column for column in tiers.columns if column not in (*by, "threshold"))]
-    if by:
-        ladders = summarize(tiers, by, _tiers=f"sort_array(collect_list(struct({', '.join(columns)})))")
-        with_tiers = facts.join(broadcast_if_small(ladders), list(by), "left")
-    else:
-        with_tiers = facts.withColumn("_tiers", rule_array(tiers.select(*columns)))
-    reached = derive(with_tiers, _tier=f"try_element_at(filter(_tiers, tier -> tier.threshold <= {value}), -1)")
-    return reached.select(*facts.columns, "_tier.*")
+    # Without keys, all facts share one ladder. This key is always 0, yet keeps the join an equi-join.
+    keys, shared = [*by, "_shared"], "pmod(hash({}), 1)"
+    ladders = summarize(
+        derive(tiers.where("threshold IS NOT NULL"), _shared=shared.format("threshold")),
+        keys,
+        _tiers=f"sort_array(collect_list(struct({', '.join(columns)})))",
+    )
+    ladders = measured_lookup(derive(ladders, _thresholds="_tiers.threshold"))
+    with_tiers = derive(facts, _shared=shared.format(value)).join(ladders, keys, "left")
+    reached = with_count_below(with_tiers, "_reached", "_thresholds", value, tiers.count(), or_equal=True)
+    return derive(reached, _tier="get(_tiers, _reached - 1)").select(*facts.columns, "_tier.*")

@@ -1,13 +1,14 @@
 """Bring small tables to the rows that need them, always behind a check of their size."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from realmlake import settings
-from realmlake.functions.columns import literal
+from realmlake.functions.columns import derive, listed, summarize
 from realmlake.plans.scratch import scratch_table
 from realmlake.plans.sizes import input_bytes
 
@@ -18,8 +19,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     Spark's own estimate is too high after joins and would first shuffle the large side. Lookups beyond the limit, or
     of unknown size, stay unmarked and get a shuffle join whose hot keys adaptive execution splits.
     """
-    limit = settings.BROADCAST_BYTES.of(lookup.sparkSession)
-    return F.broadcast(lookup) if input_bytes(lookup) <= limit else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    return input_bytes(lookup) <= settings.BROADCAST_BYTES.of(lookup.sparkSession)
 
 
 def measured_lookup(lookup: DataFrame) -> DataFrame:
@@ -33,13 +37,27 @@ def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFram
     return rows.where(F.col(column).between(lowest, highest))
 
 
-def _rule_texts(rules: DataFrame) -> list[str]:
-    limit = settings.RULE_ROWS.of(rules.sparkSession)
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur among the others. While those are few, the rows are not shuffled."""
+    return rows.join(measured_lookup(others.select(*keys).distinct()), list(keys), "left_semi").select(*rows.columns)
+
+
+def _first_texts(rules: DataFrame, limit: int) -> list[str] | None:
+    """The rows as JSON, or None if there are more than the limit."""
     texts = rules.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false')) AS rule")
     found = texts.orderBy("rule").limit(limit + 1).collect()
-    if len(found) > limit:
+    return None if len(found) > limit else [row.rule for row in found]
+
+
+def _rule_texts(rules: DataFrame) -> list[str]:
+    limit = settings.RULE_ROWS.of(rules.sparkSession)
+    if (texts := _first_texts(rules, limit)) is None:
         raise ValueError(f"the rule table has over {limit} rows; raise {settings.RULE_ROWS.key} if that is intended")
-    return [row.rule for row in found]
+    return texts
+
+
+def _constant(texts: list[str], rules: DataFrame) -> Column:
+    return F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(rules.schema))
 
 
 def collect_rules(rules: DataFrame) -> list[dict]:
@@ -49,10 +67,21 @@ def collect_rules(rules: DataFrame) -> list[dict]:
 
 def rule_array(rules: DataFrame) -> Column:
     """A rule table as one constant array, sorted by its columns, for rules that every row has to go through."""
-    return F.sort_array(F.from_json(F.lit(f"[{','.join(_rule_texts(rules))}]"), ArrayType(rules.schema)))
+    return F.sort_array(_constant(_rule_texts(rules), rules))
+
 
+def look_up_each(rows: DataFrame, keys: str, lookup: DataFrame, name: str) -> DataFrame:
+    """Add the list ``name``: for each of a row's ``keys``, its value in a table of unique (key, value) rows, or null.
 
-def is_among(value: str, keys: DataFrame) -> str:
-    """Whether a non-null value is in a rule table of one column. Spark checks it against a hash set, without a join."""
-    values = [literal(key) for rule in collect_rules(keys.dropna()) for key in rule.values()]
-    return f"({value} IN ({', '.join(values)}))" if values else "false"
+    A short table is searched in place. A longer one, of any size, is joined to the distinct lists of keys.
+    """
+    entries = lookup.toDF("key", "value").dropna()
+    rows = derive(rows, _keys=listed(keys))
+    found = _first_texts(entries, settings.INLINE_ROWS.of(rows.sparkSession))
+    if found is not None:
+        in_place = rows.withColumn("_table", F.map_from_entries(_constant(found, entries)))
+        return derive(in_place, **{name: "transform(_keys, key -> _table[key])"}).drop("_keys", "_table")
+    places = rows.select("_keys").distinct().selectExpr("_keys", "posexplode(_keys) AS (place, key)")
+    values = places.join(broadcast_if_small(entries), "key", "left")
+    lists = summarize(values, ["_keys"], **{name: "sort_array(collect_list(struct(place, value))).value"})
+    return derive(rows.join(measured_lookup(lists), "_keys", "left"), **{name: listed(name)}).drop("_keys")

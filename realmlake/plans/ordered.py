@@ -68,6 +68,12 @@ def group_wide(aggregate: str, value: str) -> Scan:
     return Scan(value, window, f"{aggregate}({{value}})", window, "coalesce({across}, {within})")
 
 
+def highest_before(value: str) -> Scan:
+    """The highest value among the rows before; null on the first row."""
+    window = f"max({{value}}) OVER ({{forward}} {_BEFORE_HERE})"
+    return Scan(value, window, "max({value})", window, "greatest({within}, {across})")
+
+
 def previous(value: str) -> Scan:
     """A non-null value of the row before; null on the first row. Wrap a value that can be null in a struct."""
     window = "lag({value}) OVER ({forward})"

@@ -18,6 +18,8 @@ class Limit:
 BAND_ROWS = Limit("spark.realmlake.bandRows", 100_000)
 # The most bytes of input files that a broadcast lookup table may be built from.
 BROADCAST_BYTES = Limit("spark.realmlake.broadcastBytes", 16 * 1024 * 1024)
+# The most rows of a lookup table that is searched in place rather than joined.
+INLINE_ROWS = Limit("spark.realmlake.inlineRows", 256)
 # The most rows of a rule table that may be compiled into a plan.
 RULE_ROWS = Limit("spark.realmlake.ruleRows", 100_000)
 # The number of join partners per key from which a many-to-many join is salted.

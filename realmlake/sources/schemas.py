@@ -89,6 +89,12 @@ SCHEMAS = {
             client_version int, layout {_LAYOUT},
             records struct<count_at int, start_at int, width int, tailed boolean, layout {_LAYOUT}>>,
         hook_def struct<map_key string, min_level int, max_level int, op string, operand bigint>""",
+    "config_updates": """
+        update_id bigint, install_id bigint, update_key string, update_version int, update_name string,
+        installed_at timestamp""",
+    "item_tariffs": """
+        item_key string, category string, base_value bigint, level_values array<bigint>, per_piece boolean,
+        option_keys array<string>""",
 }
 
 # The tables that make up the game's database, as opposed to its logs, messages, files and configuration.

@@ -63,6 +63,8 @@ REQUIRED = {
     "backup_entries": {"archive_name": "backup.zip", "entry_name": "Account_1.json", "body": ""},
     "captions": {"install_id": 1, "shipped": False, "owner_key": "owner", "owner_type": "item", "prop": "name"},
     "game_config": {"kind": "item"},
+    "config_updates": {"install_id": 1},
+    "item_tariffs": {},
 }
 
 # Limits so low that a few dozen rows take the plans meant for hot keys and large catalogs.
@@ -70,6 +72,7 @@ TIGHT_LIMITS = {
     settings.BAND_ROWS.key: 4,
     settings.BROADCAST_BYTES.key: 0,
     settings.CROWD_ROWS.key: 1,
+    settings.INLINE_ROWS.key: 2,
 }
 
 
