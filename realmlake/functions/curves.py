@@ -1,18 +1,32 @@
 """Experience curves: how much experience each level starts at."""
 
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from realmlake.functions.formulas import formula_sql
+
 MAX_LEVEL = 400
-MAX_MASTER_LEVEL = 200
 
 
-def level_start(level: int) -> int:
-    steep = 1000 * (level - 247) * (level - 256) ** 2 if level >= 256 else 0
-    return 10 * (level + 8) * (level - 1) ** 2 + steep
+@dataclass(frozen=True)
+class Curve:
+    """A formula of ``level``, as in ``formulas``, and the top level. Levels count from 1, master levels from 0."""
 
+    formula: str
+    top_level: int
 
-def master_level_start(level: int) -> int:
-    return 505 * level**3 + 228_045 * level**2 + 35_278_500 * level
+    def starts(self, spark: SparkSession, first_level: int) -> list[int]:
+        """The formula's truncated values, indexed by level. Levels before the first start at 0."""
+        value = formula_sql(self.formula, "level")
+        if value is None or self.top_level < first_level:
+            raise ValueError(f"unreadable experience curve: {self}")
+        levels = f"sequence({first_level}, {int(self.top_level)})"
+        starts = spark.sql(f"SELECT transform({levels}, level -> try_cast({value} AS bigint))").first()[0]
+        if None in starts:
+            raise ValueError(f"{self.formula} has no value at level {first_level + starts.index(None)}")
+        return [0] * first_level + starts
 
 
-# Both are indexed by level.
-LEVEL_STARTS = (0, *map(level_start, range(1, MAX_LEVEL + 1)))
-MASTER_LEVEL_STARTS = tuple(map(master_level_start, range(MAX_MASTER_LEVEL + 1)))
+CURVE = Curve("10*(level+8)*(level-1)^2 + if(level < 256, 0, 1000*(level-247)*(level-256)^2)", MAX_LEVEL)
+MASTER_CURVE = Curve("505*level^3 + 228045*level^2 + 35278500*level", 200)

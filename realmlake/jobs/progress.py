@@ -1,19 +1,30 @@
 """Experience, levels, quests and skills."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from realmlake.operators import hooks, parties, progression, quests, skills
+from realmlake.functions.curves import CURVE, MASTER_CURVE, MAX_LEVEL, Curve
+from realmlake.operators import hooks, parties, progression, quests, settlement, skills
+from realmlake.plans.scratch import scratch_table
 from realmlake.plans.sizes import spread
 from realmlake.sources.activity import distinct_events
 from realmlake.sources.results import Output
 from realmlake.sources.tables import read_table, read_tables
 
+# The steeper and shorter curves that a migration tries unless it is given others.
+PROPOSED_CURVE = Curve(
+    "if(level < 200, 12*(level+8)*(level-1)^2, 12*(level+8)*(level-1)^2 + 500*(level-190)*(level-200)^2)", 380
+)
+PROPOSED_MASTER_CURVE = Curve("600*level^3 + 200000*level^2 + 30000000.5*level", 150)
 
-def party_experience_shares(spark: SparkSession, tables: str, server_rate: float = 1.0) -> DataFrame:
+
+def party_experience_shares(
+    spark: SparkSession, tables: str, server_rate: float = 1.0, master_rate: float | None = None
+) -> DataFrame:
     """Divide the experience of every party kill among the members by level."""
-    return parties.share_experience(*read_tables(spark, tables, "activity_log", "game_config"), server_rate)
+    activity, config = read_tables(spark, tables, "activity_log", "game_config")
+    return parties.share_experience(activity, config, server_rate, master_rate)
 
 
 def experience_rule_hooks(spark: SparkSession, tables: str, extra_hooks: Sequence[hooks.Hook] = ()) -> DataFrame:
@@ -21,34 +32,84 @@ def experience_rule_hooks(spark: SparkSession, tables: str, extra_hooks: Sequenc
     activity, config = read_tables(spark, tables, "activity_log", "game_config")
     visible = ("amount", "map_key", "char_level", "config_key AS monster_key", "character_id", "server_id")
     gains = distinct_events(activity, "kind = 'kill' AND amount IS NOT NULL", *visible)
-    return hooks.apply_hooks(gains, "amount", [*hooks.configured_hooks(config), *extra_hooks]).selectExpr(
+    return hooks.apply_hooks(gains, "amount", config, extra_hooks).selectExpr(
         "event_id", "if(vetoed_by IS NULL, bigint(value), 0) AS experience", "vetoed_by", "hooks_applied"
     )
 
 
-def level_progress(spark: SparkSession, tables: str) -> DataFrame:
+def level_progress(spark: SparkSession, tables: str, curve: Curve = CURVE) -> DataFrame:
     """Replay experience gains to find when each character reached each level."""
-    return progression.level_ups(*read_tables(spark, tables, "activity_log", "player_characters"))
+    return progression.level_ups(*read_tables(spark, tables, "activity_log", "player_characters"), curve)
 
 
-def capped_level_progress(spark: SparkSession, tables: str) -> DataFrame:
+def capped_level_progress(spark: SparkSession, tables: str, curve: Curve = CURVE) -> DataFrame:
     """Replay experience gains without carry-over, to see what that server setting would cost each character."""
-    return progression.capped_progress(*read_tables(spark, tables, "activity_log", "player_characters"))
+    return progression.capped_progress(*read_tables(spark, tables, "activity_log", "player_characters"), curve)
 
 
-def master_level_progress(spark: SparkSession, tables: str) -> DataFrame:
+def master_level_progress(
+    spark: SparkSession, tables: str, master_curve: Curve = MASTER_CURVE, top_level: int = MAX_LEVEL
+) -> DataFrame:
     """Replay master experience to find each master's level and what it lost at level-ups."""
-    return progression.master_progress(*read_tables(spark, tables, "activity_log", "player_characters", "game_config"))
-
-
-def reset_progress(spark: SparkSession, tables: str) -> DataFrame:
-    """Show every character the cost and the points of its next prestige reset."""
-    return progression.reset_progress(read_table(spark, tables, "player_characters"))
-
-
-def death_penalties(spark: SparkSession, tables: str) -> DataFrame:
-    """Compute the experience and money that each death to a monster costs."""
-    return progression.death_penalties(read_table(spark, tables, "activity_log"))
+    inputs = read_tables(spark, tables, "activity_log", "player_characters", "game_config")
+    return progression.master_progress(*inputs, master_curve, top_level)
+
+
+def experience_settlement(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    rate: float = 2.0,
+    master_rate: float = 0.5,
+    curve: Curve = CURVE,
+    master_curve: Curve = MASTER_CURVE,
+) -> DataFrame:
+    """Book all solo and party experience at the server's rates. Writes ``characters``, the table with the new levels.
+
+    Each run books the log onto the stored characters anew, so a rerun counts no gain twice.
+    """
+    activity, characters, config = read_tables(spark, tables, "activity_log", "player_characters", "game_config")
+    settled = scratch_table(
+        settlement.settle_experience(activity, characters, config, rate, master_rate, curve, master_curve)
+    )
+    Output(spark, output).publish("characters", settlement.with_settled_levels(characters, settled))
+    return settled
+
+
+def experience_curve_migration(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    curve: Curve = PROPOSED_CURVE,
+    master_curve: Curve = PROPOSED_MASTER_CURVE,
+) -> DataFrame:
+    """Show where every character would stand on other experience curves. Writes their ``thresholds``."""
+    levels = Output(spark, output).publish("thresholds", progression.level_table(spark, curve, master_curve))
+    return progression.place_on_curves(read_table(spark, tables, "player_characters"), levels)
+
+
+def reset_progress(
+    spark: SparkSession,
+    tables: str,
+    points: Mapping[int, int] = progression.RESET_POINTS,
+    item_costs: Mapping[int, int] = progression.RESET_ITEMS,
+    base_money: int = 1,
+) -> DataFrame:
+    """Show every character the cost and the points of its next prestige reset, by tiers of the reset's number."""
+    return progression.reset_progress(read_table(spark, tables, "player_characters"), points, item_costs, base_money)
+
+
+def death_penalties(
+    spark: SparkSession,
+    tables: str,
+    curve: Curve = CURVE,
+    master_curve: Curve = MASTER_CURVE,
+    experience_loss: Mapping[int, Sequence[int]] = progression.EXPERIENCE_LOSS,
+    money_loss: Mapping[int, int] = progression.MONEY_LOSS,
+) -> DataFrame:
+    """Compute the experience and money that each death to a monster costs, by tiers of the level."""
+    activity = read_table(spark, tables, "activity_log")
+    return progression.death_penalties(activity, curve, master_curve, experience_loss, money_loss)
 
 
 def quest_kill_progress(spark: SparkSession, tables: str) -> DataFrame:

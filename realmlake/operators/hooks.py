@@ -5,19 +5,21 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from realmlake.functions.columns import derive, literal
+from realmlake.functions.columns import derive, derive_once, literal
 from realmlake.functions.numbers import percent_of
-from realmlake.plans.lookups import collect_rules
+from realmlake.plans.lookups import rule_array
 from realmlake.sources.catalog import definitions
 
 # What each configured operation makes of the value.
 OPERATIONS = {
-    "add": "value + {operand}",
-    "percent": percent_of("value", "{operand}"),
-    "cap": "least(value, {operand})",
+    "add": "chain.value + hook.operand",
+    "percent": percent_of("chain.value", "hook.operand"),
+    "cap": "least(chain.value, hook.operand)",
 }
-# The conditions that a configured hook can set.
-CONDITIONS = {"map_key": "map_key = {}", "min_level": "char_level >= {}", "max_level": "char_level <= {}"}
+
+_APPLIES = """chain.vetoed_by IS NULL AND (hook.map_key IS NULL OR map_key = hook.map_key)
+    AND (hook.min_level IS NULL OR char_level >= hook.min_level)
+    AND (hook.max_level IS NULL OR char_level <= hook.max_level)"""
 
 
 class Hook(NamedTuple):
@@ -28,27 +30,23 @@ class Hook(NamedTuple):
     result: str | None = None
 
 
-def configured_hooks(config: DataFrame) -> list[Hook]:
-    """The hooks of the game configuration, by number and then key. Those that cannot be carried out are skipped."""
-    rules = collect_rules(definitions(config, "hook").drop("caption"))
-    hooks = []
-    for rule in sorted(rules, key=lambda rule: (rule["config_no"] is None, rule["config_no"] or 0, rule["hook_key"])):
-        tests = [test.format(literal(rule[field])) for field, test in CONDITIONS.items() if rule[field] is not None]
-        condition = " AND ".join(tests) or "true"
-        if rule["op"] == "veto":
-            hooks.append(Hook(rule["hook_key"], condition))
-        elif rule["op"] in OPERATIONS and rule["operand"] is not None:
-            hooks.append(Hook(rule["hook_key"], condition, OPERATIONS[rule["op"]].format(operand=rule["operand"])))
-    return hooks
-
-
-def apply_hooks(rows: DataFrame, value: str, hooks: Sequence[Hook]) -> DataFrame:
-    """Pass a value through the hooks in order. Adds the final ``value``, ``vetoed_by`` and ``hooks_applied``.
+def apply_hooks(rows: DataFrame, value: str, config: DataFrame, extra_hooks: Sequence[Hook] = ()) -> DataFrame:
+    """Pass a value through the configured hooks, by number and key, and then through the extra ones.
 
-    A veto ends the chain. Each hook is a projection, so the whole chain runs in one generated stage.
+    Adds the final ``value``, ``vetoed_by`` and ``hooks_applied``. A veto ends the chain, and a hook that cannot be
+    carried out is skipped. The configured hooks are data to the plan, which so stays the same however many there are.
     """
-    rows = derive(rows, value=value, vetoed_by="string(NULL)", hooks_applied="0")
-    for name, condition, result in (Hook(*hook) for hook in hooks):
+    usable = definitions(config, "hook").where(f"op = 'veto' OR op IN {tuple(OPERATIONS)} AND operand IS NOT NULL")
+    hooks = usable.selectExpr(
+        "config_no IS NULL AS last", "config_no", "hook_key", "map_key", "min_level", "max_level", "op", "operand"
+    )
+    results = " ".join(f"WHEN '{name}' THEN {result}" for name, result in OPERATIONS.items())
+    applied = f"""struct(CASE hook.op {results} ELSE chain.value END AS value,
+        if(hook.op = 'veto', hook.hook_key, NULL) AS vetoed_by, chain.hooks_applied + 1 AS hooks_applied)"""
+    start = f"struct(bigint({value}) AS value, string(NULL) AS vetoed_by, 0 AS hooks_applied)"
+    chain = f"aggregate(_hooks, {start}, (chain, hook) -> if({_APPLIES}, {applied}, chain))"
+    rows = derive_once(rows.withColumn("_hooks", rule_array(hooks)), _chain=chain).select(*rows.columns, "_chain.*")
+    for name, condition, result in (Hook(*hook) for hook in extra_hooks):
         rows = derive(rows, _applies=f"vetoed_by IS NULL AND ({condition}) IS TRUE")
         if result is None:
             effect = {"vetoed_by": f"if(_applies, {literal(name)}, vetoed_by)"}

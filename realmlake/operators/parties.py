@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from realmlake.functions.columns import derive, summarize
+from realmlake.functions.columns import derive, literal, summarize
 from realmlake.functions.curves import MAX_LEVEL
 from realmlake.functions.numbers import span, whole_part
 from realmlake.operators.proximity import VIEW_RANGE, covered_cells
@@ -19,14 +19,28 @@ BONUS_PER_MEMBER = 1.05
 _MEMBER = ["group_id", "character_id"]
 
 
-def share_experience(activity: DataFrame, config: DataFrame, server_rate: float = 1.0) -> DataFrame:
-    """Divide the experience of each party kill among the members, in proportion to their levels.
+def share_experience(
+    activity: DataFrame, config: DataFrame, server_rate: float = 1.0, master_rate: float | None = None
+) -> DataFrame:
+    """The ``experience_claims`` at the server's rate. With a ``master_rate``, members at the top level get that one."""
+    rates = (literal(float(rate)) for rate in (server_rate if master_rate is None else master_rate, server_rate))
+    experience = claimed_experience(f"if(char_level = {MAX_LEVEL}, {', '.join(rates)})")
+    claims = experience_claims(activity, config)
+    return claims.selectExpr(*_MEMBER, "int(members) AS members", "pool", f"{experience} AS experience")
+
+
+def claimed_experience(server_rate: str) -> str:
+    """What a row of ``experience_claims`` is worth at a server rate."""
+    return whole_part(f"pool / party_level * level * {server_rate} * own_rate")
+
+
+def experience_claims(activity: DataFrame, config: DataFrame, top_level: int = MAX_LEVEL) -> DataFrame:
+    """Each member's claim on the experience of a party kill, in proportion to its level, with that kill's columns.
 
     Master levels count toward the party's total, but toward a member's own share only at the top level.
     """
-    kills = timed_events(
-        activity, "kind = 'kill' AND group_id IS NOT NULL AND amount IS NOT NULL", "group_id", "amount", "map_key"
-    )
+    condition = "kind = 'kill' AND group_id IS NOT NULL AND amount IS NOT NULL"
+    kills = timed_events(activity, condition, "group_id", "amount", "map_key", "config_key AS monster_key")
     kills = with_definition(first_per_key(kills, ["group_id"], EVENT_ORDER), config, "map", "exp_rate", how="left")
     shares = timed_events(
         activity,
@@ -36,15 +50,14 @@ def share_experience(activity: DataFrame, config: DataFrame, server_rate: float
         "bigint(char_level) + greatest(party.master_level, 0) AS total_level",
         "coalesce(party.exp_rate, 1) AS own_rate",
     )
-    members = in_order(first_per_key(shares, _MEMBER, EVENT_ORDER), ["group_id"], ["character_id"], sized_like=shares)
+    firsts = first_per_key(shares, _MEMBER, EVENT_ORDER).drop(*EVENT_ORDER)
+    members = in_order(firsts, ["group_id"], ["character_id"], sized_like=shares)
     members = members.scan(members=group_wide("sum", "1"), party_level=group_wide("sum", "total_level"))
-    pooled = derive(
-        members.join(kills.select("group_id", "amount", "exp_rate")).rows,
+    return derive(
+        members.join(kills).rows,
         pool=whole_part(f"double(amount) * members * pow({BONUS_PER_MEMBER}D, members - 1) * coalesce(exp_rate, 1)"),
-        level=f"if(char_level = {MAX_LEVEL}, total_level, char_level)",
+        level=f"if(char_level = {int(top_level)}, total_level, char_level)",
     )
-    experience = whole_part(f"pool / party_level * level * {float(server_rate)}D * own_rate")
-    return pooled.selectExpr(*_MEMBER, "int(members) AS members", "pool", f"{experience} AS experience")
 
 
 def apportion(groups: Ordered, name: str, amount: str, weight: str, among: str = "true") -> Ordered:

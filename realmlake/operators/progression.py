@@ -1,20 +1,14 @@
 """How characters advance and fall back: levels, master levels, prestige resets and death penalties."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from realmlake.functions.columns import derive, literal, summarize
-from realmlake.functions.curves import (
-    LEVEL_STARTS,
-    MASTER_LEVEL_STARTS,
-    MAX_LEVEL,
-    MAX_MASTER_LEVEL,
-    level_start,
-    master_level_start,
-)
+from realmlake.functions.curves import CURVE, MASTER_CURVE, MAX_LEVEL, Curve
 from realmlake.functions.numbers import INT32_MAX, percent_of, span, table_entry, tiered, with_count_below
 from realmlake.plans.folds import Digest, Rule, fold
+from realmlake.plans.joins import tier_join
 from realmlake.plans.ordered import running_sum
 from realmlake.sources.activity import distinct_events, timed_events, timeline
 from realmlake.sources.catalog import with_definition
@@ -33,34 +27,48 @@ MASTER_MONEY_LOSS = 4
 _SOLO_GAIN = "kind = 'kill' AND group_id IS NULL AND amount > 0"
 
 
-def level_ups(activity: DataFrame, characters: DataFrame) -> DataFrame:
-    """The gain with which each character reached each new level.
+def ordinary_starts(characters: DataFrame, top_level: int) -> DataFrame:
+    """The ``stored_level`` and ``stored_experience`` of the characters below the top level."""
+    rising = characters.where(f"char_level >= 1 AND char_level < {int(top_level)}")
+    return rising.selectExpr("character_id", "char_level AS stored_level", "experience AS stored_experience")
+
+
+def master_starts(characters: DataFrame, config: DataFrame, top_level: int) -> DataFrame:
+    """The same on the master track, for the characters of master classes at the top level."""
+    masters = with_definition(characters, config, "class", "master").where(f"master AND char_level = {int(top_level)}")
+    return masters.selectExpr(
+        "character_id", "coalesce(master_level, 0) AS stored_level", "master_experience AS stored_experience"
+    )
+
+
+def level_ups(activity: DataFrame, characters: DataFrame, curve: Curve = CURVE) -> DataFrame:
+    """The gain with which each character reached each new level of a rising curve.
 
     A level needs experience strictly above its start. Surplus carries over, so a running sum decides.
     """
-    starts = characters.where(
-        f"char_level >= 1 AND char_level < {MAX_LEVEL}"
-    ).select("character_id", "char_level", "experience")
+    starts = curve.starts(activity.sparkSession, 1)
     gains = timeline(timed_events(activity, _SOLO_GAIN, "character_id", "amount"), ["character_id"])
-    totals = gains.scan(gained=running_sum("cast(amount AS decimal(28, 0))")).join(starts).rows
-    beyond_top = LEVEL_STARTS[-1] + 1
+    totals = gains.scan(gained=running_sum("cast(amount AS decimal(28, 0))"))
+    totals, beyond_top = totals.join(ordinary_starts(characters, curve.top_level)).rows, starts[-1] + 1
     totals = derive(
         totals,
-        starts=literal(LEVEL_STARTS[1:]),
-        after=f"bigint(least(experience + gained, {beyond_top}))",
+        starts=literal(starts[1:]),
+        after=f"bigint(least(stored_experience + gained, {beyond_top}))",
         # Levels that the stored experience already covers are only granted with the first gain.
-        before=f"if(gained = amount, 0, bigint(least(experience + gained - amount, {beyond_top})))",
+        before=f"if(gained = amount, 0, bigint(least(stored_experience + gained - amount, {beyond_top})))",
     )
     for moment in ("before", "after"):
-        totals = with_count_below(totals, f"level_{moment}", "starts", moment, MAX_LEVEL)
-    reached = span("greatest(level_before, char_level) + 1", "level_after")
+        totals = with_count_below(totals, f"level_{moment}", "starts", moment, curve.top_level)
+    reached = span("greatest(level_before, stored_level) + 1", "level_after")
     return totals.selectExpr("character_id", f"explode({reached}) AS new_level", "event_id", "ts")
 
 
-def _progress_without_carry(
-    gains: DataFrame, starts: DataFrame, curve: Callable[[int], int], top_level: int
-) -> DataFrame:
+def progress_without_carry(gains: DataFrame, starts: DataFrame, level_starts: Sequence[int]) -> DataFrame:
     """Replay gains from ``stored_level`` and ``stored_experience``, where a level-up loses the rest of its gain."""
+    top_level = len(level_starts) - 1
+
+    def curve(level):
+        return level_starts[max(level, 0)]
 
     def gain(state, stored_level, stored_experience, amount):
         level, experience = state or (stored_level, stored_experience)
@@ -91,30 +99,31 @@ def _progress_without_carry(
     return totals.selectExpr("character_id", "gains", "final.*", "offered - final.experience AS lost_experience")
 
 
-def capped_progress(activity: DataFrame, characters: DataFrame) -> DataFrame:
+def capped_progress(activity: DataFrame, characters: DataFrame, curve: Curve = CURVE) -> DataFrame:
     """Where characters end up on a server that allows one level per gain and drops the surplus."""
     starts = characters.where("char_level >= 1").selectExpr(
         "character_id", "char_level AS stored_level", "experience AS stored_experience"
     )
     gains = timed_events(activity, _SOLO_GAIN, "character_id", "amount")
-    return _progress_without_carry(gains, starts, level_start, MAX_LEVEL).withColumnRenamed("level", "char_level")
+    progress = progress_without_carry(gains, starts, curve.starts(activity.sparkSession, 1))
+    return progress.withColumnRenamed("level", "char_level")
 
 
-def master_progress(activity: DataFrame, characters: DataFrame, config: DataFrame) -> DataFrame:
+def master_progress(
+    activity: DataFrame,
+    characters: DataFrame,
+    config: DataFrame,
+    master_curve: Curve = MASTER_CURVE,
+    top_level: int = MAX_LEVEL,
+) -> DataFrame:
     """Replay the master experience of top-level characters of master classes. A level-up loses its surplus."""
-    masters = (
-        with_definition(characters, config, "class", "master")
-        .where(f"master AND char_level = {MAX_LEVEL}")
-        .selectExpr(
-            "character_id", "coalesce(master_level, 0) AS stored_level", "master_experience AS stored_experience"
-        )
-    )
+    masters = master_starts(characters, config, top_level)
     kills = timed_events(activity, _SOLO_GAIN, "character_id", "amount", "config_key AS monster_key")
     kills = with_definition(kills, config, "monster", "monster_level").where(
         f"monster_level >= {MIN_MASTER_MONSTER_LEVEL}"
     )
     gains = kills.drop("monster_key", "monster_level")
-    progress = _progress_without_carry(gains, masters, master_level_start, MAX_MASTER_LEVEL)
+    progress = progress_without_carry(gains, masters, master_curve.starts(activity.sparkSession, 0))
     return progress.withColumnsRenamed({"level": "master_level", "experience": "master_experience"})
 
 
@@ -143,7 +152,13 @@ def reset_progress(
     )
 
 
-def death_penalties(activity: DataFrame) -> DataFrame:
+def death_penalties(
+    activity: DataFrame,
+    curve: Curve = CURVE,
+    master_curve: Curve = MASTER_CURVE,
+    experience_loss: Mapping[int, Sequence[int]] = EXPERIENCE_LOSS,
+    money_loss: Mapping[int, int] = MONEY_LOSS,
+) -> DataFrame:
     """The experience and money that each death to a monster costs outside matches. A death never costs a level."""
     deaths = distinct_events(
         activity,
@@ -157,15 +172,16 @@ def death_penalties(activity: DataFrame) -> DataFrame:
         "coalesce(death.money, 0) AS money",
         "coalesce(death.vault_money, 0) AS vault_money",
     )
-    by_level = tiered("level", {level: table_entry(losses, "outlaw") for level, losses in EXPERIENCE_LOSS.items()})
+    by_level = tiered("level", {level: table_entry(losses, "outlaw") for level, losses in experience_loss.items()})
+    spark = activity.sparkSession
     rated = derive(
         deaths,
-        curve=f"if(master, {literal(MASTER_LEVEL_STARTS)}, {literal(LEVEL_STARTS)})",
+        curve=f"if(master, {literal(master_curve.starts(spark, 0))}, {literal(curve.starts(spark, 1))})",
         thousandths=f"if(master, {table_entry(MASTER_EXPERIENCE_LOSS, 'outlaw')}, {by_level})",
-        percent=f"if(master, {MASTER_MONEY_LOSS}, {tiered('level', MONEY_LOSS, 0)})",
+        percent=f"if(master, {MASTER_MONEY_LOSS}, {tiered('level', money_loss, 0)})",
     )
     # The curves end at the top level, which therefore has no span to lose from.
-    share = f"coalesce((get(curve, least(level, {MAX_LEVEL}) + 1) - get(curve, level)) * thousandths div 1000, 0)"
+    share = "coalesce((get(curve, least(level, size(curve)) + 1) - get(curve, level)) * thousandths div 1000, 0)"
     return rated.selectExpr(
         "event_id",
         "character_id",
@@ -173,3 +189,39 @@ def death_penalties(activity: DataFrame) -> DataFrame:
         f"{percent_of('money', 'percent')} AS money_lost",
         f"{percent_of('vault_money', 'percent')} AS vault_lost",
     )
+
+
+def level_table(spark: SparkSession, curve: Curve, master_curve: Curve) -> DataFrame:
+    """The ``threshold`` of each ``level`` on the tracks ``normal`` and ``master``."""
+    tracks = f"'normal', {literal(curve.starts(spark, 1))}, 'master', {literal(master_curve.starts(spark, 0))}"
+    starts = spark.range(1).selectExpr(f"explode(map({tracks})) AS (track, starts)")
+    levels = starts.selectExpr("track", "posexplode(cast(starts AS array<bigint>)) AS (level, threshold)")
+    return levels.where("track = 'master' OR level > 0")
+
+
+def place_on_curves(characters: DataFrame, levels: DataFrame) -> DataFrame:
+    """Each character's highest level in a ``level_table`` that its experience reaches, on each of its tracks."""
+    standings = characters.selectExpr(
+        "character_id",
+        """stack(2, char_level IS NOT NULL, 'normal', char_level, experience,
+            master_level > 0 OR master_experience > 0, 'master', coalesce(master_level, 0), master_experience
+        ) AS (on_track, track, old_level, experience)""",
+    )
+    upward = "OVER (PARTITION BY track ORDER BY level)"
+    # The lowest level takes any experience. Should a curve dip, a level is passed as soon as a higher one is reached.
+    lowest_ahead = "min(threshold) OVER (PARTITION BY track ORDER BY level DESC)"
+    tiers = levels.selectExpr(
+        "track",
+        "level AS new_level",
+        "threshold AS start",
+        f"lead(threshold) {upward} AS next_start",
+        f"if(row_number() {upward} = 1, {-(2**63)}L, {lowest_ahead}) AS threshold",
+    )
+    return tier_join(standings.where("on_track"), tiers, "experience", by=["track"]).selectExpr(
+        "character_id",
+        "track",
+        "old_level",
+        "new_level",
+        "next_start - experience AS to_next",
+        "if(next_start IS NULL, experience - start, 0) AS surplus",
+    )

@@ -1,4 +1,6 @@
-from realmlake.functions.curves import level_start, master_level_start
+import pytest
+
+from realmlake.functions.curves import Curve
 from realmlake.jobs import progress
 from realmlake.operators import progression, quests
 from realmlake.operators.hooks import Hook
@@ -8,6 +10,14 @@ from tests.models.data import INT32_MAX, load
 from tests.support import assert_rows, column, definition, event
 
 
+def level_start(level: int) -> int:
+    return 10 * (level + 8) * (level - 1) ** 2 + 1000 * (level - 247) * max(level - 256, 0) ** 2
+
+
+def master_level_start(level: int) -> int:
+    return 505 * level**3 + 228_045 * level**2 + 35_278_500 * level
+
+
 def test_a_level_needs_more_than_its_threshold_and_the_top_is_final(frame):
     characters = frame("player_characters", [{"char_level": 1}, {"char_level": 398, "experience": level_start(400)}])
     gains = [event("kill", amount=amount) for amount in (level_start(2), 1, level_start(4) - level_start(2))]
@@ -87,3 +97,59 @@ def test_own_hooks_follow_the_configured_ones(spark, folder):
     )
     extra = [Hook("too_much", "value > 500"), Hook("double", "true", "2 * value")]
     assert_rows(progress.experience_rule_hooks(spark, tables, extra), [(1, 22, None, 3), (2, 0, "too_much", 3)])
+
+
+def test_a_server_can_bring_its_own_curves_and_tiers(spark, folder):
+    death = event("death", char_level=2, death={"by_monster": True, "experience": 299, "money": 100})
+    tables = folder(player_characters=[{"char_level": 1}], activity_log=[event("kill", amount=999), death])
+    curve = Curve("100 * level", 3)
+    assert column(progress.level_progress(spark, tables, curve), "new_level", "new_level") == [2, 3]
+    assert_rows(progress.capped_level_progress(spark, tables, curve), [(1, 1, 2, 200, 799)])
+    losses = {"experience_loss": {"1": [500]}, "money_loss": {"10": 9, "2": 7}}
+    assert_rows(progress.death_penalties(spark, tables, curve, **losses), [(2, 1, 50, 7, 0)])
+    assert_rows(progress.reset_progress(spark, tables, {1: 5}, {1: 6}), [(5, 6)], "points", "item_cost")
+
+
+def test_characters_are_placed_on_new_curves(spark, folder, tmp_path):
+    people = [{"char_level": 7, "experience": gained} for gained in (0, 200, 299, 350)]
+    tables = folder(player_characters=[*people, {"master_experience": 11}, {"master_level": 0}])
+    curves = Curve("100 * level", 3), Curve("if(level == 1, 50, 5.5 * level)", 3)
+    normal = [(1, 1, 200, 0), (2, 2, 100, 0), (3, 2, 1, 0), (4, 3, None, 50)]
+    expected = [(who, "normal", 7, *place) for who, *place in normal] + [(5, "master", 0, 2, 5, 0)]
+    assert_rows(progress.experience_curve_migration(spark, tables, str(tmp_path), *curves), expected)
+    assert read_result(spark, f"{tmp_path}/thresholds").count() == 7
+    for formula in ("raise_error('ran')", "1 / (level - 2)"):
+        with pytest.raises(ValueError, match="unreadable|no value at level 2"):
+            progress.experience_curve_migration(spark, tables, curve=Curve(formula, 3))
+
+
+def test_experience_is_settled_at_each_track_s_rate(spark, folder, tmp_path):
+    def kill(who, amount, monster="giant", **more):
+        return event("kill", character_id=who, amount=amount, config_key=monster, **more)
+
+    shares = [event("share", group_id=1, character_id=who, char_level=at, party={}) for who, at in ((1, 1), (3, 4))]
+    tables = folder(
+        game_config=[
+            definition("class", "class", master=True),
+            definition("monster", "giant", monster_level=95),
+            definition("map", "rich", exp_rate=1.5),
+            definition("hook", "bonus", map_key="rich", op="add", operand=1),
+        ],
+        player_characters=[{"char_level": 1}, {"char_level": 3}, {"char_level": 4}, {}],
+        activity_log=[kill(1, 33, "rat", map_key="rich"), kill(2, 999), kill(3, 999, "rat"), kill(3, 30), kill(4, 5)]
+        + [kill(9, 200, group_id=1), *shares, kill(3, 8), kill(1, -5)],
+    )
+    curves = {"curve": Curve("100 * level", 4), "master_curve": Curve("100 * level", 9)}
+    expected = [(1, "normal", 100, 168, 1, 2, 268), (2, "normal", 1998, 0, 3, 4, 400)]
+    expected.append((3, "master", 19, 168, 0, 1, 104))
+    for _ in range(2):
+        assert_rows(progress.experience_settlement(spark, tables, str(tmp_path), **curves), expected)
+    saved = [(2, 268, None, 0), (4, 400, None, 0), (4, 0, 1, 104), (None, 0, None, 0)]
+    standing = ("char_level", "experience", "master_level", "master_experience")
+    assert_rows(read_result(spark, f"{tmp_path}/characters"), saved, *standing)
+
+
+def test_a_thousand_hooks_are_no_more_plan_than_one(spark, folder):
+    config = [definition("hook", f"h{number}", number, op="add", operand=1) for number in range(1000)]
+    hooked = progress.experience_rule_hooks(spark, folder(game_config=config, activity_log=[event("kill", amount=5)]))
+    assert_rows(hooked, [(1, 1005, None, 1000)])
