@@ -1,17 +1,19 @@
 """Backups of accounts, snapshots of the database, and the export of the configuration."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from realmlake.functions.columns import summarize
 from realmlake.operators import documents
-from realmlake.plans.scratch import checkpoint
+from realmlake.operators import server_backup as entries_of
+from realmlake.plans.concurrency import run_together
+from realmlake.plans.scratch import checkpoint, scratch_table
 from realmlake.plans.sizes import spread
 from realmlake.sources import config_document, snapshots
 from realmlake.sources.results import Output
 from realmlake.sources.schemas import DATABASE_TABLES
-from realmlake.sources.tables import read_table, read_tables
+from realmlake.sources.tables import read_table, read_tables, write_tables
 from realmlake.sources.zip_archives import read_archives, write_archives
 
 _ACCOUNT_TABLES = ("player_accounts", "player_characters", "stored_items")
@@ -24,7 +26,7 @@ def account_backup_export(spark: SparkSession, tables: str, output: str | None =
     """
     accounts, characters, items = read_tables(spark, tables, *_ACCOUNT_TABLES)
     with Output(spark, output).next_folder("archives").staged() as staging:
-        write_archives(documents.account_documents(spread(accounts), characters, items), staging)
+        write_archives(documents.account_pieces(accounts, characters, spread(items)), staging)
         contents = checkpoint(documents.document_contents(read_archives(spark, staging.path)))
         tally = contents.selectExpr("account_id", "1 AS copies").union(accounts.selectExpr("account_id", "-1"))
         if wrong := summarize(tally, ["account_id"], surplus="sum(copies)").where("surplus != 0").count():
@@ -33,10 +35,7 @@ def account_backup_export(spark: SparkSession, tables: str, output: str | None =
 
 
 def _backup(spark: SparkSession, tables: str, archives: str | None) -> DataFrame:
-    entries = spread(
-        read_table(spark, tables, "backup_entries")
-    ) if archives is None else read_archives(spark, archives)
-    return documents.account_entries(entries)
+    return spread(read_table(spark, tables, "backup_entries")) if archives is None else read_archives(spark, archives)
 
 
 def account_backup_restore(
@@ -48,13 +47,12 @@ def account_backup_restore(
     entries. Each is written whole, so restoring again adds no rows.
     """
     entries = _backup(spark, tables, archives)
-    objects = checkpoint(documents.flatten_accounts(entries, read_table(spark, tables, "game_config")))
+    found = documents.entry_objects(entries)
+    objects = checkpoint(documents.flatten_accounts(found, read_table(spark, tables, "game_config")))
     Output(spark, output).publish_all(
         **documents.entity_tables(objects),
         dangling_references=objects.selectExpr(*documents.OBJECT_KEY, "explode(dangling_keys) AS config_key"),
-        quarantine=entries.where("problem IS NOT NULL").selectExpr(
-            "archive_name", "entry_name", "problem AS reason", "body"
-        ),
+        quarantine=documents.unreadable_entries(entries, found),
     )
     return objects.selectExpr(*documents.OBJECT_COLUMNS, "size(dangling_keys) AS dangling")
 
@@ -63,7 +61,44 @@ def backup_diff(spark: SparkSession, tables: str, archives: str | None = None) -
     """Show which accounts, characters and items were added, removed or changed since a backup."""
     config = read_table(spark, tables, "game_config")
     live = documents.live_objects(*read_tables(spark, tables, *_ACCOUNT_TABLES), config)
-    return documents.diff_objects(documents.flatten_accounts(_backup(spark, tables, archives), config), live)
+    saved = documents.flatten_accounts(documents.entry_objects(_backup(spark, tables, archives)), config)
+    return documents.diff_objects(saved, live)
+
+
+def server_backup(spark: SparkSession, tables: str, output: str | None = None, with_accounts: bool = True) -> DataFrame:
+    """Back up configuration, update log, castles and, unless left out, accounts into a version of zip ``archives``."""
+    pieces = entries_of.server_pieces(*read_tables(spark, tables, "game_config", "config_updates", "guilds"))
+    if with_accounts:
+        pieces = pieces.union(entries_of.player_pieces(*read_tables(spark, tables, *_ACCOUNT_TABLES)))
+    folder = Output(spark, output).next_folder("archives")
+    with folder.staged() as staging:
+        write_archives(pieces, staging)
+    return read_archives(spark, folder.path).select("archive_name", "entry_name")
+
+
+def server_restore(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Restore the zip archives in the folder ``tables`` as a version of ``database``, without any live table."""
+    restored = entries_of.restored_tables(scratch_table(read_archives(spark, tables)))
+    if all(rows.isEmpty() for rows in restored.values()):
+        raise snapshots.RestoreBlocked([f"{tables} holds no entry that can be restored"])
+    folder = Output(spark, output).next_folder("database")
+    with folder.staged() as staging:
+        write_tables(restored, staging)
+    return entries_of.restored_objects({name: spark.read.parquet(f"{folder.path}/{name}.parquet") for name in restored})
+
+
+def server_backup_restore(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Prove that the server can be rebuilt: back it up in ``full`` and ``without_accounts``, and restore both."""
+    out = Output(spark, output)
+
+    def rehearse(scenario: str) -> DataFrame:
+        own = Output(spark, f"{out.path}/{scenario}")
+        archives = own.next_folder("archives").path
+        server_backup(spark, tables, own.path, with_accounts=scenario == "full")
+        return server_restore(spark, archives, own.path).selectExpr(f"'{scenario}' AS scenario", "*")
+
+    rehearsals = [partial(rehearse, scenario) for scenario in ("full", "without_accounts")]
+    return reduce(DataFrame.union, run_together(spark, rehearsals))
 
 
 def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -1,14 +1,21 @@
 """Accounts as nested JSON documents and back. Owned children are embedded, and catalog keys become ``$ref``."""
 
+import json
+import re
+from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from realmlake.functions.columns import derive, derive_once, listed, summarize
-from realmlake.functions.json_values import int_member, list_member, member, parse_object, reference_to, text_member
+from realmlake.functions.columns import derive, derive_once, listed, literal, summarize
+from realmlake.functions.json_values import json_object, opening_of, reference_to
 from realmlake.operators.items import OWNER
-from realmlake.plans.groups import last_per_key
-from realmlake.plans.lookups import is_among
+from realmlake.plans.joins import skew_join
+from realmlake.plans.lookups import look_up_each, measured_lookup
+from realmlake.plans.scratch import scratch_table
 
 ENTRY_PREFIX = "Account_"
 OBJECT_KEY = ("entity", "object_id")
@@ -26,31 +33,58 @@ COMPARED_FIELDS = {
     "slot": "slot",
 }
 
+_CHILDREN = {"account": {"Items": "item", "Characters": "character"}, "character": {"Items": "item"}, "item": {}}
+_INTEGER_TEXT = re.compile("([+-]?)0*([0-9]{1,19})")
+_ENTRY_OBJECTS = pa.schema(
+    {
+        "entry_id": pa.int64(),
+        "problem": pa.string(),
+        "account_id": pa.int64(),
+        "entity": pa.string(),
+        "object_id": pa.int64(),
+        "parent_entity": pa.string(),
+        "parent_id": pa.int64(),
+        "object_name": pa.string(),
+        "object_level": pa.int32(),
+        "slot": pa.int32(),
+        "definition_key": pa.string(),
+        "option_keys": pa.list_(pa.string()),
+    }
+)
 
-def embed(parents: DataFrame, children: DataFrame, on: str, name: str, child_id: str, members: str) -> DataFrame:
-    """Add the list ``name`` of each parent's children, sorted by id: objects of ``$id`` and the given members."""
-    child = f"struct({child_id} AS id, named_struct('$id', string({child_id}), {members}) AS object)"
-    lists = summarize(children.where(f"{on} IS NOT NULL"), [on], **{name: f"sort_array(collect_list({child})).object"})
-    return derive(parents.join(lists, on, "left"), **{name: listed(name)})
 
+def account_pieces(accounts: DataFrame, characters: DataFrame, items: DataFrame) -> DataFrame:
+    """One backup entry per account, with its vault, its characters and their items, in pieces for ``write_archives``.
 
-def account_documents(accounts: DataFrame, characters: DataFrame, items: DataFrame) -> DataFrame:
-    """One backup entry (``entry_name``, ``body``) per account, with its vault, its characters and their items."""
-    item = f"""'Slot', slot, 'Level', item_level, 'Definition', {reference_to('item_key')},
+    Each object is rendered where its row lies, so no list of an owner's items is ever built.
+    """
+    owners = accounts.select("account_id")
+    played = characters.join(owners, "account_id", "left_semi")
+    carried = items.drop("account_id").join(played.select("character_id", "account_id"), "character_id")
+    in_vault = items.where("character_id IS NULL").join(owners, "account_id", "left_semi")
+    item = json_object(
+        f"""'$id', string(item_id), 'Slot', slot, 'Level', item_level, 'Definition', {reference_to('item_key')},
         'Options', transform(array_compact({listed('item_options.option_key')}), key -> {reference_to('key')})"""
-    character = f"'Name', char_name, 'Level', char_level, 'Definition', {reference_to('class_key')}, 'Items', carried"
-    equipped = embed(characters, items, "character_id", "carried", "item_id", item)
-    nested = embed(accounts, equipped, "account_id", "played", "character_id", character)
-    nested = embed(nested, items.where("character_id IS NULL"), "account_id", "vault", "item_id", item)
-    document = "named_struct('$id', string(account_id), 'Name', login_name, 'Items', vault, 'Characters', played)"
-    return nested.selectExpr(
-        f"concat('{ENTRY_PREFIX}', account_id, '.json') AS entry_name",
-        f"to_json({document}, map('ignoreNullFields', 'false')) AS body",
+    )
+    account = opening_of("'$id', string(account_id), 'Name', login_name", "Items")
+    about = "'$id', string(character_id), 'Name', char_name, 'Level', char_level"
+    character = opening_of(f"{about}, 'Definition', {reference_to('class_key')}", "Items")
+    entry_name = f"concat('{ENTRY_PREFIX}', account_id, '.json') AS entry_name"
+
+    def pieces(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
+        placed = ", ".join(f"struct(array({place}) AS place, {text} AS text)" for place, text in texts.items())
+        return rows.selectExpr(entry_name, f"inline(array({placed}))")
+
+    return (
+        pieces(accounts, {"0L": account, "2L": literal('],"Characters":['), "4L": "']}'"})
+        .union(pieces(in_vault, {"1L, item_id": item}))
+        .union(pieces(played, {"3L, character_id, 0": character, "3L, character_id, 2": "']}'"}))
+        .union(pieces(carried, {"3L, character_id, 1, item_id": item}))
     )
 
 
 def document_contents(entries: DataFrame) -> DataFrame:
-    """Count what each of the ``account_documents`` holds, by reading the document itself."""
+    """Count what the document of each account holds, by reading the document itself."""
     items = "Items array<struct<Options array<struct<`$ref` string>>>>"
     parsed = derive_once(
         entries, account=f"from_json(body, '`$id` string, {items}, Characters array<struct<{items}>>')"
@@ -65,54 +99,83 @@ def document_contents(entries: DataFrame) -> DataFrame:
     )
 
 
-def _object_id(node: str) -> str:
-    return rf"try_cast(regexp_substr({text_member(node, '$id')}, r'^[+-]?[0-9]+\z') AS bigint)"
+def entry_objects(entries: DataFrame) -> DataFrame:
+    """The objects in the entries that should hold accounts; an unreadable entry gives one row with its ``problem``.
+
+    Entries are split in Python, because Spark's typed JSON values have a size limit that a large account can exceed.
+    """
+    bodies = entries.where(f"startswith(entry_name, '{ENTRY_PREFIX}')").select("entry_id", "body")
+    return scratch_table(bodies.mapInArrow(_split_entries, from_arrow_schema(_ENTRY_OBJECTS)))
+
+
+def _split_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = (entry for batch in batches for entry in zip(batch["entry_id"].to_pylist(), batch["body"]))
+    for rows in batched(((entry_id, *row) for entry_id, body in entries for row in _split_entry(body.as_py())), 10_000):
+        yield pa.record_batch(list(zip(*rows)), _ENTRY_OBJECTS)
+
+
+def _split_entry(body: str | None) -> Iterator[tuple]:
+    try:
+        # Integer conversion refuses the NaN and Infinity that JSON does not have.
+        account = json.loads(body or "", parse_constant=int)
+    except (ValueError, RecursionError):
+        account = None
+    if (account_id := _object_id(account)) is None:
+        yield "no_integer_id" if type(account) is dict else "no_json_object", None, *[None] * len(OBJECT_COLUMNS)
+    else:
+        yield from ((None, account_id, *row) for row in _objects(account, "account", None, None))
+
 
+def _objects(node: object, entity: str, *parent: object) -> Iterator[tuple]:
+    """The ``OBJECT_COLUMNS`` of an object and of all that it owns; nothing if it has no id."""
+    if (object_id := _object_id(node)) is None:
+        return
+    level, slot = (_within(_member(node, name, int), 32) for name in ("Level", "Slot"))
+    options = [_member(option, "$ref", str) for option in _member(node, "Options", list) or ()]
+    definition = _member(node.get("Definition"), "$ref", str)
+    yield entity, object_id, *parent, _member(node, "Name", str), level, slot, definition, options
+    for name, child_entity in _CHILDREN[entity].items():
+        for child in _member(node, name, list) or ():
+            yield from _objects(child, child_entity, entity, object_id)
 
-def account_entries(entries: DataFrame) -> DataFrame:
-    """The backup entries that should hold accounts, parsed, with the ``problem`` of those that are unreadable."""
-    parsed = derive_once(entries.where(f"startswith(entry_name, '{ENTRY_PREFIX}')"), json=parse_object("body"))
-    problem = "CASE WHEN json IS NULL THEN 'no_json_object' WHEN account_id IS NULL THEN 'no_integer_id' END"
-    return derive(derive(parsed, account_id=_object_id("json")), problem=problem)
 
+def _member(node: object, name: str, kind: type):
+    """A member of the wrong type counts as absent. Half of a surrogate pair, which UTF-8 lacks, becomes a "?"."""
+    value = node.get(name) if type(node) is dict else None
+    if type(value) is not kind:
+        return None
+    return value.encode(errors="replace").decode() if kind is str and not value.isascii() else value
 
-def flatten_accounts(parsed: DataFrame, config: DataFrame) -> DataFrame:
-    """One row of ``OBJECT_COLUMNS`` per object in the readable ``account_entries``; the last entry of an account wins.
+
+def _within(number: int | None, bits: int) -> int | None:
+    return number if number is not None and -(1 << bits - 1) <= number < 1 << bits - 1 else None
+
+
+def _object_id(node: object) -> int | None:
+    found = _INTEGER_TEXT.fullmatch(_member(node, "$id", str) or "")
+    return found and _within(int(found[1] + found[2]), 64)
+
+
+def flatten_accounts(objects: DataFrame, config: DataFrame) -> DataFrame:
+    """The ``OBJECT_COLUMNS`` of the ``entry_objects``, with their ``entry_id``; the last entry of an account wins.
 
     References that are empty or name nothing in the configuration are left out and listed in ``dangling_keys``.
     """
-    accounts = last_per_key(
-        parsed.where("problem IS NULL").select("account_id", "entry_id", "json"), ["account_id"], ["entry_id"]
-    )
+    latest = summarize(objects.where("entity = 'account'"), ["account_id"], entry_id="max(entry_id)")
+    return _resolved(skew_join(objects, latest, ["entry_id"], "left_semi").select(*OBJECT_COLUMNS, "entry_id"), config)
 
-    # Each list starts with the owner itself, at position 0, and goes on with its children.
-    with_characters = f"concat(array(json), {listed(list_member('json', 'Characters'))})"
-    owners = accounts.selectExpr("account_id", f"posexplode({with_characters}) AS (character_no, owner)")
-    owners = derive_once(
-        owners, owner_entity="if(character_no = 0, 'account', 'character')", owner_id=_object_id("owner")
-    )
-    with_items = f"concat(array(owner), {listed(list_member('owner', 'Items'))})"
-    objects = owners.where("owner_id IS NOT NULL").selectExpr("*", f"posexplode({with_items}) AS (item_no, node)")
-    read = derive_once(
-        objects,
-        entity="if(item_no > 0, 'item', owner_entity)",
-        object_id=_object_id("node"),
-        parent_entity="CASE WHEN item_no > 0 THEN owner_entity WHEN character_no > 0 THEN 'account' END",
-        parent_id="CASE WHEN item_no > 0 THEN owner_id WHEN character_no > 0 THEN account_id END",
-        object_name=text_member("node", "Name"),
-        object_level=int_member("node", "Level"),
-        slot=int_member("node", "Slot"),
-        definition_key=text_member(member("node", "Definition"), "$ref"),
-        option_keys=f"cast({member('node', 'Options', 'array<struct<`$ref` binary>>')}.`$ref` AS array<string>)",
-    )
-    return _resolved(read.where("object_id IS NOT NULL"), config)
 
+def unreadable_entries(entries: DataFrame, objects: DataFrame) -> DataFrame:
+    """The entries in which ``entry_objects`` found a problem."""
+    problems = objects.where("problem IS NOT NULL").selectExpr("entry_id", "problem AS reason")
+    return entries.join(measured_lookup(problems), "entry_id").select("archive_name", "entry_name", "reason", "body")
 
-def entity_tables(objects: DataFrame) -> dict[str, DataFrame]:
-    """The objects of ``flatten_accounts`` as three tables, under the column names of the live ones."""
+
+def entity_tables(objects: DataFrame, *more: str) -> dict[str, DataFrame]:
+    """The objects of ``flatten_accounts`` as three tables, with the live ones' column names and ``more``."""
     return {
         "accounts": objects.where("entity = 'account'").selectExpr(
-            "object_id AS account_id", "object_name AS login_name"
+            "object_id AS account_id", "object_name AS login_name", *more
         ),
         "characters": objects.where("entity = 'character'").selectExpr(
             "object_id AS character_id",
@@ -120,6 +183,7 @@ def entity_tables(objects: DataFrame) -> dict[str, DataFrame]:
             "object_name AS char_name",
             "definition_key AS class_key",
             "object_level AS char_level",
+            *more,
         ),
         "items": objects.where("entity = 'item'").selectExpr(
             "object_id AS item_id",
@@ -129,6 +193,7 @@ def entity_tables(objects: DataFrame) -> dict[str, DataFrame]:
             "definition_key AS item_key",
             "object_level AS item_level",
             "option_keys",
+            *more,
         ),
     }
 
@@ -161,14 +226,14 @@ def live_objects(accounts: DataFrame, characters: DataFrame, items: DataFrame, c
 
 
 def _resolved(objects: DataFrame, config: DataFrame) -> DataFrame:
-    exists = is_among("key", config.select("config_key"))
-    keys = f"concat(array(definition_key), {listed('option_keys')})"
-    checked = derive_once(objects, dangling_keys=f"filter({keys}, key -> key IS NOT NULL AND NOT {exists})")
+    keys = f"array_compact(concat(array(definition_key), {listed('option_keys')}))"
+    checked = look_up_each(objects, keys, config.selectExpr("config_key", "true").distinct(), "known")
+    checked = derive_once(checked, dangling_keys=f"filter({keys}, (key, i) -> known[i] IS NULL)")
     return derive(
-        checked,
+        checked.drop("known"),
         definition_key="if(array_contains(dangling_keys, definition_key), NULL, definition_key)",
         option_keys=f"filter({listed('option_keys')}, key -> NOT array_contains(dangling_keys, key))",
-    ).select(*OBJECT_COLUMNS, "dangling_keys")
+    )
 
 
 def diff_objects(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from realmlake.functions.json_values import reference_to
+from realmlake.plans.ordered import in_order, position
 from realmlake.sources.schemas import SCHEMAS
 from realmlake.sources.storage import Location
 
@@ -61,13 +62,23 @@ def write_config_document(records: DataFrame, folder: Location) -> None:
         lines.union(frame).orderBy("section", "config_key").select("line").write.mode("append").text(staging.path)
 
 
+def config_pieces(records: DataFrame) -> DataFrame:
+    """The same document as pieces (``place``, ``text``) of an entry for ``write_archives``."""
+    frame = records.sparkSession.sql("VALUES (array(0L), ?), (array(2L), ?)", [_OPENING, _CLOSING])
+    numbered = in_order(records, [], ["config_key"]).scan(turn=position()).rows
+    return numbered.selectExpr("array(1L, turn) AS place", "document AS text").union(frame)
+
+
 def read_config_document(spark: SparkSession, folder: str) -> DataFrame:
     """Load a written document back into the form of the table ``game_config``."""
-    empty = spark.range(0).select(
-        F.lit(None).cast(StructType.fromDDL(SCHEMAS["game_config"])).alias("row")
-    ).select("row.*")
-    schema = _converted(empty, reference_to).withColumnsRenamed(_RENAMED).schema
     lines = spark.read.text(folder).where(~F.col("value").isin(_OPENING, _CLOSING))
-    records = lines.select(F.explode(F.array(F.from_json(F.expr("ltrim(',', value)"), schema, {"mode": "FAILFAST"}))))
-    stored = records.select("col.*").withColumnsRenamed({new: old for old, new in _RENAMED.items()})
+    return load_records(lines.selectExpr("ltrim(',', value) AS document"))
+
+
+def load_records(records: DataFrame) -> DataFrame:
+    """Turn each record's JSON ``document`` into a row of the table ``game_config``."""
+    empty = records.select(F.lit(None).cast(StructType.fromDDL(SCHEMAS["game_config"])).alias("row")).select("row.*")
+    schema = _converted(empty, reference_to).withColumnsRenamed(_RENAMED).schema
+    parsed = records.select(F.explode(F.array(F.from_json("document", schema, {"mode": "FAILFAST"}))))
+    stored = parsed.select("col.*").withColumnsRenamed({new: old for old, new in _RENAMED.items()})
     return _converted(stored, lambda link: f"{link}.`$ref`")

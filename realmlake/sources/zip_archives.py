@@ -1,22 +1,29 @@
-"""Folders of zip archives with text entries. Tasks stream the archives; none is held in memory as a whole."""
+"""Folders of zip archives with JSON entries. Tasks stream the archives; none is held in memory as a whole."""
 
 import zipfile
 from collections.abc import Iterator
-from itertools import batched, chain
-from urllib.parse import unquote
+from functools import partial
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from realmlake.plans.ordered import in_order, position
+from realmlake.sources.listing import list_files
 from realmlake.sources.schemas import SCHEMAS
 from realmlake.sources.storage import Location, open_in_task, task_output
 
-_ENTRIES_PER_BATCH = 1_000
+_PER_BATCH = 1_000
 
 
-def write_archives(entries: DataFrame, folder: Location) -> None:
-    """Write rows of ``entry_name`` and ``body`` as one archive per partition."""
+def write_archives(pieces: DataFrame, folder: Location) -> None:
+    """Write entries that come in pieces (``entry_name``, ``place``, ``text``), as one archive per partition.
+
+    Spark sorts the pieces, on disk if need be, and they flow into their entry one after the other. A piece that opens
+    an object gets a comma before it if the piece before has closed one.
+    """
     root = folder.qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -25,38 +32,48 @@ def write_archives(entries: DataFrame, folder: Location) -> None:
             return
         file_system, base = open_in_task(root)
         name = f"backup-{TaskContext.get().partitionId():06d}.zip"
+        columns = ([column.to_numpy(zero_copy_only=False) for column in batch] for batch in chain([first], batches))
         with task_output(file_system, f"{base}/{name}") as stream:
             with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as archive:
-                for batch in chain([first], batches):
-                    for entry_name, body in zip(batch["entry_name"].to_pylist(), batch["body"].to_pylist()):
-                        archive.writestr(entry_name, body)
+                for entry_name, own in groupby(chain.from_iterable(zip(*pair) for pair in columns), itemgetter(0)):
+                    with archive.open(entry_name, "w", force_zip64=True) as entry:
+                        for texts in batched(_with_commas(map(itemgetter(1), own)), _PER_BATCH):
+                            entry.write("".join(texts).encode())
         yield pa.record_batch({"archive_name": [name]})
 
-    written = entries.select("entry_name", "body").mapInArrow(write, "archive_name string")
+    in_sequence = pieces.repartition("entry_name").sortWithinPartitions("entry_name", "place")
+    written = in_sequence.select("entry_name", "text").mapInArrow(write, "archive_name string")
     written.write.format("noop").mode("append").save()
 
 
+def _with_commas(texts: Iterator[str]) -> Iterator[str]:
+    closed = False
+    for text in texts:
+        yield "," + text if closed and text.startswith("{") else text
+        closed = text.endswith("}")
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of all archives in a folder, like the table ``backup_entries``.
 
     ``entry_id`` rises with the archive's name and the entry's position. A damaged archive fails the job.
     """
-    paths = sorted(
-        map(unquote, spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder).inputFiles())
-    )
-    listing = pa.table({"archive_no": pa.array(range(len(paths)), pa.int64()), "path": pa.array(paths, pa.string())})
-    return spark.createDataFrame(listing).mapInArrow(_unzip, SCHEMAS["backup_entries"])
+    root = Location(spark, folder)
+    archives = list_files(root).where("endswith(path, '.zip') AND NOT contains(path, '/')").select("path")
+    numbered = in_order(archives, [], ["path"]).scan(archive_no=position()).rows
+    dealt = numbered.repartition(max(archives.count(), 1))
+    return dealt.mapInArrow(partial(_unzip, root.qualified()), SCHEMAS["backup_entries"])
 
 
-def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unzip(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = open_in_task(root)
     for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
-        file_system, path = open_in_task(listed["path"])
-        with file_system.open_input_file(path) as stream, zipfile.ZipFile(stream) as archive:
-            for entries in batched(enumerate(archive.infolist(), listed["archive_no"] << 32), _ENTRIES_PER_BATCH):
+        with file_system.open_input_file(f"{base}/{listed['path']}") as stream, zipfile.ZipFile(stream) as archive:
+            for entries in batched(enumerate(archive.infolist(), listed["archive_no"] << 32), _PER_BATCH):
                 yield pa.record_batch(
                     {
                         "entry_id": [entry_id for entry_id, _ in entries],
-                        "archive_name": [path.rpartition("/")[2]] * len(entries),
+                        "archive_name": [listed["path"]] * len(entries),
                         "entry_name": [entry.filename for _, entry in entries],
                         "body": [archive.read(entry).decode("utf-8-sig", "replace") for _, entry in entries],
                     }

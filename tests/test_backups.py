@@ -5,13 +5,14 @@ from pathlib import Path
 import pytest
 
 from realmlake.jobs import backups
+from realmlake.operators import documents
 from realmlake.sources import snapshots
 from realmlake.sources.config_document import read_config_document
 from realmlake.sources.results import read_result
 from realmlake.sources.schemas import DATABASE_TABLES
-from realmlake.sources.tables import read_table
+from realmlake.sources.tables import read_table, read_tables
 from tests.models.data import load
-from tests.support import assert_rows, definition, records
+from tests.support import assert_rows, configured, definition, records
 
 
 def test_a_document_embeds_children_by_id_and_refers_to_the_catalog(spark, folder, tmp_path):
@@ -122,3 +123,50 @@ def test_a_blocked_restore_says_why_and_touches_nothing(spark, frame, tmp_path,
     with pytest.raises(snapshots.RestoreBlocked, match=reason):
         snapshots.restore_snapshot(spark, f"{tmp_path}/snapshot", f"{tmp_path}/target")
     assert [entry.name for entry in tmp_path.iterdir()] == ["snapshot"]
+
+
+def test_an_account_beyond_the_size_of_a_variant_survives(spark, folder, tmp_path):
+    stored = [{"account_id": 1, "item_key": "k" * 100_000}] * 1400
+    tables = folder(player_accounts=[{}], stored_items=stored)
+    with configured(spark, {"spark.sql.parquet.columnarReaderBatchSize": 100}):
+        contents = backups.account_backup_export(spark, tables, str(tmp_path))
+        assert_rows(contents.selectExpr("octet_length(document) > 140e6", "item_count"), [(True, 1400)])
+        assert backups.backup_diff(spark, tables, archives=f"{tmp_path}/archives/version=0").isEmpty()
+
+
+def test_references_resolve_against_a_configuration_of_any_size(spark, folder):
+    config = spark.range(100_001).selectExpr("string(id) AS config_key")
+    stored = [{"item_key": "100000", "item_options": [("7", 0), ("100001", 0)]}]
+    live = read_tables(spark, folder(stored_items=stored), "player_accounts", "player_characters", "stored_items")
+    resolved = documents.live_objects(*live, config)
+    assert_rows(resolved, [("100000", ["7"], ["100001"])], "definition_key", "option_keys", "dangling_keys")
+
+
+def test_a_server_is_rebuilt_from_its_archives_alone(spark, odd_tables, tmp_path):
+    objects, data = records(backups.server_backup_restore(spark, odd_tables, str(tmp_path))), load(odd_tables)
+    accounts, config = data.by_id("player_accounts"), data.by_id("game_config")
+    saved = [row for row in data.table("player_characters") if row.account_id in accounts]
+    originals = {
+        "game_config": data.table("game_config"),
+        "config_updates": data.table("config_updates"),
+        "castle_guilds": [row for row in data.table("guilds") if row.castle_id is not None],
+        "characters": saved,
+        "faction_members": [row for row in saved if row.faction is not None],
+    }
+    for name, rows in originals.items():
+        table = spark.read.parquet(f"{tmp_path}/full/database/version=0/{name}.parquet")
+        table = table.drop("entry_name", "dangling_keys")
+        assert sorted(map(str, records(table))) == sorted(str({key: row[key] for key in table.columns}) for row in rows)
+    assert {row["entity"] for row in objects if row["scenario"] != "full"} == {"config", "update", "castle_guild"}
+    assert {tuple(row.values())[2:] for row in objects if row["entity"] == "character"} == {
+        (str(row.character_id), f"Account_{row.account_id}.json", config.get(row.class_key, {}).get("caption"))
+        for row in saved
+    }
+
+
+def test_a_backup_without_a_known_entry_is_refused(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "backup.zip", "w") as archive:
+        archive.writestr("Notes_1.json", "{}")
+    with pytest.raises(snapshots.RestoreBlocked, match="no entry"):
+        backups.server_restore(spark, str(tmp_path), f"{tmp_path}/target")
+    assert not (tmp_path / "target").exists()
