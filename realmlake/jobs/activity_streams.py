@@ -4,6 +4,7 @@ Each job processes what has arrived, in micro-batches of at most ``files_per_bat
 Results do not depend on how the stream is cut: repeated rows count once, and late rows count in their place.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -15,11 +16,14 @@ from realmlake.operators import anticheat, combat, connections, friends, packets
 from realmlake.operators.anticheat import SpeedLimits
 from realmlake.plans.concurrency import run_together
 from realmlake.plans.groups import last_per_key
+from realmlake.plans.lookups import matching
+from realmlake.plans.scratch import scratch_table
 from realmlake.sources import traffic as captures
 from realmlake.sources.activity import EVENT_ORDER
 from realmlake.sources.results import Output
 from realmlake.sources.tables import read_table, read_tables, stream_table
 from realmlake.sources.text_files import stream_server_files
+from realmlake.sources.traffic import METADATA_FILE, PART_KEY
 from realmlake.streaming.inbox import admit_new
 from realmlake.streaming.replay import Replay, maintain_views, replay_rule, with_saved_state
 from realmlake.streaming.runner import INITIAL_VERSION, drain
@@ -31,9 +35,9 @@ def login_admission_stream(
     """Allow one login per account at a time. Upserts every login, with its verdict and its end, into ``sessions``."""
     out = Output(spark, output)
     events = connections.login_events(stream_table(spark, tables, "activity_log", files_per_batch))
-    replay = Replay(connections.judge_logins, ["account_id"], restart="held_by IS NULL")
+    replay = replay_rule(connections.LOGIN_RULE, ["account_id"])
     sessions = out.table("sessions", key=["event_id"])
-    maintain_views(events, out, replay, {sessions: connections.login_sessions})
+    maintain_views(with_saved_state(events), out, replay, {sessions: connections.login_sessions})
     return sessions.read()
 
 
@@ -59,7 +63,11 @@ def heartbeat_gaps_stream(
 
 
 def faction_kill_scoring_stream(
-    spark: SparkSession, tables: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    kill_points: Mapping[int, Sequence[int]] = combat.KILL_POINTS,
 ) -> DataFrame:
     """Score kills between factions and stop the farming of one victim.
 
@@ -75,7 +83,8 @@ def faction_kill_scoring_stream(
     replay = Replay(
         partial(combat.with_kill_numbers, first_number="kill_no"), combat.OPPONENTS, memory=combat.STREAK_PAUSE
     )
-    maintain_views(kills, out, replay, {scored: combat.score_kills, counts: latest_counts})
+    views = {scored: partial(combat.score_kills, kill_points=kill_points), counts: latest_counts}
+    maintain_views(kills, out, replay, views)
     return scored.read()
 
 
@@ -122,14 +131,16 @@ def friend_link_merge_stream(
     out = Output(spark, output)
     links = out.table("friend_links", key=friends.LINK_KEY)
     initial = links.publish(friends.distinct_links(read_table(spark, tables, "friend_links")), INITIAL_VERSION)
-    events = friends.link_events(stream_table(spark, tables, "activity_log", files_per_batch), initial)
+    events = friends.link_events(stream_table(spark, tables, "activity_log", files_per_batch))
     replay = replay_rule(friends.LINK_RULE, friends.PAIR)
 
     def process(batch: DataFrame, version: int) -> None:
-        touched = friends.resulting_links(replay.apply(out, batch, version).judged)
+        revision = replay.apply(out, friends.with_stored_links(batch, initial), version)
+        replay.keep_tails(out, revision)
+        touched = friends.resulting_links(revision.judged)
         links.upsert(touched.where("linked").drop("linked"), version, deleting=touched.where("NOT linked"))
 
-    drain(with_saved_state(events), out, process)
+    drain(with_saved_state(events), out, process, [replay.tails(out)])
     return links.read()
 
 
@@ -160,24 +171,31 @@ def traffic_movement_audit_stream(
 ) -> DataFrame:
     """Flag recorded sessions that move too fast, as their files arrive in the table or in the folder ``archive``.
 
-    Files wait in ``files`` for the rest of their session. A session is audited anew whenever it gains a file, which
-    replaces its row in ``verdicts`` and its bad lines in ``quarantine``.
+    Each file is parsed once, into ``sessions`` or ``lines``. Once a session lists a part, its walks go into ``walks``
+    and its bad lines into ``quarantine``. The session's row in ``verdicts`` is then made anew from its walks alone.
     """
     out, config = Output(spark, output), read_table(spark, tables, "game_config")
-    received = out.table("files", key=["session_name", "file_name"])
-    verdicts, quarantine = out.table("verdicts", key=["session_name"]), out.table("quarantine", key=["session_name"])
+    sessions, verdicts = (out.table(name, key=["session_name"]) for name in ("sessions", "verdicts"))
+    lines, walks, quarantine = (out.table(name, key=PART_KEY) for name in ("lines", "walks", "quarantine"))
 
     def process(batch: DataFrame, version: int) -> None:
-        newest = last_per_key(batch, received.key, ["modified_at", "octet_length(body)"])
-        touched = received.upsert(newest, version).select("session_name").distinct()
-        files = received.read(before=version + 1, among=touched)
-        lines = captures.capture_lines(files)
+        files = scratch_table(last_per_key(batch, PART_KEY, ["modified_at", "octet_length(body)"]))
+        folders, described = files.select("session_name").distinct(), files.where(files.part_name == METADATA_FILE)
+        sessions.upsert(captures.read_sessions(files), version, deleting=described)
+        lines.upsert(captures.parsed_lines(files.select(*PART_KEY, "body")), version, deleting=files)
+        touched = scratch_table(sessions.read(version + 1, among=files))
+        # New metadata can change the time, the protocol and the listing of parts that came before it.
+        redated = matching(lines.history(version + 1).select(*PART_KEY), described, ["session_name"])
+        due = scratch_table(redated.union(files.select(*PART_KEY)).distinct())
+        listed = lines.read(version + 1, among=due).join(captures.listed_parts(touched), list(PART_KEY))
 
         def audit() -> None:
-            classified = packets.classify_packets(captures.valid_packets(lines), config)
-            verdicts.upsert(traffic.audit_movement(classified, captures.read_sessions(files), config), version, touched)
+            classified = packets.classify_packets(captures.valid_packets(listed), config)
+            walks.upsert(traffic.walk_packets(classified, config), version, deleting=due)
+            audited = traffic.audit_movement(scratch_table(walks.read(version + 1, among=folders)), touched)
+            verdicts.upsert(audited, version, deleting=folders)
 
-        run_together(spark, [audit, lambda: quarantine.upsert(captures.bad_lines(lines), version, touched)])
+        run_together(spark, [audit, lambda: quarantine.upsert(captures.bad_lines(listed), version, deleting=due)])
 
-    drain(captures.session_files(stream_server_files(spark, tables, "traffic", archive, files_per_batch)), out, process)
+    drain(captures.part_files(stream_server_files(out, tables, "traffic", archive, files_per_batch)), out, process)
     return verdicts.read()

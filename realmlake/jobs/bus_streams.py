@@ -12,11 +12,12 @@ from realmlake.functions.columns import derive, summarize
 from realmlake.functions.times import utc_date
 from realmlake.operators import configuration, ledgers, telemetry
 from realmlake.plans.concurrency import run_together
+from realmlake.plans.scratch import scratch_table
 from realmlake.sources import bus
 from realmlake.sources.results import Output
-from realmlake.sources.tables import read_table, stream_table
+from realmlake.sources.tables import read_table, read_tables, stream_table
 from realmlake.streaming.inbox import admit_new
-from realmlake.streaming.replay import Replay, maintain_views
+from realmlake.streaming.replay import Replay, maintain_views, revise_views
 from realmlake.streaming.runner import INITIAL_VERSION, drain
 
 
@@ -124,7 +125,7 @@ def config_change_merge_stream(
             ],
         )
 
-    drain(bus.config_changes(stream_table(spark, tables, "bus_messages", files_per_batch)), out, process)
+    drain(bus.config_changes(stream_table(spark, tables, "bus_messages", files_per_batch)), out, process, [records])
     return configuration.existing_records(records.read())
 
 
@@ -134,14 +135,25 @@ def coin_grant_intake_stream(
     """Turn payment requests into coin grants, granting each payment reference at most once, for ever.
 
     Writes the ``verdicts``, adds the created grants as pending to ``coin_grants``, a copy of the grant table, and puts
-    refused requests into ``quarantine``.
+    refused requests into ``quarantine``. Requests are held against the grant table as it is at each run, and its new
+    rows reach the copy with the next batch.
     """
-    out = Output(spark, output)
+    out, replay = Output(spark, output), Replay(ledgers.judge_requests, ["claim"], order=bus.MESSAGE_ORDER)
     verdicts, quarantine = out.table("verdicts", key=["message_id"]), out.table("quarantine", key=["message_id"])
-    grants = out.table("coin_grants", key=["from_bus", "grant_id"])
-    earlier = grants.publish(derive(read_table(spark, tables, "coin_grants"), from_bus="false"), INITIAL_VERSION)
+    accounts, live = read_tables(spark, tables, "player_accounts", "coin_grants")
+    grants, live = out.table("coin_grants", key=["from_bus", "grant_id"]), derive(live, from_bus="false")
+    grants.publish(live, INITIAL_VERSION)
+    added = scratch_table(live.join(grants.history(), grants.key, "left_anti"))
+    views = {
+        verdicts: ledgers.request_verdicts,
+        grants: lambda judged: ledgers.created_grants(judged).unionByName(added),
+        quarantine: ledgers.refused_requests,
+    }
+
+    def process(batch: DataFrame, version: int) -> None:
+        checked = ledgers.check_requests(scratch_table(batch), accounts, live)
+        revise_views(out, replay, views, scratch_table(checked), version)
+
     requests = bus.coin_requests(stream_table(spark, tables, "bus_messages", files_per_batch))
-    checked = ledgers.check_requests(requests, read_table(spark, tables, "player_accounts"), earlier)
-    views = {verdicts: ledgers.request_verdicts, grants: ledgers.created_grants, quarantine: ledgers.refused_requests}
-    maintain_views(checked, out, Replay(ledgers.judge_requests, ["claim"], order=bus.MESSAGE_ORDER), views)
+    drain(requests, out, process, [replay.tails(out)])
     return verdicts.read()

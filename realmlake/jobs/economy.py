@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from realmlake.functions.columns import derive, literal
 from realmlake.jobs import PERIOD_END
 from realmlake.operators import connections, crafting, drops, ledgers, parties, shop
-from realmlake.plans.scratch import checkpoint
+from realmlake.plans.scratch import checkpoint, scratch_table
 from realmlake.sources.results import Output
 from realmlake.sources.tables import read_table, read_tables, write_tables
 
@@ -41,17 +41,18 @@ def coin_account_summary(spark: SparkSession, tables: str, count: int = 50) -> D
 def play_time_points(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Reward each full hour of play with points.
 
-    The points are credited in ``accounts``, a copy of the account table that also records what each account has been
-    awarded, so a later run adds only the hours that are new.
+    Each run records its ``stretches`` of play. Hours that no earlier run has awarded are credited in ``accounts``, a
+    copy of the account table, whether the log still holds all history or only its latest part.
     """
     activity, accounts = read_tables(spark, tables, "activity_log", "player_accounts")
-    earned = checkpoint(connections.play_time_points(activity, accounts))
-    copy = Output(spark, output).table("accounts")
+    out, stretches = Output(spark, output), scratch_table(connections.play_stretches(activity))
+    record, copy = out.table("stretches"), out.table("accounts")
+    record.append_missing(stretches.where("ended_at > started_at"), stretches.columns)
     stored, current = copy.read(), derive(accounts, awarded_points="0L")
     if stored is not None:
         current = stored.unionByName(current.join(stored, "account_id", "left_anti"))
-    copy.publish(connections.with_points_awarded(current, earned))
-    return earned
+    copy.publish(connections.with_points_awarded(current, record.read()))
+    return connections.play_time_points(stretches, accounts)
 
 
 def helper_usage_charges(spark: SparkSession, tables: str, as_of: datetime = PERIOD_END) -> DataFrame:

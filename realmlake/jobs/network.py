@@ -1,4 +1,7 @@
-"""The archive of recorded network traffic. Each job reads the table ``server_files``, or the folder ``archive``."""
+"""The archive of recorded network traffic. Each job reads the table ``server_files``, or the folder ``archive``.
+
+Jobs over packets need not parse anything if ``ingested`` names the output of ``traffic_capture_ingest``.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -13,12 +16,13 @@ from realmlake.jobs import PERIOD_END
 from realmlake.operators import packets, traffic
 from realmlake.operators.traffic import Search
 from realmlake.plans.concurrency import run_together
-from realmlake.plans.scratch import checkpoint
+from realmlake.plans.lookups import matching
+from realmlake.plans.scratch import checkpoint, scratch_table
 from realmlake.sources import traffic as captures
-from realmlake.sources.results import Output
+from realmlake.sources.results import Output, read_result
 from realmlake.sources.tables import read_table
 from realmlake.sources.text_files import server_files
-from realmlake.sources.traffic import PACKET_COLUMNS, PACKET_KEY
+from realmlake.sources.traffic import PACKET_COLUMNS, PACKET_KEY, PART_KEY
 from realmlake.sources.traffic_writer import PART_BYTES, write_archive
 
 # Budgets for the archive: 1000 MB, and half of its present size.
@@ -26,11 +30,15 @@ BUDGETS = {"standard": 1000 * 1024 * 1024, "tight": 0.5}
 SEARCHES = (Search("c1 06 21", to_server=True), Search("Scope", to_server=False), Search("ör"))
 
 
-def _classified(spark: SparkSession, tables: str, archive: str | None) -> tuple[DataFrame, DataFrame]:
+def _packets(spark: SparkSession, tables: str, archive: str | None, ingested: str | None) -> DataFrame:
+    if ingested:
+        return read_result(spark, f"{ingested}/packets").drop("packet_date")
+    return captures.read_packets(server_files(spark, tables, "traffic", archive))
+
+
+def _classified(spark: SparkSession, tables: str, archive: str | None, ingested: str | None) -> list[DataFrame]:
     config = read_table(spark, tables, "game_config")
-    return packets.classify_packets(
-        captures.read_packets(server_files(spark, tables, "traffic", archive)), config
-    ), config
+    return [packets.classify_packets(_packets(spark, tables, archive, ingested), config), config]
 
 
 def traffic_session_index(
@@ -49,19 +57,28 @@ def traffic_capture_ingest(
 ) -> DataFrame:
     """Parse the capture files into ``packets``, by date, and put bad lines into ``quarantine``.
 
-    A later run over files that have grown appends only the packets that are new.
+    The table ``parsed_files`` notes what has been read, so a later run parses only new and changed files, and appends
+    only the packets that are new.
     """
-    out = Output(spark, output)
-    lines = captures.capture_lines(server_files(spark, tables, "traffic", archive))
+    out, files = Output(spark, output), server_files(spark, tables, "traffic", archive)
+    table, parsed = out.table("packets", partition_by=["packet_date"]), out.table("parsed_files")
+    states = captures.part_files(files).selectExpr(*PART_KEY, "modified_at", "octet_length(body) AS file_size")
+    changed = captures.listed_parts(captures.read_sessions(files)).join(states, list(PART_KEY))
+    if (done := parsed.read()) is not None:
+        changed = changed.subtract(done)
+    changed = scratch_table(changed)
+    lines = scratch_table(captures.capture_lines(files, changed))
     dated = derive(captures.valid_packets(lines), packet_date=utc_date("ts"))
-    table = out.table("packets", partition_by=["packet_date"])
+    if (stored := table.read()) is not None:
+        dated = dated.join(matching(stored, changed, PART_KEY), list(PACKET_KEY), "left_anti")
     run_together(
         spark,
         [
-            lambda: table.append_missing(dated, PACKET_KEY),
-            lambda: out.publish("quarantine", captures.bad_lines(lines)),
+            lambda: table.append(dated.hint("rebalance", "packet_date")),
+            lambda: out.table("quarantine", key=PART_KEY).upsert(captures.bad_lines(lines), deleting=changed),
         ],
     )
+    parsed.append(changed)
     return table.read().select(*PACKET_COLUMNS)
 
 
@@ -99,26 +116,28 @@ def traffic_archive_retention(
     return Output(spark, output).publish("plan", traffic.retention_plan(sessions, as_of, days, budgets))
 
 
-def traffic_session_tail(spark: SparkSession, tables: str, archive: str | None = None, count: int = 5000) -> DataFrame:
+def traffic_session_tail(
+    spark: SparkSession, tables: str, archive: str | None = None, count: int = 5000, ingested: str | None = None
+) -> DataFrame:
     """Load the last packets of every session and show where packets were lost."""
-    return traffic.session_tails(captures.read_packets(server_files(spark, tables, "traffic", archive)), count)
+    return traffic.session_tails(_packets(spark, tables, archive, ingested), count)
 
 
 def packet_classification(
-    spark: SparkSession, tables: str, output: str | None = None, archive: str | None = None
+    spark: SparkSession, tables: str, output: str | None = None, archive: str | None = None, ingested: str | None = None
 ) -> DataFrame:
     """Name every packet by its protocol definition. Writes the ``classified_packets``, unknown ones included."""
-    classified, _ = _classified(spark, tables, archive)
+    classified, _ = _classified(spark, tables, archive, ingested)
     stored = Output(spark, output).publish("classified_packets", classified.drop("data_hex"))
     return stored.select(*PACKET_KEY, "code", "sub_code", "packet_key", "chosen_by")
 
 
 def packet_field_decoding(
-    spark: SparkSession, tables: str, output: str | None = None, archive: str | None = None
+    spark: SparkSession, tables: str, output: str | None = None, archive: str | None = None, ingested: str | None = None
 ) -> DataFrame:
     """Decode every named packet into its fields. Writes the ``named_packets``, and ``typed-<key>`` per definition."""
     out = Output(spark, output)
-    classified, config = _classified(spark, tables, archive)
+    classified, config = _classified(spark, tables, archive, ingested)
     known = classified.where("packet_key IS NOT NULL").select(*PACKET_KEY, "ts", "data", "packet_key")
     # With one folder per definition, all typed tables together read the packets once.
     stored = out.publish("named_packets", known.hint("rebalance", "packet_key"), partition_by=["packet_key"])
@@ -130,13 +149,19 @@ def packet_field_decoding(
     return packets.decode_fields(stored, config)
 
 
-def packet_record_decoding(spark: SparkSession, tables: str, archive: str | None = None) -> DataFrame:
+def packet_record_decoding(
+    spark: SparkSession, tables: str, archive: str | None = None, ingested: str | None = None
+) -> DataFrame:
     """Unpack the counted lists of records inside the packets."""
-    return packets.decode_records(*_classified(spark, tables, archive))
+    return packets.decode_records(*_classified(spark, tables, archive, ingested))
 
 
 def traffic_search(
-    spark: SparkSession, tables: str, archive: str | None = None, searches: Sequence[Search] = SEARCHES
+    spark: SparkSession,
+    tables: str,
+    archive: str | None = None,
+    searches: Sequence[Search] = SEARCHES,
+    ingested: str | None = None,
 ) -> DataFrame:
     """Search all packets by direction and by a term in their bytes, their name or their texts."""
-    return traffic.search_packets(*_classified(spark, tables, archive), searches)
+    return traffic.search_packets(*_classified(spark, tables, archive, ingested), searches)

@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from realmlake.functions.times import HOUR, MILLISECOND, SECOND
-from realmlake.plans.folds import Rule, fold
-from realmlake.plans.ordered import last_known
+from realmlake.functions.times import HOUR, MILLISECOND, SECOND, micros_between
+from realmlake.plans.folds import Digest, Rule, fold
+from realmlake.plans.ordered import last_known, previous
 from realmlake.sources.activity import timed_events, timeline
 
 # Skill counters cycle from 1 to this value.
@@ -38,10 +38,12 @@ class SpeedLimits:
     walk_credit_ms: int = 2000
     step_tolerance_ms: int = 50
     step_min_ms: int = 50
-    # Violations raise an alert at most once per quiet time. More alerts than warnings in the window disconnect.
+    # Violations raise an alert at most once per quiet time. More alerts than warnings in the window disconnect,
+    # or ban.
     quiet_seconds: float = 5
     window_hours: float = 1
     warnings: int = 3
+    ban: bool = False
 
     def check_attack(self, bucket, at, speed):
         if bucket is None:
@@ -99,25 +101,45 @@ def movement_violations(activity: DataFrame, limits: SpeedLimits = SpeedLimits()
 
     A safe zone clears all state, while a teleport or a new connection only forgets the position.
     """
-    judged = fold(timeline(move_events(activity), ["character_id"]), movement_rule(limits))
-    return judged.rows.where("violation").selectExpr(
-        "event_id", "character_id", "ts", "try_cast(tiles AS int) AS tiles"
+    moves = timeline(timed_events(activity, _MOVE, "character_id", *_MOVE_COLUMNS), ["character_id"]).scan(
+        last_move=previous("struct(action, connection_id, x, y)"),
+        last_walk=last_known("if(action = 'teleport', NULL, struct(action, ts))", here=False),
     )
+    connected = "last_move.action = 'walk' AND last_move.connection_id = connection_id"
+    walks = moves.where("action = 'walk'").derive(
+        tiles=f"if({connected}, greatest(abs(bigint(x) - last_move.x), abs(bigint(y) - last_move.y)), 0)",
+        waited=f"if(last_walk.action = 'walk', {micros_between('last_walk.ts', 'ts')}, NULL)",
+    )
+    # As in ``check_move``, credit is counted in microseconds times NORMAL_STEP_MS. A first walk gains all of it.
+    cap = f"({int(limits.walk_credit_ms) * MILLISECOND}L * step_ms)"
+    per_tile = f"""({MILLISECOND} * greatest(least({int(limits.step_min_ms)}, step_ms) * {NORMAL_STEP_MS}L,
+        step_ms * {NORMAL_STEP_MS - int(limits.step_tolerance_ms)}L))"""
+    gain = f"least({cap}, try_multiply(waited, {NORMAL_STEP_MS}))"
+    inputs = [cap, gain, f"least({cap} + 1, try_multiply(tiles, {per_tile}))"]
+    rule = Rule(_spend, inputs, "violation boolean", Digest(_sum_up_spending, _apply_spending))
+    judged = fold(walks.keep("event_id", "ts", "tiles", "waited", "step_ms"), rule).rows.where("violation")
+    return judged.selectExpr("event_id", "character_id", "ts", "try_cast(tiles AS int) AS tiles")
+
+
+def _spend(credit, cap, gain, cost):
+    left = min(cap, (credit or 0) + gain) - cost
+    return max(left, 0), (left < 0,)
 
 
-def move_events(activity: DataFrame) -> DataFrame:
-    """The teleports and complete walks of real clients."""
-    return timed_events(activity, _MOVE, "character_id", *_MOVE_COLUMNS)
+def _sum_up_spending(summary, cap, gain, cost):
+    """Any run of walks adds a fixed amount, within what it leaves of no credit and of endless credit."""
+    total, low, high = summary or (0, 0, cap)
+    return (total + gain - cost, _spend(low, cap, gain, cost)[0], _spend(high, cap, gain, cost)[0]), ()
 
 
-def movement_rule(limits: SpeedLimits) -> Rule:
-    """Per character, over its ``move_events``."""
-    return Rule(limits.check_move, _MOVE_INPUTS, "violation boolean, tiles bigint")
+def _apply_spending(summary, credit):
+    total, low, high = summary
+    return min(max((credit or 0) + total, low), high)
 
 
-def speed_events(activity: DataFrame) -> DataFrame:
+def speed_events(activity: DataFrame, *more: str) -> DataFrame:
     """The attacks, walks and teleports that ``enforcement_rule`` reads."""
-    return timed_events(activity, f"({_ATTACK}) OR ({_MOVE})", "character_id", "attack.speed", *_MOVE_COLUMNS)
+    return timed_events(activity, f"({_ATTACK}) OR ({_MOVE})", "character_id", "attack.speed", *_MOVE_COLUMNS, *more)
 
 
 def enforcement_rule(limits: SpeedLimits) -> Rule:
@@ -132,7 +154,8 @@ def speed_violations(enforced: DataFrame) -> DataFrame:
 
 def speed_alerts(enforced: DataFrame, limits: SpeedLimits = SpeedLimits()) -> DataFrame:
     """The violations that raised an alert under ``enforcement_rule``, with the measure taken."""
-    measure = f"if(alerts_in_hour <= {int(limits.warnings)}, 'warn', 'disconnect') AS measure"
+    harshest = "ban" if limits.ban else "disconnect"
+    measure = f"if(alerts_in_hour <= {int(limits.warnings)}, 'warn', '{harshest}') AS measure"
     alerts = enforced.where("alerts_in_hour IS NOT NULL")
     return alerts.selectExpr("event_id", "character_id", "ts", "action AS cause", "alerts_in_hour", measure)
 

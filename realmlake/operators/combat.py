@@ -1,5 +1,7 @@
 """Patterns in fights over time: repeated kills, self-defense periods, skill combos and lasting effects."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
 from realmlake.functions.columns import derive, known, listed, summarize
@@ -43,11 +45,11 @@ def with_kill_numbers(kills: DataFrame, first_number: str = "1") -> DataFrame:
     return derive(streaks.rows, kill_no="int(turn - origin)").drop("turn", "last_kill_at", "origin")
 
 
-def score_kills(numbered: DataFrame) -> DataFrame:
+def score_kills(numbered: DataFrame, kill_points: Mapping[int, Sequence[int]] = KILL_POINTS) -> DataFrame:
     """The points that each kill moves. A blocked kill, or one of a victim without points, moves none."""
 
     def by_levels(side: int) -> str:
-        tiers = {lead: points[side] for lead, points in KILL_POINTS.items()}
+        tiers = {lead: points[side] for lead, points in kill_points.items()}
         return tiered("bigint(char_level) - victim_level", tiers, UNDERDOG_POINTS[side])
 
     rank_bonus = f"int(least(bigint(killer_rank) - victim_rank, 3)) + if(killer_rank < {FIRST_COMMON_RANK}, 2, 0)"

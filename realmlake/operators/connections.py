@@ -9,8 +9,8 @@ from realmlake.functions.columns import derive, literal, summarize
 from realmlake.functions.numbers import INT32_MAX
 from realmlake.functions.times import HOUR, MINUTE, micros_between, seconds_between
 from realmlake.plans.folds import Rule, fold
-from realmlake.plans.lookups import collect_rules
-from realmlake.plans.ordered import following, group_wide, in_order, last_known, next_known, previous
+from realmlake.plans.lookups import broadcast_if_small
+from realmlake.plans.ordered import following, group_wide, highest_before, in_order, last_known, next_known, previous
 from realmlake.sources.activity import EVENT_ORDER, timed_events, timeline
 from realmlake.sources.catalog import definitions
 
@@ -22,6 +22,8 @@ HELPER_CHARGE_MINUTES = 5
 HELPER_STAGE_MINUTES = 200
 HELPER_STAGE_COSTS = (20, 50, 80, 100, 120)
 
+_PLAYER = ("connection_id", "account_id")
+
 
 def login_events(activity: DataFrame) -> DataFrame:
     """The logins and logoffs, with the account and the server that they concern."""
@@ -30,33 +32,34 @@ def login_events(activity: DataFrame) -> DataFrame:
     )
 
 
-def _hold_account(holder, is_login, server):
+def _hold_account(session, is_login, server, event_id, at):
+    holder, login_id, login_at = session or (None, None, None)
     if is_login:
-        return server if holder is None else holder, (holder,)
-    return None if holder == server else holder, (holder,)
-
-
-# Per account: ``held_by`` is the server that held it before the event. Only that server can free it.
-LOGIN_RULE = Rule(_hold_account, ["is_login", "server_id"], "held_by bigint")
+        return session or (server, event_id, at), (holder, None, None)
+    return (None, (holder, login_id, login_at)) if holder == server else (session, (holder, None, None))
 
 
-def judge_logins(events: DataFrame) -> DataFrame:
-    """Add ``held_by`` to the ``login_events``, and ``freed_at``, the time of the next logoff that counts."""
-    judged = fold(timeline(events, ["account_id"]), LOGIN_RULE)
-    return judged.scan(freed_at=next_known("if(NOT is_login AND held_by = server_id, ts, NULL)")).rows
+# Per account: ``held_by`` is the server that held it before the event. Only that server can free it, and a logoff that
+# does so names the login whose session it ends.
+LOGIN_RULE = Rule(
+    _hold_account,
+    ["is_login", "server_id", "event_id", "unix_micros(ts)"],
+    "held_by bigint, login_id bigint, login_at bigint",
+)
 
 
 def login_sessions(judged: DataFrame) -> DataFrame:
-    """One row per login of ``judge_logins``: admitted with its end, or refused with the server in the way."""
-    return judged.where("is_login").selectExpr(
-        "event_id",
+    """Each login that ``LOGIN_RULE`` met or ended: admitted with its end, or refused with the server in the way."""
+    halves = judged.where("is_login OR login_id IS NOT NULL").selectExpr(
+        "coalesce(login_id, event_id) AS event_id",
         "account_id",
         "server_id",
-        "ts",
-        "held_by IS NULL AS admitted",
-        "held_by",
-        "if(held_by IS NULL, freed_at, NULL) AS logged_off_at",
+        "coalesce(timestamp_micros(login_at), ts) AS ts",
+        "NOT is_login OR held_by IS NULL AS admitted",
+        "if(is_login, held_by, NULL) AS held_by",
+        "if(is_login, NULL, ts) AS logged_off_at",
     )
+    return summarize(halves, halves.columns[:-1], logged_off_at="max(logged_off_at)")
 
 
 def admit_by_address(activity: DataFrame, limit: int = 3) -> DataFrame:
@@ -97,17 +100,14 @@ def admit_by_address(activity: DataFrame, limit: int = 3) -> DataFrame:
     )
 
 
-def transition_rule(config: DataFrame, initial: str = INITIAL_STATE) -> Rule:
-    """Per connection: accept a change to ``to_state`` if the current state allows it; a refusal changes nothing."""
-    states = collect_rules(definitions(config, "state").select("state_key", "allows"))
-    allowed = {(state["state_key"], target) for state in states for target in state["allows"] or ()}
+def _change_state(current, wanted, allowed_from):
+    current = INITIAL_STATE if current is None else current
+    accepted = current in (allowed_from or ())
+    return wanted if accepted else current, (current, accepted)
 
-    def change(current, wanted):
-        current = initial if current is None else current
-        accepted = (current, wanted) in allowed
-        return wanted if accepted else current, (current, accepted)
 
-    return Rule(change, ["to_state"], "from_state string, accepted boolean")
+# Per connection: accept a change to ``to_state`` if the current state allows it; a refusal changes nothing.
+TRANSITION_RULE = Rule(_change_state, ["to_state", "allowed_from"], "from_state string, accepted boolean")
 
 
 def audit_transitions(activity: DataFrame, config: DataFrame) -> DataFrame:
@@ -115,7 +115,9 @@ def audit_transitions(activity: DataFrame, config: DataFrame) -> DataFrame:
     requests = timed_events(
         activity, "kind = 'state' AND config_key IS NOT NULL", "connection_id", "config_key AS to_state"
     )
-    judged = fold(timeline(requests, ["connection_id"]), transition_rule(config))
+    changes = definitions(config, "state").selectExpr("state_key", "explode(allows) AS to_state")
+    origins = broadcast_if_small(summarize(changes, ["to_state"], allowed_from="sort_array(collect_set(state_key))"))
+    judged = fold(timeline(requests.join(origins, "to_state", "left"), ["connection_id"]), TRANSITION_RULE)
     return judged.rows.select("event_id", "connection_id", "from_state", "to_state", "accepted")
 
 
@@ -157,28 +159,38 @@ def _stretches(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scanned.rows.where("running AND was_running IS NOT TRUE")
 
 
-def play_time_points(activity: DataFrame, accounts: DataFrame, points_per_hour: int = POINTS_PER_HOUR) -> DataFrame:
-    """The points that each account earned for full hours in the world. Leaving it forfeits the partial hour."""
+def play_stretches(activity: DataFrame) -> DataFrame:
+    """The stretches, from ``started_at`` to ``ended_at``, that each connection of an account was in the world."""
     events = timed_events(
         activity,
         "kind = 'logoff' OR kind = 'state' AND config_key IS NOT NULL",
-        "connection_id",
-        "account_id",
+        *_PLAYER,
         f"kind = 'state' AND config_key = '{PLAYING_STATE}' AND NOT server_run AS running",
     )
-    hours = f"{micros_between('ts', 'coalesce(ended_at, last_seen_at)')} div {HOUR}"
-    stretches = _stretches(events, ["connection_id", "account_id"])
-    played = summarize(stretches, ["account_id"], stretches="count(*)", full_hours=f"sum({hours})")
+    ended_at = "coalesce(ended_at, last_seen_at) AS ended_at"
+    return _stretches(events, _PLAYER).selectExpr(*_PLAYER, "ts AS started_at", ended_at)
+
+
+def play_time_points(stretches: DataFrame, accounts: DataFrame, points_per_hour: int = POINTS_PER_HOUR) -> DataFrame:
+    """The points that each account earned for the full hours of its ``play_stretches``."""
+    hours = f"sum({micros_between('started_at', 'ended_at')} div {HOUR})"
+    played = summarize(stretches, ["account_id"], stretches="count(*)", full_hours=hours)
     earned = derive(played, points=f"{int(points_per_hour)} * full_hours")
     return earned.join(accounts.select("account_id", "coins_2"), "account_id").selectExpr(
         *earned.columns, f"least(coins_2 + points, {INT32_MAX}) AS new_balance"
     )
 
 
-def with_points_awarded(accounts: DataFrame, earned: DataFrame) -> DataFrame:
-    """Credit the ``play_time_points`` that the accounts' ``awarded_points`` do not cover yet, and record them there."""
+def with_points_awarded(accounts: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Credit the hours of the recorded stretches that the accounts' ``awarded_points`` do not cover yet.
+
+    Different logs may have shown different parts of one stretch, so records that overlap count as one.
+    """
+    in_time = in_order(recorded, _PLAYER, ["started_at", "ended_at"]).scan(covered_until=highest_before("ended_at"))
+    linked = in_time.scan(first_start=last_known("if(started_at < covered_until, NULL, started_at)")).rows
+    united = summarize(derive(linked, started_at="first_start"), [*_PLAYER, "started_at"], ended_at="max(ended_at)")
     merged = derive(
-        accounts.join(earned.select("account_id", "points"), "account_id", "left"),
+        accounts.join(play_time_points(united, accounts).select("account_id", "points"), "account_id", "left"),
         coins_2=f"int(least(coins_2 + greatest(points - awarded_points, 0), {INT32_MAX}))",
         awarded_points="greatest(points, awarded_points)",
     )

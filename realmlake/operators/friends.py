@@ -7,7 +7,8 @@ from realmlake.plans.components import connected_components
 from realmlake.plans.folds import Rule
 from realmlake.plans.groups import first_per_key, last_per_key
 from realmlake.plans.joins import skew_join
-from realmlake.plans.scratch import checkpoint
+from realmlake.plans.lookups import matching
+from realmlake.plans.scratch import scratch_table
 from realmlake.sources.activity import EVENT_ORDER, timed_events
 
 PAIR = ("low_id", "high_id")
@@ -38,7 +39,7 @@ def friend_lists(links: DataFrame, characters: DataFrame) -> DataFrame:
 def friend_circles(links: DataFrame, characters: DataFrame) -> DataFrame:
     """Every character with the group that accepted links connect it to, named by its smallest id."""
     everyone = characters.select("character_id")
-    edges = checkpoint(
+    edges = scratch_table(
         links.where("accepted AND character_id != friend_id")
         .join(everyone, "character_id", "left_semi")
         .join(everyone.toDF("friend_id"), "friend_id", "left_semi")
@@ -46,7 +47,7 @@ def friend_circles(links: DataFrame, characters: DataFrame) -> DataFrame:
         .distinct()
     )
     degrees = summarize(edges.selectExpr("explode(array(a, b)) AS node"), ["node"], friends="count(*)")
-    labelled = checkpoint(connected_components(edges).join(degrees, "node"))
+    labelled = scratch_table(connected_components(edges).join(degrees, "node"))
     circles = summarize(labelled, ["component"], circle_id="min(node)", circle_size="count(*)")
     members = skew_join(labelled, circles, ["component"]).withColumnRenamed("node", "character_id")
     return everyone.join(members, "character_id", "left").selectExpr(
@@ -62,9 +63,9 @@ def distinct_links(links: DataFrame) -> DataFrame:
     return first_per_key(links, LINK_KEY, ["link_id"]).drop("link_id")
 
 
-def link_events(activity: DataFrame, links: DataFrame) -> DataFrame:
-    """The friend events by unordered pair, each with the pair's two stored links, from which a replay starts."""
-    events = timed_events(
+def link_events(activity: DataFrame) -> DataFrame:
+    """The friend events by unordered pair."""
+    return timed_events(
         activity,
         "kind = 'friend' AND target_id != character_id AND detail IN ('request', 'accept', 'refuse', 'delete')",
         "least(character_id, target_id) AS low_id",
@@ -72,9 +73,14 @@ def link_events(activity: DataFrame, links: DataFrame) -> DataFrame:
         "character_id < target_id AS by_low",
         "detail AS action",
     )
+
+
+def with_stored_links(events: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to the ``link_events`` their pair's two stored links, from which a replay starts."""
+    paired = derive(links, low_id="least(character_id, friend_id)", high_id="greatest(character_id, friend_id)")
     flags = f"{_EXISTS} + if(accepted, {_ACCEPTED}, 0) + if(request_open, {_OPEN}, 0)"
     stored = summarize(
-        derive(links, low_id="least(character_id, friend_id)", high_id="greatest(character_id, friend_id)"),
+        matching(paired, events, PAIR),
         PAIR,
         stored_up=f"max({flags}) FILTER (WHERE character_id = low_id)",
         stored_down=f"max({flags}) FILTER (WHERE character_id = high_id)",

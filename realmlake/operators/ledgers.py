@@ -9,6 +9,7 @@ from realmlake.functions.numbers import INT32_MAX
 from realmlake.plans.folds import Digest, Rule, fold
 from realmlake.plans.groups import top_per_key
 from realmlake.plans.joins import skew_join
+from realmlake.plans.lookups import matching
 from realmlake.plans.ordered import descending, in_order
 from realmlake.sources.activity import timed_events, timeline
 
@@ -138,18 +139,17 @@ def purse_summary(replayed: DataFrame) -> DataFrame:
 def check_requests(requests: DataFrame, accounts: DataFrame, grants: DataFrame) -> DataFrame:
     """Make the checks that need no other request.
 
-    Adds ``refusal``, ``account_id``, ``holder_id`` (the account to which the grant table has already given the payment
+    Adds ``refusal``, ``account_id``, ``granted_to`` (the account to which the grant table has already given the payment
     reference) and ``claim``, which is equal for requests that compete for one reference.
     """
-    holders = summarize(
-        grants.where("payment_ref IS NOT NULL"), ["payment_ref"], holder_id="min_by(account_id, grant_id)"
-    )
-    logins = summarize(accounts, ["login_name"], account_id="min(account_id)")
+    quoted = matching(grants, requests, ["payment_ref"])
+    holders = summarize(quoted, ["payment_ref"], granted_to="min_by(account_id, grant_id)")
+    logins = summarize(matching(accounts, requests, ["login_name"]), ["login_name"], account_id="min(account_id)")
     refusal = f"""CASE
         WHEN (coin_type IN {COIN_TYPES} AND amount != 0) IS NOT TRUE THEN 'invalid'
         WHEN account_id IS NULL THEN 'account_not_found' END"""
     identified = derive(skew_join(requests, logins, ["login_name"], "left"), refusal=refusal)
-    checked = skew_join(identified, holders, ["payment_ref"], "left")
+    checked = derive(skew_join(identified, holders, ["payment_ref"], "left"), holder_id="granted_to")
     competes = "refusal IS NULL AND payment_ref IS NOT NULL"
     return derive(checked, claim=f"if({competes}, concat('payment ', payment_ref), concat('message ', message_id))")
 
@@ -162,10 +162,9 @@ def judge_requests(checked: DataFrame) -> DataFrame:
     """
     requests = checked.distinct()
     earliest = summarize(requests, ["claim"], earliest="min(struct(received_at, message_id, account_id, holder_id))")
-    judged = derive(
-        skew_join(requests, earliest, ["claim"]),
-        holder_id="coalesce(earliest.holder_id, if(message_id != earliest.message_id, earliest.account_id, NULL))",
-    )
+    rival = "if(message_id != earliest.message_id, earliest.account_id, NULL)"
+    holder = f"coalesce(granted_to, earliest.holder_id, {rival})"
+    judged = derive(skew_join(requests, earliest, ["claim"]), holder_id=holder)
     status = """coalesce(refusal, CASE
         WHEN holder_id IS NULL THEN 'created' WHEN holder_id = account_id THEN 'already_granted' ELSE 'conflict' END)"""
     return derive(judged.select(*checked.columns), status=status)

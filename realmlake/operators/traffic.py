@@ -93,11 +93,13 @@ def _spend_credit(stride, at, x, y):
 WALK_RULE = Rule(_spend_credit, ["unix_micros(ts)", "x", "y"], "tiles bigint, violation boolean")
 
 
-def audit_movement(classified: DataFrame, sessions: DataFrame, config: DataFrame) -> DataFrame:
-    """Per session, its walk packets, the tiles between them, and how often it moved faster than its time allowed."""
-    walks = checkpoint(
-        with_integer_fields(classified, config, WALK_PACKET, "x", "y").select(*PACKET_KEY, "ts", "x", "y")
-    )
+def walk_packets(classified: DataFrame, config: DataFrame) -> DataFrame:
+    """The time and the start of each readable walk."""
+    return with_integer_fields(classified, config, WALK_PACKET, "x", "y").select(*PACKET_KEY, "ts", "x", "y")
+
+
+def audit_movement(walks: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per session, its ``walk_packets``, the tiles between them, and how often it moved too fast."""
     verdicts = summarize(
         fold(in_order(walks, ["session_name"], ["ts", "part_name", "line_no"]), WALK_RULE).rows,
         ["session_name"],

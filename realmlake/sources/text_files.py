@@ -6,11 +6,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from realmlake.functions.columns import derive, literal
-from realmlake.sources.schemas import SCHEMAS
+from realmlake.sources.listing import LISTING, deal_by_size, list_files
+from realmlake.sources.results import VERSION, Output
 from realmlake.sources.storage import Location, open_in_task, task_output
 from realmlake.sources.tables import read_table, stream_table
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_BATCH_BYTES = 16 * 1024 * 1024
 
 
 def server_files(spark: SparkSession, tables: str, area: str, folder: str | None = None) -> DataFrame:
@@ -21,33 +22,45 @@ def server_files(spark: SparkSession, tables: str, area: str, folder: str | None
 
 
 def stream_server_files(
-    spark: SparkSession, tables: str, area: str, folder: str | None = None, files_per_batch: int | None = None
+    output: Output, tables: str, area: str, folder: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like ``server_files``, as a stream. A file must be complete when it appears in the folder."""
+    """Like ``server_files``, as a stream. A folder's new and changed files are noted in the output's ``listing``."""
     if folder is None:
-        files = stream_table(spark, tables, "server_files", files_per_batch)
+        files = stream_table(output.spark, tables, "server_files", files_per_batch)
         return files.where(f"startswith(file_path, {literal(area + '/')})")
-    reader = spark.readStream.schema(_BINARY_FILE).option("maxFileAge", "36500d")
+    root, listing = Location(output.spark, folder), output.table("listing")
+    found, noted = list_files(root), listing.read()
+    fresh = found if noted is None else found.subtract(noted)
+    reader = output.spark.readStream.schema(LISTING).option("maxFileAge", "36500d")
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _load(reader, Location(spark, folder), area)
+        reader = reader.option("maxFilesPerTrigger", 1)
+    listing.append(fresh.repartition(fresh.count() // files_per_batch + 1) if files_per_batch else deal_by_size(fresh))
+    return _with_bodies(reader.parquet(f"{listing.root.path}/{VERSION}=*/*.parquet"), root, area)
 
 
 def read_text_files(spark: SparkSession, folder: str, area: str) -> DataFrame:
     """All files below a folder, with paths of the form ``<area>/<path within the folder>``."""
     root = Location(spark, folder)
-    if not root.exists():
-        raise FileNotFoundError(folder)
-    return spark.createDataFrame([], SCHEMAS["server_files"]) if root.is_empty() else _load(spark.read, root, area)
-
-
-def _load(reader, root: Location, area: str) -> DataFrame:
-    # Spark skips folders whose names start with _ or a dot, unless a pattern names them, as account names may need.
-    files = reader.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root.path}/*")
-    return files.selectExpr(
-        f"concat({literal(area)}, substring(path, length({literal(root.qualified())}) + 1)) AS file_path",
-        "modificationTime AS modified_at",
-        "make_valid_utf8(string(content)) AS body",
+    return _with_bodies(deal_by_size(list_files(root)), root, area)
+
+
+def _with_bodies(listed: DataFrame, folder: Location, area: str) -> DataFrame:
+    root = folder.qualified()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = open_in_task(root)
+        for batch in batches:
+            bodies, size = [], 0
+            for done, path in enumerate(batch["path"].to_pylist(), 1):
+                with file_system.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                    bodies.append(stream.readall())
+                size += len(bodies[-1])
+                if size >= _BATCH_BYTES or done == len(batch):
+                    yield batch[done - len(bodies) : done].append_column("content", pa.array(bodies, pa.binary()))
+                    bodies, size = [], 0
+
+    return listed.mapInArrow(read, f"{LISTING}, content binary").selectExpr(
+        f"concat({literal(area)}, '/', path) AS file_path", "modified_at", "make_valid_utf8(string(content)) AS body"
     )
 
 

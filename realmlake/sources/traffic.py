@@ -5,6 +5,7 @@ header line and then one packet per line: ``ticks;toServer;size;hex bytes[;seque
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from realmlake.functions.columns import derive, derive_once, listed, summarize
 from realmlake.functions.json_values import (
@@ -17,12 +18,15 @@ from realmlake.functions.json_values import (
     time_member,
 )
 from realmlake.functions.times import plus_micros
+from realmlake.plans.lookups import fits_broadcast
+from realmlake.plans.scratch import scratch_table
 from realmlake.plans.sizes import spread
 from realmlake.sources.text_files import numbered_lines
 
 METADATA_FILE = "session.json"
 TICKS_PER_MICROSECOND = 10
-PACKET_KEY = ("session_name", "part_name", "line_no")
+PART_KEY = ("session_name", "part_name")
+PACKET_KEY = (*PART_KEY, "line_no")
 PACKET_COLUMNS = (*PACKET_KEY, "ts", "ticks", "to_server", "sequence_no", "data_hex")
 
 # What makes a capture line unusable, in the order in which it is checked.
@@ -103,17 +107,34 @@ def index_sessions(files: DataFrame) -> DataFrame:
     )
 
 
-def capture_lines(files: DataFrame) -> DataFrame:
-    """Every line after the header of every listed capture file, parsed, with its ``problem`` if it has one.
+def listed_parts(sessions: DataFrame) -> DataFrame:
+    """The capture files that the sessions list. ``part_no``, the place in the list, orders a session's files."""
+    return sessions.selectExpr(
+        "session_name", "posexplode(parts) AS (part_no, part_name)", "started_at", "client_version"
+    )
+
+
+def part_files(files: DataFrame) -> DataFrame:
+    """The ``session_files`` under the ``PART_KEY``."""
+    return session_files(files).withColumnRenamed("file_name", "part_name")
+
 
-    Files meet their session before they are split into lines, and by their own name, so a long session spreads over
-    as many tasks as it has parts.
+def capture_lines(files: DataFrame, parts: DataFrame | None = None) -> DataFrame:
+    """The ``parsed_lines`` of all ``listed_parts``, or of the given ones, with the columns of their part.
+
+    No file's body is shuffled. A short list of parts is brought to the files, which spares parsing the others; a long
+    one meets the parsed lines.
     """
-    parts = read_sessions(files).selectExpr(
-        "session_name", "explode(parts) AS part_name", "started_at", "client_version"
-    )
-    bodies = session_files(spread(files)).selectExpr("session_name", "file_name AS part_name", "body")
-    lines = numbered_lines(bodies.join(parts, ["session_name", "part_name"])).where("line_no > 1")
+    parts = scratch_table(listed_parts(read_sessions(files))) if parts is None else parts
+    bodies = part_files(spread(files)).select(*PART_KEY, "body")
+    if fits_broadcast(parts):
+        return parsed_lines(bodies.join(F.broadcast(parts), list(PART_KEY)))
+    return parsed_lines(bodies).join(parts, list(PART_KEY))
+
+
+def parsed_lines(bodies: DataFrame) -> DataFrame:
+    """Every line after the header of each ``body``, parsed. One that has a ``problem`` also keeps its text."""
+    lines = numbered_lines(bodies).where("line_no > 1")
     parsed = derive_once(
         derive_once(lines, fields="split(line, ';')"),
         ticks="try_cast(get(fields, 0) AS bigint)",
@@ -123,18 +144,18 @@ def capture_lines(files: DataFrame) -> DataFrame:
         sequence_no="try_cast(get(fields, 4) AS bigint)",
     )
     problem = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in LINE_PROBLEMS.items())
-    return derive(parsed.drop("fields"), problem=f"CASE {problem} END")
+    return derive(derive_once(parsed.drop("fields"), problem=f"CASE {problem} END"), line="nvl2(problem, line, NULL)")
 
 
 def valid_packets(lines: DataFrame) -> DataFrame:
-    """The usable ``capture_lines`` as ``PACKET_COLUMNS``, with their session's ``client_version``."""
+    """The usable ``capture_lines`` as ``PACKET_COLUMNS``, with their ``part_no`` and ``client_version``."""
     padded = r"if(length(tokens) = 3 * size - 1, tokens, regexp_replace(tokens, r'\b\w\b', '0$0'))"
     packets = derive(
         lines.where("problem IS NULL"),
         ts=plus_micros("started_at", f"ticks div {TICKS_PER_MICROSECOND}"),
         data_hex=f"upper({padded})",
     )
-    return packets.select(*PACKET_COLUMNS, "client_version")
+    return packets.select(*PACKET_COLUMNS, "part_no", "client_version")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from realmlake.functions.columns import derive, summarize
 from realmlake.functions.numbers import span
 from realmlake.functions.times import format_iso, plus_micros
-from realmlake.plans.folds import Rule, fold
+from realmlake.plans.folds import Digest, Rule, fold
 from realmlake.plans.ordered import in_order, running_sum
 from realmlake.plans.scratch import checkpoint
 from realmlake.sources.storage import Location
@@ -15,6 +15,8 @@ from realmlake.sources.traffic import METADATA_FILE, PACKET_COLUMNS, TICKS_PER_M
 PART_BYTES = 50 * 1024 * 1024
 
 _PART_NAME = "format_string('part-%03d.cap', {})"
+# With ``part_no``, comparing these also compares the order, which names stop showing from part-1000.cap on.
+_COMPARED = (*PACKET_COLUMNS, "part_no")
 
 
 def assign_parts(packets: DataFrame, limit_bytes: int = PART_BYTES) -> DataFrame:
@@ -25,12 +27,20 @@ def assign_parts(packets: DataFrame, limit_bytes: int = PART_BYTES) -> DataFrame
         size, line_no = size + line_bytes, line_no + 1
         return (size, line_no) if size < limit_bytes else None, (line_no,)
 
+    def sum_up(summary, line_bytes):
+        size, lines = summary or (0, 0)
+        return (size + line_bytes, lines + 1), ()
+
+    def apply_within_part(summary, part):
+        size, line_no = part or (0, 1)
+        return (size + summary[0], line_no + summary[1]) if size + summary[0] < limit_bytes else NotImplemented
+
     line = "concat_ws(';', ticks, if(to_server, 'True', 'False'), (length(data_hex) + 1) div 3, data_hex, sequence_no)"
-    in_sequence = in_order(packets, ["session_name"], ["part_name", "line_no"]).derive(line=f"concat({line}, '\\n')")
-    filled = fold(in_sequence, Rule(fill, ["octet_length(line)"], "new_line_no int"))
+    in_sequence = in_order(packets, ["session_name"], ["part_no", "line_no"]).derive(line=f"concat({line}, '\\n')")
+    filled = fold(in_sequence, Rule(fill, ["octet_length(line)"], "new_line_no int", Digest(sum_up, apply_within_part)))
     numbered = filled.scan(parts_begun=running_sum("int(new_line_no = 2)")).rows
-    renamed = derive(numbered, part_name=_PART_NAME.format("parts_begun - 1"), line_no="new_line_no")
-    return renamed.select(*PACKET_COLUMNS, "line")
+    renumbered = derive(numbered, part_no="int(parts_begun - 1)", line_no="new_line_no")
+    return derive(renumbered, part_name=_PART_NAME.format("part_no")).select(*_COMPARED, "line")
 
 
 def part_summary(assigned: DataFrame) -> DataFrame:
@@ -75,11 +85,9 @@ def write_archive(
     assigned = checkpoint(assign_parts(packets, limit_bytes))
     with folder.staged() as staging:
         write_text_files(archive_files(assigned, sessions), staging)
-        expected = derive(
-            assigned, session_name=contained_path("session_name")
-        ).selectExpr(*PACKET_COLUMNS, "1 AS side")
-        found = read_packets(read_text_files(folder.spark, staging.path, "traffic")).selectExpr(*PACKET_COLUMNS, "-1")
-        differing = summarize(expected.union(found), PACKET_COLUMNS, surplus="sum(side)").where("surplus != 0").count()
+        expected = derive(assigned, session_name=contained_path("session_name")).selectExpr(*_COMPARED, "1 AS side")
+        found = read_packets(read_text_files(folder.spark, staging.path, "traffic")).selectExpr(*_COMPARED, "-1")
+        differing = summarize(expected.union(found), _COMPARED, surplus="sum(side)").where("surplus != 0").count()
         if differing:
             raise OSError(f"{differing} packets of the archive in {staging.path} did not read back as written")
     return part_summary(assigned)

@@ -1,9 +1,11 @@
 """Apply an order-dependent operator to a stream whose rows arrive in any order.
 
 A journal table keeps every row with the operator's verdict. For each key that a micro-batch touches, the operator runs
-again from the last *restart point* before the key's earliest new row, and the new verdicts replace the old. In-order
-rows thus cost little more than themselves, a late row corrects exactly what it affects, and the operator is the same
-batch code, with its handling of hot keys.
+again from the last *restart point* before the key's earliest new row, and the new verdicts replace the old. A late row
+thus corrects exactly what it affects, and the operator is the same batch code, with its handling of hot keys.
+
+A second table holds each key's *tail*: its rows from the last restart point on, one or a few. Rows that come in order
+continue from there. The journal is read only for keys with late rows, and only as far back as these reach.
 """
 
 import json
@@ -22,7 +24,7 @@ from realmlake.plans.groups import last_per_key
 from realmlake.plans.joins import skew_join
 from realmlake.plans.lookups import measured_lookup
 from realmlake.plans.ordered import sort_key
-from realmlake.plans.scratch import checkpoint
+from realmlake.plans.scratch import scratch_table
 from realmlake.sources.activity import EVENT_ORDER, timeline
 from realmlake.sources.results import VERSION, Output, ResultTable
 from realmlake.streaming.runner import drain
@@ -50,7 +52,7 @@ class Replay:
     ``restart`` is true for the judged rows from which ``judge`` can start without the earlier ones, including each
     key's first. To hand state over, ``judge`` stores it in one of its input columns and reads it on the first row.
     ``memory`` is the time, in microseconds, beyond which rows do not affect each other. Where there is such a limit,
-    older files of the journal are never read again.
+    the recent part of the journal serves as the tails.
     """
 
     judge: View
@@ -59,21 +61,44 @@ class Replay:
     order: Sequence[str] = EVENT_ORDER
     memory: int | None = None
 
+    def tails(self, output: Output) -> ResultTable:
+        return output.table("tails", key=self.keys)
+
     def apply(self, output: Output, batch: DataFrame, version: int) -> Revision:
         """Add a micro-batch to the output's ``journal``."""
         journal = output.table("journal", key=self.order[-1:])
         history, replaced, rows = journal.history(before=version), None, batch
         if history is not None:
-            replaced = checkpoint(self._affected(history, batch))
+            replaced = scratch_table(self._affected(history, self.tails(output), batch, version))
             rows = replaced.select(*batch.columns).unionByName(batch.join(replaced, self.order[-1], "left_anti"))
         return Revision(journal.upsert(self.judge(rows), version), replaced, version)
 
-    def _affected(self, history: DataFrame, batch: DataFrame) -> DataFrame:
-        keys, place = list(self.keys), sort_key(self.order)
+    def keep_tails(self, output: Output, revision: Revision) -> None:
+        """Store the new tails of the keys that a revision touched. This completes ``apply``."""
+        if self.memory is None:
+            place = sort_key(self.order)
+            starts = summarize(revision.judged.where(self.restart), self.keys, _since=f"max({place})")
+            rows = skew_join(revision.judged, starts, self.keys).where(f"{place} >= _since")
+            self.tails(output).upsert(rows.select(*revision.judged.columns), revision.version)
+
+    def _affected(self, history: DataFrame, tails: ResultTable, batch: DataFrame, version: int) -> DataFrame:
+        keys, place, time = list(self.keys), sort_key(self.order), F.col(self.order[0])
         touched = measured_lookup(summarize(batch, keys, _earliest=f"min({place})"))
         if self.memory is not None:
             horizon = touched.selectExpr(plus_micros("min(_earliest.by_0)", -self.memory)).scalar()
-            history = history.where(F.col(self.order[0]) >= horizon)
+            return self._since_restart(history.where(time >= horizon), touched)
+        own_tails = scratch_table(tails.read(version, among=touched))
+        starts = summarize(own_tails, keys, _start=f"min({place})")
+        late = measured_lookup(starts.join(touched, keys).where("_earliest < _start").drop("_start"))
+        if late.isEmpty():
+            return own_tails
+        # A restart point is written again with the rows after it, so older versions hold none that counts.
+        reached = history.where(time >= late.selectExpr("min(_earliest.by_0)").scalar()).select(F.min(VERSION)).first()
+        redone = self._since_restart(history.where(F.col(VERSION) >= reached[0]), late)
+        return own_tails.join(late, keys, "left_anti").unionByName(redone)
+
+    def _since_restart(self, history: DataFrame, touched: DataFrame) -> DataFrame:
+        keys, place = list(self.keys), sort_key(self.order)
         # A version rewrites all of a key's rows from some point on, so the newest restart point is still valid.
         restarts = summarize(
             skew_join(history.where(self.restart), touched, keys).where(f"{place} < _earliest"),
@@ -85,14 +110,18 @@ class Replay:
         return last_per_key(versions, [self.order[-1]], [VERSION]).drop(VERSION)
 
 
-def maintain_views(stream: DataFrame, output: Output, replay: Replay, views: Mapping[ResultTable, View]) -> None:
-    """Drain a stream through a replay into the output's ``journal``, and keep each table equal to its view of it."""
+def revise_views(
+    output: Output, replay: Replay, views: Mapping[ResultTable, View], batch: DataFrame, version: int
+) -> None:
+    """Replay one micro-batch, and keep each table equal to its view of the journal."""
+    revision = replay.apply(output, batch, version)
+    updates = [partial(revision.update, table, view) for table, view in views.items()]
+    run_together(output.spark, [partial(replay.keep_tails, output, revision), *updates])
 
-    def process(batch: DataFrame, version: int) -> None:
-        revision = replay.apply(output, batch, version)
-        run_together(output.spark, [partial(revision.update, table, view) for table, view in views.items()])
 
-    drain(stream, output, process)
+def maintain_views(stream: DataFrame, output: Output, replay: Replay, views: Mapping[ResultTable, View]) -> None:
+    """Drain a stream through ``revise_views``."""
+    drain(stream, output, partial(revise_views, output, replay, views), [replay.tails(output)])
 
 
 def with_saved_state(events: DataFrame) -> DataFrame:
@@ -100,17 +129,16 @@ def with_saved_state(events: DataFrame) -> DataFrame:
     return derive(events, saved_state="string(NULL)")
 
 
-def replay_rule(rule: Rule, keys: Sequence[str], save_every: int = HOUR) -> Replay:
-    """Replay a state machine. Its state is saved as JSON on each key's first row in every hour, to restart from."""
+def replay_rule(rule: Rule, keys: Sequence[str], rows_per_save: int = 16) -> Replay:
+    """Replay a state machine. To restart from, its state is saved as JSON on some rows, and on each hour's first."""
 
-    def step(state, period, saved, *inputs):
-        last_period, inner = state or (None, json.loads(saved or "null"))
+    def step(state, hour, chosen, saved, *inputs):
+        last_hour, inner = state or (None, json.loads(saved or "null"))
         after, outputs = rule.step(inner, *inputs)
-        return (period, after), (*outputs, json.dumps(inner) if period != last_period else None)
+        return (hour, after), (*outputs, json.dumps(inner) if chosen or hour != last_hour else None)
 
-    saving = Rule(
-        step, [f"unix_micros(ts) div {save_every}", "saved_state", *rule.inputs], f"{rule.outputs}, to_save string"
-    )
+    marks = [f"unix_micros(ts) div {HOUR}", f"hash(event_id) % {int(rows_per_save)} = 0", "saved_state"]
+    saving = Rule(step, [*marks, *rule.inputs], f"{rule.outputs}, to_save string")
 
     def judge(events: DataFrame) -> DataFrame:
         return derive(fold(timeline(events, keys), saving).rows, saved_state="to_save").drop("to_save")

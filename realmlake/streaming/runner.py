@@ -1,23 +1,27 @@
 """Run a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from realmlake.sources.results import Output
+from realmlake.sources.results import Output, ResultTable
 from realmlake.sources.storage import Location
 
 # The version under which a stream's tables hold their content from before the first micro-batch.
 INITIAL_VERSION = 0
 # Micro-batches take every second version, which leaves one between them for compacting a table.
 _VERSIONS_PER_BATCH = 2
+# The tables that hold a stream's current state are compacted after so many batches; those that hold history never.
+_BATCHES_PER_COMPACTION = 16
 
 
-def drain(stream: DataFrame, output: Output, process: Callable[[DataFrame, int], None]) -> None:
+def drain(
+    stream: DataFrame, output: Output, process: Callable[[DataFrame, int], None], state: Sequence[ResultTable] = ()
+) -> None:
     """Call ``process(batch, version)`` for everything that has arrived since the last run with this output, then stop.
 
     After a failure Spark repeats the unfinished batch with the same rows and version. Result tables ignore a version
-    that they already hold, so no output is lost or doubled.
+    that they already hold, so no output is lost or doubled. ``state`` lists the tables that every batch reads.
     """
 
     def process_batch(batch: DataFrame, batch_id: int) -> None:
@@ -28,6 +32,9 @@ def drain(stream: DataFrame, output: Output, process: Callable[[DataFrame, int],
             process(batch, _VERSIONS_PER_BATCH * (batch_id + 1))
         finally:
             batch.unpersist()
+        if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+            for table in state:
+                table.compact()
 
     progress = Location(output.spark, f"{output.path}/_checkpoint")
     query = (

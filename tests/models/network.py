@@ -75,7 +75,7 @@ def traffic_archive_write(data, part_limits=(52428800, 2048)):
     for limit in part_limits:
         for name, packets in grouped(_packets(data), "name").items():
             parts = []
-            for p in packets:
+            for p in sorted(packets, key=lambda p: p.session.about["Parts"].index(p.key[1])):
                 if not parts or parts[-1][1] >= limit:
                     parts.append([0, 0, p.ticks, None])
                 line = ";".join(map(str, present([p.ticks, p.to_server, len(p.content), p.content.hex(" "), p.number])))

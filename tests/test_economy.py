@@ -126,3 +126,10 @@ def test_jewels_skip_the_lower_level_bound_but_not_the_upper(frame):
     ]
     expected = [("wolf", "jewels", "uncapped", "map", None), ("wolf", "random", "axe56", "random", 2)]
     assert_rows(drops.drop_candidates(frame("game_config", config)), expected)
+
+
+def test_a_log_without_the_earlier_history_still_earns_its_points(spark, folder, tmp_path):
+    early, late = ([event("state", 3600 * hour, config_key="state-world") for hour in own] for own in ((0, 3), (9, 11)))
+    for log, balance in ((early, 30), (late, 50), (early, 50), (late, 50)):
+        economy.play_time_points(spark, folder(player_accounts=[{}], activity_log=log), str(tmp_path))
+        assert column(read_result(spark, f"{tmp_path}/accounts"), "coins_2", "account_id") == [balance]

@@ -1,13 +1,16 @@
 """The traffic archive. All capture lines here, sound and broken, are made up for the tests."""
 
 import json
+import re
 from datetime import timedelta
 
-from realmlake.jobs import network
-from realmlake.sources.results import read_result
+from realmlake.jobs import community, network
+from realmlake.sources import traffic as captures
+from realmlake.sources.results import open_result, read_result
+from realmlake.sources.text_files import server_files
 from tests.models import network as models
 from tests.models.data import load
-from tests.support import START, assert_rows, column, definition, records
+from tests.support import START, assert_rows, column, configured, definition, records
 
 
 def session(name: str, *lines: str, days_old: int = 0, **about) -> list[dict]:
@@ -136,3 +139,44 @@ def test_each_definition_gets_a_typed_table(spark, folder, tmp_path):
         ("x", "smallint"), ("x_2", "int"), ("is_on", "boolean"), ("name", "string"), ("late", "double")
     ]
     assert_rows(typed, [(0x41, 0x4143, True, "AC", None)], *typed.columns[4:])
+
+
+def test_a_folder_gives_the_same_answers_as_the_table(spark, folder, tmp_path):
+    files = [*session("_a/.run", line("C1 03 3F"), Parts=["part-000.cap", "_empty.cap"]), *session("b/_run")]
+    files += [{"file_path": "traffic/_a/.run/_empty.cap", "body": ""}]
+    files += [{"file_path": f"logs/s/{name}.log", "body": "disk full"} for name in ("a", "_b", ".c", "_d/e f%")]
+    for file in files:
+        (tmp_path / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / file["file_path"]).write_bytes(file["body"].encode())
+    tables = folder(server_files=files)
+    sessions = records(network.traffic_session_index(spark, tables))
+    assert [row["missing_parts"] for row in sessions] == [0, 0]
+    assert_rows(network.traffic_session_index(spark, tables, archive=f"{tmp_path}/traffic"), sessions)
+    assert network.traffic_capture_ingest(spark, tables, archive=f"{tmp_path}/traffic").count() == 1
+    assert community.server_log_search(spark, tables, term="full", logs=f"{tmp_path}/logs").count() == 4
+
+
+def test_a_rerun_parses_only_changed_files_and_later_jobs_none(spark, folder, tmp_path):
+    for lines in (1, 2, 2):
+        files = session("a/same", line("C1 03 3F")) + session("a/growing", *[line("C1 03 3F")] * lines)
+        network.traffic_capture_ingest(spark, folder(server_files=files), str(tmp_path))
+    parsed = open_result(spark, f"{tmp_path}/parsed_files").history()
+    assert_rows(parsed, [("a/same", 0), ("a/growing", 0), ("a/growing", 1)], "session_name", "version")
+    assert network.packet_classification(spark, folder(), ingested=str(tmp_path)).count() == 3
+
+
+def test_no_file_body_is_shuffled_even_without_broadcasts(spark, tiny_tables, tight_limits, monkeypatch):
+    monkeypatch.setattr(captures, "spread", lambda files: files)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        packets = captures.read_packets(server_files(spark, tiny_tables, "traffic"))
+        plan = spark._jvm.PythonSQLUtils.explainString(packets._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled and not any("body#" in columns for columns in shuffled)
+
+
+def test_parts_keep_their_listed_order_beyond_a_thousand(spark, folder, tmp_path):
+    tables = folder(server_files=session("a/1", *(f"{ticks};True;3;C1 03 3F" for ticks in range(1100))))
+    assert network.traffic_archive_write(spark, tables, str(tmp_path), part_limits=[1]).count() == 1100
+    network.traffic_archive_write(spark, tables, str(tmp_path), f"{tmp_path}/archive_1/version=0", [10**6])
+    lines = (tmp_path / "archive_1000000/version=0/a/1/part-000.cap").read_text().splitlines()[1:]
+    assert [int(text.split(";")[0]) for text in lines] == list(range(1100))

@@ -1,6 +1,7 @@
 """Streams give the batch result however they are cut, and after any stop."""
 
 import json
+import os
 import random
 from itertools import accumulate
 from pathlib import Path
@@ -14,6 +15,8 @@ from realmlake.operators.anticheat import SpeedLimits
 from realmlake.sources import bus
 from realmlake.sources.results import ResultTable, open_result, read_result
 from realmlake.sources.schemas import SCHEMAS
+from realmlake.streaming import runner
+from realmlake.streaming.replay import Replay
 from tests.models.data import load
 from tests.support import arrow_table, assert_rows, at, event, records, run_sql
 from tests.test_jobs_against_models import JOBS, MODELS
@@ -220,3 +223,41 @@ def test_capture_files_can_arrive_in_a_folder_before_their_metadata(spark, tiny_
         )
     assert_rows(verdicts, expected_rows("traffic_movement_audit_stream", tiny_tables))
     assert read_result(spark, f"{tmp_path}/output/quarantine").count() > 0
+    parsed = open_result(spark, f"{tmp_path}/output/lines")
+    assert parsed.history().count() == parsed.read().count()
+
+
+def test_batches_in_order_cost_the_same_however_long_the_history(spark, folder, tmp_path, monkeypatch):
+    feed = Feed(folder(), "activity_log", tmp_path)
+    logins = [event("login", second, event_id=second) for second in range(1000)]
+    for start in range(0, 1000, 100):
+        feed.deliver(logins[start : start + 100])
+        os.utime(feed.files / f"part-{start // 100}.parquet", (start + 1, start + 1))
+    monkeypatch.setattr(runner, "_BATCHES_PER_COMPACTION", 4)
+    with monkeypatch.context() as patched:
+        patched.setattr(Replay, "_since_restart", lambda *_: pytest.fail("the journal was read"))
+        assert activity_streams.login_admission_stream(spark, feed.tables, feed.output, 1).count() == 1000
+    written = open_result(spark, f"{feed.output}/journal").history().groupBy("version").count().collect()
+    assert len(written) == 10 and max(row["count"] for row in written) < 160
+    assert len({Path(file).parent for file in read_result(spark, f"{feed.output}/tails").inputFiles()}) == 3
+    feed.deliver([event("logoff", 499.5, event_id=5000)])
+    sessions = activity_streams.login_admission_stream(spark, feed.tables, feed.output)
+    assert_rows(sessions.where("admitted"), [(0, at(499.5)), (500, None)], "event_id", "logged_off_at")
+
+
+def test_a_resumed_stream_honours_grants_made_elsewhere_and_refuses_trailing_text(spark, folder, tmp_path):
+    # The requests and their broken tails are made up for the test.
+    payloads = [json.dumps({"LoginName": "login", "CoinType": 0, "Amount": 5, "Reference": ref}) for ref in "abcde"]
+    payloads[2:] = [payloads[2] + ',"x":{}', payloads[3] + "}] junk }", payloads[4][:-1] + ',"x":1,"x":2}']
+    requests = [{"message_id": i, "topic": "coin_request", "payload": text} for i, text in enumerate(payloads)]
+    tables = folder(player_accounts=[{}])
+    feed = Feed(tables, "bus_messages", tmp_path)
+    feed.deliver(requests[:1])
+    bus_streams.coin_grant_intake_stream(spark, feed.tables, feed.output)
+    pq.write_table(arrow_table("coin_grants", [{"payment_ref": "b"}]), f"{tables}/coin_grants.parquet")
+    feed.deliver(requests[1:])
+    verdicts = bus_streams.coin_grant_intake_stream(spark, feed.tables, feed.output)
+    statuses = ["created", "already_granted", "invalid", "invalid", "created"]
+    assert_rows(verdicts, enumerate(statuses), "message_id", "status")
+    grants = read_result(spark, f"{feed.output}/coin_grants")
+    assert_rows(grants, [("a", True), ("b", False), ("e", True)], "payment_ref", "from_bus")
