@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from realmlake.functions.columns import summarize
 from realmlake.plans.groups import last_per_key
 from realmlake.sources.bus import MESSAGE_ORDER
 
@@ -30,3 +31,13 @@ def apply_changes(records: DataFrame | None, changes: DataFrame) -> DataFrame:
 def existing_records(records: DataFrame) -> DataFrame:
     """The records that are not removed, each with the message that decided it."""
     return records.where("NOT removed").selectExpr(*_CONTENT, "message_id AS last_message_id")
+
+
+def installed_versions(updates: DataFrame) -> DataFrame:
+    """Per installation and update. Installing an older version again moves the time, but keeps the higher version."""
+    return summarize(
+        updates.where("update_key IS NOT NULL AND installed_at IS NOT NULL"),
+        ["install_id", "update_key"],
+        installed_version="max(coalesce(update_version, 1))",
+        last_installed_at="max(installed_at)",
+    )

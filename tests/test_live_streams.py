@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from realmlake.jobs import monitoring
 from realmlake.operators import anticheat, combat, connections, telemetry
 from realmlake.plans.folds import fold
 from realmlake.sources import bus
@@ -69,3 +70,8 @@ def test_closed_metric_windows_are_emitted(spark, folder, tmp_path):
     catch_up(live.metric_windows(bus.measurements(stream_table(spark, feed.tables, "bus_messages")), DELAY), feed)
     early = read_table(spark, feed.tables, "bus_messages").where(f"message_id < {CLOSING_TIME}").distinct()
     assert_rows(spark.read.parquet(f"{feed.output}/rows"), records(telemetry.metric_windows(bus.measurements(early))))
+
+
+def test_the_monitor_reports_what_the_watermark_has_passed(spark, folder):
+    attacks = [event("attack", second, attack={"speed": 0}) for second in (0, CLOSING_TIME) for _ in range(6)]
+    assert_rows(monitoring.live_monitor(spark, folder(activity_log=attacks)), [(1, 6, at(0), 0.0)])
