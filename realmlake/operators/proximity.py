@@ -1,6 +1,6 @@
 """Who was near whom, minute by minute: distances, sight lines and fields of interest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from realmlake.functions.columns import derive, summarize
 from realmlake.functions.times import MINUTE, floor_time
@@ -8,7 +8,7 @@ from realmlake.operators.terrain import CELL_SIZE, MAP_SIZE, wall_in_strip, wall
 from realmlake.plans.groups import last_per_key, top_per_key
 from realmlake.plans.joins import box_join, skew_join
 from realmlake.plans.lookups import broadcast_if_small
-from realmlake.plans.scratch import checkpoint
+from realmlake.plans.scratch import scratch_table
 from realmlake.sources.activity import EVENT_ORDER, timed_events
 
 VIEW_RANGE = 12
@@ -28,7 +28,7 @@ def minute_positions(activity: DataFrame) -> DataFrame:
         "x",
         "y",
     )
-    return checkpoint(last_per_key(located, ["character_id", "minute_start"], EVENT_ORDER).drop(*EVENT_ORDER))
+    return scratch_table(last_per_key(located, ["character_id", "minute_start"], EVENT_ORDER).drop(*EVENT_ORDER))
 
 
 def proximity_join(centres: DataFrame, positions: DataFrame, radius: int) -> DataFrame:
@@ -67,27 +67,32 @@ def with_visibility(pairs: DataFrame, config: DataFrame, radius: int = VIEW_RANG
     """
     strips = wall_strips(config, int(radius) + 1).withColumnRenamed("y", "top")
     lines = derive(
-        pairs,
-        top="least(y, centre_y)",
-        from_x="least(x, centre_x)",
-        rises="dx * dy < 0",
-    ).join(broadcast_if_small(strips), ["map_key", "top"], "left")
+        pairs, top="least(y, centre_y)", from_x="least(x, centre_x)", across="abs(dx)", down="if(dx < 0, -dy, dy)"
+    )
+    lines = lines.join(broadcast_if_small(strips), ["map_key", "top"], "left")
+    lines = lines.join(broadcast_if_small(_sight_gates(pairs.sparkSession, radius)), ["across", "down"], "left")
+    walls = (wall_in_strip("walls", f"from_x + gate.x{side}", f"gate.row{side}") for side in (1, 2))
+    return lines.selectExpr(*pairs.columns, f"exists(gates, gate -> {' AND '.join(walls)}) IS NOT TRUE AS visible")
 
-    def travelled(delta: str, step: str) -> str:
-        return f"int((2 * ({step}) * abs({delta}) + distance) div (2 * distance))"
 
-    def tile(step: str, prefix: str) -> str:
-        row = f"if(rises, abs(dy) - {travelled('dy', step)}, {travelled('dy', step)})"
-        return f"'{prefix}x', from_x + {travelled('dx', step)}, '{prefix}row', {row}"
+def _sight_gates(spark: SparkSession, radius: int) -> DataFrame:
+    """For each offset from a line's left end, the ``gates``: pairs of tiles that block the line if both are walls."""
+    reach = min(int(radius), MAP_SIZE - 1)
+    offsets = spark.range(reach + 1).selectExpr("int(id) AS across", f"explode(sequence({-reach}, {reach})) AS down")
+
+    def travelled(delta: str, step: str) -> str:
+        return f"int((2 * ({step}) * abs({delta}) + steps) div (2 * steps))"
 
-    def wall(x: str, row: str) -> str:
-        return wall_in_strip("walls", f"step.{x}", f"step.{row}")
+    def gate(*steps: str) -> str:
+        rows = [f"if(down < 0, -down - {travelled('down', step)}, {travelled('down', step)})" for step in steps]
+        return f"""named_struct('x1', {travelled('across', steps[0])}, 'row1', {rows[1]},
+            'x2', {travelled('across', steps[1])}, 'row2', {rows[0]})"""
 
-    blocked = f"""exists(
-        transform(sequence(1, distance), i -> named_struct('i', i, {tile('i', '')}, {tile('i - 1', 'last_')})),
-        step -> step.i < distance AND {wall('x', 'row')} OR step.x != step.last_x AND step.row != step.last_row
-            AND {wall('x', 'last_row')} AND {wall('last_x', 'row')})"""
-    return lines.selectExpr(*pairs.columns, f"if(distance > 1, {blocked}, false) IS NOT TRUE AS visible")
+    between = f"transform(sequence(1, steps - 1), i -> {gate('i', 'i')})"
+    beside = f"transform(sequence(1, steps), i -> {gate('i', 'i - 1')})"
+    corners = f"filter({beside}, g -> g.x1 != g.x2 AND g.row1 != g.row2)"
+    lines = derive(offsets, steps="greatest(across, abs(down))").where("steps > 1")
+    return lines.selectExpr("across", "down", f"concat({between}, {corners}) AS gates")
 
 
 def nearest_targets(positions: DataFrame, config: DataFrame, radius: int = VIEW_RANGE) -> DataFrame:
@@ -97,7 +102,7 @@ def nearest_targets(positions: DataFrame, config: DataFrame, radius: int = VIEW_
     those two are paired, and the work stays linear however large a crowd is.
     """
     tile = [*SCENE, "x", "y"]
-    delegates = checkpoint(top_per_key(positions, tile, ["character_id"], 2, "turn"))
+    delegates = scratch_table(top_per_key(positions, tile, ["character_id"], 2, "turn"))
     pairs = with_visibility(nearby_pairs(delegates, radius), config, radius)
     candidates = pairs.selectExpr(
         "minute_start", "character_a", "character_b", "NOT visible AS hidden", "dx * dx + dy * dy AS squared_distance"
