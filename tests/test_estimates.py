@@ -106,3 +106,12 @@ def test_equal_profiles_share_a_style(spark, folder):
         estimates.play_style_clusters(spark, folder(activity_log=walks)),
         [(1, 10, only_walking, 0), (2, 20, only_walking, 0)],
     )
+
+
+def test_only_activity_received_from_a_given_time_is_added(spark, folder):
+    rows = [event("login", account_id=number, received_at=at(number)) for number in (1, 2, 3)]
+    everything, later = (
+        records(estimates.approx_active_accounts(spark, folder(activity_log=own), received_from=start))
+        for own, start in ((rows[1:], None), (rows, at(2)))
+    )
+    assert everything and sorted(map(str, later)) == sorted(map(str, everything))
