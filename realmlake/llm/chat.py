@@ -89,15 +89,18 @@ def schema_catalog(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """One row per ``fingerprint`` in the JSON column ``record``: its ``paths``, ``records`` and ``layout``, if any."""
     schemas = summarize(_fingerprinted(records.select("record")), ["fingerprint", "paths"], records="count(*)")
     required = {name: [path for step in steps for path in step.required_paths()] for name, steps in layouts.items()}
-    fits = (f"WHEN size(array_except({literal(paths)}, paths)) = 0 THEN {literal(name)}" for name, paths in required.items())
-    return derive(schemas, layout=f"CASE {' '.join(fits)} END")
+    fits = " ".join(
+        f"WHEN size(array_except({literal(paths)}, paths)) = 0 THEN {literal(name)}" for name, paths in required.items()
+    )
+    return derive(schemas, layout=f"CASE {fits} END")
 
 
 def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """Give each row (``record_id``, JSON ``record``) its ``fingerprint``, its ``layout`` and its ``turns``.
 
-    A record that is null, no JSON, too large for a variant, without turns or of no known layout keeps its row, with null
-    ``layout`` and ``turns``. A null role or text is empty. Ids may be null or repeated, and no records give no rows.
+    A record that is null, no JSON, too large for a variant, without turns or of no known layout keeps its row, with
+    null ``layout`` and ``turns``. A null role or text is empty, and long texts stay whole. Rows are mapped one by one,
+    so ids may be null or repeated. No records give no rows.
     """
     catalog = measured_lookup(schema_catalog(records, layouts).select("fingerprint", "layout"))
     mappings = " ".join(
@@ -113,14 +116,15 @@ def format_chats(records: DataFrame, layouts: Layouts = LAYOUTS, loss_on_turn_en
 
     A turn reads ``<|im_start|>role``, a line break, its text, ``<|im_end|>`` and a line break. Control strings inside
     roles and texts are escaped, so they cannot forge a turn, and ``parsed_turns`` gives the turns back exactly. Spans
-    count code points and exclude their ``end``. A long conversation may come as several records, whose texts then follow
-    each other. Both columns are null where there are no turns.
+    count code points and exclude their ``end``. A long conversation may come as several records, whose texts then
+    follow each other. Both columns are null where there are no turns.
     """
     role = f"replace({_escape('turn.role')}, '\\n', {literal(_ESCAPED_LINE_BREAK)})"
     piece = f"concat('{TURN_START}', {role}, '\\n') AS head, {_escape('turn.text')} AS body, turn.role AS role"
     rows = derive_once(canonical_turns(records, layouts), pieces=f"transform(turns, turn -> struct({piece}))")
     next_start = f"element_at(starts, -1) + length(piece.head) + length(piece.body) + {len(TURN_END) + 1}"
-    rows = derive_once(rows, starts=f"aggregate(pieces, array(0), (starts, piece) -> concat(starts, array({next_start})))")
+    starts = f"aggregate(pieces, array(0), (starts, piece) -> concat(starts, array({next_start})))"
+    rows = derive_once(rows, starts=starts)
     start = "starts[i] + length(piece.head)"
     end = f"starts[i + 1] - {1 if loss_on_turn_end else len(TURN_END) + 1}"
     span = f"if(piece.role = 'assistant', named_struct('start', {start}, 'end', {end}), NULL)"

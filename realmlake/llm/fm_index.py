@@ -24,7 +24,7 @@ class BitVector:
 
 
 class WaveletTree:
-    """A sequence of symbols as one bit vector per bit of the alphabet, in the pointerless layout of a wavelet matrix."""
+    """A sequence of symbols as one bit vector per bit of the alphabet, laid out as a wavelet matrix."""
 
     def __init__(self, symbols: np.ndarray):
         smaller = bounds_of(np.bincount(symbols))

@@ -39,7 +39,7 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix: the ``sizes`` of the documents, the ``targets`` of the sources, and the ``pieces`` in each slot."""
+    """A plan: the ``sizes`` of the documents, the ``targets`` of the sources, and the ``pieces`` in each slot."""
 
     sizes: DataFrame
     targets: DataFrame
@@ -112,9 +112,8 @@ def _targets(sizes: DataFrame, weights: DataFrame | Sequence[float], recipe: Rec
         numbered = in_order(sources, [], ["pool"]).scan(place=position()).rows
         sources = derive(numbered, weight=f"get({literal(weights)}, int((place - 1) % {len(weights)}))")
     usable = f"weight > 0 AND {is_finite('weight')}"
-    sources = derive(
-        sources, weight=f"if({usable}, double(weight), 0)", supply=f"if({usable}, source_size * {recipe.most_epochs}, 0)"
-    )
+    supply = f"if({usable}, source_size * {recipe.most_epochs}, 0)"
+    sources = derive(sources, weight=f"if({usable}, double(weight), 0)", supply=supply)
     ordered = in_order(sources, [], ["try_divide(supply, weight)", "pool"]).scan(
         supplied=running_sum("supply"),
         weighed=running_sum("weight"),
@@ -142,11 +141,13 @@ def _quotas(targets: DataFrame, length: int) -> DataFrame:
 def _draw_slots(quotas: DataFrame, recipe: Recipe) -> DataFrame:
     """Give each ``place`` of the output a source, and the number of this ``draw`` from that source."""
     places, sources = quotas.selectExpr("coalesce(sum(quota), 0)", "count(*)").first()
-    # A source holds as many tickets as its quota. Listing it under even ranges of tickets makes the lookup an equi-join.
+    # A source holds as many tickets as its quota. Listing it under even ranges of tickets allows an equi-join.
     width = places // max(sources, 1) + 1
     ranges = f"explode(sequence((tickets_end - quota) div {width}, (tickets_end - 1) div {width}))"
     tickets = quotas.sparkSession.range(places).selectExpr(
-        "id AS place", f"id div {recipe.shard_blocks} AS shard", f"pmod(xxhash64({recipe.seed}, id), {places}) AS ticket"
+        "id AS place",
+        f"id div {recipe.shard_blocks} AS shard",
+        f"pmod(xxhash64({recipe.seed}, id), {places}) AS ticket",
     )
     drawn = derive(tickets, ticket_range=f"ticket div {width}")
     drawn = drawn.join(broadcast_if_small(derive(quotas, ticket_range=ranges)), "ticket_range")

@@ -86,7 +86,8 @@ def fit_secret_model(
     neighbourhoods that tell the two labels apart best become features. Findings without a value or a label are skipped,
     other nulls are empty, and without any findings the model lets every candidate pass.
     """
-    usable = findings.select("value", "path", "before", "after", "is_secret").where("value != '' AND is_secret IS NOT NULL")
+    usable = findings.select("value", "path", "before", "after", "is_secret")
+    usable = usable.where("value != '' AND is_secret IS NOT NULL")
     sample = stored(usable.distinct().orderBy(F.xxhash64(*usable.columns)).limit(sample_findings))
     rate = sample.selectExpr("avg(int(is_secret))").first()[0]
     if rate is None:
@@ -159,12 +160,13 @@ def _with_features(candidates: DataFrame, dictionary: DataFrame, cues: Sequence[
 def _coverage(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
     """How many characters of each distinct ``value`` are ``covered`` by dictionary words."""
     ahead = f"regexp_extract_all(lower(value), '(?s)(?=([a-z]{{0,{_LONGEST_WORD}}})).', 1)"
-    starts = candidates.select("value").distinct().selectExpr("md5(value) AS id", f"posexplode({ahead}) AS (start, letters)")
+    values = derive(candidates.select("value").distinct(), id="md5(value)")
+    starts = values.selectExpr("id", f"posexplode({ahead}) AS (start, letters)")
     starts = starts.where(f"length(letters) >= {_SHORTEST_WORD}")
     words = derive(starts, size=f"explode(sequence({_SHORTEST_WORD}, length(letters)))")
     words = words.selectExpr("id", "start", "start + size AS `end`", "left(letters, size) AS word")
     covered = merge_spans(words.join(broadcast_if_small(dictionary.select("word")), "word", "left_semi"), ["id"])
-    return derive(candidates.select("value").distinct(), id="md5(value)").join(covered, "id").select("value", "covered")
+    return values.join(covered, "id").select("value", "covered")
 
 
 def _read_tree(lines: Iterator[str], nodes: list) -> int:
