@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import datetime
 from types import UnionType
@@ -25,14 +25,14 @@ def _converter(annotation: object) -> Callable[[str], object]:
     return json.loads
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with one option per parameter."""
-    parser = argparse.ArgumentParser(prog="realmlake", description="Spark jobs over the data of an online game.")
+    parser = argparse.ArgumentParser(prog="realmlake", description="Run a Spark job over a folder of tables.")
     parser.add_argument("--master", help="the Spark master; by default, the one that spark-submit sets")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
     parser.add_argument("--save", metavar="PATH", help="a new Parquet folder for the whole result")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job)
@@ -43,8 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, shown, path = (options.pop(name) for name in ("job", "master", "show", "save"))
     spark = build_session(master)
     result = job(spark, **options)

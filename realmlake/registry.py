@@ -4,18 +4,20 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from realmlake import jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and not name.startswith("_")}
+
+
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the modules in ``realmlake.jobs``."""
+    """The jobs of all modules in ``realmlake.jobs``."""
     names = (module.name for module in pkgutil.iter_modules(jobs.__path__) if not module.name.endswith("_sql"))
-    return {
-        name: function
-        for module in (import_module(f"{jobs.__name__}.{name}") for name in names)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    return {name: job for module in names for name, job in jobs_in(import_module(f"{jobs.__name__}.{module}")).items()}
