@@ -31,6 +31,14 @@ def keyed(documents: DataFrame, *expressions: str) -> DataFrame:
     return documents.selectExpr("coalesce(doc_id, xxhash64(text)) AS key_id", "hash(text) AS key_text", *expressions)
 
 
+def join_findings(documents: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join keyed documents to one row of findings each.
+
+    Findings grow with the corpus, so they are never broadcast. A hash join per partition spares sorting the texts.
+    """
+    return documents.join(findings.hint("shuffle_hash"), KEY, how)
+
+
 def matches_of(pattern: str, text: str) -> str:
     """All matches of a regular expression; none in a null text."""
     return f"regexp_extract_all(coalesce({text}, ''), {literal(pattern)}, 0)"

@@ -33,7 +33,7 @@ from realmlake.llm.batches import (
     string_hashes,
     whole_groups,
 )
-from realmlake.llm.corpus import KEY, keyed, stored
+from realmlake.llm.corpus import KEY, join_findings, keyed, stored
 from realmlake.plans.components import connected_components
 from realmlake.plans.joins import salted_join, skew_join
 
@@ -146,7 +146,7 @@ def _pruned_tiles(documents: DataFrame, texts: DataFrame, similarity: Similarity
     schema = "tile bigint, text_id binary, seat bigint, partners binary"
     survivors = stored(seats.mapInArrow(partial(_prune_tiles, similarity), schema))
     wanted = stored(texts.join(survivors, "text_id", "left_semi").select("text_id", "copies", "first.*"))
-    fetched = keyed(documents, "text").join(wanted, KEY).select("text_id", "doc_id", "copies", "text").distinct()
+    fetched = join_findings(keyed(documents, "text"), wanted).select("text_id", "doc_id", "copies", "text").distinct()
     return survivors.join(fetched, "text_id").repartition("tile").sortWithinPartitions("tile", "seat")
 
 
