@@ -156,8 +156,7 @@ def _tile_seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
     band_keys = (f"xxhash64({i}, substring(signature, {i * width + 1}, {width}))" for i in range(similarity.bands))
     banded = texts.selectExpr("text_id", f"explode(array({', '.join(band_keys)})) AS bucket")
     members = stored(skew_join(banded, banded.groupBy("bucket").count().where("count > 1"), ["bucket"]))
-    # Most members of a group agree on their largest bucket, which makes for few blocks and tiles.
-    homes = summarize(members, ["text_id"], home="max(struct(count, bucket)).bucket").join(texts, "text_id")
+    homes = stored(_homes(members).join(texts.select("text_id", "shingles", "signature"), "text_id"))
     load = f"greatest(shingles / {similarity.block_shingles}, 1 / {similarity.block_texts})"
     placed = skew_join(homes, summarize(homes, ["home"], blocks=f"ceil(sum({load}))"), ["home"])
     placed = stored(placed.selectExpr("text_id", "signature", "xxhash64(home, pmod(hash(text_id), blocks)) AS block"))
@@ -168,6 +167,16 @@ def _tile_seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return seats.selectExpr(tile, "block", "text_id", "signature")
 
 
+def _homes(members: DataFrame) -> DataFrame:
+    """Name a ``home`` for each text, on which nearly all of a group agree; that makes for few blocks and tiles.
+
+    Each text proposes its largest bucket, and takes the largest proposal among the members of that bucket.
+    """
+    proposals = summarize(members, ["text_id"], largest="max(struct(count, bucket))")
+    winners = summarize(members.join(proposals, "text_id"), ["bucket"], home="max(largest).bucket")
+    return skew_join(proposals.select("text_id", "largest.bucket"), winners, ["bucket"]).select("text_id", "home")
+
+
 def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all shingles, text after text, and how many each text has."""
     words = Words.of(pc.utf8_lower(texts))
