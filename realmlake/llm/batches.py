@@ -120,3 +120,23 @@ class Words:
     def firsts(self) -> np.ndarray:
         """The position of each text's first word."""
         return bounds_of(self.counts)[:-1]
+
+
+def shingle_hashes(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all runs of ``length`` lower-cased words, and how many each text has. A shorter text is one run."""
+    words = Words.of(pc.utf8_lower(texts))
+    room = np.maximum(words.counts, length)
+    firsts, padded = bounds_of(room)[:-1], np.zeros(room.sum(), np.uint64)
+    padded[ranges(firsts, words.counts)] = string_hashes(words.values)
+    counts = np.where(words.counts > 0, room - length + 1, 0)
+    return sequence_hashes(padded, length)[ranges(firsts, counts)], counts
+
+
+def min_hashes(shingles: np.ndarray, counts: np.ndarray, values: int) -> np.ndarray:
+    """One row of MinHash values per text of ``shingle_hashes``; zeros for a text without words."""
+    multipliers = scramble(np.arange(1, values + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    shingles, filled = shingles.astype(np.uint32), np.flatnonzero(counts)
+    firsts, minima = bounds_of(counts)[filled], np.zeros((len(counts), values), np.uint32)
+    for column, multiplier in enumerate(multipliers):
+        minima[filled, column] = np.minimum.reduceat(shingles * multiplier, firsts)
+    return minima

@@ -17,20 +17,17 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from realmlake.functions.columns import derive, summarize
 from realmlake.llm.batches import (
-    Words,
     bounds_of,
+    min_hashes,
     owners_of,
-    ranges,
     run_starts,
     scramble,
-    sequence_hashes,
+    shingle_hashes,
     slices,
-    string_hashes,
     whole_groups,
 )
 from realmlake.llm.corpus import KEY, join_findings, keyed, stored
@@ -177,26 +174,12 @@ def _homes(members: DataFrame) -> DataFrame:
     return skew_join(proposals.select("text_id", "largest.bucket"), winners, ["bucket"]).select("text_id", "home")
 
 
-def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all shingles, text after text, and how many each text has."""
-    words = Words.of(pc.utf8_lower(texts))
-    room = np.maximum(words.counts, length)
-    firsts, padded = bounds_of(room)[:-1], np.zeros(room.sum(), np.uint64)
-    padded[ranges(firsts, words.counts)] = string_hashes(words.values)
-    counts = np.where(words.counts > 0, room - length + 1, 0)
-    return sequence_hashes(padded, length)[ranges(firsts, counts)], counts
-
-
 def _signatures(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each text by its number of shingles and the low 16 bits of its MinHash values."""
-    multipliers = scramble(np.arange(1, similarity.values + 1, dtype=np.uint64)).astype(np.uint32) | 1
     for batch in batches:
         for rows in slices(batch["text"]):
-            shingles, counts = _shingles(batch["text"][rows], similarity.shingle_words)
-            shingles, filled = shingles.astype(np.uint32), np.flatnonzero(counts)
-            firsts, minima = bounds_of(counts)[filled], np.zeros((len(counts), similarity.values), np.uint16)
-            for column, multiplier in enumerate(multipliers):
-                minima[filled, column] = np.minimum.reduceat(shingles * multiplier, firsts)
+            shingles, counts = shingle_hashes(batch["text"][rows], similarity.shingle_words)
+            minima = min_hashes(shingles, counts, similarity.values).astype(np.uint16)
             signed = batch[rows].drop_columns("text").append_column("shingles", pa.array(counts))
             yield signed.append_column("signature", _packed_rows(minima))
 
@@ -210,7 +193,7 @@ def _unpacked_rows(column: pa.Array, dtype: type) -> np.ndarray:
 
 
 def _prune_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each text that keeps a candidate a ``seat`` in its tile, and a bit for each later seat of its ``partners``."""
+    """Give each text that keeps a candidate a ``seat`` in its tile, and its later ``partners`` as one bit per seat."""
     looks = range(similarity.values_per_look, similarity.values + 1, similarity.values_per_look)
     least_matches = {compared: similarity.least_matches(compared) for compared in looks}
     for tile in whole_groups(batches, "tile"):
@@ -247,7 +230,7 @@ def _candidates(bands: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.n
 def _verify(tile: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The seats of the candidates that reach the threshold, and their Jaccard similarity."""
     left, right = np.nonzero(np.unpackbits(_unpacked_rows(tile["partners"], np.uint8), axis=1))
-    shingles, counts = _shingles(tile["text"], similarity.shingle_words)
+    shingles, counts = shingle_hashes(tile["text"], similarity.shingle_words)
     sets = [own[run_starts(own)] for own in map(np.sort, np.split(shingles, bounds_of(counts)[1:-1]))]
     sizes = np.array([len(own) for own in sets])
     common = _common_counts(sets, left, right)
