@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from realmlake.functions.columns import derive, known, listed, literal, summarize
 from realmlake.plans.groups import last_per_key, top_per_key
-from realmlake.plans.lookups import rule_array
+from realmlake.plans.lookups import broadcast_if_small, rule_array
 from realmlake.plans.ordered import descending, in_order, position, running_sum
 from realmlake.sources.activity import EVENT_ORDER, timed_events, timeline
 from realmlake.sources.catalog import definitions, with_definition
@@ -51,11 +51,14 @@ def settle_matches(activity: DataFrame, config: DataFrame, highest_first: bool =
         "finish",
     )
     results = last_per_key(reports, ["group_id", "character_id"], EVENT_ORDER)
+    # Only monsters that some reward asks for are gathered, so the catalog bounds a match's list.
+    asked = definitions(config, "match").selectExpr("explode(rewards.monster_key) AS monster_key", "true AS asked")
+    kills = derive(results, monster_key="explode_outer(finish.slain)")
     outcomes = summarize(
-        derive(results, monster_key="explode_outer(finish.slain)"),
+        kills.join(broadcast_if_small(asked.distinct()), "monster_key", "left"),
         ["group_id"],
         winner="min(struct(character_id, finish.party_no)) FILTER (WHERE finish.winner)",
-        slain="collect_set(monster_key)",
+        slain="collect_set(monster_key) FILTER (WHERE asked)",
     )
     order = [descending("amount") if highest_first else "amount", "character_id"]
     placed = in_order(results, ["group_id"], order, sized_like=reports).scan(place=position())
