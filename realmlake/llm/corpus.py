@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from realmlake.functions.columns import derive, literal, summarize
 from realmlake.plans.scratch import scratch_table
@@ -63,6 +64,13 @@ def stored(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def hash_sample(rows: DataFrame, most: int) -> DataFrame:
+    """At most so many distinct rows, the same ones in every run. Only a few times as many ever leave their tasks."""
+    draw = F.xxhash64(*rows.columns)
+    likely = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < 4 * most)
+    return likely.distinct().orderBy(F.xxhash64(draw)).limit(most)
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """Unite the ranges [``start``, ``end``) of each text into sorted, disjoint ``spans``, with their ``covered`` total.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from realmlake.functions.columns import derive, derive_once, literal
-from realmlake.llm.corpus import matches_of, merge_spans, stored
+from realmlake.llm.corpus import hash_sample, matches_of, merge_spans, stored
 from realmlake.plans.joins import skew_join
 from realmlake.plans.lookups import broadcast_if_small
 
@@ -88,7 +88,7 @@ def fit_secret_model(
     """
     usable = findings.select("value", "path", "before", "after", "is_secret")
     usable = usable.where("value != '' AND is_secret IS NOT NULL")
-    sample = stored(usable.distinct().orderBy(F.xxhash64(*usable.columns)).limit(sample_findings))
+    sample = stored(hash_sample(usable, sample_findings))
     rate = sample.selectExpr("avg(int(is_secret))").first()[0]
     if rate is None:
         return SecretModel(dictionary, [], [(0, 1.0, 0, 0)], [0], 1)
