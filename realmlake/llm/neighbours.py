@@ -100,8 +100,8 @@ class _Shard:
         self.firsts = bounds_of(self.copies)
 
     def rerank(self, query_id: int, query: np.ndarray, marked: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best of the marked points."""
-        candidates = np.flatnonzero(marked)
+        """The ids and scores of the best of the marked points, or of all if too few are marked."""
+        candidates = np.flatnonzero(marked) if np.count_nonzero(marked) > count else np.arange(len(marked))
         # Unlike a matrix product, this adds up in the same order wherever a point stands, so equal vectors tie exactly.
         scores = np.einsum("ij,j->i", self.points[candidates], query)
         if len(candidates) > count + 1:
