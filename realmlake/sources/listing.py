@@ -12,8 +12,8 @@ from realmlake.sources.storage import Location, open_in_task
 
 LISTING = "path string, size bigint, modified_at timestamp"
 
-# A task reads about this many bytes, and opening a file counts as reading some.
-_TASK_BYTES = 128 * 1024 * 1024
+# How many bytes a task reads. Opening a file counts as reading some.
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 16 * 1024 * 1024, 128 * 1024 * 1024
 _OPENING_BYTES = 128 * 1024
 
 
@@ -33,7 +33,8 @@ def list_files(folder: Location) -> DataFrame:
 def deal_by_size(listed: DataFrame) -> DataFrame:
     """Spread listed paths over as many tasks as reading them calls for."""
     work = listed.selectExpr(f"coalesce(sum(coalesce(size, 0) + {_OPENING_BYTES}), 0)").first()[0]
-    return listed.repartition(work // _TASK_BYTES + 1, "path")
+    busy_cores = min(listed.sparkSession.sparkContext.defaultParallelism, work // _LEAST_TASK_BYTES)
+    return listed.repartition(max(work // _MOST_TASK_BYTES + 1, busy_cores), "path")
 
 
 def _children(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
