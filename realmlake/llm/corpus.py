@@ -21,6 +21,7 @@ SCHEMAS = {
 KEY = ["key_id", "key_text"]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,6 +51,17 @@ def words_of(text: str) -> str:
     return matches_of(r"\S+", text)
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have texts reach Python a few megabytes at a time, unless the session has chosen a size of its own.
+
+    Both the JVM and the Python worker keep the memory of their largest batch, and Spark's default is 64 MB.
+    """
+    conf = texts.sparkSession.conf
+    if conf.get(_BATCH_BYTES, None) is None:
+        conf.set(_BATCH_BYTES, "4m")
+    return texts
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Keep a step's result in the shared folder, and free the shuffle files that led to it.
 

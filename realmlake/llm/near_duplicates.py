@@ -23,19 +23,19 @@ from realmlake.functions.columns import derive, summarize
 from realmlake.llm.batches import (
     bounds_of,
     min_hashes,
-    owners_of,
     run_starts,
     scramble,
     shingle_hashes,
     slices,
     whole_groups,
 )
-from realmlake.llm.corpus import KEY, join_findings, keyed, stored
+from realmlake.llm.corpus import KEY, in_small_batches, join_findings, keyed, stored
 from realmlake.plans.components import connected_components
 from realmlake.plans.joins import salted_join, skew_join
 
-# The number of shingles whose membership is multiplied out at once.
-_MATRIX_COLUMNS = 2048
+# How many texts' pairs, and how many shingles' memberships, a task holds at once.
+_STRIP_ROWS = 64
+_MATRIX_COLUMNS = 1024
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
 def _sign(documents: DataFrame, similarity: Similarity) -> DataFrame:
     rows = keyed(documents, "bigint(doc_id) AS doc_id", "unhex(md5(coalesce(text, ''))) AS text_id", "text")
     schema = "key_id bigint, key_text int, doc_id bigint, text_id binary, shingles bigint, signature binary"
-    return stored(rows.mapInArrow(partial(_signatures, similarity), schema))
+    return stored(in_small_batches(rows).mapInArrow(partial(_signatures, similarity), schema))
 
 
 def _distinct_texts(signed: DataFrame) -> DataFrame:
@@ -198,80 +198,91 @@ def _prune_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> I
     least_matches = {compared: similarity.least_matches(compared) for compared in looks}
     for tile in whole_groups(batches, "tile"):
         values = np.ascontiguousarray(_unpacked_rows(tile["signature"], np.uint16).T)
-        left, right = _candidates(values.reshape(similarity.bands, -1, len(tile)), tile["block"].to_numpy())
-        matches = np.zeros(len(left), np.int16)
-        for compared, least in least_matches.items():
-            for value in values[compared - similarity.values_per_look : compared]:
-                matches += value[left] == value[right]
-            likely = matches >= least
-            left, right, matches = left[likely], right[likely], matches[likely]
-        if len(left):
-            partners = np.zeros((len(tile), len(tile)), bool)
+        partners = _candidates(values.reshape(similarity.bands, -1, len(tile)), tile["block"].to_numpy())
+        for left, right in _marked_pairs(partners):
+            partners[left, right], matches = False, np.zeros(len(left), np.int16)
+            for compared, least in least_matches.items():
+                for value in values[compared - similarity.values_per_look : compared]:
+                    matches += value[left] == value[right]
+                likely = matches >= least
+                left, right, matches = left[likely], right[likely], matches[likely]
             partners[left, right] = True
+        if partners.any():
             seated = np.flatnonzero(partners.any(axis=0) | partners.any(axis=1))
             bits = _packed_rows(np.packbits(partners[seated][:, seated], axis=1))
             rows = tile.select(["tile", "text_id"]).take(seated)
             yield rows.append_column("seat", pa.array(np.arange(len(seated)))).append_column("partners", bits)
 
 
-def _candidates(bands: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that agree in a band: across the tile's two blocks, or within its only one."""
+def _candidates(bands: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Mark the pairs that agree in a band, earlier row first: across the tile's two blocks, or within its only one."""
     keys = np.zeros((len(bands), len(blocks)), np.uint64)
     for position in range(bands.shape[1]):
         keys = scramble(keys + bands[:, position])
-    second = run_starts(blocks)[-1]
-    agree = np.zeros((second or len(blocks), len(blocks) - second), bool)
+    second, agree = run_starts(blocks)[-1], np.zeros((len(blocks), len(blocks)), bool)
+    rows, columns = slice(second or len(blocks)), slice(second, None)
     for key in keys:
-        agree |= key[: len(agree), None] == key[second:]
-    left, right = np.nonzero(agree if second else np.triu(agree, 1))
-    return left, right + second
+        agree[rows, columns] |= key[rows, None] == key[columns]
+    return np.triu(agree, 1)
+
+
+def _marked_pairs(marks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of a matrix's marks, a strip of rows at a time."""
+    for first in range(0, len(marks), _STRIP_ROWS):
+        left, right = np.nonzero(marks[first : first + _STRIP_ROWS])
+        if len(left):
+            yield left + first, np.ascontiguousarray(right)
 
 
-def _verify(tile: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The seats of the candidates that reach the threshold, and their Jaccard similarity."""
-    left, right = np.nonzero(np.unpackbits(_unpacked_rows(tile["partners"], np.uint8), axis=1))
-    shingles, counts = shingle_hashes(tile["text"], similarity.shingle_words)
-    sets = [own[run_starts(own)] for own in map(np.sort, np.split(shingles, bounds_of(counts)[1:-1]))]
+def _verify(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The seats of the candidates that reach the threshold, and their exact Jaccard similarity, strip by strip."""
+    partners = np.unpackbits(_unpacked_rows(tile["partners"], np.uint8), axis=1)
+    sets = []
+    for rows in slices(tile["text"]):
+        shingles, counts = shingle_hashes(tile["text"][rows], similarity.shingle_words)
+        sets += [own[run_starts(own)] for own in map(np.sort, np.split(shingles, bounds_of(counts)[1:-1]))]
     sizes = np.array([len(own) for own in sets])
-    common = _common_counts(sets, left, right)
-    jaccard = common / (sizes[left] + sizes[right] - common)
-    linked = jaccard >= similarity.threshold
-    return left[linked], right[linked], jaccard[linked]
-
-
-def _common_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact size of each pair's intersection: one by one for few pairs, as a matrix product for many."""
-    if len(left) <= 4 * len(sets):
-        return np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(left, right)])
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    holders = np.diff(run_starts(shingles[order]), append=len(shingles))
-    rows = owners_of(np.array([len(own) for own in sets]))[order[np.repeat(holders > 1, holders)]]
-    columns = owners_of(holders[holders > 1])
-    common = np.zeros(len(left), np.int64)
-    for part in np.split(np.arange(len(columns)), run_starts(columns // _MATRIX_COLUMNS)[1:]):
-        within = columns[part] % _MATRIX_COLUMNS
-        membership = np.zeros((len(sets), within.max(initial=0) + 1), np.float32)
-        membership[rows[part], within] = 1
-        common += (membership @ membership.T)[left, right].astype(np.int64)
-    return common
+    # Few pairs are quicker to intersect one by one.
+    overlaps = _overlaps(sets) if np.count_nonzero(partners) > 4 * len(sets) else None
+    for left, right in _marked_pairs(partners):
+        if overlaps is None:
+            common = np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(left, right)])
+        else:
+            common = overlaps[left, right]
+        jaccard = common / (sizes[left] + sizes[right] - common)
+        linked = jaccard >= similarity.threshold
+        yield left[linked], right[linked], jaccard[linked]
+
+
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of each two different sorted sets, as products of membership matrices."""
+    shingles = np.sort(np.concatenate(sets))
+    shared = shingles[1:][shingles[1:] == shingles[:-1]]
+    shared, overlaps = shared[run_starts(shared)], np.zeros((len(sets), len(sets)), np.int32)
+    for first in range(0, len(shared), _MATRIX_COLUMNS):
+        columns = shared[first : first + _MATRIX_COLUMNS]
+        held = [own.take(np.searchsorted(own, columns), mode="clip") == columns for own in sets]
+        membership = np.array(held, np.float32)
+        for row in range(0, len(sets), _STRIP_ROWS):
+            overlaps[row : row + _STRIP_ROWS] += (membership[row : row + _STRIP_ROWS] @ membership.T).astype(np.int32)
+    return overlaps
 
 
 def _count_links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each linked text of a tile: the rows that it is linked to there, and the ``root`` of its group there."""
     for tile in whole_groups(batches, "tile"):
-        left, right, _ = _verify(tile, similarity)
-        ends, others = np.r_[left, right], np.r_[right, left]
-        links = np.bincount(ends, tile["copies"].to_numpy()[others], len(tile)).astype(np.int64)
-        roots = np.arange(len(tile))
-        while (roots[left] != roots[right]).any():
-            np.minimum.at(roots, ends, roots[others])
-            roots = roots[roots]
+        copies, links, roots = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for left, right, _ in _verify(tile, similarity):
+            np.add.at(links, np.r_[left, right], copies[np.r_[right, left]])
+            while (roots[left] != roots[right]).any():
+                np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
         found = pa.record_batch({"text_id": tile["text_id"], "root": tile["text_id"].take(roots), "links": links})
         yield found.filter(links > 0)
 
 
 def _list_links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tile in whole_groups(batches, "tile"):
-        left, right, jaccard = _verify(tile, similarity)
-        yield pa.record_batch({"a": tile["doc_id"].take(left), "b": tile["doc_id"].take(right), "jaccard": jaccard})
+        for left, right, jaccard in _verify(tile, similarity):
+            yield pa.record_batch({"a": tile["doc_id"].take(left), "b": tile["doc_id"].take(right), "jaccard": jaccard})
