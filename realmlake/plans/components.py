@@ -1,12 +1,16 @@
 """Connected components by randomized contraction.
 
-In each pass every node merges into the neighbour, or itself, with the lowest hash. That removes a constant share of
-the nodes even from long chains, and needs only a pre-aggregated minimum and joins, so hubs are harmless
-(Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+In each pass every node merges into the node with the lowest hash that it can reach within a batch of edges, which is
+at least its lowest neighbour. That removes a constant share of the nodes even from long chains, and needs only a
+pre-aggregated minimum and joins, so hubs are harmless (after Bögeholz, Brand and Todor, "In-database connected
+component analysis", ICDE 2020). The passes go on until no edge is left.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from realmlake.functions.columns import summarize
@@ -21,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in count():
-        merges.append(scratch_table(_lowest_neighbours(edges, seed)))
+        merges.append(scratch_table(_merge_targets(edges, seed)))
         edges = scratch_table(_contract(edges, merges[-1]))
         if edges.isEmpty():
             break
@@ -33,10 +37,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-    lowest = f"if(xxhash64({seed}, other) < xxhash64({seed}, node), other, node)"
-    return summarize(ends, ["node"], component=f"min_by({lowest}, xxhash64({seed}, {lowest}))")
+def lowest_reachable(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add edges to a graph in which ``roots`` names the lowest node that each node can reach."""
+    roots = roots.copy()
+    while (roots[left] != roots[right]).any():
+        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
+    proposals = ranked.mapInArrow(_propose, ranked.selectExpr("a AS node", "a AS component", "rank_a AS rank").schema)
+    return summarize(proposals, ["node"], component="min_by(component, rank)")
+
+
+def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        ranks = np.empty(len(ends.dictionary), np.int64)
+        ranks[ends.indices] = np.r_[batch["rank_a"], batch["rank_b"]]
+        order = np.argsort(ranks)
+        roots = lowest_reachable(np.arange(len(order)), *np.argsort(order)[ends.indices].reshape(2, -1))
+        nodes = ends.dictionary.take(order)
+        yield pa.record_batch({"node": nodes, "component": nodes.take(roots), "rank": ranks[order][roots]})
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
