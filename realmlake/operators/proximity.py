@@ -71,26 +71,29 @@ def with_visibility(pairs: DataFrame, config: DataFrame, radius: int = VIEW_RANG
     )
     lines = lines.join(broadcast_if_small(strips), ["map_key", "top"], "left")
     lines = lines.join(broadcast_if_small(_sight_gates(pairs.sparkSession, radius)), ["across", "down"], "left")
-    walls = (wall_in_strip("walls", f"from_x + gate.x{side}", f"gate.row{side}") for side in (1, 2))
+    walls = (wall_in_strip("walls", f"from_x + {tile}") for tile in ("shiftrightunsigned(gate, 16)", "(gate & 65535)"))
     return lines.selectExpr(*pairs.columns, f"exists(gates, gate -> {' AND '.join(walls)}) IS NOT TRUE AS visible")
 
 
 def _sight_gates(spark: SparkSession, radius: int) -> DataFrame:
-    """For each offset from a line's left end, the ``gates``: pairs of tiles that block the line if both are walls."""
+    """For each offset from a line's left end, the ``gates``: pairs of tiles that block the line if both are walls.
+
+    A gate is one integer with 16 bits per tile. A tile on the line itself is paired with itself.
+    """
     reach = min(int(radius), MAP_SIZE - 1)
     offsets = spark.range(reach + 1).selectExpr("int(id) AS across", f"explode(sequence({-reach}, {reach})) AS down")
 
     def travelled(delta: str, step: str) -> str:
         return f"int((2 * ({step}) * abs({delta}) + steps) div (2 * steps))"
 
-    def gate(*steps: str) -> str:
-        rows = [f"if(down < 0, -down - {travelled('down', step)}, {travelled('down', step)})" for step in steps]
-        return f"""named_struct('x1', {travelled('across', steps[0])}, 'row1', {rows[1]},
-            'x2', {travelled('across', steps[1])}, 'row2', {rows[0]})"""
+    def tile(x_step: str, row_step: str) -> str:
+        row = f"if(down < 0, -down - {travelled('down', row_step)}, {travelled('down', row_step)})"
+        return f"({row} * {MAP_SIZE} + {travelled('across', x_step)})"
 
-    between = f"transform(sequence(1, steps - 1), i -> {gate('i', 'i')})"
-    beside = f"transform(sequence(1, steps), i -> {gate('i', 'i - 1')})"
-    corners = f"filter({beside}, g -> g.x1 != g.x2 AND g.row1 != g.row2)"
+    between = f"transform(sequence(1, steps - 1), i -> shiftleft({tile('i', 'i')}, 16) | {tile('i', 'i')})"
+    diagonal = " AND ".join(f"{travelled(delta, 'i')} != {travelled(delta, 'i - 1')}" for delta in ("across", "down"))
+    beside = f"shiftleft({tile('i', 'i - 1')}, 16) | {tile('i - 1', 'i')}"
+    corners = f"transform(filter(sequence(1, steps), i -> {diagonal}), i -> {beside})"
     lines = derive(offsets, steps="greatest(across, abs(down))").where("steps > 1")
     return lines.selectExpr("across", "down", f"concat({between}, {corners}) AS gates")
 

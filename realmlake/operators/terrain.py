@@ -96,9 +96,9 @@ def wall_strips(config: DataFrame, height: int) -> DataFrame:
     return rows.selectExpr("map_key", "y", f"flatten(collect_list(words) OVER ({below})) AS walls")
 
 
-def wall_in_strip(walls: str, x: str, row: str) -> str:
-    """Whether a strip of ``wall_strips`` has a wall in column ``x`` of its ``row``. Null outside the terrain."""
-    return f"(getbit(get({walls}, ({row}) * {WORDS_PER_ROW} + shiftright({x}, 6)), 63 - (({x}) & 63)) = 1)"
+def wall_in_strip(walls: str, tile: str) -> str:
+    """Whether a strip of ``wall_strips`` has a wall on a tile, counted row by row. Null outside the terrain."""
+    return f"(shiftleft(get({walls}, shiftright({tile}, 6)), ({tile}) & 63) < 0)"
 
 
 def walkable_regions(tiles: DataFrame) -> DataFrame:
