@@ -30,7 +30,7 @@ from realmlake.llm.batches import (
     whole_groups,
 )
 from realmlake.llm.corpus import KEY, in_small_batches, join_findings, keyed, stored
-from realmlake.plans.components import connected_components
+from realmlake.plans.components import connected_components, lowest_reachable
 from realmlake.plans.joins import salted_join, skew_join
 
 # How many texts' pairs, and how many shingles' memberships, a task holds at once.
@@ -274,10 +274,7 @@ def _count_links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> I
         copies, links, roots = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64), np.arange(len(tile))
         for left, right, _ in _verify(tile, similarity):
             np.add.at(links, np.r_[left, right], copies[np.r_[right, left]])
-            while (roots[left] != roots[right]).any():
-                np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
-                while (roots != roots[roots]).any():
-                    roots = roots[roots]
+            roots = lowest_reachable(roots, left, right)
         found = pa.record_batch({"text_id": tile["text_id"], "root": tile["text_id"].take(roots), "links": links})
         yield found.filter(links > 0)
 
