@@ -1,17 +1,20 @@
 """Jobs whose results SQL cannot state return what a plain, sequential model makes of the same tables."""
 
+import pkgutil
+from importlib import import_module
+
 import pytest
 
 from realmlake.registry import all_jobs
-from tests.models import backups, community, conduct, economy, items, network, progress, translations, world
+from tests import models
 from tests.models.data import load
 from tests.support import assert_rows
 
 JOBS = all_jobs()
 MODELS = {
     name: model
-    for module in (backups, community, conduct, economy, items, network, progress, translations, world)
-    for name, model in vars(module).items()
+    for module in pkgutil.iter_modules(models.__path__)
+    for name, model in vars(import_module(f"{models.__name__}.{module.name}")).items()
     if name in JOBS
 }
 
