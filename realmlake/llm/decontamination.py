@@ -16,8 +16,9 @@ from realmlake.plans.lookups import measured_lookup
 
 WINDOW_WORDS = 10
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. Java tests single characters far faster than
+# ranges, so the separators are listed one by one.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _WORDS = matches_of(_WORD, f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')")
 
 
