@@ -100,7 +100,7 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
 
     A record that is null, no JSON, too large for a variant, without turns or of no known layout keeps its row, with
     null ``layout`` and ``turns``. A null role or text is empty, and long texts stay whole. Rows are mapped one by one,
-    so ids may be null or repeated. No records give no rows.
+    so ids may be null or repeated. No records give no rows. Other columns are ignored.
     """
     catalog = measured_lookup(schema_catalog(records, layouts).select("fingerprint", "layout"))
     mappings = " ".join(

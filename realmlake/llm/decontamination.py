@@ -31,7 +31,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
     Null and empty texts have no words and match nothing. Texts of any length are searched whole. Repeated documents,
     and those without an id, are each judged by their own text. Repeated items count once; an item without an id hits
-    words but is not listed. No documents give no rows, and no items give no hits.
+    words but is not listed. No documents give no rows, and no items give no hits. Other columns are ignored.
     """
     hits = merge_spans(_shared_spans(documents, benchmark, window), KEY, item_ids="sort_array(collect_set(item_id))")
     sizes = keyed(documents, "doc_id", f"bigint(size({matches_of(_WORD, 'text')})) AS n_words")

@@ -55,7 +55,7 @@ def plan_mix(documents: DataFrame, weights: DataFrame | Sequence[float], recipe:
 
     Null is a source of its own, after all others. A source without a positive weight gives nothing. Null and blank
     texts have no tokens, and long ones span many blocks. Every row is packed, also if it is repeated or has no id. No
-    documents give an empty mix.
+    documents give an empty mix. Other columns are ignored.
     """
     order = f"xxhash64({recipe.seed}, doc_id, text) AS shuffled"
     sizes = stored(keyed(documents, "doc_id", _POOL, order, f"bigint(size({words_of('text')})) AS size"))

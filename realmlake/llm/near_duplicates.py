@@ -77,7 +77,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 
     A text shorter than a shingle is one shingle, and long texts count whole. A null or blank text has no links and is
     its own class. A repeated row is a copy like any other. Ids may be shared or null; a class without any id has a null
-    ``class_id``. No documents give no rows.
+    ``class_id``. A pair right at the threshold is linked. No documents give no rows. Other columns are ignored.
     """
     signed = _sign(documents, similarity)
     classes = _classes(documents, _distinct_texts(signed), similarity)

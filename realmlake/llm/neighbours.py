@@ -48,7 +48,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
 
     Rows without an id take no part, nor do embeddings that are null, empty, zero or hold a null or non-finite value.
     Embeddings meet only those of their own length. Rows that share an id count as one, by their best score. An empty
-    table on either side gives no rows.
+    table on either side gives no rows. Other columns are ignored.
     """
     return _search(vectors, queries, search, exhaustive=False)
 

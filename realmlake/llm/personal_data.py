@@ -51,7 +51,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     Spans are sorted as in ``KINDS``, then by start. Those of one kind never overlap, and a value that fails its
     validation is not searched for a shorter one. A null or empty text has no spans, and long texts are searched whole.
-    Ids may be null or repeated, and no documents give no rows.
+    Ids may be null or repeated, and no documents give no rows. Other columns are ignored.
     """
     spans = _per_text(lambda _, found: found, "array<struct<kind: string, start: int, end: int>>")
     return documents.select("doc_id", spans.alias("spans"))

@@ -107,7 +107,8 @@ def fit_secret_model(
 
 
 def score_candidates(candidates: DataFrame, model: SecretModel) -> DataFrame:
-    """Add the forest's ``score``, from 0 to 1, to rows with the columns of ``find_candidates``."""
+    """The columns of ``find_candidates`` with the forest's ``score``, from 0 to 1."""
+    candidates = candidates.select("doc_id", "path", "value", "start", "end", "before", "after")
     feature, value, left, right = (literal(column) for column in zip(*model.nodes))
     step = f"if(features[{feature}[node]] <= {value}[node], {left}[node], {right}[node])"
     leaf = f"aggregate(sequence(1, {model.depth}), root, (node, level) -> {step})"
@@ -121,7 +122,7 @@ def scan_secrets(files: DataFrame, model: SecretModel, threshold: float = 0.5) -
 
     The hint is the value's first quarter, at most four characters, so that the report does not leak what it finds. Null
     and empty texts hold nothing, and long ones are searched whole. A null path has no words, ids may be null, and
-    repeated rows are reported once. No files give no rows.
+    repeated rows are reported once. No files give no rows. Other columns are ignored.
     """
     scored = score_candidates(stored(find_candidates(files)), model).where(F.col("score") >= threshold)
     hint = "left(value, int(least(4, length(value) div 4))) AS hint"
