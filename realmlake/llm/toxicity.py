@@ -16,13 +16,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from realmlake.functions.columns import summarize
-from realmlake.llm.batches import Words, bounds_of, bytes_of, owners_of, ranges, run_starts, slices, string_hashes
-from realmlake.llm.corpus import stored
+from realmlake.llm.batches import (
+    Words,
+    bounds_of,
+    bytes_of,
+    min_hashes,
+    owners_of,
+    ranges,
+    run_starts,
+    shingle_hashes,
+    slices,
+    string_hashes,
+)
+from realmlake.llm.corpus import hash_sample, in_small_batches, stored
 
 THRESHOLD = 0.7
 
 # A word's beginnings of these lengths stand for its stem, so that unseen forms of a known word count too.
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
+# A feature must multiply the odds of toxicity by this much. Everyday words that lean a little add up in long texts.
+_LEAST_ODDS_RATIO = 8
 # The share of a toxic document's sentences that each training step hides, so that no telling word hides behind another.
 _DROPOUT = 0.4
 _VERDICT = "struct<score: double, offending: array<struct<start: bigint, end: bigint, score: double>>>"
@@ -50,13 +63,14 @@ def fit_toxicity(
     in the sample are gathered for the fit. ``penalty`` is the cost of a unit of weight; it lets the few words that
     explain many documents win over the many that merely stand beside them.
 
-    Null ids, labels and texts teach nothing. Copies of a text count once, as toxic if any of them is. Without a toxic
-    example, the model finds nothing toxic.
+    Null ids, labels and texts teach nothing. Copies of a text count once, as toxic if any of them is, and near copies
+    about once. Without a toxic example, the model finds nothing toxic.
     """
     known = summarize(labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)"), ["doc_id"], toxic="max(toxic = 1)")
-    chosen = known.orderBy(F.xxhash64("doc_id")).limit(sample_documents)
-    examples = documents.select("doc_id", "text").where("text != ''").join(F.broadcast(chosen), "doc_id")
-    examples = stored(summarize(examples, ["text"], toxic="max(toxic)"))
+    chosen = hash_sample(known, sample_documents)
+    texts = in_small_batches(documents).select("doc_id", "text").where("text != ''")
+    examples = texts.join(F.broadcast(chosen), "doc_id")
+    examples = _without_near_copies(stored(summarize(examples, ["text"], toxic="max(toxic)")))
     features = _telling_features(examples, most_features)
     schema = "text_hash bigint, toxic boolean, sentence array<bigint>, feature array<bigint>"
     bags = examples.mapInArrow(partial(_bags, features), schema).toArrow().sort_by("text_hash")
@@ -69,15 +83,15 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshol
 
     These are the sentences that reach ``sentence_threshold`` on their own, each with its ``start`` and ``end`` in code
     points and its ``score``. Only the text counts, all of it. A null or blank text scores the leak. Ids may be null
-    or repeated, and no documents give no rows.
+    or repeated, and no documents give no rows. Other columns are ignored.
     """
     verdict = _verdict(model, sentence_threshold).alias("verdict")
-    return documents.select("doc_id", verdict).select("doc_id", "verdict.*")
+    return in_small_batches(documents).select("doc_id", verdict).select("doc_id", "verdict.*")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, that ``score_toxicity`` scores below the threshold."""
-    return documents.where(_verdict(model, threshold)["score"] < threshold)
+    return in_small_batches(documents).where(_verdict(model, threshold)["score"] < threshold)
 
 
 @dataclass(frozen=True)
@@ -127,6 +141,23 @@ def _positions(features: np.ndarray, among: np.ndarray) -> np.ndarray:
     return pc.index_in(features, value_set=pa.array(among)).fill_null(-1).to_numpy()
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Thin out the examples that share a MinHash value. The words of a much-copied text would drown out all others."""
+
+    @F.arrow_udf("array<bigint>")
+    def sketch(texts: pa.Array) -> pa.Array:
+        minima = [min_hashes(*shingle_hashes(texts[rows], 5), 4) for rows in slices(texts)]
+        return pa.array(np.concatenate(minima).tolist())
+
+    identity, seen, repeats = F.xxhash64("text"), set(), []
+    for example, toxic, values in sorted(examples.select(identity, "toxic", sketch("text")).collect()):
+        marks = {(toxic, *value) for value in enumerate(values)}
+        repeats += [example] * bool(marks & seen)
+        seen |= marks
+    dropped = examples.sparkSession.createDataFrame(pa.table({"example": pa.array(repeats, pa.int64())}))
+    return examples.join(F.broadcast(dropped), identity == dropped.example, "left_anti")
+
+
 def _telling_features(examples: DataFrame, most: int) -> np.ndarray:
     """The features whose documents are toxic most surprisingly often, by their log-likelihood ratio."""
     rate = examples.selectExpr("(count_if(toxic) + 1) / (count(*) + 2)").first()[0]
@@ -134,7 +165,8 @@ def _telling_features(examples: DataFrame, most: int) -> np.ndarray:
     counts = summarize(counts, ["feature"], toxic="sum(toxic)", total="sum(total)")
     clean = f"if(toxic = total, 0, (total - toxic) * ln((1 - toxic / total) / {1 - rate}D))"
     surprise = F.expr(f"toxic * ln(toxic / total / {rate}D) + {clean}")
-    best = counts.where(f"toxic >= 2 AND toxic / total > {rate}D").orderBy(surprise.desc(), "feature").limit(most)
+    leaning = counts.where(f"toxic >= 2 AND toxic >= (total - toxic) * {_LEAST_ODDS_RATIO * rate / (1 - rate)}D")
+    best = leaning.orderBy(surprise.desc(), "feature").limit(most)
     return np.array(sorted(row.feature for row in best.collect()), np.int64)
 
 

@@ -65,3 +65,11 @@ def test_empty_tables(spark, model):
     nothing, rows = documents_of(spark, []), documents_of(spark, [(1, " ".join(sentences(1, 500)))])
     assert score_toxicity(nothing, model).isEmpty()
     assert drop_toxic(rows, fit_toxicity(nothing, labels_of(spark, []))).count() == 1
+
+
+def test_a_much_copied_toxic_text_does_not_drown_out_the_others(spark):
+    texts = [" ".join(sentences(i, 5)) + " blorf" * (i % 4 == 0) for i in range(200)]
+    texts += [f"{prose(7, 300, 10**6)} snarglet copy{i}" for i in range(100)]
+    labels = labels_of(spark, [(i, int(i % 4 == 0 or i >= 200)) for i in range(300)])
+    model = fit_toxicity(documents_of(spark, enumerate(texts)), labels, most_features=50)
+    assert_rows(drop_toxic(documents_of(spark, [(1, "blorf"), (2, prose(7, 300, 10**6))]), model), [(2,)], "doc_id")
