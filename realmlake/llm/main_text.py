@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from realmlake.llm.batches import Words, bounds_of, owners_of, slices, string_hashes
+from realmlake.llm.corpus import hash_sample
 from realmlake.llm.html_blocks import PATH_BITS, Block, blocks_of
 from realmlake.llm.page_examples import composed_example, label_by_landmarks, label_by_text
 from realmlake.llm.sequence_labeller import SequenceLabeller, train_labeller
@@ -51,10 +52,10 @@ def fit_block_model(
     an empty table gives a model.
     """
     sample = pages.select("html", (F.col(known_text) if known_text else F.lit(None).cast("string")).alias("text"))
-    sample = sample.where(f"octet_length(html) <= {int(sample_page_bytes)}").orderBy(F.xxhash64("html"), "text")
+    sample = hash_sample(sample.where(f"octet_length(html) <= {int(sample_page_bytes)}"), sample_pages)
     examples = [
         label_by_landmarks(html) if text is None else label_by_text(html, text)
-        for html, text in dict.fromkeys(sample.limit(sample_pages).collect())
+        for html, text in sample.collect()
     ]
     prose = [word for blocks, _ in examples for block in blocks if len(block.text) > 100 for word in block.text.split()]
     random = Random(seed)
