@@ -28,7 +28,7 @@ from realmlake.llm.batches import (
     string_hashes,
     whole_groups,
 )
-from realmlake.llm.corpus import KEY, keyed, matches_of, merge_spans, stored, words_of
+from realmlake.llm.corpus import KEY, join_findings, keyed, matches_of, merge_spans, stored, words_of
 from realmlake.llm.fm_index import FmIndex
 from realmlake.plans.joins import skew_join
 
@@ -46,7 +46,8 @@ def remove_repeated_passages(
     different passages from which an anchor is split, do not change the result.
 
     Null, empty and short texts stay as they are, and long ones are searched whole. A repeated row is a copy like any
-    other and comes back as often as it went in. Ids may be null or shared. No documents give no rows.
+    other and comes back as often as it went in. Ids may be null or shared. No documents give no rows. Other columns are
+    ignored.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -60,7 +61,7 @@ def remove_repeated_passages(
     )
     located = skew_join(passages.select(*KEY, "first", "passage_id"), intervals, ["passage_id"])
     spans = located.selectExpr(*KEY, "int(first + start) AS start", "int(first + `end`) AS `end`")
-    return _without_spans(keyed(documents, "doc_id", "text").join(stored(merge_spans(spans, KEY)), KEY, "left"))
+    return _without_spans(join_findings(keyed(documents, "doc_id", "text"), stored(merge_spans(spans, KEY)), "left"))
 
 
 def _shared_runs(texts: DataFrame, window: int) -> DataFrame:
@@ -72,7 +73,7 @@ def _shared_runs(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _anchor_runs(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per run of ``windows`` windows from word ``first`` on that share an anchor, with a hash of its content."""
+    """One row per run of ``windows`` windows from word ``first`` on with one anchor, and a hash of its content."""
     grams_per_window = window // 2 + 1
     for batch in batches:
         for rows in slices(batch["text"]):
@@ -118,7 +119,7 @@ def _cut_passages(texts: DataFrame, runs: DataFrame, window: int, crowd: int) ->
         f"{window} + if(crowded, 0, windows - 1) AS length",
         "explode(sequence(first, first + if(crowded, windows - 1, 0))) AS first",
     )
-    marked = texts.join(summarize(cuts, KEY, cuts="sort_array(collect_set(struct(first, length, route)))"), KEY)
+    marked = join_findings(texts, summarize(cuts, KEY, cuts="sort_array(collect_set(struct(first, length, route)))"))
     passage = "array_join(slice(words, cut.first + 1, cut.length), ' ')"
     passages = derive_once(marked, words=words_of("text")).selectExpr(
         *KEY, f"inline(transform(cuts, cut -> struct(cut.first AS first, cut.route AS route, {passage} AS passage)))"
