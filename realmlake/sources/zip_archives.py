@@ -3,7 +3,7 @@
 import zipfile
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain, groupby
+from itertools import batched, chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -16,30 +16,33 @@ from realmlake.sources.schemas import SCHEMAS
 from realmlake.sources.storage import Location, open_in_task, task_output
 
 _PER_BATCH = 1_000
+_BYTES_PER_BATCH = 16 * 1024 * 1024
+# A task that writes or reads an archive holds its whole directory, with one record per entry.
+_PER_ARCHIVE = 20_000
 
 
 def write_archives(pieces: DataFrame, folder: Location) -> None:
-    """Write entries that come in pieces (``entry_name``, ``place``, ``text``), as one archive per partition.
+    """Write entries that come in pieces (``entry_name``, ``place``, ``text``), as a series of archives per partition.
 
     Spark sorts the pieces, on disk if need be, and they flow into their entry one after the other. A piece that opens
-    an object gets a comma before it if the piece before has closed one.
+    an object gets a comma before it if the piece before has closed one. A full archive is followed by the next, so a
+    task's memory does not grow with the number of entries. No entry is split between archives.
     """
     root = folder.qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        if first is None:
-            return
         file_system, base = open_in_task(root)
-        name = f"backup-{TaskContext.get().partitionId():06d}.zip"
-        columns = ([column.to_numpy(zero_copy_only=False) for column in batch] for batch in chain([first], batches))
-        with task_output(file_system, f"{base}/{name}") as stream:
-            with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as archive:
-                for entry_name, own in groupby(chain.from_iterable(zip(*pair) for pair in columns), itemgetter(0)):
-                    with archive.open(entry_name, "w", force_zip64=True) as entry:
-                        for texts in batched(_with_commas(map(itemgetter(1), own)), _PER_BATCH):
-                            entry.write("".join(texts).encode())
-        yield pa.record_batch({"archive_name": [name]})
+        columns = ([column.to_numpy(zero_copy_only=False) for column in batch] for batch in batches)
+        entries = groupby(chain.from_iterable(zip(*pair) for pair in columns), itemgetter(0))
+        for part_no, first in enumerate(entries):
+            name = f"backup-{TaskContext.get().partitionId():06d}-{part_no:06d}.zip"
+            with task_output(file_system, f"{base}/{name}") as stream:
+                with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as archive:
+                    for entry_name, own in chain([first], islice(entries, _PER_ARCHIVE - 1)):
+                        with archive.open(entry_name, "w", force_zip64=True) as entry:
+                            for texts in batched(_with_commas(map(itemgetter(1), own)), _PER_BATCH):
+                                entry.write("".join(texts).encode())
+            yield pa.record_batch({"archive_name": [name]})
 
     in_sequence = pieces.repartition("entry_name").sortWithinPartitions("entry_name", "place")
     written = in_sequence.select("entry_name", "text").mapInArrow(write, "archive_name string")
@@ -69,7 +72,7 @@ def _unzip(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     file_system, base = open_in_task(root)
     for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
         with file_system.open_input_file(f"{base}/{listed['path']}") as stream, zipfile.ZipFile(stream) as archive:
-            for entries in batched(enumerate(archive.infolist(), listed["archive_no"] << 32), _PER_BATCH):
+            for entries in _in_batches(enumerate(archive.infolist(), listed["archive_no"] << 32)):
                 yield pa.record_batch(
                     {
                         "entry_id": [entry_id for entry_id, _ in entries],
@@ -78,3 +81,16 @@ def _unzip(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                         "body": [archive.read(entry).decode("utf-8-sig", "replace") for _, entry in entries],
                     }
                 )
+
+
+def _in_batches(entries: Iterator[tuple[int, zipfile.ZipInfo]]) -> Iterator[list[tuple[int, zipfile.ZipInfo]]]:
+    """Batches that are limited in entries and in unpacked bytes. An entry beyond the limit comes alone."""
+    batch, size = [], 0
+    for entry_id, entry in entries:
+        if batch and (len(batch) == _PER_BATCH or size + entry.file_size > _BYTES_PER_BATCH):
+            yield batch
+            batch, size = [], 0
+        batch.append((entry_id, entry))
+        size += entry.file_size
+    if batch:
+        yield batch

@@ -2,14 +2,16 @@ import json
 import zipfile
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from realmlake.jobs import backups
 from realmlake.operators import documents
-from realmlake.sources import snapshots
+from realmlake.sources import snapshots, zip_archives
 from realmlake.sources.config_document import read_config_document
 from realmlake.sources.results import read_result
 from realmlake.sources.schemas import DATABASE_TABLES
+from realmlake.sources.storage import Location
 from realmlake.sources.tables import read_table, read_tables
 from tests.models.data import load
 from tests.support import assert_rows, configured, definition, records
@@ -170,3 +172,28 @@ def test_a_backup_without_a_known_entry_is_refused(spark, tmp_path):
     with pytest.raises(snapshots.RestoreBlocked, match="no entry"):
         backups.server_restore(spark, str(tmp_path), f"{tmp_path}/target")
     assert not (tmp_path / "target").exists()
+
+
+@pytest.mark.parametrize("sizes", [[], [20_000], [20_000, 20_000, 1]])
+def test_a_partition_of_many_entries_fills_one_archive_after_another(spark, tmp_path, sizes):
+    pieces = spark.range(sum(sizes)).selectExpr(
+        "format_string('Note_%05d.json', id) AS entry_name", "posexplode(array('[', string(id), ']')) AS (place, text)"
+    )
+    with configured(spark, {"spark.sql.shuffle.partitions": 1}):
+        zip_archives.write_archives(pieces, Location(spark, str(tmp_path)))
+    assert [len(zipfile.ZipFile(archive).infolist()) for archive in sorted(tmp_path.iterdir())] == sizes
+    entries = records(zip_archives.read_archives(spark, str(tmp_path)))
+    assert [(row["entry_name"], row["body"]) for row in sorted(entries, key=lambda row: row["entry_id"])] == [
+        (f"Note_{number:05d}.json", f"[{number}]") for number in range(sum(sizes))
+    ]
+
+
+def test_large_entries_are_read_a_few_at_a_time(tmp_path):
+    bodies = ["x" * length for length in (20_000_000, 7_000_000, 7_000_000, 7_000_000, 0)]
+    with zipfile.ZipFile(tmp_path / "backup.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+        for number, body in enumerate(bodies):
+            archive.writestr(f"Note_{number}.json", body)
+    listed = pa.record_batch({"path": ["backup.zip"], "archive_no": [0]})
+    batches = list(zip_archives._unzip(f"file:{tmp_path}", iter([listed])))
+    assert [batch["entry_id"].to_pylist() for batch in batches] == [[0], [1, 2], [3, 4]]
+    assert [body for batch in batches for body in batch["body"].to_pylist()] == bodies
