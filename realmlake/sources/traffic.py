traffic_archive_write: verify archives without shuffling their content

Symptom: Reading each new archive back moved more data than the whole input holds, several times over.
Evidence: Of 376 MB shuffled for 12 MB of input, 122 MB grouped written and reread packets by all their columns, and 32 MB dealt out file bodies that the listing had already spread over tasks.
Fix: Parse the files where they are read, and compare a count and a 64-bit checksum per part over every field and position. Packets are grouped only if a part differs, to report their exact number.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1593 -> 1589 s, shuffle 3.84 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 159 -> 84 MB; at 6 GB of input CPU 7059 -> 6637 s, shuffle 24.83 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.49 GB, longest task 200 -> 61 s, peak JVM execution memory of a task 639 -> 337 MB; with hot keys, at 1 GB of input CPU 1488 -> 1233 s, shuffle 3.84 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 159 -> 84 MB.

@@ -119,14 +119,14 @@ def part_files(files: DataFrame) -> DataFrame:
     return session_files(files).withColumnRenamed("file_name", "part_name")
 
 
-def capture_lines(files: DataFrame, parts: DataFrame | None = None) -> DataFrame:
+def capture_lines(files: DataFrame, parts: DataFrame | None = None, *, dealt: bool = False) -> DataFrame:
     """The ``parsed_lines`` of all ``listed_parts``, or of the given ones, with the columns of their part.
 
     No file's body is shuffled. A short list of parts is brought to the files, which spares parsing the others; a long
-    one meets the parsed lines.
+    one meets the parsed lines. Files that are already ``dealt`` over enough tasks are parsed where they are.
     """
     parts = scratch_table(listed_parts(read_sessions(files))) if parts is None else parts
-    bodies = part_files(spread(files)).select(*PART_KEY, "body")
+    bodies = part_files(files if dealt else spread(files)).select(*PART_KEY, "body")
     if fits_broadcast(parts):
         return parsed_lines(bodies.join(F.broadcast(parts), list(PART_KEY)))
     return parsed_lines(bodies).join(parts, list(PART_KEY))
@@ -163,6 +163,6 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return lines.where("problem IS NOT NULL").selectExpr(*PACKET_KEY, "problem AS reason", "line")
 
 
-def read_packets(files: DataFrame) -> DataFrame:
+def read_packets(files: DataFrame, *, dealt: bool = False) -> DataFrame:
     """The valid packets of all sessions among the files."""
-    return valid_packets(capture_lines(files))
+    return valid_packets(capture_lines(files, dealt=dealt))

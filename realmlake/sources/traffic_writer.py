@@ -10,7 +10,7 @@ from realmlake.plans.ordered import in_order, running_sum
 from realmlake.plans.scratch import checkpoint
 from realmlake.sources.storage import Location
 from realmlake.sources.text_files import contained_path, read_text_files, write_text_files
-from realmlake.sources.traffic import METADATA_FILE, PACKET_COLUMNS, TICKS_PER_MICROSECOND, read_packets
+from realmlake.sources.traffic import METADATA_FILE, PACKET_COLUMNS, PART_KEY, TICKS_PER_MICROSECOND, read_packets
 
 PART_BYTES = 50 * 1024 * 1024
 
@@ -78,6 +78,18 @@ def archive_files(assigned: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def _count_differing(expected: DataFrame, found: DataFrame) -> int:
+    """The number of packets that only one side has in that place.
+
+    Equal packets cancel out in their part's count and checksum, so packets are shuffled only if some part differs.
+    """
+    both = expected.selectExpr(*_COMPARED, "1 AS side").union(found.selectExpr(*_COMPARED, "-1"))
+    parts = summarize(both, PART_KEY, surplus="sum(side)", checksum=f"bit_xor(xxhash64({', '.join(_COMPARED)}))")
+    if not parts.where("surplus != 0 OR checksum != 0").count():
+        return 0
+    return summarize(both, _COMPARED, surplus="sum(side)").where("surplus != 0").count()
+
+
 def write_archive(
     packets: DataFrame, sessions: DataFrame, folder: Location, limit_bytes: int = PART_BYTES
 ) -> DataFrame:
@@ -85,9 +97,8 @@ def write_archive(
     assigned = checkpoint(assign_parts(packets, limit_bytes))
     with folder.staged() as staging:
         write_text_files(archive_files(assigned, sessions), staging)
-        expected = derive(assigned, session_name=contained_path("session_name")).selectExpr(*_COMPARED, "1 AS side")
-        found = read_packets(read_text_files(folder.spark, staging.path, "traffic")).selectExpr(*_COMPARED, "-1")
-        differing = summarize(expected.union(found), _COMPARED, surplus="sum(side)").where("surplus != 0").count()
-        if differing:
+        expected = derive(assigned, session_name=contained_path("session_name"))
+        found = read_packets(read_text_files(folder.spark, staging.path, "traffic"), dealt=True)
+        if differing := _count_differing(expected, found):
             raise OSError(f"{differing} packets of the archive in {staging.path} did not read back as written")
     return part_summary(assigned)

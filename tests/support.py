@@ -1,6 +1,7 @@
 """Build small inputs and compare results."""
 
 import math
+import re
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -121,6 +122,12 @@ def configured(spark, values: dict):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def shuffles(rows: DataFrame) -> list[set[str]]:
+    """The columns that each shuffle in the plan carries."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput.*", plan)]
+
+
 def run_sql(folder: str, sql: str) -> list[dict]:
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")

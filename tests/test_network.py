@@ -1,16 +1,21 @@
 """The traffic archive. All capture lines here, sound and broken, are made up for the tests."""
 
 import json
+import random
 import re
 from datetime import timedelta
+from pathlib import Path
+
+import pytest
 
 from realmlake.jobs import community, network
 from realmlake.sources import traffic as captures
+from realmlake.sources import traffic_writer
 from realmlake.sources.results import open_result, read_result
-from realmlake.sources.text_files import server_files
+from realmlake.sources.text_files import read_text_files, server_files
 from tests.models import network as models
 from tests.models.data import load
-from tests.support import START, assert_rows, column, configured, definition, records
+from tests.support import START, assert_rows, column, configured, definition, records, shuffles
 
 
 def session(name: str, *lines: str, days_old: int = 0, **about) -> list[dict]:
@@ -180,3 +185,34 @@ def test_parts_keep_their_listed_order_beyond_a_thousand(spark, folder, tmp_path
     network.traffic_archive_write(spark, tables, str(tmp_path), f"{tmp_path}/archive_1/version=0", [10**6])
     lines = (tmp_path / "archive_1000000/version=0/a/1/part-000.cap").read_text().splitlines()[1:]
     assert [int(text.split(";")[0]) for text in lines] == list(range(1100))
+
+
+@pytest.mark.parametrize(
+    ("file", "sound", "damaged", "differing"),
+    [
+        ("part-000.cap", "C1 03 02", "C1 03 FF", 2),
+        ("part-000.cap", "C1 03 02", "C1 03 02;0", 2),
+        ("part-000.cap", "01\n0;True;3;C1 03 02", "02\n0;True;3;C1 03 01", 4),
+        ("part-001.cap", "0;True;3;C1 03 03\n", "", 1),
+        ("session.json", '"part-000.cap", "part-001.cap"', '"part-001.cap", "part-000.cap"', 6),
+    ],
+)
+def test_a_damaged_archive_is_not_published(spark, folder, tmp_path, monkeypatch, file, sound, damaged, differing):
+    def read_damaged(spark, staging, area):
+        # The damage is made up for the test.
+        path = Path(staging, "a/1", file)
+        path.write_text(path.read_text().replace(sound, damaged))
+        return read_text_files(spark, staging, area)
+
+    monkeypatch.setattr(traffic_writer, "read_text_files", read_damaged)
+    tables = folder(server_files=session("a/1", *(line(f"C1 03 0{number}") for number in (1, 2, 3))))
+    with pytest.raises(OSError, match=f"^{differing} packets"):
+        network.traffic_archive_write(spark, tables, str(tmp_path), part_limits=[30])
+    assert not list(tmp_path.glob("archive_30/version=*"))
+
+
+def test_reading_back_a_sound_archive_shuffles_neither_files_nor_packets(spark, folder, monkeypatch):
+    frames, shuffled = type(spark.range(0)), []
+    monkeypatch.setattr(frames, "count", lambda rows, run=frames.count: shuffled.extend(shuffles(rows)) or run(rows))
+    network.traffic_archive_write(spark, folder(server_files=session("a/1", line("C1 03 3F"))), part_limits=[1])
+    assert shuffled and not any(columns & {"body", "data_hex"} for columns in shuffled)
