traffic_archive_write: sort packets once and write parts where they lie

Symptom: Every packet crossed the network three times for each part size limit.
Evidence: Per limit, numbering lines shuffled 37 MB, numbering parts 41 MB and collecting each part's lines 21 MB: 198 of 224 MB, for 12 MB of input.
Fix: Sort the needed columns by session once, with a running byte total, and cut that stored order at each limit. Lines stream into their files, so no part is built in memory. Huge sessions are still cut into bands, and only their parts are gathered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1593 -> 1589 s, shuffle 3.84 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 159 -> 84 MB; at 6 GB of input CPU 7059 -> 6637 s, shuffle 24.83 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.49 GB, longest task 200 -> 61 s, peak JVM execution memory of a task 639 -> 337 MB; with hot keys, at 1 GB of input CPU 1488 -> 1233 s, shuffle 3.84 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 159 -> 84 MB.

@@ -23,7 +23,7 @@ from realmlake.sources.results import Output, read_result
 from realmlake.sources.tables import read_table
 from realmlake.sources.text_files import server_files
 from realmlake.sources.traffic import PACKET_COLUMNS, PACKET_KEY, PART_KEY
-from realmlake.sources.traffic_writer import PART_BYTES, write_archive
+from realmlake.sources.traffic_writer import PART_BYTES, in_session_order, write_archive
 
 # Budgets for the archive: 1000 MB, and half of its present size.
 BUDGETS = {"standard": 1000 * 1024 * 1024, "tight": 0.5}
@@ -94,9 +94,10 @@ def traffic_archive_write(
     valid, sessions = run_together(
         spark, [partial(checkpoint, read(files)) for read in (captures.read_packets, captures.read_sessions)]
     )
+    in_sequence = in_session_order(valid)
 
     def write(limit: int) -> DataFrame:
-        parts = write_archive(valid, sessions, out.next_folder(f"archive_{limit}"), limit)
+        parts = write_archive(in_sequence, sessions, out.next_folder(f"archive_{limit}"), limit)
         return parts.selectExpr(f"{limit}L AS limit_bytes", "*")
 
     return reduce(DataFrame.union, run_together(spark, [partial(write, int(limit)) for limit in part_limits]))

@@ -54,15 +54,26 @@ class Rule:
     digest: Digest | None = None
 
 
-def fold(groups: Ordered, rule: Rule) -> Ordered:
-    """Run the rule over each group in order, and add its outputs to every row."""
+def arrange(groups: Ordered) -> Ordered:
+    """Bring the rows of each group or band into one task, in order."""
+    rows = groups.banded.repartition(*groups.task_keys)
+    return replace(groups, banded=rows.sortWithinPartitions(*map(F.expr, (*groups.task_keys, *groups.order))))
+
+
+def fold(groups: Ordered, rule: Rule, *, arranged: bool = False) -> Ordered:
+    """Run the rule over each group in order, and add its outputs to every row.
+
+    Rows that are already ``arranged``, as in a checkpoint of ``arrange``, are not shuffled and keep their order.
+    """
     if not groups.has_bands:
-        return replace(groups, banded=_annotated(groups, rule, {}))
-    # Stored by band, so that a pass over a few bands skips the others.
-    in_bands = groups.banded.where(IN_HOT_GROUP).repartition(*groups.task_keys).sortWithinPartitions(BAND)
-    hot = replace(groups, banded=scratch_table(in_bands))
+        return replace(groups, banded=_annotated(groups if arranged else arrange(groups), rule, {}))
+    hot, others = groups.where(IN_HOT_GROUP), groups.where(f"NOT {IN_HOT_GROUP}")
+    if not arranged:
+        # Stored by band, so that a pass over a few bands skips the others.
+        in_bands = hot.banded.repartition(*groups.task_keys).sortWithinPartitions(BAND)
+        hot, others = arrange(replace(groups, banded=scratch_table(in_bands))), arrange(others)
     entering = _chain_digests(hot, rule) if rule.digest else _settle_bands(hot, rule)
-    folded = _annotated(hot, rule, entering).union(_annotated(groups.where(f"NOT {IN_HOT_GROUP}"), rule, {}))
+    folded = _annotated(hot, rule, entering).union(_annotated(others, rule, {}))
     return replace(groups, banded=folded, scanned=True)
 
 
@@ -81,10 +92,8 @@ def _annotated(groups: Ordered, rule: Rule, entering: States) -> DataFrame:
     return _sorted_inputs(groups, rule).mapInArrow(annotate, StructType(groups.banded.schema.fields + added))
 
 
-def _sorted_inputs(groups: Ordered, rule: Rule) -> DataFrame:
-    rows = groups.banded.repartition(*groups.task_keys)
-    rows = rows.sortWithinPartitions(*map(F.expr, (*groups.task_keys, *groups.order)))
-    return rows.selectExpr("*", *(f"{value} AS _input_{i}" for i, value in enumerate(rule.inputs)))
+def _sorted_inputs(arranged: Ordered, rule: Rule) -> DataFrame:
+    return arranged.banded.selectExpr("*", *(f"{value} AS _input_{i}" for i, value in enumerate(rule.inputs)))
 
 
 def _values(column: pa.Array) -> list:

@@ -1,8 +1,11 @@
 """Folders of text files as rows of ``file_path``, ``modified_at`` and ``body``, like the table ``server_files``."""
 
 from collections.abc import Iterator
+from contextlib import ExitStack
+from itertools import pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from realmlake.functions.columns import derive, literal
@@ -83,16 +86,24 @@ def contained_path(path: str) -> str:
 
 
 def write_text_files(files: DataFrame, folder: Location) -> None:
-    """Write each ``body`` to the ``contained_path`` of its ``file_path``, from the tasks that hold the rows."""
+    """Write each ``body`` to the ``contained_path`` of its ``file_path``, from the tasks that hold the rows.
+
+    A row without a path continues the file of the row before it, so a file need not fit into memory.
+    """
     root = folder.qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = open_in_task(root)
-        for batch in batches:
-            for path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
-                with task_output(file_system, f"{base}/{path}") as stream:
-                    stream.write(body.as_buffer())
-            yield batch.select(["file_path"])
-
-    contained = files.selectExpr(f"{contained_path('file_path')} AS file_path", "body")
+        with ExitStack() as open_file:
+            for batch in batches:
+                paths, bodies = batch["file_path"], batch["body"].to_numpy(zero_copy_only=False)
+                starts = pc.indices_nonzero(paths.is_valid()).to_pylist()
+                for start, end in pairwise(sorted({0, *starts, len(batch)})):
+                    if paths[start].is_valid:
+                        open_file.close()
+                        stream = open_file.enter_context(task_output(file_system, f"{base}/{paths[start].as_py()}"))
+                    stream.write(b"".join(bodies[start:end]))
+                yield batch.select(["file_path"]).drop_null()
+
+    contained = files.selectExpr(f"{contained_path('file_path')} AS file_path", "binary(body) AS body")
     contained.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from realmlake.functions.columns import derive, summarize
 from realmlake.functions.numbers import span
 from realmlake.functions.times import format_iso, plus_micros
-from realmlake.plans.folds import Digest, Rule, fold
-from realmlake.plans.ordered import in_order, running_sum
+from realmlake.plans.folds import Digest, Rule, arrange, fold
+from realmlake.plans.ordered import IN_HOT_GROUP, Ordered, in_order, running_sum
 from realmlake.plans.scratch import checkpoint
 from realmlake.sources.storage import Location
 from realmlake.sources.text_files import contained_path, read_text_files, write_text_files
@@ -14,33 +14,64 @@ from realmlake.sources.traffic import METADATA_FILE, PACKET_COLUMNS, PART_KEY, T
 
 PART_BYTES = 50 * 1024 * 1024
 
+_LINE = r"""concat(
+    concat_ws(';', ticks, if(to_server, 'True', 'False'), (length(data_hex) + 1) div 3, data_hex, sequence_no), '\n'
+)"""
+# Every packet implies its session's start, which takes far less room in a shuffle than the packet's own time.
+_STARTED_AT = plus_micros("ts", f"-(ticks div {TICKS_PER_MICROSECOND})")
 _PART_NAME = "format_string('part-%03d.cap', {})"
 # With ``part_no``, comparing these also compares the order, which names stop showing from part-1000.cap on.
 _COMPARED = (*PACKET_COLUMNS, "part_no")
 
 
-def assign_parts(packets: DataFrame, limit_bytes: int = PART_BYTES) -> DataFrame:
-    """Give each packet its ``line`` and a new ``part_name`` and ``line_no``. A part closes at the limit."""
+def in_session_order(packets: DataFrame) -> Ordered:
+    """Store the packets by session and in order, with the ``bytes_so_far`` of their lines, to be cut at any limit."""
+    in_sequence = in_order(packets, ["session_name"], ["part_no", "line_no"]).derive(started_at=_STARTED_AT)
+    needed = in_sequence.keep("part_no", "line_no", "started_at", "ticks", "to_server", "sequence_no", "data_hex")
+    return arrange(needed.scan(bytes_so_far=running_sum(f"octet_length({_LINE})"))).apply(checkpoint)
 
-    def fill(part, line_bytes):
-        size, line_no = part or (0, 1)
-        size, line_no = size + line_bytes, line_no + 1
-        return (size, line_no) if size < limit_bytes else None, (line_no,)
 
-    def sum_up(summary, line_bytes):
-        size, lines = summary or (0, 0)
-        return (size + line_bytes, lines + 1), ()
+def assign_parts(packets: DataFrame | Ordered, limit_bytes: int = PART_BYTES) -> DataFrame:
+    """Give each packet its ``line`` and a new ``part_name`` and ``line_no``. A part closes at the limit.
 
-    def apply_within_part(summary, part):
-        size, line_no = part or (0, 1)
-        return (size + summary[0], line_no + summary[1]) if size + summary[0] < limit_bytes else NotImplemented
+    Packets from ``in_session_order`` are not sorted again. The rows of a part follow each other in one task, in order.
+    """
+    # A part's number, the number of its next line, and the ``bytes_so_far`` at which it is full.
+    first_part = 0, 2, limit_bytes
+
+    def fill(part, bytes_so_far):
+        part_no, line_no, full_at = part or first_part
+        if bytes_so_far < full_at:
+            return (part_no, line_no + 1, full_at), (part_no, line_no)
+        return (part_no + 1, 2, bytes_so_far + limit_bytes), (part_no, line_no)
 
-    line = "concat_ws(';', ticks, if(to_server, 'True', 'False'), (length(data_hex) + 1) div 3, data_hex, sequence_no)"
-    in_sequence = in_order(packets, ["session_name"], ["part_no", "line_no"]).derive(line=f"concat({line}, '\\n')")
-    filled = fold(in_sequence, Rule(fill, ["octet_length(line)"], "new_line_no int", Digest(sum_up, apply_within_part)))
-    numbered = filled.scan(parts_begun=running_sum("int(new_line_no = 2)")).rows
-    renumbered = derive(numbered, part_no="int(parts_begun - 1)", line_no="new_line_no")
-    return derive(renumbered, part_name=_PART_NAME.format("part_no")).select(*_COMPARED, "line")
+    def sum_up(summary, bytes_so_far):
+        _, lines = summary or (0, 0)
+        return (bytes_so_far, lines + 1), ()
+
+    def apply_within_part(summary, part):
+        (bytes_so_far, lines), (part_no, line_no, full_at) = summary, part or first_part
+        return (part_no, line_no + lines, full_at) if bytes_so_far < full_at else NotImplemented
+
+    rule = Rule(fill, ["bytes_so_far"], "new_part_no int, new_line_no int", Digest(sum_up, apply_within_part))
+    return derive(
+        _whole_parts(packets if isinstance(packets, Ordered) else in_session_order(packets), rule),
+        part_no="new_part_no",
+        part_name=_PART_NAME.format("new_part_no"),
+        line_no="new_line_no",
+        ts=plus_micros("started_at", f"ticks div {TICKS_PER_MICROSECOND}"),
+        line=_LINE,
+    ).select(*_COMPARED, "line")
+
+
+def _whole_parts(in_sequence: Ordered, rule: Rule) -> DataFrame:
+    """Number the packets where they lie. Only the parts of a session that is cut into bands must then be gathered."""
+    if not in_sequence.has_bands:
+        return fold(in_sequence, rule, arranged=True).rows
+    hot = fold(in_sequence.where(IN_HOT_GROUP), rule, arranged=True).rows
+    others = fold(in_sequence.where(f"NOT {IN_HOT_GROUP}"), rule, arranged=True).rows
+    part = ("session_name", "new_part_no")
+    return hot.repartition(*part).sortWithinPartitions(*part, "new_line_no").union(others)
 
 
 def part_summary(assigned: DataFrame) -> DataFrame:
@@ -56,11 +87,7 @@ def part_summary(assigned: DataFrame) -> DataFrame:
 
 
 def archive_files(assigned: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The ``file_path`` and ``body`` of every part and metadata file. The size limit bounds what a row collects."""
-    lines = "concat_ws('', sort_array(collect_list(struct(line_no, line))).line)"
-    # Every packet implies its session's start, which spares shuffling the finished parts into a join.
-    started_at = f"min({plus_micros('ts', f'-(ticks div {TICKS_PER_MICROSECOND})')})"
-    parts = summarize(assigned, ["session_name", "part_name"], lines=lines, started_at=started_at)
+    """Every metadata file, and line by line every part of ``assign_parts``, as rows for ``write_text_files``."""
     counts = summarize(assigned.where("line_no = 2"), ["session_name"], part_count="count(*)")
     metadata = f"""to_json(named_struct(
         'AccountName', account_name, 'CharacterNames', character_names, 'ServerId', server_id,
@@ -71,8 +98,9 @@ def archive_files(assigned: DataFrame, sessions: DataFrame) -> DataFrame:
         'PacketCount', packet_count, 'DroppedPacketCount', dropped_count,
         'Parts', transform({span(0, 'part_count - 1')}, part -> {_PART_NAME.format('part')})
     ), map('pretty', 'true', 'ignoreNullFields', 'false'))"""
-    return parts.selectExpr(
-        "concat(session_name, '/', part_name) AS file_path", f"concat({format_iso('started_at')}, '\\n', lines) AS body"
+    return assigned.selectExpr(
+        "if(line_no = 2, concat(session_name, '/', part_name), NULL) AS file_path",
+        f"if(line_no = 2, concat({format_iso(_STARTED_AT)}, '\\n', line), line) AS body",
     ).union(
         sessions.join(counts, "session_name", "left").selectExpr(f"concat(session_name, '/{METADATA_FILE}')", metadata)
     )
@@ -91,7 +119,7 @@ def _count_differing(expected: DataFrame, found: DataFrame) -> int:
 
 
 def write_archive(
-    packets: DataFrame, sessions: DataFrame, folder: Location, limit_bytes: int = PART_BYTES
+    packets: DataFrame | Ordered, sessions: DataFrame, folder: Location, limit_bytes: int = PART_BYTES
 ) -> DataFrame:
     """Write a new archive and return its ``part_summary``. It appears only after it has read back identically."""
     assigned = checkpoint(assign_parts(packets, limit_bytes))

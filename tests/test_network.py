@@ -1,9 +1,9 @@
 """The traffic archive. All capture lines here, sound and broken, are made up for the tests."""
 
 import json
-import random
 import re
 from datetime import timedelta
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -15,7 +15,7 @@ from realmlake.sources.results import open_result, read_result
 from realmlake.sources.text_files import read_text_files, server_files
 from tests.models import network as models
 from tests.models.data import load
-from tests.support import START, assert_rows, column, configured, definition, records, shuffles
+from tests.support import START, TIGHT_LIMITS, assert_rows, column, configured, definition, records, shuffles
 
 
 def session(name: str, *lines: str, days_old: int = 0, **about) -> list[dict]:
@@ -216,3 +216,35 @@ def test_reading_back_a_sound_archive_shuffles_neither_files_nor_packets(spark,
     monkeypatch.setattr(frames, "count", lambda rows, run=frames.count: shuffled.extend(shuffles(rows)) or run(rows))
     network.traffic_archive_write(spark, folder(server_files=session("a/1", line("C1 03 3F"))), part_limits=[1])
     assert shuffled and not any(columns & {"body", "data_hex"} for columns in shuffled)
+
+
+@pytest.mark.parametrize(("limits", "gatherings"), [({}, 0), (TIGHT_LIMITS, 2)])
+def test_packets_are_sorted_once_for_all_limits(spark, folder, monkeypatch, limits, gatherings):
+    def watched(action):
+        return lambda rows, *others: shuffled.extend(shuffles(rows)) or action(rows, *others)
+
+    shuffled = []
+    for name in ("checkpoint", "write_text_files"):
+        monkeypatch.setattr(traffic_writer, name, watched(getattr(traffic_writer, name)))
+    with configured(spark, limits):
+        network.traffic_archive_write(spark, folder(server_files=session("a/1", *[line("C1 03 3F")] * 20)))
+    assert sum(bool(columns & {"data_hex", "part_name"}) for columns in shuffled) == 1 + gatherings
+
+
+@pytest.mark.parametrize("limits", [{}, TIGHT_LIMITS])
+def test_parts_stay_whole_across_batches_and_bands(spark, folder, tmp_path, limits):
+    lines = [f"{ticks};True;3;C1 03 3F" + ";7" * (ticks % 2) for ticks in range(-50, -20)]
+    repeated = session("a/repeated", *lines[:3])
+    files = [*session("a/long", *lines), *repeated, repeated[1], *session("a/empty"), *session("a/bad", "no packet")]
+    files += [session("a/null")[0], {"file_path": "traffic/a/null/part-000.cap", "body": None}]
+    with configured(spark, {**limits, "spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        network.traffic_archive_write(spark, folder(server_files=files), str(tmp_path), part_limits=[100])
+    expected = {"long": lines, "repeated": sorted(lines[:3] * 2, key=lines.index), "empty": [], "bad": [], "null": []}
+    for name, own in expected.items():
+        written = tmp_path / "archive_100/version=0/a" / name
+        parts = json.loads((written / "session.json").read_text())["Parts"]
+        assert [tuple((written / part).read_text().splitlines()[1:]) for part in parts] == list(batched(own, 5))
+
+
+def test_an_archive_without_sessions_has_no_parts(spark, folder):
+    assert network.traffic_archive_write(spark, folder(), part_limits=[1]).isEmpty()
