backup_diff: check catalog keys in place instead of joining key lists

Symptom: Both sides of the comparison were computed twice, and a table that grows with the items was broadcast.
Evidence: To tell known keys from dangling ones, the distinct key lists of all objects were shuffled (8 MB), which ran the latest-entry join a second time (7 MB), and were sent back in a broadcast of up to 42 MB.
Fix: A lookup table of flags, such as the catalog's keys, is searched as a hash set where the rows lie. Its size follows the catalog alone; beyond spark.realmlake.flagRows (10,000) it is joined as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 986 -> 837 s, shuffle 0.86 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.18 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 2896 -> 2346 s, shuffle 7.90 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.07 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 975 -> 369 MB; with hot keys, at 1 GB of input CPU 831 -> 671 s, shuffle 0.87 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.19 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 327 -> 201 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from realmlake import settings
-from realmlake.functions.columns import derive, listed, summarize
+from realmlake.functions.columns import derive, listed, literal, summarize
 from realmlake.plans.scratch import scratch_table
 from realmlake.plans.sizes import input_bytes
 
@@ -70,6 +70,22 @@ def rule_array(rules: DataFrame) -> Column:
     return F.sort_array(_constant(_rule_texts(rules), rules))
 
 
+def _flag_of_key(entries: DataFrame) -> str | None:
+    """SQL for the value of ``key`` in a small table of texts and flags; None for any other table.
+
+    Spark searches a map entry by entry, but turns the constants after IN into a hash set.
+    """
+    if entries.dtypes != [("key", "string"), ("value", "boolean")] or not fits_broadcast(entries):
+        return None
+    if (texts := _first_texts(entries, settings.FLAG_ROWS.of(entries.sparkSession))) is None:
+        return None
+    # A list may not be empty, and NULL matches nothing.
+    keys = {True: ["NULL"], False: ["NULL"]}
+    for entry in map(json.loads, texts):
+        keys[entry["value"]].append(literal(entry["key"]))
+    return f"CASE WHEN key IN ({', '.join(keys[True])}) THEN true WHEN key IN ({', '.join(keys[False])}) THEN false END"
+
+
 def look_up_each(rows: DataFrame, keys: str, lookup: DataFrame, name: str) -> DataFrame:
     """Add the list ``name``: for each of a row's ``keys``, its value in a table of unique (key, value) rows, or null.
 
@@ -77,6 +93,8 @@ def look_up_each(rows: DataFrame, keys: str, lookup: DataFrame, name: str) -> Da
     """
     entries = lookup.toDF("key", "value").dropna()
     rows = derive(rows, _keys=listed(keys))
+    if flag := _flag_of_key(entries):
+        return derive(rows, **{name: f"transform(_keys, key -> {flag})"}).drop("_keys")
     found = _first_texts(entries, settings.INLINE_ROWS.of(rows.sparkSession))
     if found is not None:
         in_place = rows.withColumn("_table", F.map_from_entries(_constant(found, entries)))

@@ -20,6 +20,8 @@ BAND_ROWS = Limit("spark.realmlake.bandRows", 100_000)
 BROADCAST_BYTES = Limit("spark.realmlake.broadcastBytes", 16 * 1024 * 1024)
 # The most rows of a lookup table that is searched in place rather than joined.
 INLINE_ROWS = Limit("spark.realmlake.inlineRows", 256)
+# The same for a table of flags, whose search takes no longer when it has more rows.
+FLAG_ROWS = Limit("spark.realmlake.flagRows", 10_000)
 # The most rows of a rule table that may be compiled into a plan.
 RULE_ROWS = Limit("spark.realmlake.ruleRows", 100_000)
 # The number of join partners per key from which a many-to-many join is salted.

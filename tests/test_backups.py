@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
+from realmlake import settings
 from realmlake.jobs import backups
 from realmlake.operators import documents
 from realmlake.sources import snapshots, zip_archives
@@ -144,6 +145,25 @@ def test_references_resolve_against_a_configuration_of_any_size(spark, folder):
     assert_rows(resolved, [("100000", ["7"], ["100001"])], "definition_key", "option_keys", "dangling_keys")
 
 
+@pytest.mark.parametrize("joined", [False, True])
+def test_references_to_a_small_configuration_resolve_without_a_join(spark, folder, joined):
+    # The odd keys are made up for the test.
+    odd = ["", "NULL", "it's", "back\\slash\\", "${spark.app.name}", "two\nlines\0", "Öl 林 🗡"]
+    config = [{"config_key": key} for key in (*odd, *map(str, range(1000)), "7", None)]
+    stored = [
+        {"item_key": "999", "item_options": [(key, 0) for key in odd]},
+        {"item_key": "1000", "item_options": [("7", 0), (None, 0), None, ("7", 0), ("7 ", 0)]},
+        {},
+    ]
+    tables = folder(stored_items=stored, game_config=config)
+    inputs = read_tables(spark, tables, "player_accounts", "player_characters", "stored_items", "game_config")
+    with configured(spark, {settings.FLAG_ROWS.key: 1000} if joined else {}):
+        resolved = documents.live_objects(*inputs)
+    assert ("Join" in resolved._jdf.queryExecution().simpleString()) == joined
+    expected = [("999", odd, []), (None, ["7", "7"], ["1000", "7 "]), (None, [], [])]
+    assert_rows(resolved, expected, "definition_key", "option_keys", "dangling_keys")
+
+
 def test_a_server_is_rebuilt_from_its_archives_alone(spark, odd_tables, tmp_path):
     objects, data = records(backups.server_backup_restore(spark, odd_tables, str(tmp_path))), load(odd_tables)
     accounts, config = data.by_id("player_accounts"), data.by_id("game_config")
