backup_diff: compare old and new objects in one shuffle of flat rows

Symptom: The comparison itself shuffled more than three times the input.
Evidence: A full join of nested states shuffled 61 MB, and grouping its output another 4 MB, of 91 MB for 19 MB of input. The same values take 39 MB as flat rows.
Fix: Group the flat rows of both sides by object once; a field has changed if its values are not all equal. Values are still compared exactly, and repeated ids no longer multiply into pairs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 986 -> 837 s, shuffle 0.86 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.18 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 2896 -> 2346 s, shuffle 7.90 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.07 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 975 -> 369 MB; with hot keys, at 1 GB of input CPU 831 -> 671 s, shuffle 0.87 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.19 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 327 -> 201 MB.

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from realmlake.functions.columns import derive, derive_once, listed, literal, summarize
+from realmlake.functions.columns import derive, derive_once, known, listed, literal, summarize
 from realmlake.functions.json_values import json_object, opening_of, reference_to
 from realmlake.operators.items import OWNER
 from realmlake.plans.joins import skew_join
@@ -23,14 +23,14 @@ OBJECT_COLUMNS = (
     *OBJECT_KEY,
     *("parent_entity", "parent_id", "object_name", "object_level", "slot", "definition_key", "option_keys"),
 )
-# The fields in which two states of an object can differ, in alphabetical order.
+# The fields in which two states of an object can differ, in alphabetical order, with their columns.
 COMPARED_FIELDS = {
-    "definition": "definition_key",
-    "level": "object_level",
-    "name": "object_name",
-    "options": "sort_array(option_keys)",
-    "parent": "struct(parent_entity, parent_id)",
-    "slot": "slot",
+    "definition": ["definition_key"],
+    "level": ["object_level"],
+    "name": ["object_name"],
+    "options": ["option_keys"],
+    "parent": ["parent_entity", "parent_id"],
+    "slot": ["slot"],
 }
 
 _CHILDREN = {"account": {"Items": "item", "Characters": "character"}, "character": {"Items": "item"}, "item": {}}
@@ -237,16 +237,28 @@ def _resolved(objects: DataFrame, config: DataFrame) -> DataFrame:
 
 
 def diff_objects(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The objects that were added, removed or changed, with the fields that differ in any old state of the object."""
-    state = "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in COMPARED_FIELDS.items()) + ")"
-    paired = old.selectExpr(*OBJECT_KEY, f"{state} AS old").join(
-        new.selectExpr(*OBJECT_KEY, f"{state} AS new"), list(OBJECT_KEY), "full"
-    )
-    differing = derive(
-        paired.where("NOT old <=> new"),
-        change="CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END",
+    """The objects that were added, removed or changed, with the fields that differ in any old state of the object.
+
+    All states of an object meet in one shuffle. Some old and new state differ in a field exactly if not all agree.
+    """
+    # Flat rows in which the most repetitive columns stand together compress best.
+    repetitive = ("entity", "is_old", "parent_entity", "object_name", "definition_key")
+    others = ("to_json(sort_array(option_keys)) AS option_keys", "object_level", "slot", "parent_id", "object_id")
+    sides = derive(old, is_old="true"), derive(new, is_old="false")
+    states = reduce(DataFrame.union, (side.selectExpr(*repetitive, *others) for side in sides))
+    fields = (f"if({' OR '.join(map(_varies, columns))}, '{name}', NULL)" for name, columns in COMPARED_FIELDS.items())
+    # A task rarely holds two states of one object, so aggregating before the shuffle would only widen the rows.
+    objects = summarize(
+        derive(states.repartition(*OBJECT_KEY), side_without_key=f"if({known(*OBJECT_KEY)}, NULL, is_old)"),
+        [*OBJECT_KEY, "side_without_key"],
+        change="CASE WHEN NOT bool_or(is_old) THEN 'added' WHEN bool_and(is_old) THEN 'removed' ELSE 'changed' END",
+        differing=f"array_compact(array({', '.join(fields)}))",
     )
-    fields = ", ".join(
-        f"if(bool_or(change = 'changed' AND NOT old.{name} <=> new.{name}), '{name}', NULL)" for name in COMPARED_FIELDS
+    return objects.where("change != 'changed' OR size(differing) > 0").selectExpr(
+        *OBJECT_KEY, "change", "if(change = 'changed', differing, array()) AS changed_fields"
     )
-    return summarize(differing, [*OBJECT_KEY, "change"], changed_fields=f"array_compact(array({fields}))")
+
+
+def _varies(column: str) -> str:
+    """True if a group has several values in the column, of which null can be one."""
+    return f"min({column}) != max({column}) OR count({column}) NOT IN (0, count(*))"

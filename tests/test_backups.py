@@ -15,7 +15,7 @@ from realmlake.sources.schemas import DATABASE_TABLES
 from realmlake.sources.storage import Location
 from realmlake.sources.tables import read_table, read_tables
 from tests.models.data import load
-from tests.support import assert_rows, configured, definition, records
+from tests.support import assert_rows, configured, definition, records, shuffles
 
 
 def test_a_document_embeds_children_by_id_and_refers_to_the_catalog(spark, folder, tmp_path):
@@ -164,6 +164,40 @@ def test_references_to_a_small_configuration_resolve_without_a_join(spark, folde
     assert_rows(resolved, expected, "definition_key", "option_keys", "dangling_keys")
 
 
+def object_states(spark, *states: dict):
+    types = ("string", "bigint", "string", "bigint", "string", "int", "int", "string", "array<string>")
+    schema = ", ".join(f"{name} {kind}" for name, kind in zip(documents.OBJECT_COLUMNS, types))
+    return spark.createDataFrame([{"entity": "item", "option_keys": [], **state} for state in states], schema)
+
+
+def test_a_diff_shuffles_once(spark):
+    assert len(shuffles(documents.diff_objects(object_states(spark, {}), object_states(spark, {})))) == 1
+
+
+def test_a_diff_of_nulls_repeated_ids_and_empty_sides(spark):
+    # For each object: its old states, its new states and the fields that differ.
+    cases = [
+        ([{}, {}], [{}, {}], []),
+        ([{"option_keys": ["a", "b"]}], [{"option_keys": ["b", "a"]}], []),
+        ([{"option_keys": ["a", "a"]}], [{"option_keys": ["a"]}], ["options"]),
+        ([{"option_keys": ['a","b']}], [{"option_keys": ["a", "b"]}], ["options"]),
+        ([{"option_keys": None}], [{}], ["options"]),
+        ([{"object_name": ""}, {}, {"object_level": 0}], [{}], ["level", "name"]),
+        ([{}], [{"parent_entity": "account"}, {"definition_key": "axe"}], ["definition", "parent"]),
+        ([{"slot": 1}, {"slot": 2}], [{"slot": 1}, {"slot": 2}], ["slot"]),
+    ]
+    old, new = ([{"object_id": i, **row} for i, case in enumerate(cases) for row in case[side]] for side in (0, 1))
+    old += [{}, {"object_id": -1, "slot": 1}, {"object_id": -1, "slot": 2}]
+    new += [{}, {"slot": 1}, {"entity": "account", "object_id": -1}]
+    expected = [("item", i, "changed", fields) for i, (_, _, fields) in enumerate(cases) if fields]
+    expected += [("item", None, "removed", []), ("item", -1, "removed", [])]
+    expected += [("item", None, "added", []), ("account", -1, "added", [])]
+    assert_rows(documents.diff_objects(object_states(spark, *old), object_states(spark, *new)), expected)
+    nothing, one = object_states(spark), object_states(spark, {"object_id": 1})
+    assert_rows(documents.diff_objects(nothing, one), [("item", 1, "added", [])])
+    assert_rows(documents.diff_objects(nothing, nothing), [])
+
+
 def test_a_server_is_rebuilt_from_its_archives_alone(spark, odd_tables, tmp_path):
     objects, data = records(backups.server_backup_restore(spark, odd_tables, str(tmp_path))), load(odd_tables)
     accounts, config = data.by_id("player_accounts"), data.by_id("game_config")
