Nearest neighbours (op2): rerank without copying every candidate

Symptom: The search spent nine tenths of its CPU time in Python, much of it moving vectors around.
Evidence: In a profile of one task, reranking was the second largest step. Each query copied the thousands of vectors in its leaves in order to keep 20 of them, and the copy cost several times the arithmetic.
Fix: A matrix product per 32 queries rules out the candidates that trail by more than rounding can explain. The rest get the same exact score as before, so neighbours, ties and scores are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 256 -> 229 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 7824 -> 4408 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 507 -> 270 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 0.6 GB of input CPU 366 -> 291 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 45 -> 25 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -4,6 +4,7 @@ The vectors are dealt into shards and the queries into blocks, both of bounded s
 it for one block, and reranks the leaves' candidates exactly. Spark then merges the shards' best.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -19,6 +20,7 @@ from realmlake.llm.projection_forest import ProjectionForest
 from realmlake.plans.groups import top_per_key
 
 _QUERIES_PER_BATCH = 256
+_QUERIES_PER_PRODUCT = 32
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -98,10 +100,23 @@ class _Shard:
         point_of, self.ids = np.unique(np.stack([point_of, ids]), axis=1)
         self.copies = np.bincount(point_of)
         self.firsts = bounds_of(self.copies)
+        # Times a query's absolute values, this is over twice what the order of adding up can change in a score.
+        self.rounding = 4 * vectors.shape[1] * np.finfo(np.float64).eps * np.abs(self.points).max(axis=0)
 
-    def rerank(self, query_id: int, query: np.ndarray, marked: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    def rough_scores(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """Each query's scores, up to ``rounding``. A matrix product costs less than copying out the candidates."""
+        for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
+            yield from queries[start : start + _QUERIES_PER_PRODUCT] @ self.points.T
+
+    def rerank(
+        self, query_id: int, query: np.ndarray, marked: np.ndarray, rough: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best of the marked points, or of all if too few are marked."""
         candidates = np.flatnonzero(marked) if np.count_nonzero(marked) > count else np.arange(len(marked))
+        if len(candidates) > count + 1:
+            rough = rough.take(candidates)
+            beaten = rough < np.partition(rough, -count - 1)[-count - 1] - np.abs(query) @ self.rounding
+            candidates = candidates[~beaten]
         # Unlike a matrix product, this adds up in the same order wherever a point stands, so equal vectors tie exactly.
         scores = np.einsum("ij,j->i", self.points[candidates], query)
         if len(candidates) > count + 1:
@@ -121,9 +136,10 @@ def _search_shard(rows: pa.Table, block: pa.Table, search: Search, exhaustive: b
 
     def answers(chosen: np.ndarray, budget: int | None) -> list[tuple[np.ndarray, np.ndarray]]:
         """Search for the chosen queries, or compare them with all points if there is no budget."""
-        everything = np.ones((len(chosen), len(shard.points)), bool)
-        marks = everything if budget is None else forest.candidates(queries[chosen], budget)
-        return [shard.rerank(query_ids[i], queries[i], marked, search.neighbours) for i, marked in zip(chosen, marks)]
+        own = queries[chosen]
+        marks = np.ones((len(own), len(shard.points)), bool) if budget is None else forest.candidates(own, budget)
+        searched = zip(query_ids[chosen], own, marks, shard.rough_scores(own))
+        return [shard.rerank(*query, search.neighbours) for query in searched]
 
     budget = None
     if forest:

@@ -1,7 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from realmlake.llm import jobs
+from realmlake.llm import jobs, neighbours
 from realmlake.llm.neighbours import Search, measure_recall, nearest_neighbours
 from realmlake.llm.projection_forest import ProjectionForest
 from tests.llm.samples import table_rows, with_clashing_columns
@@ -52,6 +53,28 @@ def test_the_forest_visits_little_of_clustered_vectors():
     assert forest.candidates(points[:3], forest.all_leaves).all()
 
 
+def search_in_one_task(points, queries, exhaustive=False):
+    rows = pa.table({"vec_id": range(len(points)), "embedding": points.tolist()})
+    block = pa.table({"vec_id": range(-len(queries), 0), "embedding": queries.tolist()})
+    return neighbours._search_shard(rows, block, Search(), exhaustive)
+
+
+def test_only_the_leading_candidates_are_scored_one_by_one(monkeypatch):
+    points, scored, score = np.random.default_rng(3).normal(size=(2000, 32)), [], np.einsum
+    monkeypatch.setattr(np, "einsum", lambda how, rows, query: scored.append(len(rows)) or score(how, rows, query))
+    assert len(search_in_one_task(points, points[:50])) == 50 * 20
+    assert max(scored) == 21
+
+
+def test_scores_that_differ_only_by_rounding_keep_their_exact_order():
+    random = np.random.default_rng(4)
+    points, queries = random.permuted(np.tile(random.normal(size=50), (500, 1)), axis=1), np.full((2, 50), 0.1)
+    scores = np.einsum("ij,j->i", points, queries[0])
+    best = np.argsort(-scores, kind="stable")[:20]
+    found = search_in_one_task(points, queries, exhaustive=True)
+    assert (found["vec_id"].to_pylist(), found["score"].to_pylist()) == (2 * best.tolist(), 2 * scores[best].tolist())
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [9.0, None], [9.0, float("nan")], [float("inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [-1.0, 0.0]), (3, [2.0, 5.0]), (3, [2.0, 5.0]), (4, [1.0, 1.0, 1.0])]
