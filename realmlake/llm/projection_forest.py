Nearest neighbours (op2): move less data inside the projection forest

Symptom: Growing and searching the trees took most of the remaining Python time, little of it on projections.
Evidence: In a profile of one task they took over half the time: on gathering rows by fancy indexing, on medians, and on copying queues, including those of queries that had finished.
Fix: Gather whole rows with take, read medians off a sort, keep node numbers in 32 bits and drop finished queries from their batch. The trees, the leaves visited and the results are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 256 -> 229 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 7824 -> 4408 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 507 -> 270 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 0.6 GB of input CPU 366 -> 291 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 45 -> 25 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -33,16 +33,16 @@ class ProjectionForest:
         members = np.resize(random.permutation(self.count), (1, -(-self.count // self.leaves) * self.leaves))
         while (nodes := len(members)) < self.leaves:
             members, half = random.permuted(members, axis=1), members.shape[1] // 2
-            own = points[members]
+            own = points.take(members, axis=0)
             normals = own[:, 0] - own[:, 1]
             for _ in range(_REFINEMENTS):
                 # Turn the line toward the centres of the two halves, which keeps clusters on one side.
                 heights = np.matvec(own, normals)
-                normals = np.vecmat(np.sign(heights - np.median(heights, axis=1, keepdims=True)), own)
+                normals = np.vecmat(np.sign(heights - _medians(heights)[:, None]), own)
             normals /= np.maximum(np.linalg.norm(normals, axis=1, keepdims=True), np.finfo(np.float32).tiny)
             heights = np.matvec(own, normals)
             self.normals[tree, nodes : 2 * nodes] = normals
-            self.offsets[tree, nodes : 2 * nodes] = np.median(heights, axis=1)
+            self.offsets[tree, nodes : 2 * nodes] = _medians(heights)
             members = np.take_along_axis(members, np.argpartition(heights, half, axis=1), axis=1).reshape(-1, half)
         return members
 
@@ -55,21 +55,36 @@ class ProjectionForest:
         queries = queries / np.abs(queries).max(axis=1, keepdims=True)
         queries = queries * (self.radius / np.linalg.norm(queries, axis=1, keepdims=True))
         queries = np.c_[queries, np.zeros(len(queries))].astype(np.float32)
-        nodes = np.tile(np.arange(len(self.normals)) * 2 * self.leaves + 1, (len(queries), 1))
+        nodes = np.tile(np.arange(len(self.normals), dtype=np.int32) * 2 * self.leaves + 1, (len(queries), 1))
         priorities = np.full(nodes.shape, np.inf, np.float32)
         marked, visited = np.zeros((len(queries), self.count), bool), np.zeros(len(queries), np.int64)
-        rows = np.arange(len(queries))[:, None]
-        while (searching := visited < min(budget, self.all_leaves)).any():
+        # With one row per split or leaf, ``take`` copies whole rows, several times faster than indexing does.
+        normals, members = self.normals.reshape(self.all_leaves, -1), self.members.reshape(self.all_leaves, -1)
+        searching = np.arange(len(queries))
+        while (unfinished := visited < min(budget, self.all_leaves)).any():
+            if not unfinished.all():
+                searching, queries, visited = searching[unfinished], queries[unfinished], visited[unfinished]
+                nodes, priorities = nodes[unfinished], priorities[unfinished]
             count = min(budget // _STEPS_PER_BUDGET + 1, nodes.shape[1])
-            best = np.argpartition(priorities, -count, axis=1)[:, -count:]
-            popped, priority = nodes[rows, best], np.where(searching[:, None], priorities[rows, best], -np.inf)
+            row_starts = np.arange(0, nodes.size, nodes.shape[1])[:, None]
+            best = row_starts + np.argpartition(priorities, -count, axis=1)[:, -count:]
+            popped, priority = nodes.take(best), priorities.take(best)
             tree, node = np.divmod(popped, 2 * self.leaves)
             is_leaf = node >= self.leaves
+            place = (tree - is_leaf) * self.leaves + node
             reached = is_leaf & (priority > -np.inf)
-            marked[np.nonzero(reached)[0][:, None], self.members[tree[reached], node[reached] - self.leaves]] = True
-            visited += reached.sum(axis=1)
-            priority[is_leaf], node[is_leaf] = -np.inf, 0
-            margins = np.matvec(self.normals[tree, node], queries) - self.offsets[tree, node]
-            nodes[rows, best], priorities[rows, best] = popped + node, np.minimum(priority, -margins)
+            found = reached.sum(axis=1)
+            marked.put(np.repeat(searching * self.count, found)[:, None] + members.take(place[reached], axis=0), True)
+            visited += found
+            priority[is_leaf], node[is_leaf], place[is_leaf] = -np.inf, 0, 0
+            margins = np.matvec(normals.take(place, axis=0), queries) - self.offsets.take(place)
+            nodes.put(best, popped + node)
+            priorities.put(best, np.minimum(priority, -margins))
             nodes, priorities = np.c_[nodes, popped + node + ~is_leaf], np.c_[priorities, np.minimum(priority, margins)]
         return marked
+
+
+def _medians(heights: np.ndarray) -> np.ndarray:
+    """The median of each row of even length. NumPy sorts with vector instructions, which beats its ``median``."""
+    ordered, half = np.sort(heights, axis=1), heights.shape[1] // 2
+    return (ordered[:, half - 1] + ordered[:, half]) / 2

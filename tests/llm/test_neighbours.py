@@ -53,6 +53,16 @@ def test_the_forest_visits_little_of_clustered_vectors():
     assert forest.candidates(points[:3], forest.all_leaves).all()
 
 
+def test_finished_queries_leave_their_batch_and_find_what_they_would_alone(monkeypatch):
+    random = np.random.default_rng(5)
+    points, queues, partition = random.normal(size=(2000, 16)), [], np.argpartition
+    forest = ProjectionForest(points, 8, 16, random)
+    alone = np.concatenate([forest.candidates(query[None], 40) for query in points[:30]])
+    monkeypatch.setattr(np, "argpartition", lambda rows, k, axis: queues.append(len(rows)) or partition(rows, k, axis))
+    assert np.array_equal(forest.candidates(points[:30], 40), alone)
+    assert queues[-1] < queues[0] == 30
+
+
 def search_in_one_task(points, queries, exhaustive=False):
     rows = pa.table({"vec_id": range(len(points)), "embedding": points.tolist()})
     block = pa.table({"vec_id": range(-len(queries), 0), "embedding": queries.tolist()})
